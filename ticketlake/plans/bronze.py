@@ -14,7 +14,7 @@ from operator import or_
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from ticketlake.plans.outcome import TableOutcome, announce
+from ticketlake.plans.outcome import TableOutcome, announce, outcome_table
 from ticketlake.sources.entities import AUTOMOBILES, ENTITIES, PEOPLE, TICKETS, Entity
 from ticketlake.sources.landing import read_landing, spread
 from ticketlake.sources.tables import Lakehouse
@@ -34,12 +34,16 @@ class DeliveryError(ValueError):
     """A strict run met a broken file, an unreadable archive or an entity without files."""
 
 
+def file_entity(entities: Sequence[Entity] = ENTITIES) -> Column:
+    """The name of the entity whose pattern a file's name fits, or null."""
+    return F.coalesce(*(F.when(each.owns_file(), each.name) for each in entities)).alias("entity")
+
+
 def check_files(files: DataFrame, entities: Sequence[Entity] = ENTITIES) -> DataFrame:
     """Swap each file's content for its ``entity``, ``status``, ``records`` and ``field_names``.
 
     The status is ``ignored`` (no entity's name), ``broken``, ``empty`` (no records) or ``ok``.
     """
-    entity = F.coalesce(*(F.when(each.owns_file(), each.name) for each in entities))
     found = F.coalesce(*(F.when(each.owns_file(), each.summarize_file()) for each in entities))
     status = (
         F.when(F.col("entity").isNull(), "ignored")
@@ -49,7 +53,7 @@ def check_files(files: DataFrame, entities: Sequence[Entity] = ENTITIES) -> Data
     )
     counted = F.when(F.col("entity").isNotNull(), F.coalesce("records", F.lit(0)).cast("long"))
     return (
-        files.select("*", entity.alias("entity"), F.inline(F.array(found)))
+        files.select("*", file_entity(entities), F.inline(F.array(found)))
         .withColumns({"status": status, "records": counted})
         .drop("content")
     )
@@ -154,12 +158,4 @@ def run_bronze(
     """Refresh the three raw tables from a landing folder and give their file and row counts."""
     lake = Lakehouse.at(spark, table_root)
     outcomes = load_bronze(lake, read_landing(spark, landing_dir), strict=strict)
-    rows = (
-        F.struct(
-            F.lit(outcome.table).alias("table_name"),
-            *(F.lit(count).cast("long").alias(name) for name, count in outcome.figures.items()),
-            F.lit(outcome.rows).cast("long").alias("row_count"),
-        )
-        for outcome in outcomes
-    )
-    return spark.tvf.inline(F.array(*rows))
+    return outcome_table(spark, outcomes, "files_matched", "files_broken")

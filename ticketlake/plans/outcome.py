@@ -3,6 +3,9 @@
 import logging
 from dataclasses import dataclass
 
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
 log = logging.getLogger(__name__)
 
 
@@ -24,3 +27,16 @@ def announce(table: str, rows: int, **figures: object) -> TableOutcome:
     outcome = TableOutcome(table, rows, figures)
     log.info("%s", outcome)
     return outcome
+
+
+def outcome_table(spark: SparkSession, outcomes: list[TableOutcome], *counts: str) -> DataFrame:
+    """A row per outcome: ``table_name``, the named figures, and ``row_count``."""
+    rows = (
+        F.struct(
+            F.lit(outcome.table).alias("table_name"),
+            *(F.lit(outcome.figures[name]).cast("long").alias(name) for name in counts),
+            F.lit(outcome.rows).cast("long").alias("row_count"),
+        )
+        for outcome in outcomes
+    )
+    return spark.tvf.inline(F.array(*rows))
