@@ -6,6 +6,7 @@ from pyspark.sql import SparkSession
 
 from tests import samples
 from ticketlake.session import session_builder
+from ticketlake.sources.filesystem import Folder
 from ticketlake.sources.tables import Lakehouse
 
 
@@ -47,6 +48,24 @@ def lake(spark, tmp_path) -> Lakehouse:
     return Lakehouse(spark, str(tmp_path / "tables"))
 
 
+@pytest.fixture
+def fail_next_commit(monkeypatch):
+    """A function that makes a table's next commit fail, after its data files are written."""
+
+    def arm(table: str) -> None:
+        publish, armed = Folder.publish_text, [True]
+
+        def publish_or_fail(folder: Folder, name: str, text: str) -> None:
+            if armed and folder.uri().endswith(table):
+                armed.clear()
+                raise OSError("made-up outage")
+            publish(folder, name, text)
+
+        monkeypatch.setattr(Folder, "publish_text", publish_or_fail)
+
+    return arm
+
+
 @pytest.fixture(scope="session")
 def small_dir() -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")

@@ -1,10 +1,10 @@
-"""The landed files read one by one with Python's standard library, to compare Spark against."""
+"""Plain Python versions, file by file and row by row, to compare Spark against."""
 
 import csv
 import io
 import json
 import zipfile
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from fnmatch import fnmatchcase
 from xml.etree import ElementTree
 
@@ -116,3 +116,12 @@ def unzipped_files(data_dir: str) -> list[tuple]:
         for _, landed_at, member, content in members(data_dir)
         if member.rpartition("/")[0] == "data"
     ]
+
+
+def groups_of(links: Iterable[Iterable[str]]) -> dict[str, str]:
+    """Each linked name with the smallest name that it is linked to, through any chain."""
+    groups: dict[str, set[str]] = {}
+    for link in links:
+        merged = set().union(*(groups.get(name, {name}) for name in link))
+        groups.update(dict.fromkeys(merged, merged))
+    return {name: min(group) for name, group in groups.items()}

@@ -20,6 +20,7 @@ FIXED_ROWS = {
 }
 
 
+@pytest.mark.sweep
 @pytest.mark.parametrize("query", all_queries().values(), ids=all_queries())
 def test_empty_tables(spark, empty_dir, query):
     assert len(query(spark, empty_dir).collect()) == FIXED_ROWS.get(query.__name__, 0)

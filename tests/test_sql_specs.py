@@ -57,7 +57,9 @@ SPECS = {query: name for name, query in QUERIES.items() if name in spec_names()}
 
 
 @pytest.mark.parametrize("query", SPECS, ids=lambda query: query.__name__)
-@pytest.mark.parametrize("folder", ["medium_dir", "awkward_dir"])
+@pytest.mark.parametrize(
+    "folder", ["awkward_dir", pytest.param("medium_dir", marks=pytest.mark.sweep)]
+)
 def test_query_matches_its_sql(spark, request, folder, query):
     data_dir = request.getfixturevalue(folder)
     assert_matches_sql(query(spark, data_dir), connect(data_dir), sql_spec(SPECS[query]))

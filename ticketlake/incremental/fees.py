@@ -37,7 +37,13 @@ def _gain(links: Table, fees: Table, key: str, load: str) -> DataFrame:
 def add_to_owner_fees(
     lake: Lakehouse, load: str, tickets: DataFrame, automobiles: DataFrame, people: DataFrame
 ) -> None:
-    """Apply one load of cleaned rows. A late automobile or person picks up older tickets."""
+    """Apply one load of cleaned rows. A late automobile or person picks up older tickets.
+
+    A load that failed must be applied again before the next, which would otherwise miss its rows.
+    """
+    totals = lake.table(OWNER_FEES)
+    if totals.has_load(load):
+        return
     plates, holders = lake.table("state/plate_fees"), lake.table("state/holder_fees")
     registrations, names = lake.table("state/registrations"), lake.table("state/names")
     summaries = {
@@ -45,10 +51,12 @@ def add_to_owner_fees(
         registrations: registration_copies(automobiles),
         names: person_copies(people, "full_name"),
     }
+    if unfinished := {table.last_load() for table in summaries} - {totals.last_load(), load}:
+        raise RuntimeError(f"apply the unfinished load {unfinished.pop()} before {load}")
     run_together(lake.spark, lambda table: table.append(summaries[table], load), summaries)
     charged = _gain(registrations, plates, "license_plate", load)
     holders.append(charged.groupBy("person_id").agg(*sums(*MEASURES)), load)
-    add_to_totals(lake.table(OWNER_FEES), _gain(names, holders, "person_id", load), _OWNER, load)
+    add_to_totals(totals, _gain(names, holders, "person_id", load), _OWNER, load)
 
 
 def owner_fees_refresh(

@@ -31,6 +31,10 @@ IDENTITIES = "report/person_identities"
 DETAILS = ("first_name", "last_name", "date_of_birth", "address")
 MIN_ODDS = 4.0
 
+# A small register shows only a few of the possible birth dates. Counting each of a lifetime's days
+# once more keeps it from overrating how common those few are.
+_UNSEEN_VALUES = {"date_of_birth": 80 * 365}
+
 
 @dataclass(frozen=True)
 class MatchRule:
@@ -108,19 +112,20 @@ def _digest(*details: str) -> Column:
 
 def match_tokens(records: DataFrame, rates: RegisterRates, min_odds: float = MIN_ODDS) -> DataFrame:
     """``(id, token)``, such that two ids with a common token are probably one citizen."""
-    under_rules = F.array(
-        *(
-            F.struct(
-                _digest(rule.clue, *(set(rule.crowd) - {rule.misspelt})).alias("exact"),
-                _digest(*rule.crowd).alias("crowd"),
-                _digest(rule.clue).alias("clue"),
-                (F.col(rule.misspelt) if rule.misspelt else F.lit("")).alias("spelling"),
-                F.lit(rates.second_id * prod(map(rates.change.get, rule.changed))).alias("prior"),
-            )
-            for rule in RULES
+
+    def claim(rule: MatchRule) -> Column:
+        prior = rates.second_id * prod(rates.change[name] for name in rule.changed)
+        return F.struct(
+            _digest(rule.clue, *(set(rule.crowd) - {rule.misspelt})).alias("exact"),
+            _digest(*rule.crowd).alias("crowd"),
+            _digest(rule.clue).alias("clue"),
+            (F.col(rule.misspelt) if rule.misspelt else F.lit("")).alias("spelling"),
+            F.lit(prior).alias("prior"),
+            F.lit(rates.records + _UNSEEN_VALUES.get(rule.clue, 0)).alias("population"),
         )
-    )
-    claims = materialize(records.select("id", F.inline(under_rules)).dropna(), "claims")
+
+    made = records.select("id", F.inline(F.array(*map(claim, RULES))))
+    claims = materialize(made.dropna(), "claims")
     keys = claims.select("id", F.explode(F.array("exact", "crowd", "clue")).alias("key"))
     shared = materialize(keys.distinct().groupBy("key").count().where("count > 1"), "shared-keys")
 
@@ -128,11 +133,12 @@ def match_tokens(records: DataFrame, rates: RegisterRates, min_odds: float = MIN
     for key, how in (("exact", "inner"), ("clue", "inner"), ("crowd", "left")):
         claims = join_splitting_skew(claims, shared.toDF(key, f"{key}_ids"), key, how)
     others = F.greatest(F.col("crowd_ids") - 1, F.lit(1))
-    by_chance = others * (F.col("clue_ids") - 1) / rates.records
+    by_chance = others * (F.col("clue_ids") - 1) / F.col("population")
+    passed = claims.where(F.col("prior") >= min_odds * by_chance).select("id", "exact", "spelling")
     return (
-        claims.where(F.col("prior") >= min_odds * by_chance)
-        .select("id", "exact", F.explode(edit_signatures(F.col("spelling"))).alias("signature"))
-        .select("id", F.concat("exact", F.col("signature").cast("string").cast("binary")).alias("token"))
+        materialize(passed, "passed-claims")
+        .withColumn("signature", F.explode(edit_signatures(F.col("spelling"))))
+        .select("id", F.concat("exact", F.unhex(F.hex("signature"))).alias("token"))
     )
 
 

@@ -2,15 +2,15 @@
 
 from collections.abc import Mapping, Sequence
 
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ticketlake.workspace import materialize
 
-# The precision of a normal prior on each coefficient; it matters only where examples are few.
-_RIDGE = 1.0
+# The precision of a normal prior on each standardised coefficient. It matters with few examples.
+_RIDGE = 10.0
 
 
 def fit_probability(
@@ -37,11 +37,10 @@ def fit_probability(
         level_numbers = F.sequence(F.lit(0), F.lit(levels - 1))
         return F.transform(level_numbers, lambda level: (level == F.col(name)).cast("double"))
 
-    parts = [F.array(*numeric).cast("array<double>"), *(one_hot(*each) for each in categorical.items())]
-    learner = GeneralizedLinearRegression(
-        family="binomial", weightCol="count", regParam=_RIDGE / total, tol=1e-2, maxIter=15
-    )
-    model = learner.fit(cells.withColumn("features", array_to_vector(F.concat(*parts))))
+    indicators = (one_hot(name, levels) for name, levels in categorical.items())
+    features = array_to_vector(F.concat(F.array(*numeric).cast("array<double>"), *indicators))
+    learner = LogisticRegression(weightCol="count", regParam=_RIDGE / total, tol=1e-4)
+    model = learner.fit(cells.withColumn("features", features))
 
     weights = iter(model.coefficients.toArray().tolist())
     log_odds = F.lit(model.intercept)

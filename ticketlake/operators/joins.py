@@ -2,9 +2,13 @@
 
 In both, ``lookup`` has been aggregated to one row per key, or a few such as one per month, so the
 output is never the product of two large groups. Null keys match nothing.
+
+``join_splitting_skew`` costs no extra pass, and suits joins whose work follows their input's size.
+``join_salted`` needs the hot keys beforehand. It is for joins of whole tickets, and for those that
+multiply their rows, which adaptive execution would take to be small.
 """
 
-from collections.abc import Collection, Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -38,14 +42,16 @@ def frequent_values(rows: DataFrame, columns: Sequence[str], share: float = 0.01
     }
 
 
-def left_join_salted(rows: DataFrame, lookup: DataFrame, on: str, hot: Collection) -> DataFrame:
-    """A left join that spreads the rows of the ``hot`` keys over all shuffle partitions.
+def join_salted(
+    rows: DataFrame, lookup: DataFrame, on: str, hot: Mapping[str, list], how: str = "inner"
+) -> DataFrame:
+    """An equi-join that spreads the rows of the keys in ``hot[on]`` over all shuffle partitions.
 
     Only the lookup rows of those keys are copied. The salt is a hash of the row, so a task that is
     run again sends each row to the same place.
     """
     salts = 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    spread = F.when(F.col(on).isin(list(hot)), salts).otherwise(1)
+    spread = F.when(F.col(on).isin(hot[on]), salts).otherwise(1)
     salted = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), spread))
     copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), spread - 1)))
-    return salted.join(copied, [on, "_salt"], "left").drop("_salt")
+    return salted.join(copied, [on, "_salt"], how).drop("_salt")

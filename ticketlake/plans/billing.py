@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ticketlake.operators.joins import join_splitting_skew
+from ticketlake.operators.joins import frequent_values, join_salted, join_splitting_skew
 
 MEASURES = ("tickets", "total_fees")
 
@@ -43,12 +43,16 @@ def registration_copies(automobiles: DataFrame) -> DataFrame:
     return count_copies(automobiles, "license_plate", "person_id")
 
 
+def times_copies(rows: DataFrame, measures: Sequence[str] = MEASURES) -> DataFrame:
+    """Count each row's measures once per copy."""
+    return rows.withColumns({name: F.col(name) * F.col("copies") for name in measures}).drop("copies")
+
+
 def multiply(
     copies: DataFrame, totals: DataFrame, on: str, measures: Sequence[str] = MEASURES
 ) -> DataFrame:
     """Join counted rows to their key's totals, and count those totals once per copy."""
-    scaled = {name: F.col(name) * F.col("copies") for name in measures}
-    return join_splitting_skew(copies, totals, on).withColumns(scaled).drop("copies")
+    return times_copies(join_splitting_skew(copies, totals, on), measures)
 
 
 def plate_totals(tickets: DataFrame, *periods: str) -> DataFrame:
@@ -58,8 +62,14 @@ def plate_totals(tickets: DataFrame, *periods: str) -> DataFrame:
 
 def holder_totals(tickets: DataFrame, automobiles: DataFrame, *periods: str) -> DataFrame:
     """The measures per ``person_id`` on a registration and per period, known person or not."""
-    registrations = automobiles.select("license_plate", "person_id")
-    charged = join_splitting_skew(registrations, plate_totals(tickets, *periods), "license_plate")
+    totals = plate_totals(tickets, *periods)
+    if periods:
+        hot = frequent_values(automobiles, ["license_plate"])
+        registrations = registration_copies(automobiles)
+        charged = times_copies(join_salted(registrations, totals, "license_plate", hot))
+    else:
+        registrations = automobiles.select("license_plate", "person_id")
+        charged = join_splitting_skew(registrations, totals, "license_plate")
     return charged.groupBy("person_id", *periods).agg(*sums(*MEASURES))
 
 

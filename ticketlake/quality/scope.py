@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ticketlake.functions.calendar import FIRST_STUDY_YEAR, LAST_STUDY_YEAR, age_on, utc_date
-from ticketlake.operators.joins import frequent_values, join_splitting_skew, left_join_salted
+from ticketlake.operators.joins import frequent_values, join_salted, join_splitting_skew
 from ticketlake.plans.dataset import Dataset
 
 ADULT_AGE = 18
@@ -22,11 +22,11 @@ def out_of_scope_tickets(spark: SparkSession, data_dir: str) -> DataFrame:
     plates = join_splitting_skew(holdings, births, "person_id").groupBy("license_plate").agg(youngest)
 
     columns = ["ticket_id", "license_plate", "officer_id", "ticket_time"]
-    hot = frequent_values(data.tickets, ["license_plate"])["license_plate"]
+    hot = frequent_values(data.tickets, ["license_plate"])
     day = utc_date("ticket_time")
     is_minor = age_on(day, F.col("date_of_birth")) < ADULT_AGE
     return (
-        left_join_salted(data.tickets.select(*columns), plates, "license_plate", hot)
+        join_salted(data.tickets.select(*columns), plates, "license_plate", hot, "left")
         .select(
             *columns,
             (~F.year(day).between(FIRST_STUDY_YEAR, LAST_STUDY_YEAR)).alias("outside_period"),

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ticketlake.functions.text import join_names
-from ticketlake.operators.joins import frequent_values, join_splitting_skew, left_join_salted
+from ticketlake.operators.joins import frequent_values, join_salted, join_splitting_skew
 from ticketlake.operators.latest import latest_or_unkeyed, latest_per_key
 from ticketlake.plans.answers import rank_spenders
 from ticketlake.plans.billing import plate_totals
@@ -63,10 +63,9 @@ def ticket_facts(spark: SparkSession, data_dir: str, table_root: str | None = No
         "person_id",
         "left",
     )
-    lookups = {"officer_id": names.toDF("officer_id", "officer_name"), "license_plate": vehicles}
-    facts = tickets
-    for key, hot in frequent_values(tickets, list(lookups)).items():
-        facts = left_join_salted(facts, lookups[key], key, hot)
+    hot = frequent_values(tickets, ["officer_id", "license_plate"])
+    issued = join_salted(tickets, names.toDF("officer_id", "officer_name"), "officer_id", hot, "left")
+    facts = join_salted(issued, vehicles, "license_plate", hot, "left")
     ordered = facts.select(
         "ticket_id", "ticket_time", "ticket_fee", "officer_id", "officer_name", *vehicles.columns
     )

@@ -3,22 +3,13 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ticketlake.functions.calendar import month_and_day, month_index, utc_date
+from ticketlake.functions.calendar import month_index
 from ticketlake.operators.joins import join_splitting_skew
 from ticketlake.operators.timeline import totals_as_of
-from ticketlake.plans.billing import (
-    MEASURES,
-    owner_totals,
-    person_copies,
-    plate_totals,
-    registration_copies,
-    sums,
-)
+from ticketlake.plans.billing import MEASURES, owner_totals, person_copies, plate_totals, sums
 from ticketlake.plans.dataset import Dataset
 from ticketlake.plans.gold import fees_by_owner
 
-AGE_BAND_YEARS = 10
-
 
 def top_spenders_per_year(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """Rank each year's biggest spenders. Ties share a rank, and all who tie at the cut stay."""
@@ -112,51 +103,6 @@ def fees_by_profession(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def tickets_by_owner_age(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Break each year's tickets and fees down by the owner's age at the time, in ten-year bands.
-
-    An owner has at most two ages in a year. So each plate's year is packed into one row of at most
-    366 days, which every owner splits at their birthday; tickets are never paired with owners.
-    """
-    data = Dataset(spark, data_dir)
-    tickets = data.tickets.withColumn("day", month_and_day(utc_date("ticket_time")))
-    plate_years = (
-        plate_totals(tickets, "ticket_year", "day")
-        .groupBy("license_plate", "ticket_year")
-        .agg(*sums(*MEASURES), F.collect_list(F.struct("day", *MEASURES)).alias("days"))
-    )
-    holdings = registration_copies(data.automobiles).withColumnRenamed("copies", "registrations")
-    owners = person_copies(data.people, "date_of_birth").join(holdings, "person_id")
-    owned_years = join_splitting_skew(owners, plate_years, "license_plate").withColumns(
-        {
-            "weight": F.col("copies") * F.col("registrations"),
-            "birthday": month_and_day(F.col("date_of_birth")),
-            "new_age": F.col("ticket_year") - F.year("date_of_birth"),
-        }
-    )
-
-    def before_birthday(measure: str) -> Column:
-        earlier = F.filter("days", lambda day: day["day"] < F.col("birthday"))
-        total = F.aggregate(earlier[measure], F.lit(0).cast("long"), lambda a, b: a + b)
-        return F.when(F.col("new_age") % AGE_BAND_YEARS == 0, total).otherwise(0)
-
-    def part(age: Column, amounts: dict[str, Column]) -> Column:
-        band = F.when(age >= 0, age - age % AGE_BAND_YEARS).alias("age_band")
-        weighted = ((amount * F.col("weight")).alias(name) for name, amount in amounts.items())
-        return F.struct(band, *weighted)
-
-    early = {name: F.col(f"early_{name}") for name in MEASURES}
-    late = {name: F.col(name) - early[name] for name in MEASURES}
-    parts = F.array(part(F.col("new_age") - 1, early), part(F.col("new_age"), late))
-    return (
-        owned_years.withColumns({f"early_{name}": before_birthday(name) for name in MEASURES})
-        .select("ticket_year", "person_id", F.inline(parts))
-        .where(F.col("tickets") > 0)
-        .groupBy("ticket_year", "age_band")
-        .agg(*sums("tickets"), F.count_distinct("person_id").alias("owners"), *sums("total_fees"))
-    )
-
-
 def fees_by_owner_at_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bill each ticket once, to whoever had last registered the plate when it was issued.
 

@@ -31,18 +31,29 @@ DELIVERY_COLUMNS = (
 
 
 def append_ticket_files(
-    lake: Lakehouse, files: DataFrame, every: str | None = None
+    lake: Lakehouse, files: DataFrame, every: str | None = None, folder: str | None = None
 ) -> StreamingQuery:
-    """Append each ticket file's records, cleaned and priced, and list the broken files."""
+    """Append each ticket file's records, cleaned and priced, and list the broken files.
+
+    A stream from a ``folder`` has no rows for files of no bytes, so those are looked up there.
+    """
     tickets, broken = lake.table(LIVE_TICKETS), lake.table(BROKEN_FILES)
 
+    def note_broken(faulty: DataFrame, load: str) -> None:
+        if folder:
+            empty = read_landing(lake.spark, folder).where(TICKETS.owns_file()).where("size_bytes = 0")
+            unreported = empty.join(broken.read(like=faulty), "file_name", "left_anti")
+            faulty = faulty.union(unreported.select(faulty.columns))
+        if broken.append(faulty, load):
+            names = broken.split_at(load)[1].select("file_name")
+            report_faults("broken files", names, broken.path, strict=False)
+
     def apply_batch(batch: DataFrame, load: str) -> None:
         parsed = spread(batch).select("file_name", "landed_at", TICKETS.parse_file().alias("records"))
         parsed.persist()
         try:
             faulty = parsed.where(F.col("records").isNull()).drop("records")
-            if broken.append(faulty, load):
-                report_faults("broken files", faulty.select("file_name"), broken.path, strict=False)
+            note_broken(faulty, load)
             records = parsed.select(F.explode("records").alias("record"), "landed_at")
             rows = type_ticket_fields(records.select(*TICKETS.fields(), "landed_at"))
             tickets.append(clean_tickets(rows), load)
@@ -57,7 +68,7 @@ def watch_ticket_folder(
 ) -> StreamingQuery:
     """Watch a landing folder and append each new ticket file exactly once."""
     files = watch_folder(spark, landing_dir, TICKETS.file_pattern, BATCH_BYTES)
-    return append_ticket_files(Lakehouse(spark, table_root), files, every)
+    return append_ticket_files(Lakehouse(spark, table_root), files, every, landing_dir)
 
 
 def append_first_deliveries(

@@ -49,11 +49,12 @@ def _new_pairs(earlier: DataFrame, added: DataFrame) -> DataFrame:
 
     A new registration pairs with all its plate's tickets, and an old one with the new tickets.
     """
-    revisited = join_splitting_skew(earlier, added.select(_PLATE).distinct(), _PLATE)
+    is_new, is_ticket = F.col("is_new"), F.col("is_ticket")
+    wanted = added.select(_PLATE, (~is_ticket).alias("is_ticket")).distinct()
+    revisited = join_splitting_skew(earlier, wanted, wanted.columns)
     arrivals = added.withColumn("is_new", F.lit(True)).unionByName(
         revisited.withColumn("is_new", F.lit(False))
     )
-    is_new, is_ticket = F.col("is_new"), F.col("person_id").isNull()
     amounts = {
         "all_tickets": F.when(is_ticket, F.col("rows")),
         "new_tickets": F.when(is_ticket & is_new, F.col("rows")),
@@ -89,7 +90,8 @@ def keep_owner_matches(
     registrations = clean_automobiles(raw_automobiles).select(_PLATE, "landed_at", "person_id")
 
     def apply_batch(batch: DataFrame, load: str) -> None:
-        grouped = batch.groupBy(_PLATE, "landed_at", "person_id")
+        is_ticket = F.col("person_id").isNull().alias("is_ticket")
+        grouped = batch.groupBy(_PLATE, "landed_at", "person_id", is_ticket)
         arrivals.append(grouped.agg(F.count("*").alias("rows"), *sums("ticket_fee")), load)
         add_to_totals(matches, _new_pairs(*arrivals.split_at(load)), ["person_id"], load)
 

@@ -23,6 +23,7 @@ _STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
 _DISK_STATE = {
     _STORE_SETTING: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
