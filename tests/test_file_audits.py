@@ -78,7 +78,8 @@ def _kind(value) -> str:
 def test_ticket_field_types(spark, tmp_path, landed):
     values = ['"1"', '"true"', '"{"', '""', "-0", "1.0", "1e2", "1E999", str(10**50), "[]", "{}", "null"]
     objects = ", ".join(f'{{"v": {value}, "V ": {value}, "a\\" b": 1, "": 1}}' for value in values)
-    files = [*landed, ("x_speeding_tickets_1.json", utc("2019-01-01"), f'{{"speeding_tickets":[{objects}]}}')]
+    envelope = f'{{"speeding_tickets": [{objects}]}}'
+    files = [*landed, ("x_speeding_tickets_1.json", utc("2019-01-01"), envelope)]
     seen = defaultdict(list)
     for name, landed_at, text in plain.files_of(TICKETS, files):
         for ticket in filter(None, plain.ticket_objects(text) or []):

@@ -49,6 +49,11 @@ def test_a_load_is_appended_once_and_can_be_told_apart(spark, lake):
     assert [part.count() for part in table.split_at("a")] == [0, 1]
     assert [part.count() for part in table.split_at("c")] == [2, 1]
 
+    table.compact()
+    assert table.append(spark.range(9), "b") == 0
+    assert_rows(table.read(), [(0,), (1,), (3,)])
+    assert len(table.read().inputFiles()) == 1 and len(table.unused_folders()) == 3
+
 
 def test_replacing_partitions_leaves_the_files_of_the_others(spark, lake):
     def rows(*values):

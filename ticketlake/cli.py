@@ -60,6 +60,15 @@ def _table(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return Lakehouse(spark, args.tables).read(args.name)
 
 
+def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
+    table = Lakehouse(spark, args.tables).table(args.name)
+    if not table.exists():
+        raise UsageError(f"there is no table at {table.path}")
+    table.compact()
+    for folder in table.unused_folders():
+        print(folder)
+
+
 def _watch(spark: SparkSession, args: argparse.Namespace) -> None:
     watch_ticket_folder(spark, args.landing, args.tables, args.every).awaitTermination()
 
@@ -84,6 +93,7 @@ _COMMANDS = (
     ("answers", _answers, "the three answers from the stored aggregates", "--tables"),
     ("watch", _watch, "append new ticket files as they land", "--landing --tables --every"),
     ("table", _table, "show or export a stored table", "name --tables"),
+    ("compact", _compact, "merge a table's small files and list its unused folders", "name --tables"),
     ("query", _query, "run a report, audit or model by name", "name --data --store"),
 )
 
@@ -97,7 +107,7 @@ def _parser() -> argparse.ArgumentParser:
         command.set_defaults(action=action)
         for option in options.split():
             command.add_argument(option, **_OPTIONS[option])
-        if action is not _watch:
+        if action not in (_watch, _compact):
             command.add_argument("--rows", type=int, default=100, help="how many rows to print")
             command.add_argument("--output", help="write all rows to this new folder instead")
             command.add_argument("--format", default="parquet", help="Spark format of the output")

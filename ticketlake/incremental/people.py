@@ -10,7 +10,6 @@ from ticketlake.operators.timeline import unbroken_runs
 from ticketlake.plans.cleaning import OFFICER_PROFESSION
 from ticketlake.plans.dataset import Dataset
 from ticketlake.sources.entities import PEOPLE
-from ticketlake.sources.landing import read_landing, spread
 from ticketlake.sources.tables import Lakehouse, Table
 
 REGISTER = "current/people"
@@ -48,8 +47,7 @@ def merge_landed_people(
     register = Lakehouse.at(spark, table_root).table(REGISTER)
     if not register.exists():
         register.replace(latest_per_key(Dataset(spark, data_dir).raw(PEOPLE), "id"))
-    files = read_landing(spark, landing_dir or data_dir).where(PEOPLE.owns_file())
-    upsert_people(register, PEOPLE.rows(spread(files)))
+    upsert_people(register, PEOPLE.rows(PEOPLE.files_in(spark, landing_dir or data_dir)))
     return register.read()
 
 

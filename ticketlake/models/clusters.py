@@ -20,7 +20,7 @@ def refine_clusters(points: DataFrame, vector: str, size: int, cluster: Column)
     """Improve a first ``cluster`` assignment by k-means, and give the new one as an expression.
 
     No step can raise the sum of squared distances, so the result is never worse than the start.
-    Only the centres come to the driver.
+    Only the centres are collected.
     """
     mean = F.array(*(F.avg(F.col(vector)[index]) for index in range(size)))
     square = F.aggregate(vector, F.lit(0.0), lambda total, x: total + x * x)

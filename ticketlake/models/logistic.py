@@ -40,7 +40,9 @@ def fit_probability(
     indicators = (one_hot(name, levels) for name, levels in categorical.items())
     features = array_to_vector(F.concat(F.array(*numeric).cast("array<double>"), *indicators))
     learner = LogisticRegression(weightCol="count", regParam=_RIDGE / total, tol=1e-4)
-    model = learner.fit(cells.withColumn("features", features))
+    # A fixed order of the few cells makes the fit the same to the last bit on every run.
+    ordered = cells.coalesce(1).sortWithinPartitions(*cells.columns)
+    model = learner.fit(ordered.withColumn("features", features))
 
     weights = iter(model.coefficients.toArray().tolist())
     log_odds = F.lit(model.intercept)

@@ -1,6 +1,6 @@
 """Exact percentiles of whole-number measures, without gathering a group's rows."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 def histogram_percentiles(
     histogram: DataFrame,
-    group: str,
+    group: Sequence[str],
     value: str,
     weight: str,
     percents: Mapping[str, int],
@@ -21,7 +21,7 @@ def histogram_percentiles(
     percents, and ``further`` aggregates over the histogram come along.
     """
     counted = F.when(F.col(value).isNotNull(), F.col(weight))
-    whole = Window.partitionBy(group)
+    whole = Window.partitionBy(*group)
     cumulative = histogram.withColumns(
         {"_reached": F.sum(counted).over(whole.orderBy(value)), "_all": F.sum(counted).over(whole)}
     )
@@ -29,4 +29,4 @@ def histogram_percentiles(
         F.min(F.when(F.col("_reached") * 100 >= F.col("_all") * percent, F.col(value))).alias(name)
         for name, percent in percents.items()
     )
-    return cumulative.groupBy(group).agg(*further, *percentiles)
+    return cumulative.groupBy(*group).agg(*further, *percentiles)

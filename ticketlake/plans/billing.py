@@ -21,6 +21,11 @@ def count_and_fees() -> list[Column]:
     return [F.count("*").alias("tickets"), F.sum("ticket_fee").alias("total_fees")]
 
 
+def timed_measures(tickets: DataFrame, key: str) -> DataFrame:
+    """Each cleaned ticket as a ``key``, a ``time`` and its own share of the measures."""
+    return tickets.select(key, "ticket_time", F.lit(1), "ticket_fee").toDF(key, "time", *MEASURES)
+
+
 def sums(*measures: str) -> list[Column]:
     """Aggregates that add measures up under their own names, giving 0 for none."""
     return [F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in measures]
@@ -57,7 +62,9 @@ def multiply(
 
 def plate_totals(tickets: DataFrame, *periods: str) -> DataFrame:
     """``tickets`` and ``total_fees`` per plate as written on the ticket, and per known period."""
-    return tickets.groupBy("license_plate", *periods).agg(*count_and_fees()).dropna()
+    totals = tickets.groupBy("license_plate", *periods).agg(*count_and_fees())
+    # Dropping the null period after aggregating saves parsing every time a second time in a filter.
+    return totals.dropna() if periods else totals
 
 
 def holder_totals(tickets: DataFrame, automobiles: DataFrame, *periods: str) -> DataFrame:

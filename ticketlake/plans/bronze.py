@@ -90,7 +90,8 @@ def load_bronze(
     def load(entity: Entity) -> TableOutcome:
         table = f"bronze/{entity.name}"
         names = audit.where(F.col("entity") == entity.name).select(F.explode("field_names"))
-        rows = entity.records(files).select(*record_columns(entity, names), "landed_at")
+        records = entity.records(files.where(F.col("size_bytes") > 0))
+        rows = records.select(*record_columns(entity, names), "landed_at")
         return announce(table, lake.table(table).replace(rows), **counts[entity.name])
 
     return run_together(lake.spark, load, entities)

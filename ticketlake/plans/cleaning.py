@@ -34,8 +34,8 @@ PARSERS = {
 
 
 def with_keys(raw: DataFrame, entity: Entity) -> DataFrame:
-    """The rows that have every required column. Empty text is a value."""
-    return raw.where(" AND ".join(f"{name} IS NOT NULL" for name in entity.required))
+    """The rows that cleaning keeps."""
+    return raw.where(entity.has_keys())
 
 
 def _parsed(raw: DataFrame, entity: Entity, strict: bool) -> DataFrame:

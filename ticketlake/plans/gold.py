@@ -32,9 +32,10 @@ _MEASURE = {
 
 
 def count_by_officer(tickets: DataFrame, people: DataFrame, *periods: str) -> DataFrame:
-    """``tickets_issued`` per police officer's id and name. Other issuers drop out."""
+    """``tickets_issued`` per police officer's id and name, and per known period. Other issuers drop out."""
     issued = tickets.groupBy("officer_id", *periods).agg(F.count("*").alias("tickets_issued"))
-    matched = multiply(officer_copies(people, "full_name"), issued, "officer_id", ["tickets_issued"])
+    officers = officer_copies(people, "full_name")
+    matched = multiply(officers, issued.dropna(), "officer_id", ["tickets_issued"])
     return matched.select(*periods, "officer_id", "full_name", "tickets_issued")
 
 

@@ -77,7 +77,7 @@ def people_column_types(
     The people are stored with those types in ``bronze/people_typed``.
     """
     lake = Lakehouse.at(spark, table_root)
-    files = spread(read_landing(spark, landing_dir).where(PEOPLE.owns_file()))
+    files = PEOPLE.files_in(spark, landing_dir)
     records = PEOPLE.records(files)
     values = records.select(F.explode(PEOPLE.fields_as_map()).alias("column_name", "value"))
     headings = files.select(F.explode(PEOPLE.summarize_file()["field_names"]), F.lit(None))
@@ -96,7 +96,7 @@ def people_column_types(
 
 def ticket_field_types(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Discover which fields the ticket files hold, with which kinds of value, and since when."""
-    files = spread(read_landing(spark, landing_dir).where(TICKETS.owns_file()))
+    files = TICKETS.files_in(spark, landing_dir)
     envelope = TICKETS.file_format
     records = envelope.parse_marked(file_text(F.col("content")))
     per_file = (
@@ -133,12 +133,12 @@ def union_deliveries(
     The loose files and the archives are looked for in ``data_dir`` unless their folders are given.
     """
     lake = Lakehouse.at(spark, table_root)
-    loose = read_landing(spark, landing_dir or data_dir).where(TICKETS.owns_file())
+    loose = TICKETS.files_in(spark, landing_dir or data_dir)
     zipped = delivered_files(store_members(lake, read_archives(spark, archive_dir or data_dir)))
     combined = combine_tickets(
         {
             "stored": Dataset(spark, data_dir).raw(TICKETS),
-            "loose": TICKETS.rows(spread(loose)),
+            "loose": TICKETS.rows(loose),
             "zipped": TICKETS.rows(zipped),
         }
     )

@@ -16,7 +16,6 @@ from ticketlake.plans.billing import (
     sums,
 )
 from ticketlake.plans.dataset import Dataset
-from ticketlake.quality.rows import rejection_reason
 from ticketlake.sources.entities import TICKETS
 
 
@@ -96,7 +95,7 @@ def ticket_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     dropped = (
         data.raw(TICKETS)
-        .where(rejection_reason(TICKETS).isNotNull())
+        .where(~TICKETS.has_keys())
         .select(
             month_label(utc_date(parse_timestamp(F.col("ticket_time")))).alias(month),
             F.lit(1).alias("raw_tickets"),

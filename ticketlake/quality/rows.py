@@ -39,7 +39,7 @@ def rejected_rows(spark: SparkSession, data_dir: str, table_root: str | None = N
 
     def quarantine(entity: Entity) -> DataFrame:
         judged = data.as_landed(entity).withColumn("reason", rejection_reason(entity))
-        lake.table(f"quarantine/{entity.name}").replace(judged.where("reason IS NOT NULL"))
+        lake.table(f"quarantine/{entity.name}").replace(judged.where(~entity.has_keys()))
         return judged.groupBy("reason").agg(F.count("*").alias("row_count"))
 
     counts = dict(zip(ENTITIES, run_together(spark, quarantine, ENTITIES)))
@@ -156,5 +156,5 @@ def arrival_delays(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     percents = {"median_delay": 50, "p99_delay": 99, "max_delay": 100}
     return histogram_percentiles(
-        delays, "ticket_month_str", "delay", "tickets", percents, *sums("tickets", "after_month_end")
+        delays, ["ticket_month_str"], "delay", "tickets", percents, *sums("tickets", "after_month_end")
     )

@@ -39,7 +39,7 @@ def officer_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     plates = data.tickets.groupBy("officer_id").agg(F.count_distinct("license_plate").alias("plates"))
     speeds = data.tickets.groupBy("officer_id", excess.alias("excess")).count()
-    medians = histogram_percentiles(speeds, "officer_id", "excess", "count", {"median_excess": 50})
+    medians = histogram_percentiles(speeds, ["officer_id"], "excess", "count", {"median_excess": 50})
     counts = ["tickets", "total_fees", "plates", "active_days"]
     return (
         officer_copies(data.people)
@@ -59,8 +59,8 @@ def top_officers_per_month(spark: SparkSession, data_dir: str, k: int = 5) -> Da
     # With the rank alone in the window, each task passes on only its own k rows per month.
     rank = F.row_number().over(Window.partitionBy("ticket_month_str").orderBy(*order))
     leaders = counts.withColumn("rank", rank).where(F.col("rank") <= k)
-    months = counts.groupBy("ticket_month_str").agg(F.sum("tickets_issued").alias("month_total"))
-    return leaders.join(months, "ticket_month_str").select(
+    months = counts.groupBy("ticket_month_str").sum("tickets_issued").toDF("month", "month_total")
+    return leaders.join(months, F.col("ticket_month_str").eqNullSafe(F.col("month"))).select(
         "ticket_month_str",
         "rank",
         "officer_id",

@@ -6,7 +6,14 @@ from pyspark.sql import functions as F
 from ticketlake.functions.calendar import month_index
 from ticketlake.operators.joins import join_splitting_skew
 from ticketlake.operators.timeline import totals_as_of
-from ticketlake.plans.billing import MEASURES, owner_totals, person_copies, plate_totals, sums
+from ticketlake.plans.billing import (
+    MEASURES,
+    owner_totals,
+    person_copies,
+    plate_totals,
+    sums,
+    timed_measures,
+)
 from ticketlake.plans.dataset import Dataset
 from ticketlake.plans.gold import fees_by_owner
 
@@ -109,12 +116,7 @@ def fees_by_owner_at_time(spark: SparkSession, data_dir: str) -> DataFrame:
     Tickets without a time or an earlier registration are totalled under a null ``person_id``.
     """
     data = Dataset(spark, data_dir)
-    tickets = data.tickets.select(
-        "license_plate",
-        F.col("ticket_time").alias("time"),
-        F.lit(1).alias("tickets"),
-        F.col("ticket_fee").alias("total_fees"),
-    )
+    tickets = timed_measures(data.tickets, "license_plate")
     registrations = data.automobiles.select(
         "license_plate", F.col("landed_at").alias("time"), "person_id"
     )

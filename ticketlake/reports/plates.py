@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from ticketlake.functions.calendar import utc_date
 from ticketlake.functions.text import fold
 from ticketlake.operators.joins import join_splitting_skew
+from ticketlake.operators.timeline import unbroken_runs
 from ticketlake.plans.billing import plate_totals, sums
 from ticketlake.plans.dataset import Dataset
 
@@ -57,6 +58,15 @@ def new_and_returning_plates(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def plate_ownership_periods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List who held each plate from when to when, to settle disputes over who owes a ticket.
+
+    These are the periods by which ``fees_by_owner_at_time`` bills.
+    """
+    automobiles = Dataset(spark, data_dir).automobiles
+    return unbroken_runs(automobiles, "license_plate", "landed_at", "person_id")
+
+
 def vehicle_ticket_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare tickets per vehicle across colours and model years, counting unticketed vehicles."""
     data = Dataset(spark, data_dir)

@@ -24,6 +24,13 @@ BASELINE_DAYS = 28
 SPIKE_FACTOR = 2
 
 
+def _zero_filled(slots: DataFrame, counts: DataFrame) -> DataFrame:
+    """Every row of ``slots`` with its counts, or zeros."""
+    # Plain equality would push a null filter down to the tickets, which parses each time again.
+    same = [slots[key].eqNullSafe(counts[key]) for key in slots.columns]
+    return slots.join(counts, same, "left").drop(*(counts[key] for key in slots.columns)).fillna(0)
+
+
 def count_by_day(
     tickets: DataFrame, first_year: int = FIRST_STUDY_YEAR, last_year: int = LAST_STUDY_YEAR
 ) -> DataFrame:
@@ -34,7 +41,7 @@ def count_by_day(
     counts = tickets.groupBy(utc_date("ticket_time").alias("ticket_date")).agg(
         F.count("*").alias("tickets")
     )
-    return calendar.join(counts, "ticket_date", "left").fillna(0)
+    return _zero_filled(calendar, counts)
 
 
 def _known_months(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -131,4 +138,4 @@ def weekday_hour_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     week = spark.range(0, 7 * 24, 1, 1).selectExpr(
         "int(id div 24 + 1) AS weekday", "int(id % 24) AS hour"
     )
-    return week.join(counts, ["weekday", "hour"], "left").fillna(0)
+    return _zero_filled(week, counts)

@@ -3,17 +3,11 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ticketlake.sources.formats import (
-    DelimitedFormat,
-    FileFormat,
-    JsonEnvelopeFormat,
-    XmlFormat,
-    computed_once,
-)
-from ticketlake.sources.landing import file_text, name_matches
+from ticketlake.sources.formats import DelimitedFormat, FileFormat, JsonEnvelopeFormat, XmlFormat
+from ticketlake.sources.landing import file_text, name_matches, read_landing, spread
 
 
 @dataclass(frozen=True)
@@ -26,24 +20,25 @@ class Entity:
     columns: tuple[str, ...]
     required: tuple[str, ...]
 
+    def has_keys(self) -> Column:
+        """Whether a row has every required column. Empty text is a value."""
+        return F.expr(" AND ".join(f"{name} IS NOT NULL" for name in self.required))
+
     def owns_file(self) -> Column:
         """Whether a landed file's name is one of this entity's."""
         return name_matches(self.file_pattern)
 
+    def files_in(self, spark: SparkSession, landing_dir: str) -> DataFrame:
+        """This entity's files in a landing folder, spread over the cores."""
+        return spread(read_landing(spark, landing_dir).where(self.owns_file()))
+
     def parse_file(self) -> Column:
         """A landed file's records; null if it is broken."""
         return self.file_format.parse(file_text(F.col("content")))
 
     def summarize_file(self) -> Column:
         """A struct of a file's number of ``records`` and its ``field_names``; nulls if broken."""
-        text = file_text(F.col("content"))
-        return computed_once(
-            self.file_format.parse(text),
-            lambda records: F.struct(
-                F.array_size(records).alias("records"),
-                self.file_format.field_names(text, records).alias("field_names"),
-            ),
-        )
+        return self.file_format.summarize(file_text(F.col("content")))
 
     def records(self, files: DataFrame) -> DataFrame:
         """``(file_name, landed_at, record)`` for each record in this entity's sound files."""

@@ -2,11 +2,11 @@
 
 Spark's file readers keep the records that come before a fault and lay one header over all files.
 A delivery must count in full or not at all, so these formats work on a column that holds a file's
-whole text. ``parse`` gives an array of records, or null if the file is broken; ``value`` reads one
-field of a record as text; ``field_names`` lists the fields that a file brings.
+whole text.
 """
 
 import re
+from abc import ABC, abstractmethod
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -19,8 +19,40 @@ _CORRUPT = "_corrupt"
 _END_MARK = "end_of_file_mark"
 
 
+class FileFormat(ABC):
+    """Expressions that turn a file's text into records, and a record into text values."""
+
+    @abstractmethod
+    def parse(self, text: Column) -> Column:
+        """An array of the file's records, or null if the file is broken."""
+
+    @abstractmethod
+    def value(self, record: Column, name: str | Column) -> Column:
+        """One field of a record, or null."""
+
+    @abstractmethod
+    def names_in(self, record: Column) -> Column:
+        """The names of a record's fields."""
+
+    def summarize(self, text: Column) -> Column:
+        """A struct of the file's number of ``records`` and its ``field_names``; nulls if broken."""
+        return _computed_once(
+            self._parse_to_count(text),
+            lambda records: F.struct(
+                F.array_size(records).alias("records"),
+                F.array_distinct(self._field_names(text, records)).alias("field_names"),
+            ),
+        )
+
+    def _parse_to_count(self, text: Column) -> Column:
+        return self.parse(text)
+
+    def _field_names(self, text: Column, records: Column) -> Column:
+        return F.flatten(F.array_compact(F.transform(records, self.names_in)))
+
+
 @dataclass(frozen=True)
-class DelimitedFormat:
+class DelimitedFormat(FileFormat):
     """A header line, then one record per line. The header must begin with ``leading_columns``.
 
     Blank lines are skipped, empty fields are null, short lines are filled with nulls, and fields
@@ -51,10 +83,10 @@ class DelimitedFormat:
                 ),
             )
 
-        return computed_once(self._header(text), records)
+        return _computed_once(self._header(text), records)
 
-    def field_names(self, text: Column, records: Column) -> Column:
-        return F.when(records.isNotNull(), F.array_distinct(self._header(text)))
+    def _field_names(self, text: Column, records: Column) -> Column:
+        return F.when(records.isNotNull(), self._header(text))
 
     def names_in(self, record: Column) -> Column:
         return record["names"]
@@ -66,7 +98,7 @@ class DelimitedFormat:
 
 
 @dataclass(frozen=True)
-class XmlFormat:
+class XmlFormat(FileFormat):
     """One record per ``record_tag`` element directly under the root, holding ``fields``.
 
     A missing child is null, an empty one is empty text, and of a repeated one the first counts.
@@ -88,7 +120,7 @@ class XmlFormat:
             f"{self.record_tag} array<struct<{children}>>, {_END_MARK} string, {_CORRUPT} string",
             {"columnNameOfCorruptRecord": _CORRUPT, "ignoreSurroundingSpaces": "false"},
         )
-        return computed_once(
+        return _computed_once(
             document,
             lambda root: F.when(
                 root[_CORRUPT].isNull() & (root[_END_MARK].isNotNull() | childless),
@@ -96,15 +128,15 @@ class XmlFormat:
             ),
         )
 
-    def field_names(self, text: Column, records: Column) -> Column:
-        return F.when(records.isNotNull(), F.lit(list(self.fields)))
+    def names_in(self, record: Column) -> Column:
+        return F.lit(list(self.fields))
 
     def value(self, record: Column, name: str) -> Column:
         return F.get(record[name], 0)
 
 
 @dataclass(frozen=True)
-class JsonEnvelopeFormat:
+class JsonEnvelopeFormat(FileFormat):
     """One JSON object whose ``array_field`` is missing, null, or an array of objects and nulls.
 
     Strings are unescaped, numbers stay as written, and a null element is a record of nulls.
@@ -115,14 +147,15 @@ class JsonEnvelopeFormat:
     def parse(self, text: Column) -> Column:
         # Spark would print 1.50 as 1.5, so such numbers are quoted first. A quote that follows
         # neither a backslash nor punctuation closes a string, so no match lies inside one.
-        after_key = r'"(?<=[^\s\\{\[,:]")\s*+:\s*+'
+        likely = r"(?=\s*-?\d+[.eE]|\s*-0)"
+        after_key = r'(?<=[^\s\\{\[,:]"\s{0,99}:)'
         exponent = r"[eE][+-]?\d++"
         respelt = rf"-?(?:0|[1-9]\d*+)(?:\.\d++(?:{exponent})?|{exponent})|-0"
-        quoted = F.regexp_replace(text, f"({after_key})({respelt})", '$1"$2"')
+        quoted = F.regexp_replace(text, rf"(:{likely}{after_key}\s*)({respelt})", '$1"$2"')
         return _unwrap(quoted, self.array_field)
 
-    def field_names(self, text: Column, records: Column) -> Column:
-        return F.array_distinct(F.flatten(F.array_compact(F.transform(records, F.map_keys))))
+    def _parse_to_count(self, text: Column) -> Column:
+        return _unwrap(text, self.array_field)
 
     def names_in(self, record: Column) -> Column:
         return F.map_keys(record)
@@ -152,9 +185,6 @@ class JsonEnvelopeFormat:
         return F.regexp_replace(marked, r'(\A|") ', "$1")
 
 
-FileFormat = DelimitedFormat | XmlFormat | JsonEnvelopeFormat
-
-
 def _unwrap(text: Column, array_field: str) -> Column:
     wrapped = F.concat(F.lit('{"parts": ['), text, F.lit(f'\n, {{"{_END_MARK}": true}}]}}'))
     part = f"struct<`{array_field}`: array<map<string, string>>, {_END_MARK}: string>"
@@ -171,9 +201,9 @@ def _unwrap(text: Column, array_field: str) -> Column:
         return F.when(sound & whole, F.coalesce(envelope[array_field], F.array()))
 
     document = F.from_json(wrapped, f"parts array<{part}>, {_CORRUPT} string", options)
-    return computed_once(document, records)
+    return _computed_once(document, records)
 
 
-def computed_once(value: Column, body: Callable[[Column], Column]) -> Column:
+def _computed_once(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)``, with ``value`` computed once however often ``body`` refers to it."""
     return F.transform(F.array(value), body)[0]

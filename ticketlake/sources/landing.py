@@ -7,6 +7,7 @@ of parallelism, and must fit in a task's memory.
 
 from urllib.parse import unquote
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -90,7 +91,7 @@ def _zero_byte_files(scan: DataFrame, files: DataFrame, folder: Folder) -> DataF
         return [unquote(step) for step in uri.split("/") if step]
 
     inside = steps(folder.uri())
-    names = [path[-1:] for path in map(steps, scan.inputFiles()) if path[:-1] == inside]
-    listed = scan.sparkSession.createDataFrame(names, "file_name string")
+    names = [path[-1] for path in map(steps, scan.inputFiles()) if path[:-1] == inside]
+    listed = scan.sparkSession.createDataFrame(pa.table({"file_name": pa.array(names, pa.string())}))
     nothing = {"content": F.lit(b""), "size_bytes": F.lit(0).cast("long")}
     return listed.join(files, "file_name", "left_anti").withColumns(nothing)

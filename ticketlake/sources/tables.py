@@ -131,6 +131,13 @@ class Table:
         self._commit(head, rows.schema, kept + fresh, load)
         return written
 
+    def compact(self) -> None:
+        """Rewrite the many small appends of a long-running job as one folder of well-sized files."""
+        folders = self._head().folders
+        is_partitioned = any("=" in name for name in folders)
+        if len(folders) > 1 and not is_partitioned:
+            self.replace(self.read().hint("rebalance"))
+
     def unused_folders(self) -> list[str]:
         """Folders of earlier versions and failed writes, which the current version doesn't read."""
         used = {name.partition("/")[0] for name in self._head().folders}

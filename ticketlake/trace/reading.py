@@ -16,10 +16,6 @@ from ticketlake.sources.landing import read_archives, read_landing, spread
 from ticketlake.sources.tables import Lakehouse
 
 
-def _files(spark: SparkSession, landing_dir: str, entity: Entity) -> DataFrame:
-    return spread(read_landing(spark, landing_dir).where(entity.owns_file()))
-
-
 def _with_origin(files: DataFrame, entity: Entity) -> DataFrame:
     return entity.records(files).select("file_name", *entity.fields())
 
@@ -32,7 +28,7 @@ def scan_by_pattern(spark: SparkSession, landing_dir: str) -> DataFrame:
 
 def scan_csv(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Show each person record with the CSV file that it came from."""
-    return _with_origin(_files(spark, landing_dir, PEOPLE), PEOPLE)
+    return _with_origin(PEOPLE.files_in(spark, landing_dir), PEOPLE)
 
 
 def scan_csv_inferred(spark: SparkSession, landing_dir: str) -> DataFrame:
@@ -44,12 +40,12 @@ def scan_csv_inferred(spark: SparkSession, landing_dir: str) -> DataFrame:
 
 def scan_xml(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Show each automobile record with the XML file that it came from."""
-    return _with_origin(_files(spark, landing_dir, AUTOMOBILES), AUTOMOBILES)
+    return _with_origin(AUTOMOBILES.files_in(spark, landing_dir), AUTOMOBILES)
 
 
 def scan_json(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Show each ticket envelope's status, number of records and field names."""
-    return check_files(_files(spark, landing_dir, TICKETS), [TICKETS]).select(
+    return check_files(TICKETS.files_in(spark, landing_dir), [TICKETS]).select(
         "file_name",
         "status",
         "records",
@@ -60,13 +56,13 @@ def scan_json(spark: SparkSession, landing_dir: str) -> DataFrame:
 def explode_records(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Show each element of the ticket envelopes as JSON text, with its file and position."""
     elements = F.posexplode(TICKETS.parse_file()).alias("position", "record")
-    records = _files(spark, landing_dir, TICKETS).select("file_name", elements)
+    records = TICKETS.files_in(spark, landing_dir).select("file_name", elements)
     return records.withColumn("record", F.to_json("record"))
 
 
 def flatten_struct(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Show each ticket record's fields as columns, with the JSON file that it came from."""
-    return _with_origin(_files(spark, landing_dir, TICKETS), TICKETS)
+    return _with_origin(TICKETS.files_in(spark, landing_dir), TICKETS)
 
 
 def scan_archives(spark: SparkSession, archive_dir: str) -> DataFrame:
@@ -81,7 +77,7 @@ def scan_archives(spark: SparkSession, archive_dir: str) -> DataFrame:
 def union_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Concatenate the automobile records of all loose and zipped files, keeping duplicates."""
     zipped = delivered_files(unpack(spread(read_archives(spark, data_dir))))
-    loose = _files(spark, data_dir, AUTOMOBILES)
+    loose = AUTOMOBILES.files_in(spark, data_dir)
     return _with_origin(loose, AUTOMOBILES).union(_with_origin(zipped, AUTOMOBILES))
 
 
