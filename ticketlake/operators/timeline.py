@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ticketlake.functions.calendar import DAY, time_slot
+from ticketlake.workspace import materialize
 
 
 def totals_as_of(
@@ -56,7 +57,9 @@ def running_totals(rows: DataFrame, key: str, time: str, measures: Sequence[str]
     ``<measure>_before`` covers strictly earlier instants and ``<measure>_total`` all of them.
     """
     sums = [F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in measures]
-    instants = rows.groupBy(key, time).agg(*sums).withColumn("_day", time_slot(time, DAY))
+    # Both steps start from these rows, which would otherwise be computed twice.
+    instants = materialize(rows.groupBy(key, time).agg(*sums), "instants")
+    instants = instants.withColumn("_day", time_slot(time, DAY))
 
     of_key = Window.partitionBy(key)
     days = instants.groupBy(key, "_day").agg(*sums)

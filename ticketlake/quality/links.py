@@ -156,13 +156,15 @@ def probable_duplicate_people(spark: SparkSession, data_dir: str) -> DataFrame:
     signed = (
         join_splitting_skew(people, shared, family)
         .distinct()
-        .withColumn("signature", F.explode(edit_signatures(F.col("first_name"))))
+        .select("*", F.posexplode(edit_signatures(F.col("first_name"))).alias("nth", "signature"))
     )
+    # Equal names share all their signatures, and one of those is enough.
+    is_first_meeting = (F.col("a.nth") == 0) | (F.col("a.first_name") != F.col("b.first_name"))
     distance = F.levenshtein("a.first_name", "b.first_name", threshold=1)
     return (
         signed.alias("a")
         .join(signed.alias("b"), [*family, "signature"])
-        .where((F.col("a.id") < F.col("b.id")) & (distance >= 0))
+        .where((F.col("a.id") < F.col("b.id")) & is_first_meeting & (distance >= 0))
         .groupBy(F.col("a.id").alias("id_a"), F.col("b.id").alias("id_b"))
         .agg(F.min(distance).alias("distance"))
     )

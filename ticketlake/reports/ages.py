@@ -18,6 +18,7 @@ from ticketlake.plans.billing import (
     times_copies,
 )
 from ticketlake.plans.dataset import Dataset
+from ticketlake.workspace import materialize
 
 BAND_YEARS = 10
 
@@ -41,22 +42,24 @@ def _owned_years(tickets: DataFrame, automobiles: DataFrame, people: DataFrame)
     dated = tickets.withColumn("day", month_and_day(utc_date("ticket_time")))
     plate_years = _packed_by_year(plate_totals(dated, "ticket_year", "day"), "license_plate")
     is_few = F.count("*").over(Window.partitionBy("person_id")) <= _FEW_BIRTH_DATES
-    births = person_copies(people, "date_of_birth").withColumn("is_few", is_few)
+    births = materialize(person_copies(people, "date_of_birth").withColumn("is_few", is_few), "births")
     birth = F.when(F.col("is_few"), F.struct("date_of_birth", "copies")).alias("birth")
     holdings = join_splitting_skew(
         registration_copies(automobiles), births.select("person_id", birth).distinct(), "person_id"
     )
     hot = frequent_values(automobiles, ["license_plate"])
     owned = join_salted(holdings, plate_years, "license_plate", hot)
+    copies = (F.col("copies") * F.col("birth.copies")).alias("copies")
+    listed = owned.where("birth IS NOT NULL").select(
+        *_OWNER_YEAR, *MEASURES, "days", "birth.date_of_birth", copies
+    )
+    many = births.where("NOT is_few").drop("is_few")
+    if many.isEmpty():
+        return listed
 
     scattered = owned.where("birth IS NULL").select(*_OWNER_YEAR, "copies", F.inline("days"))
     pooled_days = times_copies(scattered).groupBy(*_OWNER_YEAR, "day").agg(*sums(*MEASURES))
-    pooled = _packed_by_year(pooled_days, "person_id").join(births.drop("is_few"), "person_id")
-    copies = (F.col("copies") * F.col("birth.copies")).alias("copies")
-    listed = owned.where("birth IS NOT NULL")
-    return pooled.unionByName(
-        listed.select(*_OWNER_YEAR, *MEASURES, "days", "birth.date_of_birth", copies)
-    )
+    return listed.unionByName(_packed_by_year(pooled_days, "person_id").join(many, "person_id"))
 
 
 def tickets_by_owner_age(spark: SparkSession, data_dir: str) -> DataFrame:

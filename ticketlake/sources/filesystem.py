@@ -45,6 +45,13 @@ class Folder:
         if self.exists(name) or not self._fs.rename(draft, self._child(name)):
             raise FileExistsError(f"another writer has created {self.uri()}/{name}")
 
+    def move(self, name: str, new_name: str) -> None:
+        """Give a subfolder a name that is not yet taken."""
+        target = self._child(new_name)
+        self._fs.mkdirs(target.getParent())
+        if self._fs.exists(target) or not self._fs.rename(self._child(name), target):
+            raise OSError(f"cannot move {self.uri()}/{name} to {new_name}")
+
     def make_temporary(self, name: str) -> str:
         """Create a new subfolder, which is removed again when the JVM exits, and give its path."""
         made = self._child(name)

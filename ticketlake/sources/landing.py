@@ -44,7 +44,9 @@ def with_size(files: DataFrame) -> DataFrame:
 
 def file_text(content: Column) -> Column:
     """A file's content as text without a byte-order mark; null unless it is valid UTF-8."""
-    return F.ltrim(F.try_validate_utf8(content.cast("string")), F.lit("\ufeff"))
+    text = content.cast("string")
+    unmarked = F.when(text.startswith("\ufeff"), F.substr(text, F.lit(2))).otherwise(text)
+    return F.when(F.is_valid_utf8(text), unmarked)
 
 
 def name_matches(pattern: str) -> Column:

@@ -171,7 +171,7 @@ class Table:
         counted = rows.observe(tally, F.count("*").alias("rows"))
         counted.write.parquet(f"{self.path}/{folder}", partitionBy=list(partition_by))
         written = tally.get["rows"]
-        log.info("wrote %d rows to %s", written, self.path)
+        log.debug("wrote %d rows to %s/%s", written, self.path, folder)
         return folder, written
 
     def _commit(
@@ -181,6 +181,8 @@ class Table:
         loads = parent.loads if load is None else {**parent.loads, load: version}
         commit = _Commit(version, schema.jsonValue(), folders, loads)
         self._folder.publish_text(_commit_file(version), json.dumps(asdict(commit)))
+        if load is not None:
+            log.info("applied %s to %s", load, self.path)
 
 
 class Lakehouse:

@@ -13,7 +13,7 @@ from ticketlake.plans.cleaning import clean_tickets
 from ticketlake.plans.dataset import Dataset
 from ticketlake.plans.gold import fees_by_owner
 from ticketlake.sources.tables import Lakehouse
-from ticketlake.streaming.runner import backfill, start_stream, ticket_history
+from ticketlake.streaming.runner import TINY_STATE, backfill, growing_state, start_stream, ticket_history
 
 LIVE_MONTHS = "live/monthly_ticket_counts"
 LIVE_OFFICERS = "live/officer_ticket_counts"
@@ -31,7 +31,7 @@ def keep_monthly_counts(
         .groupBy("ticket_year", "ticket_month_str")
         .agg(F.count("*").alias("ticket_count"), F.sum("ticket_fee").alias("total_fees"))
     )
-    return start_stream(months, table, table.replace, every, "complete")
+    return start_stream(months, table, table.replace, every, "complete", TINY_STATE)
 
 
 def keep_officer_counts(
@@ -64,7 +64,7 @@ def keep_officer_counts(
         finally:
             changed.unpersist()
 
-    return start_stream(issuers, table, apply_computed_batch, every, "update", large_state=True)
+    return start_stream(issuers, table, apply_computed_batch, every, "update", growing_state(lake.spark))
 
 
 def keep_top_spenders(

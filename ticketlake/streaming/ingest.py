@@ -12,7 +12,7 @@ from ticketlake.plans.dataset import Dataset
 from ticketlake.sources.entities import PEOPLE, TICKETS
 from ticketlake.sources.landing import read_landing, spread, watch_folder
 from ticketlake.sources.tables import Lakehouse
-from ticketlake.streaming.runner import BATCH_BYTES, backfill, start_stream, ticket_history
+from ticketlake.streaming.runner import BATCH_BYTES, backfill, growing_state, start_stream, ticket_history
 
 LIVE_TICKETS = "live/speeding_tickets"
 BROKEN_FILES = "live/broken_ticket_files"
@@ -95,7 +95,7 @@ def append_first_deliveries(
             batch.write.save(format="noop", mode="append")
         table.append(batch, load)
 
-    return start_stream(firsts, table, apply_batch, every, "update", large_state=True)
+    return start_stream(firsts, table, apply_batch, every, "update", growing_state(lake.spark))
 
 
 def keep_people_register(
@@ -126,7 +126,7 @@ def stream_ticket_files(spark: SparkSession, landing_dir: str) -> DataFrame:
 
 def stream_ticket_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the tickets, dropping redeliveries however late and letting corrections through."""
-    tickets = ticket_history(Dataset(spark, data_dir))
+    tickets = ticket_history(Dataset(spark, data_dir), "ticket_id")
     return backfill(append_first_deliveries, tickets).read(FIRST_DELIVERIES)
 
 

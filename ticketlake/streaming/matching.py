@@ -19,6 +19,7 @@ from ticketlake.plans.dataset import Dataset
 from ticketlake.sources.entities import AUTOMOBILES
 from ticketlake.sources.tables import Lakehouse
 from ticketlake.streaming.runner import backfill, start_stream, ticket_history
+from ticketlake.workspace import materialize
 
 PLATE_BURSTS = "live/plate_bursts"
 OWNER_MATCHES = "live/owner_matches"
@@ -44,30 +45,48 @@ def keep_plate_bursts(
     return start_stream(clean_tickets(raw_tickets), bursts, apply_batch, every)
 
 
+def _between_registrations(tickets: DataFrame, registrations: DataFrame) -> DataFrame:
+    """Give one time to a plate's tickets from before its first registration, and one to those after.
+
+    Every ticket stays on the same side of every registration, and most plates keep one or two times.
+    """
+    spans = registrations.groupBy(_PLATE).agg(
+        (F.min("landed_at") - F.expr("INTERVAL 1 SECOND")).alias("earliest"),
+        F.max("landed_at").alias("latest"),
+    )
+    clamped = F.least(F.greatest("landed_at", "earliest"), "latest")
+    return join_splitting_skew(tickets, spans, _PLATE).withColumn("landed_at", clamped)
+
+
 def _new_pairs(earlier: DataFrame, added: DataFrame) -> DataFrame:
     """Per registration, the pairs that a batch adds, counted without building them.
 
     A new registration pairs with all its plate's tickets, and an old one with the new tickets.
     """
-    is_new, is_ticket = F.col("is_new"), F.col("is_ticket")
-    wanted = added.select(_PLATE, (~is_ticket).alias("is_ticket")).distinct()
-    revisited = join_splitting_skew(earlier, wanted, wanted.columns)
-    arrivals = added.withColumn("is_new", F.lit(True)).unionByName(
-        revisited.withColumn("is_new", F.lit(False))
-    )
+    is_new, is_ticket = F.col("is_new"), F.col("person_id").isNull()
+
+    def with_revisited(side: Column) -> DataFrame:
+        plates = added.where(~side).select(_PLATE).distinct()
+        revisited = join_splitting_skew(earlier.where(side), plates, _PLATE)
+        arrived = added.where(side).withColumn("is_new", F.lit(True))
+        return arrived.unionByName(revisited.withColumn("is_new", F.lit(False)))
+
+    registrations = materialize(with_revisited(~is_ticket), "registrations")
     amounts = {
-        "all_tickets": F.when(is_ticket, F.col("rows")),
-        "new_tickets": F.when(is_ticket & is_new, F.col("rows")),
+        "all_tickets": F.col("rows"),
+        "new_tickets": F.when(is_new, F.col("rows")),
         "all_fees": F.col("ticket_fee"),
         "new_fees": F.when(is_new, F.col("ticket_fee")),
     }
-    timeline = running_totals(arrivals.withColumns(amounts), _PLATE, "landed_at", list(amounts))
+    tickets = _between_registrations(with_revisited(is_ticket), registrations).withColumns(amounts)
+    instants = tickets.unionByName(registrations, allowMissingColumns=True)
+    timeline = running_totals(instants, _PLATE, "landed_at", list(amounts))
 
     def paired(amount: str) -> Column:
         return F.col("rows") * F.when(is_new, F.col(f"all_{amount}")).otherwise(F.col(f"new_{amount}"))
 
     return (
-        join_splitting_skew(arrivals.where(~is_ticket), timeline, [_PLATE, "landed_at"])
+        join_splitting_skew(registrations, timeline, [_PLATE, "landed_at"])
         .select(
             "person_id",
             paired("tickets_total").alias("matches"),
@@ -90,8 +109,7 @@ def keep_owner_matches(
     registrations = clean_automobiles(raw_automobiles).select(_PLATE, "landed_at", "person_id")
 
     def apply_batch(batch: DataFrame, load: str) -> None:
-        is_ticket = F.col("person_id").isNull().alias("is_ticket")
-        grouped = batch.groupBy(_PLATE, "landed_at", "person_id", is_ticket)
+        grouped = batch.groupBy(_PLATE, "landed_at", "person_id")
         arrivals.append(grouped.agg(F.count("*").alias("rows"), *sums("ticket_fee")), load)
         add_to_totals(matches, _new_pairs(*arrivals.split_at(load)), ["person_id"], load)
 

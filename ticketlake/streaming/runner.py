@@ -5,27 +5,60 @@ micro-batch is committed to its tables under its own number, so a batch that Spa
 restart changes nothing.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from ticketlake.incremental.loads import split_by_arrival
+from ticketlake.plans.cleaning import PARSERS
 from ticketlake.plans.dataset import Dataset
 from ticketlake.sources.entities import TICKETS
+from ticketlake.sources.filesystem import Folder
 from ticketlake.sources.tables import Lakehouse, Table
 from ticketlake.workspace import run_together
 
 BATCH_BYTES = 64 * 2**30
 BACKFILL_CUTS = (2022, 2023)
 
-_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
-_DISK_STATE = {
-    _STORE_SETTING: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+# Files that are read once don't repay dictionaries, and small row groups let more tasks share them.
+_READ_ONCE = {"parquet.enable.dictionary": False, "parquet.block.size": 8 * 2**20}
+
+_PARTITIONS = "spark.sql.shuffle.partitions"
+_STORE = "spark.sql.streaming.stateStore.providerClass"
+_ON_DISK = {
+    _STORE: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+# For a state of a row per month: every state partition costs files in every batch, even if empty.
+TINY_STATE = {_PARTITIONS: "1"}
+
+
+def growing_state(spark: SparkSession) -> dict[str, str]:
+    """Settings for a state that grows with the data, where the session has made no choice itself."""
+    settings = dict(_ON_DISK)
+    if spark.sparkContext.master.startswith("local"):
+        settings[_PARTITIONS] = str(spark.sparkContext.defaultParallelism)
+    return {name: value for name, value in settings.items() if spark.conf.get(name, None) is None}
+
+
+@contextmanager
+def _changed(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    before = {name: spark.conf.get(name, None) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
 
 def start_stream(
     stream: DataFrame,
@@ -33,13 +66,13 @@ def start_stream(
     apply_batch: Callable[[DataFrame, str], object],
     every: str | None,
     output_mode: str = "append",
-    large_state: bool = False,
+    settings: Mapping[str, str] | None = None,
 ) -> StreamingQuery:
-    """Call ``apply_batch(batch, load)`` on each micro-batch; it must write ``table`` last.
+    """Call ``apply_batch(batch, load)`` on each micro-batch.
 
     The job runs ``every`` given interval, or without one until it has caught up. Its checkpoint
-    lies inside ``table``, so the two can't be separated. ``large_state`` keeps the state on disk
-    instead of the heap, unless the session has chosen a state store itself.
+    lies inside its main ``table``, so the two can't be separated. ``settings`` hold for this query
+    alone, which copies the session's as it starts.
     """
     writer = (
         stream.writeStream.outputMode(output_mode)
@@ -47,22 +80,13 @@ def start_stream(
         .option("checkpointLocation", f"{table.path}/_checkpoint")
     )
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    conf = stream.sparkSession.conf
-    wanted = _DISK_STATE if large_state and conf.get(_STORE_SETTING, None) is None else {}
-    settings = {name: value for name, value in wanted.items() if conf.get(name, None) is None}
-    # A query copies the session's settings as it starts, so they can be put back at once.
-    try:
-        for name, value in settings.items():
-            conf.set(name, value)
+    with _changed(stream.sparkSession, settings or {}):
         return writer.start()
-    finally:
-        for name in settings:
-            conf.unset(name)
 
 
-def ticket_history(data: Dataset) -> DataFrame:
-    """The raw tickets to backfill from, without the columns that no streaming job reads."""
-    return data.raw(TICKETS).drop("speed_limit", "recorded_speed", "remarks")
+def ticket_history(data: Dataset, *further: str) -> DataFrame:
+    """The raw tickets to backfill from: the columns that cleaning reads, and any ``further``."""
+    return data.raw(TICKETS).select(*TICKETS.required, *PARSERS[TICKETS], "landed_at", *further)
 
 
 def backfill(
@@ -74,14 +98,19 @@ def backfill(
     """
     spark = histories[0].sparkSession
     lake = Lakehouse.at(spark)
-    inboxes = {f"{lake.root}/inbox/{number}": rows for number, rows in enumerate(histories)}
-    deliveries = zip(*(split_by_arrival(rows, cuts).values() for rows in histories))
-    for delivery in deliveries:
-        arriving = dict(zip(inboxes, delivery))
-        run_together(spark, lambda inbox: arriving[inbox].write.parquet(inbox, "append"), inboxes)
-        streams = (
-            spark.readStream.load(inbox, "parquet", rows.schema, maxBytesPerTrigger=BATCH_BYTES)
-            for inbox, rows in inboxes.items()
-        )
+    loads = [split_by_arrival(rows, cuts) for rows in histories]
+    staged = {f"{n}-{name}": rows for n, each in enumerate(loads) for name, rows in each.items()}
+
+    def stage(name: str) -> None:
+        staged[name].write.options(**_READ_ONCE).parquet(f"{lake.root}/staged/{name}")
+
+    run_together(spark, stage, staged)
+    root = Folder(spark, lake.root)
+    options = {"recursiveFileLookup": True, "maxBytesPerTrigger": BATCH_BYTES}
+    for name in loads[0]:
+        streams = []
+        for n, rows in enumerate(histories):
+            root.move(f"staged/{n}-{name}", f"inbox-{n}/{name}")
+            streams.append(spark.readStream.load(f"{lake.root}/inbox-{n}", "parquet", rows.schema, **options))
         job(lake, *streams).awaitTermination()
     return lake
