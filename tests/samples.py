@@ -190,7 +190,7 @@ TICKET_RECORDS = [
 ]
 
 
-def small_town(batches: int = 1) -> dict[str, str]:
+def hand_sized(batches: int = 1) -> dict[str, str]:
     """Batch files small enough to check by hand, with the records dealt over ``batches``."""
 
     def element(record: tuple) -> str:
@@ -208,7 +208,7 @@ def small_town(batches: int = 1) -> dict[str, str]:
     return files
 
 
-SMALL_TOWN_ANSWERS = [
+HAND_SIZED_ANSWERS = [
     ("Q1", 1, "p1", "Ada Stone", 4),
     ("Q2", 1, "2022-12", "2022-12", 3),
     ("Q2", 2, "2021-12", "2021-12", 2),

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tests import plain, samples
 from tests.compare import assert_matches_sql, assert_rows, connect, rows_of
-from tests.samples import HEADER, SMALL_TOWN_ANSWERS, small_town, write_files, zipped
+from tests.samples import HAND_SIZED_ANSWERS, HEADER, hand_sized, write_files, zipped
 from ticketlake.plans import answers, bronze, gold, jobs, silver
 from ticketlake.sources.entities import AUTOMOBILES, ENTITIES, PEOPLE, TICKETS
 from ticketlake.sources.landing import read_landing
@@ -17,8 +17,8 @@ from ticketlake.sources.tables import Lakehouse
 from ticketlake.sql_specs import sql_spec
 
 
-def test_the_small_town_by_hand(spark, lake, tmp_path):
-    landing = write_files(tmp_path / "landing", small_town())
+def test_a_delivery_checked_by_hand(spark, lake, tmp_path):
+    landing = write_files(tmp_path / "landing", hand_sized())
     outcomes = {each.table: each for each in jobs.refresh_layers(lake, read_landing(spark, landing))}
 
     assert [each.rows for each in outcomes.values()] == [6, 8, 10, 5, 6, 8, 2, 4, 4]
@@ -28,27 +28,27 @@ def test_the_small_town_by_hand(spark, lake, tmp_path):
     assert_rows(lake.read(gold.OFFICER_COUNTS), [("p1", "Ada Stone", 4), ("p2", "Ben Reed", 3)])
     years = answers.total_by_year(lake.read(gold.MONTHLY_COUNTS))
     assert_rows(years, [(1, None, 1), (2, 2021, 2), (3, 2022, 5)])
-    assert_rows(answers.stored_answers(spark, lake.root), SMALL_TOWN_ANSWERS)
+    assert_rows(answers.stored_answers(spark, lake.root), HAND_SIZED_ANSWERS)
 
     for table in (gold.OFFICER_COUNTS, gold.MONTHLY_COUNTS, gold.TOP_SPENDERS):
         lake.store(table, lake.read(table).orderBy(F.rand(1)).repartition(3))
-    assert_rows(answers.stored_answers(spark, lake.root), SMALL_TOWN_ANSWERS)
+    assert_rows(answers.stored_answers(spark, lake.root), HAND_SIZED_ANSWERS)
 
 
 def test_file_splits_other_files_and_reruns_change_nothing(spark, lake, tmp_path):
-    extra = small_town()["b_people_0.csv"]
+    extra = hand_sized()["b_people_0.csv"]
     strays = ["old/b_people_9.csv", "day=1/b_people_9.csv", "B_PEOPLE_9.CSV", "b_people_9.csv.tmp"]
-    files = small_town(batches=3) | dict.fromkeys([*strays, "bxpeoplex9.csv"], extra)
+    files = hand_sized(batches=3) | dict.fromkeys([*strays, "bxpeoplex9.csv"], extra)
     landing = write_files(tmp_path / "landing zone é 100%", files)
     for _ in range(2):
-        assert_rows(jobs.landing_to_answers(spark, f"{landing}/", lake.root), SMALL_TOWN_ANSWERS)
+        assert_rows(jobs.landing_to_answers(spark, f"{landing}/", lake.root), HAND_SIZED_ANSWERS)
     sections = lake.read(jobs.LEADERS).groupBy("section").count()
     assert_rows(sections, [("officers", 2), ("months", 4), ("spenders", 4), ("years", 3)])
 
 
 def test_broken_files_are_named_and_stop_only_a_strict_run(spark, lake, tmp_path, caplog):
     broken = {"z_people_1.csv": "", "z 1%_automobiles_1.xml": "", "z_speeding_tickets_1.json": "{"}
-    landing = write_files(tmp_path / "landing", small_town() | broken)
+    landing = write_files(tmp_path / "landing", hand_sized() | broken)
     assert_rows(
         bronze.run_bronze(spark, landing, lake.root),
         [(f"bronze/{entity.name}", 2, 1, rows) for entity, rows in zip(ENTITIES, (6, 8, 10))],
@@ -106,7 +106,7 @@ def test_no_field_is_lost_when_there_are_too_many_for_columns(spark, lake, tmp_p
 
 
 def test_zipped_and_loose_files_give_the_same_tables(spark, lake, tmp_path):
-    files = small_town(batches=2)
+    files = hand_sized(batches=2)
     inside = [(f"data/{name}", text) for name, text in files.items()]
     beside = {"data/": "", "data/old/b_people_5.csv": f"{HEADER}\np8", "b_people_6.csv": HEADER}
     archives = {

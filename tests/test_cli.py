@@ -1,12 +1,12 @@
 """The command line, one layer at a time, and reports over the tables that it stores."""
 
 from tests.compare import assert_rows
-from tests.samples import SMALL_TOWN_ANSWERS, small_town, write_files
+from tests.samples import HAND_SIZED_ANSWERS, hand_sized, write_files
 from ticketlake.cli import main
 
 
 def test_layer_by_layer_then_reports(spark, tmp_path, capsys):
-    landing, tables = write_files(tmp_path / "landing", small_town()), str(tmp_path / "tables")
+    landing, tables = write_files(tmp_path / "landing", hand_sized()), str(tmp_path / "tables")
     assert main(["gold", "--tables", tables], spark) == 1
     assert "no table has been written" in capsys.readouterr().err
 
@@ -19,7 +19,7 @@ def test_layer_by_layer_then_reports(spark, tmp_path, capsys):
         assert main([*command, "--output", str(tmp_path / name), "--format", "orc"], spark) == 0
         return spark.read.orc(str(tmp_path / name))
 
-    assert_rows(exported("answers", "answers", "--tables", tables), SMALL_TOWN_ANSWERS)
+    assert_rows(exported("answers", "answers", "--tables", tables), HAND_SIZED_ANSWERS)
     assert exported("people", "table", "silver/people", "--tables", tables).count() == 5
     assert_rows(
         exported("once", "query", "top_spenders_deduplicated", "--data", tables),

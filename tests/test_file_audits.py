@@ -9,6 +9,7 @@ import pytest
 from tests import plain, samples
 from tests.compare import assert_rows, rows_of
 from tests.samples import HEADER, utc
+from ticketlake.plans.deliveries import union_deliveries
 from ticketlake.quality import files as audits
 from ticketlake.sources.entities import AUTOMOBILES, ENTITIES, PEOPLE, TICKETS
 from ticketlake.trace import cleaning, reading
@@ -97,7 +98,7 @@ def test_union_deliveries(spark, medium_dir, landed):
         "zipped": plain.typed_tickets(plain.unzipped_files(medium_dir)),
     }
     wanted = [(source, *row[:6]) for source, rows in sources.items() for row in rows]
-    assert_rows(audits.union_deliveries(spark, medium_dir), wanted)
+    assert_rows(union_deliveries(spark, medium_dir), wanted)
 
 
 def _with_origin(entity, files) -> list[tuple]:

@@ -3,14 +3,14 @@
 import pytest
 from pyspark.sql import functions as F
 
-from tests import samples
+from tests import plain, samples
 from tests.compare import assert_matches_sql, assert_rows, connect, rows_of
 from tests.samples import HEADER, utc
 from ticketlake.incremental import fees, people
 from ticketlake.incremental.tickets import TicketLedger
 from ticketlake.plans.dataset import Dataset
 from ticketlake.plans.gold import count_by_month
-from ticketlake.sources.entities import TICKETS
+from ticketlake.sources.entities import PEOPLE, TICKETS
 from ticketlake.sql_specs import sql_spec
 
 
@@ -112,3 +112,18 @@ def test_merging_landed_people(spark, lake, tmp_path, fail_next_commit):
     assert_rows(lake.read(people.REGISTER), wanted)
     again = people.merge_landed_people(spark, data_dir, lake.root)
     assert_rows(again.drop("action"), [row[:-1] for row in wanted])
+
+
+def test_merged_people_match_plain_python(spark, medium_dir):
+    def latest(rows: list[tuple]) -> dict[str, tuple]:
+        in_order = sorted(rows, key=lambda row: (row[-1], [(v is not None, v) for v in row]))
+        return {row[0]: row for row in in_order if row[0] is not None}
+
+    target = latest(plain.table(medium_dir, "people"))
+    wanted = {key: (*row, "untouched") for key, row in target.items()}
+    for key, row in latest(plain.rows(PEOPLE, plain.table(medium_dir, "landing_files"))).items():
+        if key not in target:
+            wanted[key] = (*row, "inserted")
+        else:
+            wanted[key] = (*target[key], "stale") if row[-1] < target[key][-1] else (*row, "updated")
+    assert_rows(people.merge_landed_people(spark, medium_dir), wanted.values())

@@ -10,7 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tests import plain
 from tests.compare import assert_matches_sql, assert_rows, connect
-from tests.samples import small_town, write_files, write_tables
+from tests.samples import hand_sized, write_files, write_tables
 from ticketlake.plans.dataset import Dataset
 from ticketlake.sources.entities import AUTOMOBILES, PEOPLE, TICKETS
 from ticketlake.sql_specs import sql_spec
@@ -84,8 +84,16 @@ def test_shuffled_arrival_and_a_repeated_batch(
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
 
 
+def test_an_interrupted_backfill_is_run_again(spark, lake, awkward_dir, crash_after_second_batch):
+    with pytest.raises(StreamingQueryException, match="made-up crash"):
+        aggregates.stream_monthly_counts(spark, awkward_dir, lake.root)
+    months = aggregates.stream_monthly_counts(spark, awkward_dir, lake.root)
+    assert_matches_sql(months, connect(awkward_dir), sql_spec("monthly_counts_and_fees"))
+    assert lake.table(aggregates.LIVE_MONTHS).last_load() == "batch-2"
+
+
 def test_watching_a_real_folder(spark, lake, tmp_path, caplog):
-    first, second, third = (text for name, text in small_town(3).items() if name.endswith(".json"))
+    first, second, third = (text for name, text in hand_sized(3).items() if name.endswith(".json"))
     landing = tmp_path / "landing"
     write_files(landing, {"a_speeding_tickets_1.json": first, "old/a_speeding_tickets_0.json": first})
     watch = partial(ingest.watch_ticket_folder, spark, str(landing), lake.root)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tests.compare import assert_rows
 from ticketlake.sources.filesystem import Folder
-from ticketlake.workspace import materialize, run_together, scratch_folder
+from ticketlake.workspace import materialize, run_together, scratch_folder, short_lived_intermediates
 
 
 def test_reading_a_table_that_was_never_written(spark, lake):
@@ -82,6 +82,18 @@ def test_intermediate_rows_go_to_the_shared_checkpoint_folder(spark):
     assert rows.count() == 3
 
 
+def test_only_the_intermediates_of_a_block_are_removed_at_its_end(spark):
+    def is_there(rows) -> bool:
+        folder, _, name = rows.inputFiles()[0].rpartition("/")
+        return Folder(spark, folder).exists(name)
+
+    lasting = materialize(spark.range(3), "numbers")
+    with short_lived_intermediates():
+        passing = materialize(spark.range(3), "numbers")
+        assert is_there(passing)
+    assert is_there(lasting) and not is_there(passing)
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     cluster = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

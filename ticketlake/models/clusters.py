@@ -41,12 +41,12 @@ def refine_clusters(points: DataFrame, vector: str, size: int, cluster: Column)
 
 
 def _nearest(vector: str, centres: dict[int, list[float]]) -> Column:
-    def distance(centre: list[float]) -> Column:
-        squares = F.zip_with(vector, F.lit(centre), lambda x, c: (x - c) * (x - c))
-        return F.aggregate(squares, F.lit(0.0), lambda total, square: total + square)
+    def choice(number: int, centre: list[float]) -> str:
+        point = ", ".join(f"{x!r}D" for x in centre)
+        squares = f"zip_with({vector}, array({point}), (x, c) -> (x - c) * (x - c))"
+        return f"struct(aggregate({squares}, 0D, (a, b) -> a + b) AS distance, {number} AS number)"
 
-    choices = (F.struct(distance(centre), F.lit(n).alias("n")) for n, centre in centres.items())
-    return F.array_min(F.array(*choices))["n"]
+    return F.array_min(F.array(*(F.expr(choice(*each)) for each in centres.items())))["number"]
 
 
 def officer_work_patterns(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -45,17 +45,24 @@ class Folder:
         if self.exists(name) or not self._fs.rename(draft, self._child(name)):
             raise FileExistsError(f"another writer has created {self.uri()}/{name}")
 
-    def move(self, name: str, new_name: str) -> None:
-        """Give a subfolder a name that is not yet taken."""
-        target = self._child(new_name)
+
+class TemporaryFolder(Folder):
+    """A folder that this process makes under ``parent``. It is removed when the JVM exits."""
+
+    def __init__(self, spark: SparkSession, parent: str, purpose: str):
+        self.path = f"{parent.rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
+        super().__init__(spark, self.path)
+        if self._fs.exists(self._root) or not self._fs.mkdirs(self._root):
+            raise OSError(f"cannot create a new folder {self.path}")
+        self._fs.deleteOnExit(self._root)
+
+    def hand_over(self, name: str, recipient: Folder) -> None:
+        """Move a finished subfolder into ``recipient``, where it appears all at once."""
+        target = recipient._child(name)
         self._fs.mkdirs(target.getParent())
         if self._fs.exists(target) or not self._fs.rename(self._child(name), target):
-            raise OSError(f"cannot move {self.uri()}/{name} to {new_name}")
-
-    def make_temporary(self, name: str) -> str:
-        """Create a new subfolder, which is removed again when the JVM exits, and give its path."""
-        made = self._child(name)
-        if self._fs.exists(made) or not self._fs.mkdirs(made):
-            raise OSError(f"cannot create a new folder {self.uri()}/{name}")
-        self._fs.deleteOnExit(made)
-        return made.toString()
+            raise OSError(f"cannot move {self.path}/{name} into {recipient.uri()}")
+
+    def remove_early(self) -> None:
+        self._fs.delete(self._root, True)
+        self._fs.cancelDeleteOnExit(self._root)

@@ -89,20 +89,27 @@ def keep_top_spenders(
     return start_stream(clean_tickets(raw_tickets), board, apply_batch, every)
 
 
-def stream_monthly_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_monthly_counts(
+    spark: SparkSession, data_dir: str, table_root: str | None = None
+) -> DataFrame:
     """Stream the tickets into a table of monthly counts and fees."""
-    return backfill(keep_monthly_counts, ticket_history(Dataset(spark, data_dir))).read(LIVE_MONTHS)
+    data, lake = Dataset(spark, data_dir), Lakehouse.at(spark, table_root)
+    return backfill(lake, LIVE_MONTHS, keep_monthly_counts, ticket_history(data))
 
 
-def stream_officer_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_officer_counts(
+    spark: SparkSession, data_dir: str, table_root: str | None = None
+) -> DataFrame:
     """Stream the tickets into a table of every police officer's count and last ticket."""
-    data = Dataset(spark, data_dir)
+    data, lake = Dataset(spark, data_dir), Lakehouse.at(spark, table_root)
     job = partial(keep_officer_counts, people=data.people)
-    return backfill(job, ticket_history(data)).read(LIVE_OFFICERS)
+    return backfill(lake, LIVE_OFFICERS, job, ticket_history(data))
 
 
-def stream_top_spenders(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_top_spenders(
+    spark: SparkSession, data_dir: str, table_root: str | None = None
+) -> DataFrame:
     """Stream the tickets into a live leaderboard of the ten biggest spenders."""
-    data = Dataset(spark, data_dir)
+    data, lake = Dataset(spark, data_dir), Lakehouse.at(spark, table_root)
     job = partial(keep_top_spenders, automobiles=data.automobiles, people=data.people)
-    return backfill(job, ticket_history(data)).read(LIVE_SPENDERS)
+    return backfill(lake, LIVE_SPENDERS, job, ticket_history(data))

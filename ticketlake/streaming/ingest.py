@@ -114,26 +114,37 @@ def keep_people_register(
     return start_stream(raw_people, table, apply_batch, every)
 
 
-def stream_ticket_files(spark: SparkSession, landing_dir: str) -> DataFrame:
+def stream_ticket_files(
+    spark: SparkSession, landing_dir: str, table_root: str | None = None
+) -> DataFrame:
     """Stream the landed ticket files in their order of arrival into a cleaned, priced table."""
     files = read_landing(spark, landing_dir).where(TICKETS.owns_file())
-    return (
-        backfill(append_ticket_files, files)
-        .read(LIVE_TICKETS)
-        .select(*DELIVERY_COLUMNS[:4], "ticket_month_str", *DELIVERY_COLUMNS[4:], "ticket_fee")
+    tickets = backfill(Lakehouse.at(spark, table_root), LIVE_TICKETS, append_ticket_files, files)
+    return tickets.select(
+        "ticket_id",
+        "license_plate",
+        "officer_id",
+        "ticket_time",
+        "ticket_month_str",
+        "school_zone_ind",
+        "work_zone_ind",
+        "ticket_fee",
     )
 
 
-def stream_ticket_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_ticket_dedup(
+    spark: SparkSession, data_dir: str, table_root: str | None = None
+) -> DataFrame:
     """Stream the tickets, dropping redeliveries however late and letting corrections through."""
     tickets = ticket_history(Dataset(spark, data_dir), "ticket_id")
-    return backfill(append_first_deliveries, tickets).read(FIRST_DELIVERIES)
+    lake = Lakehouse.at(spark, table_root)
+    return backfill(lake, FIRST_DELIVERIES, append_first_deliveries, tickets)
 
 
-def stream_people_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_people_upsert(
+    spark: SparkSession, data_dir: str, table_root: str | None = None
+) -> DataFrame:
     """Stream the people into a register that holds each person's current cleaned row."""
-    return (
-        backfill(keep_people_register, Dataset(spark, data_dir).raw(PEOPLE))
-        .read(LIVE_PEOPLE)
-        .select("id", "full_name", "profession", "is_officer", "date_of_birth", "landed_at")
-    )
+    data, lake = Dataset(spark, data_dir), Lakehouse.at(spark, table_root)
+    register = backfill(lake, LIVE_PEOPLE, keep_people_register, data.raw(PEOPLE))
+    return register.select("id", "full_name", "profession", "is_officer", "date_of_birth", "landed_at")

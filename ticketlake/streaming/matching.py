@@ -117,16 +117,21 @@ def keep_owner_matches(
     return start_stream(both, matches, apply_batch, every)
 
 
-def stream_plate_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_plate_bursts(
+    spark: SparkSession, data_dir: str, table_root: str | None = None
+) -> DataFrame:
     """Stream the tickets and flag plates ticketed again within the hour, a sign of double ticketing."""
-    return backfill(keep_plate_bursts, ticket_history(Dataset(spark, data_dir))).read(PLATE_BURSTS)
+    data, lake = Dataset(spark, data_dir), Lakehouse.at(spark, table_root)
+    return backfill(lake, PLATE_BURSTS, keep_plate_bursts, ticket_history(data))
 
 
-def stream_ticket_owner_match(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_ticket_owner_match(
+    spark: SparkSession, data_dir: str, table_root: str | None = None
+) -> DataFrame:
     """Stream tickets and registrations, so that a ticket finds an owner who registers later.
 
     ``waited`` counts the pairs whose registration landed after the ticket.
     """
-    data = Dataset(spark, data_dir)
-    lake = backfill(keep_owner_matches, ticket_history(data), data.raw(AUTOMOBILES))
-    return lake.read(OWNER_MATCHES)
+    data, lake = Dataset(spark, data_dir), Lakehouse.at(spark, table_root)
+    histories = ticket_history(data), data.raw(AUTOMOBILES).drop("vin", "color")
+    return backfill(lake, OWNER_MATCHES, keep_owner_matches, *histories)

@@ -5,7 +5,7 @@ micro-batch is committed to its tables under its own number, so a batch that Spa
 restart changes nothing.
 """
 
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,9 +15,9 @@ from ticketlake.incremental.loads import split_by_arrival
 from ticketlake.plans.cleaning import PARSERS
 from ticketlake.plans.dataset import Dataset
 from ticketlake.sources.entities import TICKETS
-from ticketlake.sources.filesystem import Folder
+from ticketlake.sources.filesystem import Folder, TemporaryFolder
 from ticketlake.sources.tables import Lakehouse, Table
-from ticketlake.workspace import run_together
+from ticketlake.workspace import run_together, short_lived_intermediates
 
 BATCH_BYTES = 64 * 2**30
 BACKFILL_CUTS = (2022, 2023)
@@ -74,9 +74,14 @@ def start_stream(
     lies inside its main ``table``, so the two can't be separated. ``settings`` hold for this query
     alone, which copies the session's as it starts.
     """
+
+    def apply_numbered(batch: DataFrame, number: int) -> None:
+        with short_lived_intermediates():
+            apply_batch(batch, f"batch-{number}")
+
     writer = (
         stream.writeStream.outputMode(output_mode)
-        .foreachBatch(lambda batch, number: apply_batch(batch, f"batch-{number}"))
+        .foreachBatch(apply_numbered)
         .option("checkpointLocation", f"{table.path}/_checkpoint")
     )
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
@@ -90,27 +95,37 @@ def ticket_history(data: Dataset, *further: str) -> DataFrame:
 
 
 def backfill(
-    job: Callable[..., StreamingQuery], *histories: DataFrame, cuts: Sequence[int] = BACKFILL_CUTS
-) -> Lakehouse:
-    """Build a job's tables anew by streaming stored rows through it in their order of arrival.
+    lake: Lakehouse, table: str, job: Callable[..., StreamingQuery], *histories: DataFrame
+) -> DataFrame:
+    """Stream stored rows through ``job(lake, *streams)`` in their order of arrival; give ``table``.
 
-    ``job(lake, *streams)`` catches up after each delivery and stops, to resume from its checkpoint.
+    Each history is delivered load by load to an inbox folder beside the table. After each delivery
+    the job catches up and stops, to resume from its checkpoint. No load is delivered twice, so an
+    interrupted backfill is simply run again.
     """
-    spark = histories[0].sparkSession
-    lake = Lakehouse.at(spark)
-    loads = [split_by_arrival(rows, cuts) for rows in histories]
-    staged = {f"{n}-{name}": rows for n, each in enumerate(loads) for name, rows in each.items()}
+    spark = lake.spark
+    inbox_path = f"{lake.table(table).path}/inbox"
+    inbox, staging = Folder(spark, inbox_path), TemporaryFolder(spark, lake.root, "staging")
+    loads = [split_by_arrival(rows, BACKFILL_CUTS) for rows in histories]
+    due = {
+        f"{source}/{load}": rows
+        for source, parts in enumerate(loads)
+        for load, rows in parts.items()
+        if not inbox.exists(f"{source}/{load}")
+    }
 
     def stage(name: str) -> None:
-        staged[name].write.options(**_READ_ONCE).parquet(f"{lake.root}/staged/{name}")
-
-    run_together(spark, stage, staged)
-    root = Folder(spark, lake.root)
-    options = {"recursiveFileLookup": True, "maxBytesPerTrigger": BATCH_BYTES}
-    for name in loads[0]:
-        streams = []
-        for n, rows in enumerate(histories):
-            root.move(f"staged/{n}-{name}", f"inbox-{n}/{name}")
-            streams.append(spark.readStream.load(f"{lake.root}/inbox-{n}", "parquet", rows.schema, **options))
-        job(lake, *streams).awaitTermination()
-    return lake
+        due[name].write.options(**_READ_ONCE).parquet(f"{staging.path}/{name}")
+
+    def stream(source: int) -> DataFrame:
+        reader = spark.readStream.options(recursiveFileLookup=True, maxBytesPerTrigger=BATCH_BYTES)
+        return reader.schema(histories[source].schema).parquet(f"{inbox_path}/{source}")
+
+    run_together(spark, stage, due)
+    for load in loads[0]:
+        for name in due:
+            if name.endswith(f"/{load}"):
+                staging.hand_over(name, inbox)
+        job(lake, *map(stream, range(len(histories)))).awaitTermination()
+    staging.remove_early()
+    return lake.read(table)

@@ -1,21 +1,24 @@
 """Working space for jobs: scratch folders that outlive an executor, and parallel actions."""
 
 import tempfile
-import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-from ticketlake.sources.filesystem import Folder
+from ticketlake.sources.filesystem import TemporaryFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
+_short_lived: ContextVar[list[TemporaryFolder]] = ContextVar("short_lived")
+
 
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
@@ -30,7 +33,7 @@ def _shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """Make a new folder in the cluster's shared checkpoint folder, to last as long as the JVM."""
-    return Folder(spark, _shared_folder(spark)).make_temporary(f"{purpose}-{uuid.uuid4().hex}")
+    return TemporaryFolder(spark, _shared_folder(spark), purpose).path
 
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
@@ -39,11 +42,25 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     This cuts the lineage, survives lost executors, and gives later joins a true size to plan by.
     """
     spark = rows.sparkSession
-    path = f"{scratch_folder(spark, purpose)}/rows"
+    folder = TemporaryFolder(spark, _shared_folder(spark), purpose)
+    _short_lived.get([]).append(folder)
+    path = f"{folder.path}/rows"
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def short_lived_intermediates() -> Iterator[None]:
+    """Remove what ``materialize`` writes in this block at its end, as a long-running job must."""
+    token = _short_lived.set([])
+    try:
+        yield
+    finally:
+        for folder in _short_lived.get():
+            folder.remove_early()
+        _short_lived.reset(token)
+
+
 def run_together(
     spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:
