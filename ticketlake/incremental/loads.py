@@ -7,6 +7,7 @@ from itertools import pairwise
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ticketlake.operators.joins import join_splitting_skew
 from ticketlake.sources.tables import Table
 
 
@@ -38,5 +39,5 @@ def replace_keys(table: Table, keys: DataFrame, rows: DataFrame, load: str) -> N
     """
     if table.has_load(load):
         return
-    untouched = table.read(like=rows).join(keys, keys.columns, "left_anti")
+    untouched = join_splitting_skew(table.read(like=rows), keys, keys.columns, "left_anti")
     table.replace(rows.unionByName(untouched), load)

@@ -1,14 +1,16 @@
 """Tickets by the age that the vehicle's owner had on the day.
 
-An owner has at most two ages in a year. So a year's tickets are packed into one row of at most 366
-days, which each owner splits at their birthday, and tickets are never paired with owners.
+An age depends on both the ticket and the owner, yet a plate's many owners must not each meet its
+many days. An owner has at most two ages in a year, so such a plate's year is packed into one row of
+at most 366 days, which each owner splits at their birthday.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ticketlake.functions.calendar import month_and_day, utc_date
-from ticketlake.operators.joins import frequent_values, join_salted, join_splitting_skew
+from ticketlake.operators.joins import join_salted, join_splitting_skew
+from ticketlake.operators.ranking import top_k
 from ticketlake.plans.billing import (
     MEASURES,
     person_copies,
@@ -22,8 +24,9 @@ from ticketlake.workspace import materialize
 
 BAND_YEARS = 10
 
-# Up to this many birth dates of an id are listed beside each of its plates.
-_FEW_BIRTH_DATES = 4
+_FEW_REGISTRATIONS = 32
+_FEW_BIRTH_DATES = 8
+_LISTED_PLATES = 200
 _OWNER_YEAR = ("person_id", "ticket_year")
 
 
@@ -33,22 +36,37 @@ def _packed_by_year(days: DataFrame, key: str) -> DataFrame:
     )
 
 
-def _owned_years(tickets: DataFrame, automobiles: DataFrame, people: DataFrame) -> DataFrame:
-    """Packed years of tickets, each beside one birth date of an owner and its ``copies``.
+def _with_packs(holdings: DataFrame, tickets: DataFrame, automobiles: DataFrame) -> DataFrame:
+    """Join each holding to its plate's tickets, as packs of ``days`` within one year.
+
+    Packing costs a shuffle, so plates with few registrations get a pack per day instead, unless the
+    crowded plates are too many to list.
+    """
+    plate = "license_plate"
+    crowded = automobiles.groupBy(plate).count().where(F.col("count") > _FEW_REGISTRATIONS)
+    hot = [row[plate] for row in top_k(crowded, _LISTED_PLATES, "count", [plate]).collect()]
+    needs_packing = F.col(plate).isin(hot) if len(hot) < _LISTED_PLATES else F.lit(True)
+
+    dated = tickets.withColumn("day", month_and_day(utc_date("ticket_time")))
+    days = plate_totals(dated, "ticket_year", "day")
+    single = days.where(~needs_packing).withColumn("days", F.array(F.struct("day", *MEASURES)))
+    packs = _packed_by_year(days.where(needs_packing), plate).unionByName(single.drop("day"))
+    return join_salted(holdings, packs, plate, {plate: hot})
+
+
+def _owned_packs(tickets: DataFrame, automobiles: DataFrame, people: DataFrame) -> DataFrame:
+    """Packs of tickets, each beside one birth date of an owner and the ``copies`` of that match.
 
     An id with many birth dates, such as a placeholder, may have many plates too. Its plates' days
     are added up first, so that the two are not multiplied.
     """
-    dated = tickets.withColumn("day", month_and_day(utc_date("ticket_time")))
-    plate_years = _packed_by_year(plate_totals(dated, "ticket_year", "day"), "license_plate")
     is_few = F.count("*").over(Window.partitionBy("person_id")) <= _FEW_BIRTH_DATES
     births = materialize(person_copies(people, "date_of_birth").withColumn("is_few", is_few), "births")
     birth = F.when(F.col("is_few"), F.struct("date_of_birth", "copies")).alias("birth")
     holdings = join_splitting_skew(
         registration_copies(automobiles), births.select("person_id", birth).distinct(), "person_id"
     )
-    hot = frequent_values(automobiles, ["license_plate"])
-    owned = join_salted(holdings, plate_years, "license_plate", hot)
+    owned = _with_packs(holdings, tickets, automobiles)
     copies = (F.col("copies") * F.col("birth.copies")).alias("copies")
     listed = owned.where("birth IS NOT NULL").select(
         *_OWNER_YEAR, *MEASURES, "days", "birth.date_of_birth", copies
@@ -84,7 +102,7 @@ def tickets_by_owner_age(spark: SparkSession, data_dir: str) -> DataFrame:
     late = {name: F.col(name) - early[name] for name in MEASURES}
     parts = F.array(part(new_age - 1, early), part(new_age, late))
     return (
-        _owned_years(data.tickets, data.automobiles, data.people)
+        _owned_packs(data.tickets, data.automobiles, data.people)
         # The days matter only in the one year in ten in which the owner enters a new band.
         .withColumn("days", F.when(new_age % BAND_YEARS == 0, F.col("days")))
         .withColumn("birthday", month_and_day(F.col("date_of_birth")))
