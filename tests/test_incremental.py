@@ -1,12 +1,14 @@
 """Merges give what a full recomputation does, through repeats, disorder and failures."""
 
+from collections import Counter
+
 import pytest
 from pyspark.sql import functions as F
 
 from tests import plain, samples
 from tests.compare import assert_matches_sql, assert_rows, connect, rows_of
 from tests.samples import HEADER, utc
-from ticketlake.incremental import fees, people
+from ticketlake.incremental import fees, merging, people
 from ticketlake.incremental.tickets import TicketLedger
 from ticketlake.plans.dataset import Dataset
 from ticketlake.plans.gold import count_by_month
@@ -19,6 +21,32 @@ def _share(rows, number: int, of: int):
     return rows.where(F.pmod(F.hash(*rows.columns), F.lit(of)) == number)
 
 
+def test_a_keyed_table_splits_as_it_grows_and_rewrites_only_touched_buckets(spark, lake, tiny_buckets):
+    table, wanted = lake.table("totals"), Counter()
+
+    def add(load: str, start: int, stop: int) -> set[str]:
+        merging.add_to_totals(table, spark.range(start, stop).withColumn("n", F.lit(1)), ["id"], load)
+        wanted.update(range(start, stop))
+        assert_rows(table.read(), wanted.items())
+        return set(table.read().inputFiles())
+
+    add("first", 0, 60)
+    split = add("splits", 0, 2)
+    assert {name.rpartition("-")[2] for name in table.partitions()} == {"8"}
+    assert add("empty", 0, 0) == split
+    assert len(add("one key", 5, 6) - split) == 1
+    add("grows", 50, 120)
+    add("splits again", 0, 1)
+    assert {name.rpartition("-")[2] for name in table.partitions()} == {"16"}
+
+
+def test_a_merge_reports_only_its_own_actions(spark, lake, awkward_dir, tiny_buckets):
+    raw, register = Dataset(spark, awkward_dir).raw(PEOPLE), lake.table(people.REGISTER)
+    register.replace(raw.limit(0))
+    for rows, actions in [(raw, {"inserted"}), (raw, {"updated"}), (raw.limit(0), {"untouched"})]:
+        assert {row[-1] for row in rows_of(people.upsert_people(register, rows))} == actions
+
+
 def test_ticket_ledger(spark, lake, awkward_dir, fail_next_commit):
     raw, ledger = Dataset(spark, awkward_dir).raw(TICKETS), TicketLedger(lake)
     ledger.merge_and_count("a", _share(raw, 0, 3))
@@ -54,6 +82,7 @@ def test_a_correction_rewrites_only_the_months_it_leaves_and_enters(spark, lake,
     assert_rows(ledger.counts.read(), [(2022, "2022-01", 1), (2022, "2022-03", 1)])
 
 
+@pytest.mark.usefixtures("tiny_buckets")
 def test_profession_history_from_loads_out_of_order(spark, lake, awkward_dir, fail_next_commit):
     everyone = Dataset(spark, awkward_dir).people
     people.extend_profession_history(lake, "a", _share(everyone, 0, 2))
@@ -66,6 +95,7 @@ def test_profession_history_from_loads_out_of_order(spark, lake, awkward_dir, fa
     assert_matches_sql(history, connect(awkward_dir), sql_spec("profession_history"))
 
 
+@pytest.mark.usefixtures("tiny_buckets")
 def test_owner_fees_over_three_loads(spark, lake, awkward_dir, fail_next_commit):
     data = Dataset(spark, awkward_dir)
 
@@ -85,7 +115,9 @@ def test_owner_fees_over_three_loads(spark, lake, awkward_dir, fail_next_commit)
     assert_matches_sql(totals, connect(awkward_dir), sql_spec("owner_fees"))
 
 
-def test_merging_landed_people(spark, lake, tmp_path, fail_next_commit):
+@pytest.mark.parametrize("rows_per_bucket", [1, merging.ROWS_PER_BUCKET])
+def test_merging_landed_people(spark, lake, tmp_path, fail_next_commit, monkeypatch, rows_per_bucket):
+    monkeypatch.setattr(merging, "ROWS_PER_BUCKET", rows_per_bucket)
     june, july = utc("2022-06-01"), utc("2022-07-01")
     stored = [
         ("same-time", "Zed", "Old", "Baker", None, "1 Elm Row", june),
@@ -106,10 +138,12 @@ def test_merging_landed_people(spark, lake, tmp_path, fail_next_commit):
     ]
     assert_rows(people.merge_landed_people(spark, data_dir, lake.root), wanted)
 
+    merged = rows_of(lake.read(people.REGISTER))
     fail_next_commit(people.REGISTER)
     with pytest.raises(OSError):
         people.merge_landed_people(spark, data_dir, lake.root)
-    assert_rows(lake.read(people.REGISTER), wanted)
+    assert rows_of(lake.read(people.REGISTER)) == merged
+    assert_rows(lake.read(people.REGISTER).drop("merge_id"), wanted)
     again = people.merge_landed_people(spark, data_dir, lake.root)
     assert_rows(again.drop("action"), [row[:-1] for row in wanted])
 

@@ -57,7 +57,7 @@ def crash_after_second_batch(monkeypatch):
 
 @pytest.mark.parametrize("spec", JOBS)
 def test_shuffled_arrival_and_a_repeated_batch(
-    spark, lake, awkward_dir, tmp_path, crash_after_second_batch, spec
+    spark, lake, awkward_dir, tmp_path, crash_after_second_batch, tiny_buckets, spec
 ):
     job, table, entities, fixed = JOBS[spec]
     data = Dataset(spark, awkward_dir)

@@ -60,11 +60,12 @@ def test_replacing_partitions_leaves_the_files_of_the_others(spark, lake):
         return spark.createDataFrame(values, "month string, n int")
 
     table = lake.table("months")
-    table.replace_partitions(rows(("a", 1), ("b/c=d", 2), (None, 3), ("e", 4)), "month", [])
+    table.replace_partitions(rows(("a", 1), ("b/c=d", 2), (None, 3), ("e", 4)), F.col("month"), [])
     kept = table.read_partitions(["a"]).inputFiles()
-    table.replace_partitions(rows(("b/c=d", 5)), "month", ["b/c=d", None])
+    table.replace_partitions(rows(("b/c=d", 5)), F.col("month"), ["b/c=d", None])
     assert_rows(table.read(), [("a", 1), ("b/c=d", 5), ("e", 4)])
     assert table.read_partitions(["a"]).inputFiles() == kept
+    assert table.partitions() == {"a", "b/c=d", "e"} and len(table.unused_folders()) == 2
 
 
 def test_two_writers_cannot_publish_the_same_commit(spark, tmp_path):

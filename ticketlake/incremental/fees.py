@@ -8,7 +8,8 @@ append-only summaries of the links and of the fees per plate and per holder.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ticketlake.incremental.loads import add_to_totals, split_by_arrival
+from ticketlake.incremental.loads import split_by_arrival
+from ticketlake.incremental.merging import add_to_totals
 from ticketlake.plans.billing import (
     MEASURES,
     multiply,

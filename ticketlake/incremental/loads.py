@@ -1,4 +1,4 @@
-"""Cutting a stored history into the loads in which it arrived, and two ways to apply a load."""
+"""Cutting a stored history into the loads in which it arrived."""
 
 from collections.abc import Sequence
 from datetime import UTC, datetime
@@ -7,9 +7,6 @@ from itertools import pairwise
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ticketlake.operators.joins import join_splitting_skew
-from ticketlake.sources.tables import Table
-
 
 def split_by_arrival(rows: DataFrame, new_years: Sequence[int]) -> dict[str, DataFrame]:
     """The rows as named loads in order of ``landed_at``, cut at the start of each given year."""
@@ -22,22 +19,3 @@ def split_by_arrival(rows: DataFrame, new_years: Sequence[int]) -> dict[str, Dat
             load = load.where(F.col("landed_at") < datetime(until, 1, 1, tzinfo=UTC))
         loads[f"landed-{since or 'first'}-{until or 'last'}"] = load
     return loads
-
-
-def add_to_totals(table: Table, gains: DataFrame, keys: Sequence[str], load: str) -> None:
-    """Add every other column of ``gains`` to the stored totals of its keys, once per load."""
-    if table.has_load(load):
-        return
-    sums = (F.sum(name).alias(name) for name in gains.columns if name not in keys)
-    table.replace(table.read(like=gains).unionByName(gains).groupBy(*keys).agg(*sums), load)
-
-
-def replace_keys(table: Table, keys: DataFrame, rows: DataFrame, load: str) -> None:
-    """Swap the stored rows of the distinct ``keys`` for ``rows``, once per load.
-
-    The other rows are copied as they are; if the keys are few, without a shuffle.
-    """
-    if table.has_load(load):
-        return
-    untouched = join_splitting_skew(table.read(like=rows), keys, keys.columns, "left_anti")
-    table.replace(rows.unionByName(untouched), load)

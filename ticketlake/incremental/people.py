@@ -1,9 +1,12 @@
 """The people register and the history of professions, kept current load by load."""
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ticketlake.incremental.loads import replace_keys, split_by_arrival
+from ticketlake.incremental.loads import split_by_arrival
+from ticketlake.incremental.merging import merge_by_key, replace_keys
 from ticketlake.operators.joins import join_splitting_skew
 from ticketlake.operators.latest import latest_per_key
 from ticketlake.operators.timeline import unbroken_runs
@@ -18,14 +21,12 @@ PROFESSION_HISTORY = "current/profession_history"
 _SIGHTINGS = "state/profession_sightings"
 
 
-def upsert_people(register: Table, raw_people: DataFrame) -> None:
-    """Merge raw rows into a register of one row per id, noting each row's ``action``.
+def upsert_people(register: Table, raw_people: DataFrame) -> DataFrame:
+    """Merge raw rows into a register of one row per id; give it with this merge's ``action`` on each.
 
     An id's latest new row replaces the whole stored row unless it landed earlier.
     """
-    columns = [*PEOPLE.columns, "landed_at"]
-    target = register.read().select("id", F.struct(*columns).alias("target"))
-    source = latest_per_key(raw_people, "id").select("id", F.struct(*columns).alias("source"))
+    columns, merge_id = [*PEOPLE.columns, "landed_at"], f"merge-{uuid.uuid4().hex}"
     action = (
         F.when(F.col("target").isNull(), "inserted")
         .when(F.col("source").isNull(), "untouched")
@@ -33,8 +34,19 @@ def upsert_people(register: Table, raw_people: DataFrame) -> None:
         .otherwise("updated")
     )
     kept = F.when(action.isin("inserted", "updated"), F.col("source")).otherwise(F.col("target"))
-    merged = target.join(source, "id", "full").select(kept.alias("row"), action.alias("action"))
-    register.replace(merged.select("row.*", "action"))
+
+    def upsert(stored: DataFrame, arrived: DataFrame) -> DataFrame:
+        return (
+            stored.select("id", F.struct(*columns).alias("target"))
+            .join(arrived.select("id", F.struct(*columns).alias("source")), "id", "full")
+            .select(kept.alias("row"), action.alias("action"))
+            .select("row.*", "action", F.lit(merge_id).alias("merge_id"))
+        )
+
+    merge_by_key(register, latest_per_key(raw_people, "id"), "id", upsert, merge_id)
+    # Rows in buckets that were not rewritten still carry the action of an earlier merge.
+    current = F.when(F.col("merge_id") == merge_id, F.col("action")).otherwise("untouched")
+    return register.read().select(*columns, current.alias("action"))
 
 
 def merge_landed_people(
@@ -47,8 +59,7 @@ def merge_landed_people(
     register = Lakehouse.at(spark, table_root).table(REGISTER)
     if not register.exists():
         register.replace(latest_per_key(Dataset(spark, data_dir).raw(PEOPLE), "id"))
-    upsert_people(register, PEOPLE.rows(PEOPLE.files_in(spark, landing_dir or data_dir)))
-    return register.read()
+    return upsert_people(register, PEOPLE.rows(PEOPLE.files_in(spark, landing_dir or data_dir)))
 
 
 def extend_profession_history(lake: Lakehouse, load: str, people: DataFrame) -> None:

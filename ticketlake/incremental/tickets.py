@@ -46,7 +46,7 @@ class TicketLedger:
             contenders = contenders.union(as_written.select(contenders.columns))
         survivors = latest_or_unkeyed(contenders, "ticket_id")
         cleaned = price_tickets(survivors.withColumn("time_as_written", F.col("ticket_time")))
-        self.versions.replace_partitions(cleaned, _MONTH, months, load)
+        self.versions.replace_partitions(cleaned, F.col(_MONTH), months, load)
         return months
 
     def merge_and_count(self, load: str, raw_tickets: DataFrame) -> None:

@@ -20,7 +20,7 @@ from dataclasses import asdict, dataclass, field
 from functools import cached_property
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -45,9 +45,10 @@ def _commit_file(version: int) -> str:
     return f"_commits/{version:06d}.json"
 
 
-def _in_partitions(folder: str, values: Collection[str | None]) -> bool:
+def _partition_of(folder: str) -> str | None:
+    """The partition value in a folder's name; empty text for a folder that isn't a partition."""
     value = unquote(folder.partition("=")[2])
-    return (None if value == _NULL_PARTITION else value) in values
+    return None if value == _NULL_PARTITION else value
 
 
 class Table:
@@ -74,6 +75,9 @@ class Table:
     def last_load(self) -> str | None:
         return next(reversed(self._head().loads), None)
 
+    def partitions(self) -> set[str | None]:
+        return set(map(_partition_of, self._head().folders))
+
     def read(self, like: DataFrame | None = None) -> DataFrame:
         """The current rows. A table not yet written is an error, or else empty and ``like`` this."""
         head = self._head()
@@ -86,7 +90,7 @@ class Table:
     def read_partitions(self, values: Collection[str | None]) -> DataFrame:
         """The rows of some partitions, without opening the files of any other."""
         head = self._head()
-        return self._scan(head, [name for name in head.folders if _in_partitions(name, values)])
+        return self._scan(head, [name for name in head.folders if _partition_of(name) in values])
 
     def read_as_of(self, load: str) -> DataFrame:
         """The rows as they were just after ``load`` was applied."""
@@ -115,35 +119,36 @@ class Table:
         return written
 
     def replace_partitions(
-        self, rows: DataFrame, column: str, values: Collection[str | None], load: str | None = None
+        self, rows: DataFrame, part: Column, values: Collection[str | None], load: str | None = None
     ) -> int:
-        """Swap the rows whose ``column`` is one of ``values`` for ``rows``; other files stay.
+        """Swap the rows whose ``part`` is one of ``values`` for ``rows``; other files stay.
 
-        A table that is written this way must always be, and by the same column.
+        ``part`` must be the same expression in every write, unless all partitions are replaced.
         """
         head = self._head()
         # Rebalancing gives a small partition one file and splits a large one over many tasks.
-        laid_out = rows.withColumn("part", F.col(column)).hint("rebalance", "part")
+        laid_out = rows.withColumn("part", part).hint("rebalance", "part")
         folder, written = self._write(laid_out, "part")
-        kept = [name for name in head.folders if not _in_partitions(name, values)]
-        made = Folder(self.spark, f"{self.path}/{folder}").names()
-        fresh = [f"{folder}/{name}" for name in made if name.startswith("part=")]
-        self._commit(head, rows.schema, kept + fresh, load)
+        kept = [name for name in head.folders if _partition_of(name) not in values]
+        self._commit(head, rows.schema, kept + self._partition_folders(folder), load)
         return written
 
     def compact(self) -> None:
         """Rewrite the many small appends of a long-running job as one folder of well-sized files."""
-        folders = self._head().folders
-        is_partitioned = any("=" in name for name in folders)
-        if len(folders) > 1 and not is_partitioned:
+        if len(self._head().folders) > 1 and self.partitions() == {""}:
             self.replace(self.read().hint("rebalance"))
 
     def unused_folders(self) -> list[str]:
         """Folders of earlier versions and failed writes, which the current version doesn't read."""
-        used = {name.partition("/")[0] for name in self._head().folders}
-        stored = (name for name in self._folder.names() if name.startswith("data-"))
+        used = set(self._head().folders)
+        writes = (name for name in self._folder.names() if name.startswith("data-"))
+        stored = (name for write in writes for name in self._partition_folders(write) or [write])
         return [f"{self.path}/{name}" for name in stored if name not in used]
 
+    def _partition_folders(self, write: str) -> list[str]:
+        names = Folder(self.spark, f"{self.path}/{write}").names()
+        return [f"{write}/{name}" for name in names if name.startswith("part=")]
+
     def _head(self) -> _Commit:
         # Versions have no gaps, so the last is found by doubling steps instead of a long listing.
         version, step = 0, 1

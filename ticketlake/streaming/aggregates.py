@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ticketlake.incremental.loads import add_to_totals
+from ticketlake.incremental.merging import add_to_totals, merge_by_key
 from ticketlake.plans.answers import rank_spenders
 from ticketlake.plans.billing import multiply, officer_copies
 from ticketlake.plans.cleaning import clean_tickets
@@ -14,6 +14,7 @@ from ticketlake.plans.dataset import Dataset
 from ticketlake.plans.gold import fees_by_owner
 from ticketlake.sources.tables import Lakehouse
 from ticketlake.streaming.runner import TINY_STATE, backfill, growing_state, start_stream, ticket_history
+from ticketlake.workspace import materialize
 
 LIVE_MONTHS = "live/monthly_ticket_counts"
 LIVE_OFFICERS = "live/officer_ticket_counts"
@@ -49,22 +50,18 @@ def keep_officer_counts(
         .agg(F.count("*").alias("tickets_issued"), F.max("ticket_time").alias("last_ticket"))
     )
 
-    def apply_batch(changed: DataFrame, load: str) -> None:
-        updates = multiply(officers, changed, "officer_id", ["tickets_issued"])
+    def keep_newest(stored: DataFrame, updates: DataFrame) -> DataFrame:
         # Both figures only ever grow, so the greater of the stored and the new is the current one.
         newest = (F.max(name).alias(name) for name in ("tickets_issued", "last_ticket"))
-        together = table.read(like=updates).unionByName(updates)
-        table.replace(together.groupBy("officer_id", "full_name").agg(*newest), load)
-
-    def apply_computed_batch(changed: DataFrame, load: str) -> None:
-        # The state is saved only if the batch is computed, which a join with no officers would skip.
-        changed.persist().count()
-        try:
-            apply_batch(changed, load)
-        finally:
-            changed.unpersist()
-
-    return start_stream(issuers, table, apply_computed_batch, every, "update", growing_state(lake.spark))
+        return stored.unionByName(updates).groupBy("officer_id", "full_name").agg(*newest)
+
+    def apply_batch(changed: DataFrame, load: str) -> None:
+        # The state is saved only if the batch is computed, which an empty join or a retry would skip.
+        computed = materialize(changed, "issuers")
+        updates = multiply(officers, computed, "officer_id", ["tickets_issued"])
+        merge_by_key(table, updates, "officer_id", keep_newest, load)
+
+    return start_stream(issuers, table, apply_batch, every, "update", growing_state(lake.spark))
 
 
 def keep_top_spenders(

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ticketlake.incremental.loads import replace_keys
+from ticketlake.incremental.merging import merge_by_key
 from ticketlake.operators.latest import latest_per_key
 from ticketlake.plans.bronze import report_faults
 from ticketlake.plans.cleaning import clean_people, clean_tickets, type_ticket_fields, with_keys
@@ -104,12 +104,16 @@ def keep_people_register(
     """Keep each id's latest row, cleaned. Its raw form is stored too, to judge later arrivals."""
     table = lake.table(LIVE_PEOPLE)
 
-    def apply_batch(batch: DataFrame, load: str) -> None:
+    def current(rows: DataFrame) -> DataFrame:
+        return clean_people(latest_per_key(rows, "id").withColumn("raw", F.struct(*rows.columns)))
+
+    def upsert(stored: DataFrame, batch: DataFrame) -> DataFrame:
         ids = batch.select("id").distinct()
-        if table.exists():
-            batch = batch.unionByName(table.read().join(ids, "id", "semi").select("raw.*"))
-        latest = latest_per_key(batch, "id").withColumn("raw", F.struct(*batch.columns))
-        replace_keys(table, ids, clean_people(latest), load)
+        contenders = batch.unionByName(stored.join(ids, "id", "semi").select("raw.*"))
+        return current(contenders).unionByName(stored.join(ids, "id", "left_anti"))
+
+    def apply_batch(batch: DataFrame, load: str) -> None:
+        merge_by_key(table, batch, "id", upsert, load, like=current(batch))
 
     return start_stream(raw_people, table, apply_batch, every)
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ticketlake.functions.calendar import HOUR
-from ticketlake.incremental.loads import add_to_totals, replace_keys
+from ticketlake.incremental.merging import add_to_totals, replace_keys
 from ticketlake.operators.joins import join_splitting_skew
 from ticketlake.operators.sessions import join_spans, slot_spans
 from ticketlake.operators.timeline import running_totals
