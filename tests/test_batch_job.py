@@ -40,8 +40,8 @@ def test_file_splits_other_files_and_reruns_change_nothing(spark, lake, tmp_path
     strays = ["old/b_people_9.csv", "day=1/b_people_9.csv", "B_PEOPLE_9.CSV", "b_people_9.csv.tmp"]
     files = hand_sized(batches=3) | dict.fromkeys([*strays, "bxpeoplex9.csv"], extra)
     landing = write_files(tmp_path / "landing zone é 100%", files)
-    for _ in range(2):
-        assert_rows(jobs.landing_to_answers(spark, f"{landing}/", lake.root), HAND_SIZED_ANSWERS)
+    for spelling in (f"{landing}/", f"file://{landing}"):
+        assert_rows(jobs.landing_to_answers(spark, spelling, lake.root), HAND_SIZED_ANSWERS)
     sections = lake.read(jobs.LEADERS).groupBy("section").count()
     assert_rows(sections, [("officers", 2), ("months", 4), ("spenders", 4), ("years", 3)])
 

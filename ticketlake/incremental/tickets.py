@@ -22,7 +22,7 @@ class TicketLedger:
     """Cleaned tickets, stored by month. A load rewrites only the months that it touches.
 
     The ledger keeps the time as it was written, and also corrections that lack a plate or an
-    officer, so that it can judge an older version that arrives later. That makes its content
+    officer, so that it can reject an older version that arrives later. That makes its content
     independent of how the rows are cut into loads, and of their order.
     """
 

@@ -1,6 +1,8 @@
 """Audits of the links between tables: what the joins lose, multiply or just miss."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ticketlake.functions.calendar import month_label, utc_date
@@ -19,44 +21,41 @@ from ticketlake.plans.dataset import Dataset
 from ticketlake.sources.entities import TICKETS
 
 
+def _rows_per_key(**sides: DataFrame) -> DataFrame:
+    """Per ``key_value``, its number of rows in each one-column side.
+
+    The sides of a link meet in one aggregation, which needs no join and absorbs hot keys.
+    """
+    marked = (rows.toDF("key_value").withColumn("side", F.lit(name)) for name, rows in sides.items())
+    counts = (F.count_if(F.col("side") == name).alias(name) for name in sides)
+    return reduce(DataFrame.union, marked).groupBy("key_value").agg(*counts)
+
+
 def orphan_references(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the keys that the joins lose: unknown or civilian issuers, unknown plates and owners."""
     data = Dataset(spark, data_dir)
-
-    def keys(rows: DataFrame, column: str, **marks: Column) -> DataFrame:
-        return rows.withColumns(marks).select(F.col(column).alias("key_value"), *marks)
-
-    def problem(name: str, applies: Column, rows: str) -> Column:
-        return F.struct(F.lit(name).alias("problem"), F.when(applies, F.col(rows)).alias("row_count"))
-
-    def problems(sides: list[DataFrame], *found: Column) -> DataFrame:
-        # Both sides of a link meet in one aggregation, which needs no join and absorbs hot keys.
-        together = sides[0]
-        for side in sides[1:]:
-            together = together.unionByName(side, allowMissingColumns=True)
-        marks = (F.count_if(name).alias(name) for name in together.columns[1:])
-        return together.groupBy("key_value").agg(*marks).select("key_value", F.inline(F.array(*found)))
-
-    each = F.lit(True)
-    known, officer = F.col("people") > 0, F.col("officers") > 0
-    ids = problems(
-        [
-            keys(data.tickets, "officer_id", issued=each),
-            keys(data.automobiles, "person_id", owned=each),
-            keys(data.people, "id", people=each, officers=F.col("is_officer")),
-        ],
-        problem("unknown_issuer", ~known, "issued"),
-        problem("not_an_officer", known & ~officer, "issued"),
-        problem("unknown_owner", ~known, "owned"),
+    is_known, is_officer = F.col("people") > 0, F.col("officers") > 0
+    ids = _rows_per_key(
+        issued=data.tickets.select("officer_id"),
+        owned=data.automobiles.select("person_id"),
+        people=data.people.select("id"),
+        officers=data.people.where("is_officer").select("id"),
+    ).select(
+        "key_value",
+        F.when(~is_known, F.col("issued")).alias("unknown_issuer"),
+        F.when(is_known & ~is_officer, F.col("issued")).alias("not_an_officer"),
+        F.when(~is_known, F.col("owned")).alias("unknown_owner"),
     )
-    plates = problems(
-        [
-            keys(data.tickets, "license_plate", ticketed=each),
-            keys(data.automobiles, "license_plate", registered=each),
-        ],
-        problem("unknown_plate", F.col("registered") == 0, "ticketed"),
+    plates = _rows_per_key(
+        ticketed=data.tickets.select("license_plate"),
+        registered=data.automobiles.select("license_plate"),
+    ).select("key_value", F.when(F.col("registered") == 0, F.col("ticketed")).alias("unknown_plate"))
+    return (
+        ids.unionByName(plates, allowMissingColumns=True)
+        .unpivot("key_value", None, "problem", "row_count")
+        .where(F.col("row_count") > 0)
+        .select("problem", "key_value", "row_count")
     )
-    return ids.union(plates).where(F.col("row_count") > 0).select("problem", "key_value", "row_count")
 
 
 def ticket_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -158,13 +157,14 @@ def probable_duplicate_people(spark: SparkSession, data_dir: str) -> DataFrame:
         .distinct()
         .select("*", F.posexplode(edit_signatures(F.col("first_name"))).alias("nth", "signature"))
     )
-    # Equal names share all their signatures, and one of those is enough.
-    is_first_meeting = (F.col("a.nth") == 0) | (F.col("a.first_name") != F.col("b.first_name"))
+    # Equal names share all their signatures. Each id uses one, which spreads a large group's pairs.
+    chosen = F.pmod(F.hash("a.id"), F.length("a.first_name") * 2 + 1)
+    is_needed = (F.col("a.nth") == chosen) | (F.col("a.first_name") != F.col("b.first_name"))
     distance = F.levenshtein("a.first_name", "b.first_name", threshold=1)
     return (
         signed.alias("a")
         .join(signed.alias("b"), [*family, "signature"])
-        .where((F.col("a.id") < F.col("b.id")) & is_first_meeting & (distance >= 0))
+        .where((F.col("a.id") < F.col("b.id")) & is_needed & (distance >= 0))
         .groupBy(F.col("a.id").alias("id_a"), F.col("b.id").alias("id_b"))
         .agg(F.min(distance).alias("distance"))
     )

@@ -38,9 +38,9 @@ def rejected_rows(spark: SparkSession, data_dir: str, table_root: str | None = N
     data, lake = Dataset(spark, data_dir), Lakehouse.at(spark, table_root)
 
     def quarantine(entity: Entity) -> DataFrame:
-        judged = data.as_landed(entity).withColumn("reason", rejection_reason(entity))
-        lake.table(f"quarantine/{entity.name}").replace(judged.where(~entity.has_keys()))
-        return judged.groupBy("reason").agg(F.count("*").alias("row_count"))
+        explained = data.as_landed(entity).withColumn("reason", rejection_reason(entity))
+        lake.table(f"quarantine/{entity.name}").replace(explained.where(~entity.has_keys()))
+        return explained.groupBy("reason").agg(F.count("*").alias("row_count"))
 
     counts = dict(zip(ENTITIES, run_together(spark, quarantine, ENTITIES)))
     share = F.col("row_count") / F.sum("row_count").over(Window.partitionBy("table_name"))

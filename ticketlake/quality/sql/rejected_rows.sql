@@ -1,4 +1,4 @@
-WITH judged (table_name, reason) AS (
+WITH explained (table_name, reason) AS (
     SELECT 'people', if(id IS NULL, 'id', '') FROM people
     UNION ALL
     SELECT 'automobiles', concat_ws(',', if(license_plate IS NULL, 'license_plate', NULL),
@@ -11,6 +11,6 @@ WITH judged (table_name, reason) AS (
 )
 SELECT table_name, reason, count(*) AS row_count,
        count(*) / sum(count(*)) OVER (PARTITION BY table_name) AS share
-FROM judged
+FROM explained
 GROUP BY table_name, reason
 QUALIFY reason <> ''

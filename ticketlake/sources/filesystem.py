@@ -18,8 +18,8 @@ class Folder:
         return self._path_class(self._root, name)
 
     def uri(self) -> str:
-        """The folder as Spark spells it in ``_metadata.file_path``."""
-        return self._path_class(self._root.toString()).toUri().toString().rstrip("/")
+        """The folder's full path, with its scheme."""
+        return self._root.toString().rstrip("/")
 
     def exists(self, name: str) -> bool:
         return self._fs.exists(self._child(name))

@@ -5,6 +5,7 @@ files packed into a Parquet table. Everything downstream treats the two alike. A
 of parallelism, and must fit in a task's memory.
 """
 
+import re
 from urllib.parse import unquote
 
 import pyarrow as pa
@@ -72,9 +73,13 @@ def _read_files(spark: SparkSession, path: str, packed_name: str) -> DataFrame:
         return with_size(spark.read.parquet(f"{path}/{packed_name}"))
     # A recursive lookup turns partition discovery off; the filter then prunes the subfolders.
     scan = spark.read.load(path, "binaryFile", recursiveFileLookup=True)
-    parent = F.regexp_replace("_metadata.file_path", "/[^/]*$", "")
-    files = _as_files(scan.where(parent == folder.uri()))
-    return files.unionByName(_zero_byte_files(scan, files, folder), allowMissingColumns=True)
+    depth = len(_steps(folder.uri())) + 1
+    files = _as_files(scan.where(F.size(F.split("_metadata.file_path", "/+")) == depth))
+    return files.unionByName(_zero_byte_files(scan, files, depth), allowMissingColumns=True)
+
+
+def _steps(uri: str) -> list[str]:
+    return re.split("/+", uri)
 
 
 def _as_files(scan: DataFrame) -> DataFrame:
@@ -86,14 +91,9 @@ def _as_files(scan: DataFrame) -> DataFrame:
     )
 
 
-def _zero_byte_files(scan: DataFrame, files: DataFrame, folder: Folder) -> DataFrame:
+def _zero_byte_files(scan: DataFrame, files: DataFrame, depth: int) -> DataFrame:
     """Spark lists files of no bytes but gives them no row. They must be reported all the same."""
-
-    def steps(uri: str) -> list[str]:
-        return [unquote(step) for step in uri.split("/") if step]
-
-    inside = steps(folder.uri())
-    names = [path[-1] for path in map(steps, scan.inputFiles()) if path[:-1] == inside]
+    names = [unquote(steps[-1]) for steps in map(_steps, scan.inputFiles()) if len(steps) == depth]
     listed = scan.sparkSession.createDataFrame(pa.table({"file_name": pa.array(names, pa.string())}))
     nothing = {"content": F.lit(b""), "size_bytes": F.lit(0).cast("long")}
     return listed.join(files, "file_name", "left_anti").withColumns(nothing)

@@ -101,7 +101,7 @@ def append_first_deliveries(
 def keep_people_register(
     lake: Lakehouse, raw_people: DataFrame, every: str | None = None
 ) -> StreamingQuery:
-    """Keep each id's latest row, cleaned. Its raw form is stored too, to judge later arrivals."""
+    """Keep each id's latest row, cleaned. Its raw form is stored too, to rank later arrivals by."""
     table = lake.table(LIVE_PEOPLE)
 
     def current(rows: DataFrame) -> DataFrame:

@@ -46,7 +46,7 @@ def keep_plate_bursts(
 
 
 def _between_registrations(tickets: DataFrame, registrations: DataFrame) -> DataFrame:
-    """Give one time to a plate's tickets from before its first registration, and one to those after.
+    """Give one time to a plate's tickets before its first registration, one to those after its last.
 
     Every ticket stays on the same side of every registration, and most plates keep one or two times.
     """
