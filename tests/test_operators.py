@@ -108,12 +108,11 @@ def test_texts_share_an_edit_signature_just_when_they_are_one_edit_apart(spark):
     assert all(bool(signed[a] & signed[b]) == is_near(a, b) for a in texts for b in texts)
 
 
-@pytest.mark.parametrize("edges_per_task", [10_000, 150], ids=["fits-a-task", "contracted"])
-def test_components_of_a_chain_a_star_and_random_edges(spark, edges_per_task):
+def test_components_of_a_chain_a_star_and_random_edges(spark):
     draw = random.Random(6)
     chain = [(f"c{n:03d}", f"c{n + 1:03d}") for n in range(400)]
     star = [("hub", f"é{n}") for n in range(300)]
     scattered = [(str(draw.randrange(400)), str(draw.randrange(400))) for _ in range(200)]
     edges = [*chain, *star, *scattered, *chain[:5], ("alone", "alone")]
-    found = connected_components(spark.createDataFrame(edges, "a string, b string"), edges_per_task)
+    found = connected_components(spark.createDataFrame(edges, "a string, b string"))
     assert_rows(found, groups_of(edge for edge in edges if edge[0] != edge[1]).items())

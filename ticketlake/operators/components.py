@@ -1,28 +1,19 @@
-"""Connected components, in a number of passes that doesn't depend on the length of a chain.
+"""Connected components, in a number of passes that grows with the logarithm of their size.
 
 The graph is shrunk by randomised contraction (Bögeholz, Brand and Todor, "In-database connected
-component analysis", 2020): each node takes the name of the lowest-hashed among itself and its
-neighbours, which removes a constant share of the nodes per pass. Once the edges that are left have
-been counted and fit one task, that task finishes them.
+component analysis", 2020): each node takes the name of the lowest-ranked among itself and its
+neighbours, which removes a constant share of the nodes per pass, until no edge is left. The first
+pass ranks nodes by name, which folds a star around its smallest node at once; later ones by hash.
 """
 
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ticketlake.operators.joins import join_splitting_skew
 from ticketlake.workspace import materialize
 
-EDGES_PER_TASK = 1_000_000
-
 
-def linked_groups(
-    memberships: DataFrame, member: str, token: str, edges_per_task: int = EDGES_PER_TASK
-) -> DataFrame:
+def linked_groups(memberships: DataFrame, member: str, token: str) -> DataFrame:
     """``(member, group_id)`` for each member who shares a non-null token with another.
 
     A group is all members joined by chains of shared tokens, and is named after its smallest. A
@@ -33,31 +24,29 @@ def linked_groups(
         .agg(F.min(member).alias("anchor"), F.max(member).alias("last"))
         .where("anchor < last")
     )
-    ties = materialize(join_splitting_skew(memberships, anchors, token).select(member, "anchor"), "ties")
-    homes = ties.groupBy(member).agg(F.min("anchor").alias("node"))
-    bridges = join_splitting_skew(ties, homes, member).select("node", "anchor")
-    components = connected_components(bridges, edges_per_task)
-    return join_splitting_skew(homes, components, "node", "left").select(
-        member, F.coalesce("component", "node").alias("group_id")
-    )
+    ties = join_splitting_skew(memberships, anchors, token).select(member, "anchor")
+    return connected_components(ties).toDF(member, "group_id")
 
 
-def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """``(node, component)`` for each node with an edge to another; the smallest node names it."""
+    labels = materialize(component_labels(edges), "labels")
+    return _renamed(labels, "component", labels.groupBy("component").agg(F.min("node")))
+
+
+def component_labels(edges: DataFrame) -> DataFrame:
+    """Like ``connected_components``, but any one of its nodes may name a component."""
     edges = _simplified(edges.toDF("a", "b"))
     renamings = []
-    while edges.count() > edges_per_task:
-        renaming = materialize(_lowest_neighbours(edges, seed=len(renamings)), "renaming")
+    while not edges.isEmpty():
+        renaming = materialize(_lowest_neighbours(edges, len(renamings)), "renaming")
         renamings.append(renaming)
         edges = _simplified(_renamed(_renamed(edges, "a", renaming), "b", renaming))
 
-    labels = _finish(edges)
-    if not renamings:
-        return labels
+    labels = renamings.pop() if renamings else edges.toDF("node", "component")
     for renaming in reversed(renamings):
-        labels = materialize(_renamed(renaming, "component", labels), "labels")
-    smallest = labels.groupBy("component").agg(F.min("node"))
-    return _renamed(labels, "component", smallest)
+        labels = _renamed(renaming, "component", labels)
+    return labels
 
 
 def _simplified(edges: DataFrame) -> DataFrame:
@@ -65,8 +54,12 @@ def _simplified(edges: DataFrame) -> DataFrame:
     return materialize(ordered.where("a < b").distinct(), "edges")
 
 
-def _lowest_neighbours(edges: DataFrame, seed: int) -> DataFrame:
-    lower = F.least(*(F.struct(F.xxhash64(end, F.lit(seed)), F.col(end).alias("name")) for end in "ab"))
+def _lowest_neighbours(edges: DataFrame, passes_done: int) -> DataFrame:
+    def ranked(end: str) -> Column:
+        rank = F.xxhash64(end, F.lit(passes_done)) if passes_done else F.lit(0)
+        return F.struct(rank.alias("rank"), F.col(end).alias("name"))
+
+    lower = F.least(ranked("a"), ranked("b"))
     ends = edges.select(F.explode(F.array("a", "b")).alias("node"), lower.alias("lower"))
     return ends.groupBy("node").agg(F.min("lower")["name"].alias("component"))
 
@@ -74,21 +67,3 @@ def _lowest_neighbours(edges: DataFrame, seed: int) -> DataFrame:
 def _renamed(rows: DataFrame, column: str, renaming: DataFrame) -> DataFrame:
     joined = join_splitting_skew(rows, renaming.toDF(column, "_new"), column, "left")
     return joined.withColumn(column, F.coalesce("_new", column)).drop("_new")
-
-
-def _finish(edges: DataFrame) -> DataFrame:
-    def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        batches = list(batches)
-        if not batches:
-            return
-        ends = pa.concat_arrays([batch[end] for end in "ab" for batch in batches])
-        nodes = ends.unique().sort()
-        a, b = pc.index_in(ends, nodes).to_numpy().reshape(2, -1)
-        root = np.arange(len(nodes))
-        while (root[a] != root[b]).any():
-            np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
-            while (root != root[root]).any():
-                root = root[root]
-        yield pa.record_batch({"node": nodes, "component": nodes.take(root)})
-
-    return edges.coalesce(1).mapInArrow(label, edges.toDF("node", "component").schema)
