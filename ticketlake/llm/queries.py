@@ -7,7 +7,9 @@ an operator's output is bulky, the query reports checksums by which two runs can
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ticketlake.llm import mixing, secret_scan
+from ticketlake.llm import mixing, packing, secret_scan, token_store, warc
+from ticketlake.llm.tokens import Vocabulary
+from ticketlake.workspace import scratch_folder
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -41,3 +43,37 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     plan = mixing.plan_mix(read_table(spark, data_dir, "documents"))
     taken = (F.col("size") * F.col("copies")).alias("taken")
     return plan.select("doc_id", "size", "source_size", "target", taken, "source", "copies")
+
+
+def stored_tokens(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Write the corpus as a token store in ``folder``, and report each document as it is read back."""
+    folder = folder or scratch_folder(spark, "tokens")
+    vocabulary = Vocabulary.load("word_bpe_49k.json", end_id=1)
+    token_store.write_token_store(read_table(spark, data_dir, "documents"), folder, vocabulary)
+    stored = token_store.read_token_store(spark, folder)
+    return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"), "n_bytes")
+
+
+def archived_pages(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Write the pages as deduplicated web archives in ``folder``, and report each as it is read back."""
+    crawl, folder = scratch_folder(spark, "crawl"), folder or scratch_folder(spark, "archives")
+    warc.write_archives(read_table(spark, data_dir, "pages"), crawl, level=1)
+    warc.deduplicate_archives(warc.read_headers(spark, crawl), folder)
+    return warc.resolve_revisits(warc.read_headers(spark, folder)).select(
+        "page_id",
+        "original.payload_bytes",
+        "payload_digest",
+        "record_type",
+        F.when(F.col("record_type") == "revisit", F.col("original.page_id")).alias("refers_to"),
+    )
+
+
+def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each piece of each document lies in sequences of 2,048 tokens."""
+    return packing_plan(read_table(spark, data_dir, "documents"))
+
+
+def packing_plan(docs: DataFrame) -> DataFrame:
+    """``packed_pieces`` for any documents. A checksum stands for each piece's ids."""
+    pieces = packing.cut_pieces(docs, Vocabulary.load("byte_bpe_50k.json", end_id=0))
+    return packing.pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
