@@ -1,6 +1,5 @@
 """Working space for jobs: scratch folders that outlive an executor, and parallel actions."""
 
-import tempfile
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -18,17 +17,24 @@ Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 _short_lived: ContextVar[list[TemporaryFolder]] = ContextVar("short_lived")
+_local_folder: str | None = None
+
+
+def use_when_local(folder: str) -> None:
+    """For entry points: scratch space for sessions that run on one machine and name no shared folder."""
+    global _local_folder
+    _local_folder = folder
 
 
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
-    configured = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
-    if configured:
-        return configured
-    if not context.master.startswith("local"):
+    on_one_machine = context.master.partition("[")[0] == "local"
+    folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
+    if not folder and on_one_machine:
+        folder = _local_folder
+    if not folder:
         raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="ticketlake-"))
-    return context.getCheckpointDir()
+    return folder
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
