@@ -25,12 +25,16 @@ def range_starts(docs: DataFrame, ranges: int) -> list[int]:
     return sample[:: max(_SAMPLES_PER_RANGE, -(-len(sample) // ranges))]
 
 
+def range_start(starts: list[int], number: Column) -> Column:
+    """``starts[number]``, or null beyond the last. The list reaches the JVM as one literal."""
+    return F.get(F.split(F.lit(",".join(map(str, starts))), ",").cast("array<long>"), number)
+
+
 def range_number(starts: list[int]) -> Column:
     """The range that a row falls in, by binary search."""
-    table = F.split(F.lit(",".join(map(str, starts))), ",").cast("array<long>")
     strides = F.lit([1 << bit for bit in reversed(range(len(starts).bit_length()))])
 
     def advance(found: Column, stride: Column) -> Column:
-        return F.when(F.get(table, found + stride) <= position(), found + stride).otherwise(found)
+        return F.when(range_start(starts, found + stride) <= position(), found + stride).otherwise(found)
 
     return F.aggregate(strides, F.lit(0), advance)

@@ -7,10 +7,38 @@ an operator's output is bulky, the query reports checksums by which two runs can
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ticketlake.llm import mixing, packing, secret_scan, token_store, warc
+from ticketlake.llm import (
+    fingerprints,
+    jaccard_join,
+    knn_join,
+    mixing,
+    packing,
+    quality,
+    secret_scan,
+    token_store,
+    toxicity,
+    warc,
+)
 from ticketlake.llm.tokens import Vocabulary
 from ticketlake.workspace import scratch_folder
 
+# What ``nearest_vectors`` returns, by brute force in DuckDB. The tests compare the two.
+NEAREST_VECTORS_SQL = """
+WITH vectors AS (
+    SELECT vec_id, [floor(256 * x::DOUBLE) FOR x IN embedding] AS vector
+    FROM embeddings
+    WHERE vec_id IS NOT NULL AND len([x FOR x IN embedding IF isfinite(x)]) = len(embedding)
+),
+scores AS (
+    SELECT q.vec_id AS query_id, c.vec_id, list_inner_product(q.vector, c.vector)::BIGINT AS score
+    FROM vectors q JOIN vectors c ON q.vec_id <> c.vec_id
+    WHERE q.vec_id % 50 = 0
+)
+SELECT query_id, (row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id))::INT AS rank, vec_id, score
+FROM scores
+QUALIFY rank <= 5
+"""
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
@@ -38,6 +66,36 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every fiftieth embedding, the five others with the highest inner product after quantising."""
+    embeddings = read_table(spark, data_dir, "embeddings")
+    vectors = embeddings.select("vec_id", knn_join.quantize(F.col("embedding")).alias("vector"))
+    return knn_join.top_inner_products(vectors, F.col("vec_id") % 50 == 0, k=5)
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's quality and whether to keep it, by a model fitted to this corpus without labels."""
+    docs = read_table(spark, data_dir, "documents")
+    return quality.score_quality(docs, quality.fit_quality(docs))
+
+
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's class of near copies, and how many documents share 80% of its five-word shingles."""
+    return jaccard_join.jaccard_join(read_table(spark, data_dir, "documents"))
+
+
+def fingerprint_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's first exact copy and its closest near copy, found through their fingerprints."""
+    return fingerprints.closest_matches(fingerprints.with_fingerprints(read_table(spark, data_dir, "documents")))
+
+
+def toxicity_grades(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's expected severity, on the scale of the grades in the ``toxic`` column of ``labels``."""
+    docs = read_table(spark, data_dir, "documents")
+    labels = read_table(spark, data_dir, "labels").select("doc_id", F.col("toxic").alias("grade"))
+    return toxicity.grade_severity(docs, toxicity.fit_severity(docs, labels))
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, the words that a mix of one and a half times the corpus takes from it."""
     plan = mixing.plan_mix(read_table(spark, data_dir, "documents"))
