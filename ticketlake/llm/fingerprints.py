@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ticketlake.llm.band_join import BLOCK_TEXTS, BandJoin
+from ticketlake.llm.columns import let
 from ticketlake.llm.minhash import VALUE_BYTES, Banding, Similarity, signature
 
 PERMUTATIONS = 128
@@ -29,11 +30,13 @@ def likeness(one: Column, other: Column) -> Column:
     It estimates the Jaccard similarity of the texts' shingles, with a standard error under 0.045.
     """
 
-    def agree(at: Column) -> Column:
-        return F.substring(one, at, VALUE_BYTES) == F.substring(other, at, VALUE_BYTES)
+    def agreeing(pair: Column) -> Column:
+        places = F.sequence(F.lit(1), F.lit(PERMUTATIONS * VALUE_BYTES), F.lit(VALUE_BYTES))
+        return F.filter(
+            places, lambda at: F.substring(pair[0], at, VALUE_BYTES) == F.substring(pair[1], at, VALUE_BYTES)
+        )
 
-    places = F.sequence(F.lit(1), F.lit(PERMUTATIONS * VALUE_BYTES), F.lit(VALUE_BYTES))
-    return F.array_size(F.filter(places, agree)) / PERMUTATIONS
+    return F.array_size(let(F.array(one, other), agreeing)) / PERMUTATIONS
 
 
 def closest_matches(
