@@ -46,7 +46,8 @@ def test_the_label_model_recovers_accuracies_and_beats_the_majority():
 
 def test_quality_agrees_with_the_hand_labels(spark, large_dir):
     judged = queries.document_quality(spark, large_dir).select("doc_id", F.col("keep").cast("int"))
-    kept = dict(judged.join(queries.read_table(spark, large_dir, "labels"), "doc_id").groupBy("quality").avg("keep").collect())
+    labels = queries.read_table(spark, large_dir, "labels")
+    kept = dict(judged.join(labels, "doc_id").groupBy("quality").avg("keep").collect())
     assert kept[1] > 0.995 and kept[0] < 0.04
 
 
@@ -81,7 +82,8 @@ def test_four_grades_share_their_weights(spark):
     grades = rng.choices(list(insults), [10, 4, 3, 1], k=900)
     rows = [(i, " ".join(words(rng, 60) + insults[grade] * 2), "a") for i, grade in enumerate(grades)]
     docs = documents(spark, rows + odd_rows())
-    labels = documents(spark, [*enumerate(grades[:600]), (0, grades[0]), (None, 5), (1, None), (9000, 0)], "doc_id long, g int")
+    given = [*enumerate(grades[:600]), (0, grades[0]), (None, 5), (1, None), (9000, 0)]
+    labels = documents(spark, given, "doc_id long, g int")
     model = fit_severity(docs, labels.withColumn("grade", F.col("g")))
     assert model.grades.tolist() == [0, 1, 2, 5] and (np.diff(model.thresholds) > 0).all()
 

@@ -158,7 +158,8 @@ def test_the_sample_corpus_is_stored_and_tightly_packed(spark, small_dir):
     stored = [(doc.doc_id, zlib.crc32(ids)) for doc, ids in zip(docs, plain_ids(WORD_BPE, texts))]
     assert_rows(queries.stored_tokens(spark, small_dir).select("doc_id", "ids_crc32"), stored)
 
-    pieces = [each for doc, ids in zip(docs, plain_ids(BYTE_BPE, texts)) for each in plain_pieces(doc.doc_id, ids, 2048)]
+    with_ids = zip(docs, plain_ids(BYTE_BPE, texts))
+    pieces = [each for doc, ids in with_ids for each in plain_pieces(doc.doc_id, ids, 2048)]
     placed = queries.packed_pieces(spark, small_dir)
     assert_rows(placed.drop("sequence_id", "offset"), [(*each[:4], zlib.crc32(each[4])) for each in pieces])
     assert len(by_sequence(placed.collect(), 2048)) <= 1.02 * sum(each[3] for each in pieces) / 2048 + 1

@@ -91,7 +91,8 @@ def test_a_revisit_without_its_response_has_no_payload(spark, archived):
 def test_small_payloads_stay_responses(spark, tmp_path):
     write_archives(documents(spark, ROWS, PAGES), f"{tmp_path}/crawl")
     deduplicate_archives(read_headers(spark, f"{tmp_path}/crawl"), f"{tmp_path}/out", min_bytes=13)
-    assert_rows(read_headers(spark, f"{tmp_path}/out").where("record_type = 'revisit'").select("page_id"), [(7,), (None,)])
+    revisits = read_headers(spark, f"{tmp_path}/out").where("record_type = 'revisit'")
+    assert_rows(revisits.select("page_id"), [(7,), (None,)])
 
 
 def test_a_truncated_archive_is_an_error(spark, archived, tmp_path):

@@ -70,7 +70,7 @@ def top_inner_products(vectors: DataFrame, is_query: Column, k: int, layout: Lay
         raise ValueError("inner products of these vectors could exceed 64 bits")
 
     space = _Space(width, math.sqrt(longest) or 1.0)
-    pivots = _choose_pivots(rows, space, min(layout.pivots, math.isqrt(count)))
+    pivots = _choose_pivots(rows, count, space, min(layout.pivots, math.isqrt(count)))
     placed = materialize(_placed_in_cells(rows, space, pivots), "cells")
     query_routes, data_routes = _plan_routes(_Summary.of(placed, len(pivots), k), pivots, k, layout)
 
@@ -117,9 +117,10 @@ def _nearest(points: np.ndarray, pivots: np.ndarray) -> tuple[np.ndarray, np.nda
     return cell, np.linalg.norm(points - pivots[cell], axis=1)
 
 
-def _choose_pivots(rows: DataFrame, space: _Space, count: int) -> np.ndarray:
+def _choose_pivots(rows: DataFrame, total: int, space: _Space, count: int) -> np.ndarray:
     """The centres that k-means finds in a sample of ``_SAMPLES_PER_PIVOT`` rows per pivot."""
-    sample = rows.orderBy(F.xxhash64("vec_id", "vector")).limit(count * _SAMPLES_PER_PIVOT)
+    size = count * _SAMPLES_PER_PIVOT
+    sample = rows.sample(min(1.0, 2 * size / total), seed=0).orderBy(F.xxhash64("vec_id", "vector")).limit(size)
     points = space.data_points(sample.select("vector").toArrow()["vector"].combine_chunks())
     pivots = np.unique(points[:count], axis=0)
     for _ in range(_PIVOT_PASSES):
@@ -239,7 +240,8 @@ def _tile_hits(tile: pa.Table, space: _Space, k: int) -> pa.Table:
     if asks.all() or not asks.any():
         return _HITS.empty_table()
     data = tile.filter(~asks).sort_by("vec_id")
-    candidates, rows, ids = space.matrix(data["vector"].combine_chunks()), data["row"].to_numpy(), data["vec_id"].to_numpy()
+    candidates = space.matrix(data["vector"].combine_chunks())
+    rows, ids = data["row"].to_numpy(), data["vec_id"].to_numpy()
     excluded = np.iinfo(np.int64).min
     hits = []
     for queries in tile.filter(asks).combine_chunks().to_batches(_ROWS_PER_PRODUCT):

@@ -54,7 +54,8 @@ class Features(NamedTuple):
     def to_arrow(self) -> pa.Array:
         offsets = pa.array(self.offsets, pa.int32())
         flat = self.keys.view(np.int32), self.values.astype(np.float32)
-        return pa.StructArray.from_arrays([pa.ListArray.from_arrays(offsets, each) for each in flat], ["keys", "values"])
+        lists = [pa.ListArray.from_arrays(offsets, each) for each in flat]
+        return pa.StructArray.from_arrays(lists, ["keys", "values"])
 
     def texts(self) -> np.ndarray:
         """The text that each entry belongs to."""
@@ -84,7 +85,8 @@ class Design:
     def __init__(self, features: Features):
         keys, texts = np.unique(features.keys, return_counts=True)
         self.keys = keys[texts > 1]
-        column = np.where(texts > 1, np.cumsum(texts > 1) - 1, -1).astype(np.int32)[np.searchsorted(keys, features.keys)]
+        column_of_key = np.where(texts > 1, np.cumsum(texts > 1) - 1, -1).astype(np.int32)
+        column = column_of_key[np.searchsorted(keys, features.keys)]
         kept = column >= 0
         self._lengths = run_sums(kept, features.offsets).astype(np.int64)
         self._offsets = offsets_of(self._lengths)

@@ -125,12 +125,12 @@ def deduplicate_archives(headers: DataFrame, folder: str, min_bytes: int = 0, le
 
     Every response but the original becomes a revisit of it, which keeps its own HTTP head. Revisits
     are pointed at the original too, and other records are carried over. All get fresh ids, and the
-    references between them follow. A revisit without an original keeps the reference that it had.
+    links between them follow. A revisit without an original keeps the link that it had.
     """
     is_copy = (F.col("original.archive") != F.col("archive")) | (F.col("original.offset") != F.col("offset"))
     revisits = is_copy & ((F.col("record_type") == "revisit") | (F.col("payload_bytes") >= min_bytes))
-    reference = F.struct("original.record_id", "original.url", "original.captured_at", "payload_digest")
-    plan = resolve_revisits(headers).select("archive", "offset", "length", F.when(revisits, reference).alias("to"))
+    link = F.struct("original.record_id", "original.url", "original.captured_at", "payload_digest")
+    plan = resolve_revisits(headers).select("archive", "offset", "length", F.when(revisits, link).alias("to"))
 
     def renamed(record_id: str) -> str:
         return _record_id(f"{folder}#{record_id}")
