@@ -7,7 +7,6 @@ from ticketlake.catalog import all_queries
 from ticketlake.incremental import fees, tickets
 from ticketlake.models import sketches
 from ticketlake.plans import gold, silver
-from ticketlake.reports import ages
 from ticketlake.sql_specs import spec_names, sql_spec
 from ticketlake.streaming import aggregates, ingest, matching
 from ticketlake.trace import cleaning, reading, totalling
@@ -82,18 +81,3 @@ def test_session_time_zone_and_ansi_mode_change_nothing(spark, settings, awkward
     settings({"spark.sql.session.timeZone": "Pacific/Chatham", "spark.sql.ansi.enabled": "false"})
     query = QUERIES[name]
     assert_matches_sql(query(spark, awkward_dir), connect(awkward_dir), sql_spec(SPECS[query]))
-
-
-@pytest.mark.parametrize(
-    "limits",
-    [
-        {"_FEW_REGISTRATIONS": 2, "_FEW_BIRTH_DATES": 2},
-        {"_FEW_REGISTRATIONS": 0, "_FEW_BIRTH_DATES": 0, "_LISTED_PLATES": 3},
-    ],
-    ids=["some-packed", "all-packed"],
-)
-def test_ages_are_the_same_however_much_is_packed(spark, awkward_dir, monkeypatch, limits):
-    for name, value in limits.items():
-        monkeypatch.setattr(ages, name, value)
-    found = ages.tickets_by_owner_age(spark, awkward_dir)
-    assert_matches_sql(found, connect(awkward_dir), sql_spec("tickets_by_owner_age"))

@@ -8,11 +8,14 @@ output is never the product of two large groups. Null keys match nothing.
 multiply their rows, which adaptive execution would take to be small.
 """
 
+import warnings
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+_SKEW_SETTINGS = ("spark.sql.adaptive.enabled", "spark.sql.adaptive.skewJoin.enabled")
+
 
 def join_splitting_skew(
     rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: str = "inner"
@@ -22,7 +25,11 @@ def join_splitting_skew(
     Spark splits a skewed join only if both sides come straight from a shuffle, but a side that was
     just aggregated on the join key keeps that partitioning and gets no shuffle. Null-safe equality
     hashes differently, which restores it. A side that is measured to be small is still broadcast.
+    It warns if the session has turned that splitting off.
     """
+    for setting in _SKEW_SETTINGS:
+        if rows.sparkSession.conf.get(setting).lower() != "true":
+            warnings.warn(f"hot keys will not be split, because {setting} is off", RuntimeWarning)
     keys = {key: f"_lookup_{key}" for key in ([on] if isinstance(on, str) else on)}
     for key in keys:
         lookup = lookup.where(F.col(key).isNotNull())
@@ -55,3 +62,9 @@ def join_salted(
     salted = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), spread))
     copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), spread - 1)))
     return salted.join(copied, [on, "_salt"], how).drop("_salt")
+
+
+def set_digest(member: Column) -> Column:
+    """An aggregate of 128 bits by which to join equal sets of distinct, non-null members of any size."""
+    halves = (F.bit_xor(F.when(member.isNotNull(), F.xxhash64(F.lit(half), member))).alias(half) for half in "ab")
+    return F.struct(*halves)

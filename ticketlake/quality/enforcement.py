@@ -23,7 +23,8 @@ def issuer_status_at_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total tickets by whether their issuer was on record as an officer when they were issued.
 
     The officer ranking credits anyone who ever was one. Here the issuer's latest people row at the
-    ticket's time decides: ``officer``, ``civilian``, or ``unrecorded`` without such a row.
+    ticket's time decides: ``officer``, ``civilian``, or ``unrecorded`` without such a row. Tickets
+    whose time can't be read are ``unknown_time``, so the totals cover every kept ticket.
     """
     data = Dataset(spark, data_dir)
     statuses = data.people.select(
@@ -31,9 +32,10 @@ def issuer_status_at_time(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("landed_at").alias("time"),
         F.when(F.col("is_officer"), "officer").otherwise("civilian").alias("status"),
     )
-    tickets = timed_measures(data.tickets, "officer_id").dropna()
-    totals = totals_as_of(tickets, statuses, "officer_id", "time", "status", MEASURES)
-    return totals.fillna("unrecorded")
+    tickets = timed_measures(data.tickets, "officer_id")
+    totals = totals_as_of(tickets.dropna(), statuses, "officer_id", "time", "status", MEASURES)
+    untimed = tickets.where("time IS NULL").groupBy(F.lit("unknown_time").alias("status")).agg(*sums(*MEASURES))
+    return totals.fillna("unrecorded").unionByName(untimed)
 
 
 def rounded_ticket_times(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,9 +79,10 @@ def speed_excess_by_limit(spark: SparkSession, data_dir: str) -> DataFrame:
 def correction_effects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which fields corrections change, in how many tickets, and what that does to their fees.
 
-    Each ticket id's earliest row is compared with its latest.
+    Each ticket id's earliest row is compared with its latest. A row without a plate or an officer
+    is charged nothing, so a correction that removes either cancels the fee.
     """
-    version = F.struct("landed_at", *_CORRECTABLE, ticket_fee().alias("fee"))
+    version = F.struct("landed_at", *_CORRECTABLE, F.when(TICKETS.has_keys(), ticket_fee()).otherwise(0).alias("fee"))
 
     def if_changed(name: str) -> Column:
         return F.when(~F.col("earliest")[name].eqNullSafe(F.col("latest")[name]), name)

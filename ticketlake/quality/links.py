@@ -19,6 +19,9 @@ from ticketlake.plans.billing import (
 )
 from ticketlake.plans.dataset import Dataset
 from ticketlake.sources.entities import TICKETS
+from ticketlake.workspace import materialize
+
+_NAMESAKES_PER_SALT = 32
 
 
 def _rows_per_key(**sides: DataFrame) -> DataFrame:
@@ -152,19 +155,29 @@ def probable_duplicate_people(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg((F.min("id") < F.max("id")).alias("is_shared"))
         .where("is_shared")
     )
-    signed = (
-        join_splitting_skew(people, shared, family)
-        .distinct()
-        .select("*", F.posexplode(edit_signatures(F.col("first_name"))).alias("nth", "signature"))
-    )
-    # Equal names share all their signatures. Each id uses one, which spreads a large group's pairs.
-    chosen = F.pmod(F.hash("a.id"), F.length("a.first_name") * 2 + 1)
-    is_needed = (F.col("a.nth") == chosen) | (F.col("a.first_name") != F.col("b.first_name"))
+    signature = F.explode(edit_signatures(F.col("first_name"))).alias("signature")
+    signed = join_splitting_skew(people, shared, family).distinct().select("*", signature)
+    pairs = near_namesakes(signed.select(F.struct(*family, "signature").alias("key"), "id", "first_name"))
+    return pairs.groupBy("id_a", "id_b").agg(F.min("distance").alias("distance"))
+
+
+def near_namesakes(signed: DataFrame) -> DataFrame:
+    """``(id_a, id_b, distance)`` of the rows with one ``key`` whose first names are at most an edit apart.
+
+    A key gets salts in proportion to its rows, and the partitions are fixed, since adaptive execution
+    would judge this join by its small input.
+    """
+    signed = materialize(signed, "signatures")
+    salts = F.ceil(F.count("*") / _NAMESAKES_PER_SALT).alias("salts")
+    shared = signed.groupBy("key").agg(salts, F.count("*").alias("rows")).where("rows > 1")
+    met = join_splitting_skew(signed, shared, "key")
+    one = met.withColumn("salt", F.pmod(F.xxhash64("id"), F.col("salts")))
+    every = met.withColumn("salt", F.explode(F.sequence(F.lit(0), F.col("salts") - 1)))
+    partitions = int(signed.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    a, b = (side.repartition(partitions, "key", "salt").alias(name) for name, side in zip("ab", (one, every)))
     distance = F.levenshtein("a.first_name", "b.first_name", threshold=1)
     return (
-        signed.alias("a")
-        .join(signed.alias("b"), [*family, "signature"])
-        .where((F.col("a.id") < F.col("b.id")) & is_needed & (distance >= 0))
-        .groupBy(F.col("a.id").alias("id_a"), F.col("b.id").alias("id_b"))
-        .agg(F.min(distance).alias("distance"))
+        a.join(b, ["key", "salt"])
+        .where((F.col("a.id") < F.col("b.id")) & (distance >= 0))
+        .select(F.col("a.id").alias("id_a"), F.col("b.id").alias("id_b"), distance.alias("distance"))
     )

@@ -1,6 +1,7 @@
 WITH versions AS (
     SELECT *,
-           30 * if(school_zone_ind, 2, 1) * if(work_zone_ind, 2, 1) AS fee,
+           if(license_plate IS NULL OR officer_id IS NULL, 0, 30)
+               * if(school_zone_ind, 2, 1) * if(work_zone_ind, 2, 1) AS fee,
            count(*) OVER (PARTITION BY ticket_id) AS deliveries,
            row_number() OVER (
                PARTITION BY ticket_id

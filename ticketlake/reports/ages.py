@@ -1,83 +1,34 @@
 """Tickets by the age that the vehicle's owner had on the day.
 
 An age depends on both the ticket and the owner, yet a plate's many owners must not each meet its
-many days. An owner has at most two ages in a year, so such a plate's year is packed into one row of
+many days. An owner has at most two ages in a year, so a plate's year is packed into one row of
 at most 366 days, which each owner splits at their birthday.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ticketlake.functions.calendar import month_and_day, utc_date
-from ticketlake.operators.joins import join_salted, join_splitting_skew
-from ticketlake.operators.ranking import top_k
-from ticketlake.plans.billing import (
-    MEASURES,
-    person_copies,
-    plate_totals,
-    registration_copies,
-    sums,
-    times_copies,
-)
+from ticketlake.operators.joins import frequent_values, join_salted
+from ticketlake.plans.billing import MEASURES, person_copies, plate_totals, registration_copies, sums
 from ticketlake.plans.dataset import Dataset
-from ticketlake.workspace import materialize
 
 BAND_YEARS = 10
 
-_FEW_REGISTRATIONS = 32
-_FEW_BIRTH_DATES = 8
-_LISTED_PLATES = 200
-_OWNER_YEAR = ("person_id", "ticket_year")
-
-
-def _packed_by_year(days: DataFrame, key: str) -> DataFrame:
-    return days.groupBy(key, "ticket_year").agg(
-        *sums(*MEASURES), F.collect_list(F.struct("day", *MEASURES)).alias("days")
-    )
-
-
-def _with_packs(holdings: DataFrame, tickets: DataFrame, automobiles: DataFrame) -> DataFrame:
-    """Join each holding to its plate's tickets, as packs of ``days`` within one year.
-
-    Packing costs a shuffle, so plates with few registrations get a pack per day instead, unless the
-    crowded plates are too many to list.
-    """
-    plate = "license_plate"
-    crowded = automobiles.groupBy(plate).count().where(F.col("count") > _FEW_REGISTRATIONS)
-    hot = [row[plate] for row in top_k(crowded, _LISTED_PLATES, "count", [plate]).collect()]
-    needs_packing = F.col(plate).isin(hot) if len(hot) < _LISTED_PLATES else F.lit(True)
-
-    dated = tickets.withColumn("day", month_and_day(utc_date("ticket_time")))
-    days = plate_totals(dated, "ticket_year", "day")
-    single = days.where(~needs_packing).withColumn("days", F.array(F.struct("day", *MEASURES)))
-    packs = _packed_by_year(days.where(needs_packing), plate).unionByName(single.drop("day"))
-    return join_salted(holdings, packs, plate, {plate: hot})
-
 
 def _owned_packs(tickets: DataFrame, automobiles: DataFrame, people: DataFrame) -> DataFrame:
-    """Packs of tickets, each beside one birth date of an owner and the ``copies`` of that match.
-
-    An id with many birth dates, such as a placeholder, may have many plates too. Its plates' days
-    are added up first, so that the two are not multiplied.
-    """
-    is_few = F.count("*").over(Window.partitionBy("person_id")) <= _FEW_BIRTH_DATES
-    births = materialize(person_copies(people, "date_of_birth").withColumn("is_few", is_few), "births")
-    birth = F.when(F.col("is_few"), F.struct("date_of_birth", "copies")).alias("birth")
-    holdings = join_splitting_skew(
-        registration_copies(automobiles), births.select("person_id", birth).distinct(), "person_id"
-    )
-    owned = _with_packs(holdings, tickets, automobiles)
-    copies = (F.col("copies") * F.col("birth.copies")).alias("copies")
-    listed = owned.where("birth IS NOT NULL").select(
-        *_OWNER_YEAR, *MEASURES, "days", "birth.date_of_birth", copies
+    """Each plate's yearly packs of ``days``, beside a birth date of an owner and the ``copies`` of that match."""
+    dated = tickets.withColumn("day", month_and_day(utc_date("ticket_time")))
+    packs = (
+        plate_totals(dated, "ticket_year", "day")
+        .groupBy("license_plate", "ticket_year")
+        .agg(*sums(*MEASURES), F.collect_list(F.struct("day", *MEASURES)).alias("days"))
     )
-    many = births.where("NOT is_few").drop("is_few")
-    if many.isEmpty():
-        return listed
-
-    scattered = owned.where("birth IS NULL").select(*_OWNER_YEAR, "copies", F.inline("days"))
-    pooled_days = times_copies(scattered).groupBy(*_OWNER_YEAR, "day").agg(*sums(*MEASURES))
-    return listed.unionByName(_packed_by_year(pooled_days, "person_id").join(many, "person_id"))
+    hot = frequent_values(automobiles, ["license_plate", "person_id"])
+    births = person_copies(people, "date_of_birth").withColumnRenamed("copies", "people")
+    holdings = join_salted(registration_copies(automobiles), births, "person_id", hot)
+    owned = join_salted(holdings, packs, "license_plate", hot)
+    return owned.withColumn("copies", F.col("copies") * F.col("people"))
 
 
 def tickets_by_owner_age(spark: SparkSession, data_dir: str) -> DataFrame:

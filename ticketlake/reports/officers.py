@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ticketlake.functions.calendar import HOUR, utc_date
-from ticketlake.operators.joins import join_splitting_skew
+from ticketlake.operators.joins import frequent_values, join_salted, join_splitting_skew, set_digest
 from ticketlake.operators.quantiles import histogram_percentiles
 from ticketlake.operators.ranking import largest_first
 from ticketlake.operators.sessions import join_spans, slot_spans
@@ -86,51 +86,55 @@ def officers_as_owners(spark: SparkSession, data_dir: str) -> DataFrame:
     holdings = data.automobiles.select("person_id", "license_plate")
     owned = materialize(join_splitting_skew(holdings, officers, "person_id").distinct(), "owned")
     by_issuer = data.tickets.groupBy("license_plate", "officer_id").agg(*count_and_fees())
-    issued = materialize(
-        join_splitting_skew(by_issuer, owned.select("license_plate").distinct(), "license_plate"),
-        "issued",
-    )
+    sharing = owned.groupBy("license_plate").agg((F.count("*") > 1).alias("is_shared"))
+    issued = materialize(join_splitting_skew(by_issuer, sharing, "license_plate"), "issued")
 
-    by_plate = issued.groupBy("license_plate").agg(
+    by_plate = issued.groupBy("license_plate", "is_shared").agg(
         *sums("tickets", "total_fees"), F.count("*").alias("issuers")
     )
     by_holder = issued.select(
         "license_plate", F.col("officer_id").alias("person_id"), F.col("tickets").alias("self_issued")
     )
-    plates = join_splitting_skew(owned, by_plate, "license_plate")
-    received = (
-        plates.join(by_holder, ["license_plate", "person_id"], "left")
+    shared = F.col("is_shared")
+    received = materialize(
+        join_splitting_skew(owned, by_plate, "license_plate")
+        .join(by_holder, ["license_plate", "person_id"], "left")
         .groupBy("person_id")
         .agg(
             *sums("tickets", "total_fees", "self_issued"),
-            F.max(F.struct("issuers", "license_plate")).alias("main"),
-        )
+            F.max(F.when(shared, F.struct("issuers", "license_plate"))).alias("main"),
+            set_digest(F.when(shared, F.col("license_plate"))).alias("pool"),
+        ),
+        "received",
     )
-    issuers = F.col("main.issuers") + F.coalesce("further_issuers", F.lit(0))
-    return received.join(_further_issuers(owned, received, issued), "person_id", "left").select(
+    return _with_issuers(received, owned, issued).select(
         "person_id",
         F.col("tickets").alias("tickets_received"),
         "total_fees",
         "self_issued",
-        (issuers - (F.col("self_issued") > 0).cast("long")).alias("other_issuers"),
+        (F.col("issuers") - (F.col("self_issued") > 0).cast("long")).alias("other_issuers"),
     )
 
 
-def _further_issuers(owned: DataFrame, received: DataFrame, issued: DataFrame) -> DataFrame:
-    """Per owner, the issuers who ticketed one of their plates but not their main plate.
+def _with_issuers(received: DataFrame, owned: DataFrame, issued: DataFrame) -> DataFrame:
+    """Adds each owner's distinct ``issuers``, without pairing a pool car's owners with its issuers.
 
-    The main plate is the one with the most issuers. Leaving it out means that a pool car's many
-    owners are never paired with its many issuers.
+    Of the plates that an owner shares, their ``pool``, the ``main`` one has the most issuers, who are
+    only counted. The issuers that the others add are listed once per distinct pool. Those that the
+    owner's own plates add are listed once, as no one else has these plates.
     """
-    mains = received.select("person_id", F.col("main.license_plate").alias("main_plate"))
+    owners = received.select("person_id", "pool", F.col("main.license_plate").alias("main_plate"))
     on_main = issued.select(F.col("license_plate").alias("main_plate"), "officer_id")
-    return (
-        join_splitting_skew(owned, mains, "person_id")
-        .where(F.col("license_plate") != F.col("main_plate"))
-        .join(issued, "license_plate")
-        .select("person_id", "main_plate", "officer_id")
-        .distinct()
-        .join(on_main, ["main_plate", "officer_id"], "left_anti")
-        .groupBy("person_id")
-        .agg(F.count("*").alias("further_issuers"))
-    )
+
+    def beyond_main(holders: DataFrame, tickets: DataFrame) -> DataFrame:
+        plates = join_splitting_skew(owned, holders, "person_id").where("NOT license_plate <=> main_plate")
+        paired = join_salted(plates, tickets, "license_plate", frequent_values(plates, ["license_plate"]))
+        listed = paired.select(*owners.columns, "officer_id").distinct()
+        return listed.join(on_main, ["main_plate", "officer_id"], "left_anti")
+
+    one_per_pool = owners.dropna().groupBy("pool", "main_plate").agg(F.min("person_id").alias("person_id"))
+    pooled = materialize(beyond_main(one_per_pool, issued.where("is_shared")).select("pool", "officer_id"), "pooled")
+    own = beyond_main(owners, issued.where("NOT is_shared")).join(pooled, ["pool", "officer_id"], "left_anti")
+    counted = join_splitting_skew(received, pooled.groupBy("pool").agg(F.count("*").alias("pooled")), "pool", "left")
+    counted = counted.join(own.groupBy("person_id").agg(F.count("*").alias("own")), "person_id", "left")
+    return counted.withColumn("issuers", sum(F.coalesce(name, F.lit(0)) for name in ("main.issuers", "pooled", "own")))

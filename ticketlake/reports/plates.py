@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from ticketlake.functions.calendar import utc_date
 from ticketlake.functions.text import fold
-from ticketlake.operators.joins import join_splitting_skew
+from ticketlake.operators.joins import join_splitting_skew, set_digest
 from ticketlake.operators.timeline import unbroken_runs
 from ticketlake.plans.billing import plate_totals, sums
 from ticketlake.plans.dataset import Dataset
@@ -61,10 +61,16 @@ def new_and_returning_plates(spark: SparkSession, data_dir: str) -> DataFrame:
 def plate_ownership_periods(spark: SparkSession, data_dir: str) -> DataFrame:
     """List who held each plate from when to when, to settle disputes over who owes a ticket.
 
-    These are the periods by which ``fees_by_owner_at_time`` bills.
+    Those who are registered at one instant hold the plate jointly, until others are. Of them,
+    ``fees_by_owner_at_time`` charges the one who ``is_billed``.
     """
-    automobiles = Dataset(spark, data_dir).automobiles
-    return unbroken_runs(automobiles, "license_plate", "landed_at", "person_id")
+    automobiles, instant = Dataset(spark, data_dir).automobiles, ["license_plate", "valid_from"]
+    holders = automobiles.withColumnRenamed("landed_at", "valid_from").select(*instant, "person_id").distinct()
+    party = F.struct(set_digest(F.col("person_id")).alias("members"), F.max("person_id").alias("billed"))
+    periods = unbroken_runs(holders.groupBy(instant).agg(party.alias("party")), *instant, "party")
+    return join_splitting_skew(holders, periods, instant).select(
+        *instant, "valid_to", "person_id", (F.col("person_id") == F.col("party.billed")).alias("is_billed")
+    )
 
 
 def vehicle_ticket_rates(spark: SparkSession, data_dir: str) -> DataFrame:

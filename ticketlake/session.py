@@ -1,4 +1,8 @@
-"""The session settings that the command line uses. The library works with any session."""
+"""The session settings that the command line uses.
+
+Any session gives the same rows. One of your own needs the adaptive settings below, or a hot key's
+rows meet in one task.
+"""
 
 from pyspark.sql import SparkSession
 
