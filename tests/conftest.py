@@ -5,7 +5,6 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tests import samples
-from ticketlake.incremental import merging
 from ticketlake.session import session_builder
 from ticketlake.sources.filesystem import Folder
 from ticketlake.sources.tables import Lakehouse
@@ -50,12 +49,6 @@ def lake(spark, tmp_path) -> Lakehouse:
     return Lakehouse(spark, str(tmp_path / "tables"))
 
 
-@pytest.fixture
-def tiny_buckets(monkeypatch) -> None:
-    """Split even the tests' small keyed tables into several buckets."""
-    monkeypatch.setattr(merging, "ROWS_PER_BUCKET", 8)
-
-
 @pytest.fixture
 def fail_next_commit(monkeypatch):
     """A function that makes a table's next commit fail, after its data files are written."""
@@ -64,7 +57,7 @@ def fail_next_commit(monkeypatch):
         publish, armed = Folder.publish_text, [True]
 
         def publish_or_fail(folder: Folder, name: str, text: str) -> None:
-            if armed and folder.uri().endswith(table):
+            if armed and f"{folder.uri()}/{name}".endswith(table.replace("/", "/_") + "/moves.json"):
                 armed.clear()
                 raise OSError("made-up outage")
             publish(folder, name, text)

@@ -90,19 +90,63 @@ def test_further_fields_reach_the_cleaned_tables(spark, lake, tmp_path):
         "a_speeding_tickets_1.json": f'{{"speeding_tickets": [{ticket}, null]}}',
     }
     jobs.refresh_layers(lake, read_landing(spark, write_files(tmp_path / "landing", files)))
-    people = lake.read("silver/people").select("id", "height m", "licensed", "other_fields.ID")
+    people = lake.read("silver/people").select("id", "height m", "licensed", "ID_")
     assert_rows(people, [("p1", "1.80", None, None), ("p2", None, "yes", "other")])
     stored = lake.read("silver/speeding_tickets").first()
-    assert (stored["Lane"], stored["other_fields"]) == ("3", {"lane": "2", "a.b": "true"})
+    assert (stored["Lane"], stored["lane_"], stored["a.b"]) == ("3", "2", "true")
 
 
-def test_no_field_is_lost_when_there_are_too_many_for_columns(spark, lake, tmp_path):
-    names = "|".join(f"f{n:03d}" for n in range(bronze.MAX_FURTHER_COLUMNS + 3))
+def test_every_field_of_a_very_wide_file_is_a_column(spark, lake, tmp_path):
+    names = "|".join(f"f{n:03d}" for n in range(250))
     files = {"a_people_1.csv": f"{HEADER}|{names}\np1|a|b|c|d|{names}"}
     bronze.bronze_people(spark, write_files(tmp_path / "landing", files), lake.root)
-    row = lake.read("bronze/people").first().asDict()
-    assert len(row["other_fields"]) == 3
-    assert all((row | row["other_fields"])[name] == name for name in names.split("|"))
+    row = lake.read("bronze/people").first()
+    assert all(row[name] == name for name in names.split("|"))
+
+
+def test_hidden_names_and_files_beside_a_packed_table_are_loaded(spark, lake, tmp_path):
+    loose = {"_people_1.csv": f"{HEADER}\np1", ".a_people_2.csv": f"{HEADER}\np2", "a+b_people_3.csv": f"{HEADER}\np3"}
+    samples.write_tables(tmp_path, landing_files=[("a_people_4.csv", samples.utc("2022-01-01"), f"{HEADER}\np4")])
+    landing = write_files(tmp_path, loose | {"_people_5.csv": ""})
+    os.utime(tmp_path / "_people_1.csv", (1e9, 1e9))
+    assert_rows(bronze.bronze_people(spark, landing, lake.root).select("id"), zip(["p1", "p2", "p3", "p4"]))
+    assert lake.read("bronze/people").where("id = 'p1'").first().landed_at.timestamp() == 1e9
+    assert_rows(lake.read(bronze.FILE_AUDIT).where("status = 'broken'").select("file_name"), [("_people_5.csv",)])
+    assert jobs.file_manifest(spark, landing).first().files == 5
+
+
+def test_other_files_are_never_opened_and_a_large_csv_is_split(spark, settings, tmp_path):
+    settings({"spark.sql.sources.binaryFile.maxLength": "10000", "spark.sql.files.maxPartitionBytes": "20000"})
+    large = "\n".join([f"\n{HEADER}|address", *(f"p{n}|a|b|c|d|é{n}" for n in range(5000))])
+    strays = ["backup.tar", "old/a_automobiles_1.xml", "a_automobiles_2.xml/a_automobiles_3.xml"]
+    landing = write_files(tmp_path, {"a_people_1.csv": large} | dict.fromkeys(strays, "x" * 20_000))
+    assert read_landing(spark, landing).lines(PEOPLE.file_pattern).rdd.getNumPartitions() > 4
+    assert [row[1:] for row in rows_of(bronze.run_bronze(spark, landing))] == [(0, 0, 0), (1, 0, 5000), (0, 0, 0)]
+    assert_rows(bronze.bronze_people(spark, landing).select("id", "address"), [(f"p{n}", f"é{n}") for n in range(5000)])
+
+
+def test_all_of_many_broken_files_are_named(spark, tmp_path, caplog):
+    names = [f"a_speeding_tickets_{n}.json" for n in range(60)]
+    bronze.bronze_tickets(spark, write_files(tmp_path, dict.fromkeys(names, "{")))
+    assert "60 broken files" in caplog.text and all(name in caplog.text for name in names)
+
+
+def test_a_job_that_stops_is_started_again(spark, lake, tmp_path, fail_next_commit):
+    files = hand_sized(batches=2)
+    landing = write_files(tmp_path / "landing", {name: text for name, text in files.items() if "_0." in name})
+    earlier = rows_of(jobs.landing_to_answers(spark, landing, lake.root))
+    write_files(tmp_path / "landing", files)
+    fail_next_commit("silver/speeding_tickets")
+    with pytest.raises(OSError, match="made-up outage"):
+        jobs.landing_to_answers(spark, landing, lake.root)
+    assert rows_of(answers.stored_answers(spark, lake.root)) == earlier != sorted(HAND_SIZED_ANSWERS)
+    assert_rows(jobs.landing_to_answers(spark, landing, lake.root), HAND_SIZED_ANSWERS)
+    assert spark.read.parquet(f"{lake.root}/gold/top_spenders").count() == 4
+
+
+def test_a_root_without_bronze_tables_can_be_queried(spark, lake, awkward_dir):
+    silver.run_silver(spark, awkward_dir, lake.root)
+    assert rows_of(answers.top_months(spark, lake.root)) == rows_of(answers.top_months(spark, awkward_dir))
 
 
 def test_zipped_and_loose_files_give_the_same_tables(spark, lake, tmp_path):
@@ -131,7 +175,7 @@ def test_an_archive_counts_in_full_or_not_at_all(spark, tmp_path, caplog):
     listed = jobs.archive_members(spark, folder).drop("sha256")
     sizes = {"a.txt": 5, "deep/er/é.txt": 6, "none": 0}
     assert_rows(listed, [("sound.zip", *member) for member in sizes.items()])
-    assert "crc.zip, cut.zip, nil.zip" in caplog.text
+    assert all(name in caplog.text for name in damaged)
     with pytest.raises(bronze.DeliveryError, match="crc.zip"):
         jobs.archive_members(spark, folder, strict=True)
 

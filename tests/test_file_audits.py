@@ -50,6 +50,7 @@ def test_one_odd_value_widens_a_column(spark, lake, tmp_path):
         "unreal": ("2020-02-29", "2021-02-29", "string"),
         "nan": ("1.5", "NaN", "string"),
         "unused": ("", "", "string"),
+        "weight(kg)": ("70", "81", "int"),
     }
     header = "|".join([HEADER, *columns])
     files = {
@@ -62,10 +63,10 @@ def test_one_odd_value_widens_a_column(spark, lake, tmp_path):
     wanted = [(name, kind, bool(a) + bool(b)) for name, (a, b, kind) in columns.items()]
     assert_rows(found, wanted + [(name, "string", 0) for name in [*HEADER.split("|"), "header_only"]])
     assert_rows(
-        lake.read(audits.TYPED_PEOPLE).select("small", "real", "day", "moment", "flag"),
+        lake.read(audits.TYPED_PEOPLE).select("small", "real", "day", "moment", "flag", "weight(kg)"),
         [
-            (1, 1000.0, date(2020, 2, 29), datetime(2020, 2, 29), True),
-            (-(2**31), -0.5, None, datetime(2020, 2, 29, 10), False),
+            (1, 1000.0, date(2020, 2, 29), datetime(2020, 2, 29), True, 70),
+            (-(2**31), -0.5, None, datetime(2020, 2, 29, 10), False, 81),
         ],
     )
 
@@ -122,9 +123,10 @@ def test_views_of_files(spark, medium_dir, landed):
     assert_rows(envelopes, [(name, len(tickets)) for name, tickets in parsed.items()])
     elements = rows_of(reading.explode_records(spark, medium_dir))
     assert len(elements) == sum(map(len, parsed.values()))
-    assert all(set(json.loads(text or "{}")) == set(parsed[n][at] or {}) for n, at, text in elements)
+    sound = {name: json.loads(text)["speeding_tickets"] for name, _, text in landed if parsed.get(name)}
+    assert all(json.loads(text or "null") == sound[name][at] for name, at, text in elements)
 
-    archives = reading.scan_archives(spark, medium_dir).where("error IS NULL")
+    archives = reading.scan_archives(spark, medium_dir).where("files > 0")
     members = Counter(member[0] for member in plain.members(medium_dir))
     assert_rows(archives.select("archive_name", "files"), members.items())
 

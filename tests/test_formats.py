@@ -7,9 +7,10 @@ import pytest
 
 from tests import plain
 from tests.compare import assert_rows
-from tests.samples import HEADER, utc
-from ticketlake.plans.bronze import check_files
+from tests.samples import HEADER, utc, write_files
+from ticketlake.plans.bronze import check_files, parse_files
 from ticketlake.sources.entities import AUTOMOBILES, PEOPLE, TICKETS
+from ticketlake.sources.landing import PackedFiles, read_landing
 
 CSV_TEXTS = [
     "",
@@ -54,6 +55,9 @@ XML_TEXTS = [
     "<a><automobile><x><x><vin>no</vin></x><y/></x><vin>null</vin></automobile></a>",
     "<a><automobile><color>a & b</color></automobile></a>",
     "<a><automobile><color>&nbsp;</color></automobile></a>",
+    "<a><automobile><color><![CDATA[<Color> x]]></color></automobile></a>",
+    '<!DOCTYPE a [<!ENTITY r "red">]><a><automobile><color>dark &r;</color></automobile></a>',
+    "<a><automobile><color>\ufffe</color></automobile></a>",
 ]
 
 
@@ -86,18 +90,25 @@ JSON_TEXTS = [
     _envelope(json.dumps({"remarks": 'a": 1.50, "b\\', "license_plate": ": 2.50", "officer_id": ""})),
     _envelope(json.dumps({"remarks": " é\n🚓 " + 'x"' * 20_000})),
     _envelope('{"remarks": "raw\nbreak"}'),
+    _envelope('{"recorded_speed"' + " " * 100 + ': 1.50, "[": 2.50, "speed_limit": 2.50}'),
+    _envelope("{}") + ', {"end_of_file_mark": 1}',
+    _envelope(", ".join(['{"remarks": "a: 1.0"}'] * 20_000 + ['{"speed_limit": 1.0e0}'])),
 ]
 
 
 def _files(spark, entity, texts):
     files = [(entity.file_pattern.replace("*", str(n)), utc("2022-01-01"), t) for n, t in enumerate(texts)]
-    return files, spark.createDataFrame(files, "file_name string, landed_at timestamp, content string")
+    return files, PackedFiles(spark.createDataFrame(files, "file_name string, landed_at timestamp, content string"))
 
 
-def assert_read_as_python_does(spark, entity, texts):
-    files, frame = _files(spark, entity, texts)
-    found = {row.file_name: [] for row in check_files(frame).where("status != 'broken'").collect()}
-    for name, *values in entity.records(frame).select("file_name", *entity.fields()).collect():
+def assert_read_as_python_does(spark, entity, texts, folder=None):
+    files, landing = _files(spark, entity, texts)
+    if folder:
+        landing = read_landing(spark, write_files(folder, {name: text for name, _, text in files}))
+    parsed = entity.read(landing)
+    assert parsed.files.count() == len(files)
+    found = {row.file_name: [] for row in parsed.files.where("records IS NOT NULL").collect()}
+    for name, *values in parsed.records.select("file_name", *entity.fields()).collect():
         found[name].append(values)
     for name, _, text in files:
         records = plain.parse(entity, text)
@@ -110,8 +121,9 @@ def assert_read_as_python_does(spark, entity, texts):
     [(PEOPLE, CSV_TEXTS), (AUTOMOBILES, XML_TEXTS), (TICKETS, JSON_TEXTS)],
     ids=["csv", "xml", "json"],
 )
-def test_edge_cases(spark, entity, texts):
+def test_edge_cases(spark, tmp_path, entity, texts):
     assert_read_as_python_does(spark, entity, texts)
+    assert_read_as_python_does(spark, entity, texts, tmp_path)
 
 
 @pytest.mark.parametrize(
@@ -146,8 +158,10 @@ def test_random_csv_values_survive_a_round_trip(spark):
     assert_rows(PEOPLE.rows(frame).drop("landed_at"), [[v or None for v in row] for row in people])
 
 
-def test_bytes_must_be_utf8_and_may_begin_with_a_byte_order_mark(spark):
+def test_bytes_must_be_utf8_and_may_begin_with_a_byte_order_mark(spark, tmp_path):
     text = f"{HEADER}\né|a|b|c|d"
     files = [("a_people_1.csv", text.encode("utf-8-sig")), ("a_people_2.csv", text.encode("latin-1"))]
-    checked = check_files(spark.createDataFrame(files, "file_name string, content binary"))
-    assert_rows(checked.select("status", "records"), [("ok", 1), ("broken", 0)])
+    packed = spark.createDataFrame(files, "file_name string, content binary").selectExpr("*", "now() AS landed_at")
+    for landing in (PackedFiles(packed), read_landing(spark, write_files(tmp_path, dict(files)))):
+        checked = check_files(parse_files(spark, landing, [PEOPLE]))
+        assert_rows(checked.select("status", "records"), [("ok", 1), ("broken", 0)])

@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 from tests import plain, samples
 from tests.compare import assert_matches_sql, assert_rows, connect, rows_of
 from tests.samples import HEADER, utc
-from ticketlake.incremental import fees, merging, people
+from ticketlake.incremental import fees, merging, people, tickets
 from ticketlake.incremental.tickets import TicketLedger
 from ticketlake.plans.dataset import Dataset
 from ticketlake.plans.gold import count_by_month
 from ticketlake.sources.entities import PEOPLE, TICKETS
+from ticketlake.sources.tables import Lakehouse
 from ticketlake.sql_specs import sql_spec
 
 
@@ -21,8 +22,8 @@ def _share(rows, number: int, of: int):
     return rows.where(F.pmod(F.hash(*rows.columns), F.lit(of)) == number)
 
 
-def test_a_keyed_table_splits_as_it_grows_and_rewrites_only_touched_buckets(spark, lake, tiny_buckets):
-    table, wanted = lake.table("totals"), Counter()
+def test_a_keyed_table_keeps_its_buckets_and_rewrites_only_touched_ones(spark, lake):
+    table, wanted = Lakehouse(spark, lake.root, buckets=5).table("totals"), Counter()
 
     def add(load: str, start: int, stop: int) -> set[str]:
         merging.add_to_totals(table, spark.range(start, stop).withColumn("n", F.lit(1)), ["id"], load)
@@ -30,19 +31,16 @@ def test_a_keyed_table_splits_as_it_grows_and_rewrites_only_touched_buckets(spar
         assert_rows(table.read(), wanted.items())
         return set(table.read().inputFiles())
 
-    add("first", 0, 60)
-    split = add("splits", 0, 2)
-    assert {name.rpartition("-")[2] for name in table.partitions()} == {"8"}
+    split = add("first", 0, 60)
+    table = lake.table("totals")
+    assert len(split) == table.buckets() == 5
     assert add("empty", 0, 0) == split
     assert len(add("one key", 5, 6) - split) == 1
-    add("grows", 50, 120)
-    add("splits again", 0, 1)
-    assert {name.rpartition("-")[2] for name in table.partitions()} == {"16"}
+    assert len(add("grows", 50, 120)) == 5
 
 
-def test_a_merge_reports_only_its_own_actions(spark, lake, awkward_dir, tiny_buckets):
+def test_a_merge_reports_only_its_own_actions(spark, lake, awkward_dir):
     raw, register = Dataset(spark, awkward_dir).raw(PEOPLE), lake.table(people.REGISTER)
-    register.replace(raw.limit(0))
     for rows, actions in [(raw, {"inserted"}), (raw, {"updated"}), (raw.limit(0), {"untouched"})]:
         assert {row[-1] for row in rows_of(people.upsert_people(register, rows))} == actions
 
@@ -67,7 +65,7 @@ def test_ticket_ledger(spark, lake, awkward_dir, fail_next_commit):
     assert rows_of(ledger.counts.read()) == rows_of(count_by_month(ledger.tickets()))
 
 
-def test_a_correction_rewrites_only_the_months_it_leaves_and_enters(spark, lake, tmp_path):
+def test_a_correction_rewrites_only_the_months_it_leaves_and_enters(spark, lake, tmp_path, monkeypatch):
     def load(name: str, landed: str, months: dict[int, str]):
         common = {"license_plate": "A", "officer_id": "p", "landed_at": utc(landed)}
         rows = [common | {"ticket_id": n, "ticket_time": f"{m}-05 10:00:00"} for n, m in months.items()]
@@ -75,14 +73,21 @@ def test_a_correction_rewrites_only_the_months_it_leaves_and_enters(spark, lake,
         ledger.merge_and_count(name, data.raw(TICKETS))
 
     ledger = TicketLedger(lake)
-    load("first", "2022-03-01", {1: "2022-01", 2: "2022-02"})
+    load("first", "2022-03-01", {1: "2022-01", 2: "2022-02", 3: "2022-02", None: "2022-02"})
     january = ledger.versions.read_partitions(["2022-01"]).inputFiles()
+    contenders, choose = [], tickets.latest_or_unkeyed
+
+    def watched(rows, key):
+        contenders.extend(row[key] for row in rows.collect())
+        return choose(rows, key)
+
+    monkeypatch.setattr(tickets, "latest_or_unkeyed", watched)
     load("second", "2022-04-01", {2: "2022-03"})
+    assert contenders == [2, 2]
     assert january and ledger.versions.read_partitions(["2022-01"]).inputFiles() == january
-    assert_rows(ledger.counts.read(), [(2022, "2022-01", 1), (2022, "2022-03", 1)])
+    assert_rows(ledger.counts.read(), [(2022, "2022-01", 1), (2022, "2022-02", 2), (2022, "2022-03", 1)])
 
 
-@pytest.mark.usefixtures("tiny_buckets")
 def test_profession_history_from_loads_out_of_order(spark, lake, awkward_dir, fail_next_commit):
     everyone = Dataset(spark, awkward_dir).people
     people.extend_profession_history(lake, "a", _share(everyone, 0, 2))
@@ -95,7 +100,6 @@ def test_profession_history_from_loads_out_of_order(spark, lake, awkward_dir, fa
     assert_matches_sql(history, connect(awkward_dir), sql_spec("profession_history"))
 
 
-@pytest.mark.usefixtures("tiny_buckets")
 def test_owner_fees_over_three_loads(spark, lake, awkward_dir, fail_next_commit):
     data = Dataset(spark, awkward_dir)
 
@@ -115,9 +119,7 @@ def test_owner_fees_over_three_loads(spark, lake, awkward_dir, fail_next_commit)
     assert_matches_sql(totals, connect(awkward_dir), sql_spec("owner_fees"))
 
 
-@pytest.mark.parametrize("rows_per_bucket", [1, merging.ROWS_PER_BUCKET])
-def test_merging_landed_people(spark, lake, tmp_path, fail_next_commit, monkeypatch, rows_per_bucket):
-    monkeypatch.setattr(merging, "ROWS_PER_BUCKET", rows_per_bucket)
+def test_merging_landed_people(spark, lake, tmp_path, fail_next_commit):
     june, july = utc("2022-06-01"), utc("2022-07-01")
     stored = [
         ("same-time", "Zed", "Old", "Baker", None, "1 Elm Row", june),

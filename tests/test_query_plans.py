@@ -6,12 +6,15 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tests.compare import assert_rows
+from tests.samples import write_tables
 from ticketlake.catalog import queries_in
 from ticketlake.operators.joins import join_salted, join_splitting_skew
 from ticketlake.plans import answers, gold
 from ticketlake.plans.dataset import Dataset
+from ticketlake.quality.links import near_namesakes
 from ticketlake.reports import officers, owners
-from ticketlake.sources.entities import ENTITIES
+from ticketlake.sources.entities import AUTOMOBILES, TICKETS
 from ticketlake.sources.landing import read_landing
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -40,11 +43,34 @@ def test_rankings_are_cut_before_their_shuffle(spark, small_dir):
         assert re.search(r"WindowGroupLimit .* Partial", plan_of(query(spark, small_dir)))
 
 
-@pytest.mark.parametrize("entity", ENTITIES, ids=lambda entity: entity.name)
-def test_files_become_records_in_one_jvm_pass(spark, small_dir, entity):
-    plan = plan_of(entity.rows(read_landing(spark, small_dir)))
-    assert not re.search("Exchange|Python", plan)
-    assert len(re.findall(r"from_json|from_xml|split\(", plan)) == 1
+@pytest.mark.parametrize("entity", [AUTOMOBILES, TICKETS], ids=lambda entity: entity.name)
+def test_a_document_is_parsed_once_and_not_shuffled(spark, small_dir, entity):
+    plan = plan_of(entity.file_format.entries(read_landing(spark, small_dir).files(entity.file_pattern)))
+    assert "Exchange" not in plan
+    assert len(re.findall(r"from_json|parse_xml", plan)) == 1
+
+
+def test_two_large_groups_of_near_equal_names_give_even_tasks(spark, settings):
+    settings(NO_BROADCAST)
+    signed = spark.range(3000).selectExpr("0 AS key", "id", "if(id % 2 = 0, 'ANA', 'ANNA') AS first_name")
+    sizes = [row[1] for row in near_namesakes(signed).groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 3000 * 2999 // 2 and len(sizes) == 8 and max(sizes) < 2 * sum(sizes) / 8
+
+
+def test_the_owners_of_two_pool_cars_are_not_paired_with_their_issuers(spark, tmp_path, monkeypatch):
+    names = [f"p{n}" for n in range(100)]
+    data_dir = write_tables(
+        tmp_path,
+        people=[{"id": name, "profession": "Police Officer"} for name in names],
+        automobiles=[{"person_id": name, "license_plate": plate} for name in names for plate in ("A", "B", name)],
+        speeding_tickets=[{"license_plate": "A", "officer_id": f"i{n}"} for n in range(80)]
+        + [{"license_plate": "B", "officer_id": f"i{n}"} for n in range(50, 120)]
+        + [{"license_plate": name, "officer_id": issuer} for name in names for issuer in ("i0", "i119", "x")],
+    )
+    paired = []
+    monkeypatch.setattr(officers, "join_salted", lambda *sides: paired.append(join_salted(*sides)) or paired[-1])
+    assert_rows(officers.officers_as_owners(spark, data_dir), [(name, 153, 153 * 30, 0, 121) for name in names])
+    assert [rows.count() for rows in paired] == [70, 300]
 
 
 def _skewed_rows(spark) -> DataFrame:

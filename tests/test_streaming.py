@@ -10,12 +10,16 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tests import plain
 from tests.compare import assert_matches_sql, assert_rows, connect
-from tests.samples import hand_sized, write_files, write_tables
+from tests.samples import hand_sized, utc, write_files, write_tables
+from ticketlake.plans.billing import plate_owners
 from ticketlake.plans.dataset import Dataset
 from ticketlake.sources.entities import AUTOMOBILES, PEOPLE, TICKETS
+from ticketlake.sources.tables import Table
 from ticketlake.sql_specs import sql_spec
 from ticketlake.streaming import aggregates, ingest, matching
 
+HIDDEN = '{"speeding_tickets": [{"ticket_id": 9, "license_plate": "A", "officer_id": "p1"}]}'
+
 # For each SQL statement: the job, its table, its streams and its fixed tables.
 JOBS = {
     "people_register": (ingest.keep_people_register, ingest.LIVE_PEOPLE, [PEOPLE], []),
@@ -31,7 +35,7 @@ JOBS = {
         aggregates.keep_top_spenders,
         aggregates.LIVE_SPENDERS,
         [TICKETS],
-        ["automobiles", "people"],
+        ["owners"],
     ),
     "plate_bursts": (matching.keep_plate_bursts, matching.PLATE_BURSTS, [TICKETS], []),
     "owner_matches": (matching.keep_owner_matches, matching.OWNER_MATCHES, [TICKETS, AUTOMOBILES], []),
@@ -57,11 +61,12 @@ def crash_after_second_batch(monkeypatch):
 
 @pytest.mark.parametrize("spec", JOBS)
 def test_shuffled_arrival_and_a_repeated_batch(
-    spark, lake, awkward_dir, tmp_path, crash_after_second_batch, tiny_buckets, spec
+    spark, lake, awkward_dir, tmp_path, crash_after_second_batch, spec
 ):
     job, table, entities, fixed = JOBS[spec]
     data = Dataset(spark, awkward_dir)
-    job = partial(job, lake, **{name: getattr(data, name) for name in fixed})
+    lookups = {"people": data.people, "owners": plate_owners(data.automobiles, data.people)}
+    job = partial(job, lake, **{name: lookups[name] for name in fixed})
     inboxes = {str(tmp_path / entity.name): data.raw(entity) for entity in entities}
 
     def deliver(half: int) -> None:
@@ -89,7 +94,32 @@ def test_an_interrupted_backfill_is_run_again(spark, lake, awkward_dir, crash_af
         aggregates.stream_monthly_counts(spark, awkward_dir, lake.root)
     months = aggregates.stream_monthly_counts(spark, awkward_dir, lake.root)
     assert_matches_sql(months, connect(awkward_dir), sql_spec("monthly_counts_and_fees"))
-    assert lake.table(aggregates.LIVE_MONTHS).last_load() == "batch-2"
+    assert lake.table(aggregates.LIVE_MONTHS).loads() == {"batch-0", "batch-1", "batch-2"}
+
+
+@pytest.mark.parametrize(
+    ("query", "state"),
+    [
+        (matching.stream_plate_bursts, matching.PLATE_SPANS),
+        (matching.stream_ticket_owner_match, matching.PLATE_ARRIVALS),
+    ],
+    ids=["bursts", "owners"],
+)
+def test_a_batch_of_one_plate_opens_one_bucket_of_the_state(spark, lake, tmp_path, monkeypatch, query, state):
+    ticket = {"officer_id": "p", "ticket_time": "2020-05-05 10:00:00"}
+    tickets = [ticket | {"license_plate": f"A{n}"} for n in range(50)]
+    tickets.append(ticket | {"license_plate": "A7", "landed_at": utc("2023-06-01")})
+    opened, scan = [], Table._scan
+
+    def watched(table, paths, like):
+        if table.path.endswith(state):
+            opened.append(paths)
+        return scan(table, paths, like)
+
+    monkeypatch.setattr(Table, "_scan", watched)
+    query(spark, write_tables(tmp_path / "data", speeding_tickets=tickets), lake.root)
+    assert len(opened[0]) == lake.buckets
+    assert len(opened[-1]) == 1 and "key_bucket=" in opened[-1][0]
 
 
 def test_watching_a_real_folder(spark, lake, tmp_path, caplog):
@@ -107,12 +137,12 @@ def test_watching_a_real_folder(spark, lake, tmp_path, caplog):
     running.processAllAvailable()
     running.stop()
 
-    write_files(landing, {"d_speeding_tickets_4.json": third, "e_speeding_tickets_5.json": ""})
+    late = {"d_speeding_tickets_4.json": third, "e_speeding_tickets_5.json": "", "_speeding_tickets_6.json": HIDDEN}
+    write_files(landing, late)
     os.utime(landing / "d_speeding_tickets_4.json", (1e9, 1e9))
     for _ in range(2):
-        watch().awaitTermination()
-    stored = lake.read(ingest.LIVE_TICKETS).select("ticket_id", "ticket_fee")
-    assert_rows(stored, enumerate([120, 60, 60, 30, 60, 30, 30, 30], start=1))
+        stored = ingest.stream_ticket_files(spark, str(landing), lake.root).select("ticket_id", "ticket_fee")
+    assert_rows(stored, enumerate([120, 60, 60, 30, 60, 30, 30, 30, 30], start=1))
     broken = lake.read(ingest.BROKEN_FILES).select("file_name")
     assert_rows(broken, [("c_speeding_tickets_3.json",), ("e_speeding_tickets_5.json",)])
     assert "c_speeding_tickets_3.json" in caplog.text

@@ -3,6 +3,7 @@
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -17,16 +18,15 @@ def test_reading_a_table_that_was_never_written(spark, lake):
     assert lake.table("nothing").read(like=spark.range(5)).collect() == []
 
 
-def test_a_table_can_be_rewritten_from_itself_while_readers_keep_their_version(spark, lake):
+def test_a_table_can_be_rewritten_from_itself_and_read_by_any_reader(spark, lake):
     table = lake.table("numbers")
     table.replace(spark.range(2))
-    first = table.read()
-    for _ in range(9):
+    for _ in range(3):
         assert table.replace(table.read().withColumn("id", F.col("id") + 1)) == 2
-    assert_rows(table.read(), [(9,), (10,)])
-    assert_rows(first, [(0,), (1,)])
-    assert len(table.unused_folders()) == 9
-    assert not any(old in file for old in table.unused_folders() for file in table.read().inputFiles())
+    assert_rows(table.read(), [(3,), (4,)])
+    assert_rows(spark.read.parquet(table.path), [(3,), (4,)])
+    assert_rows(spark.read.parquet(table.path, recursiveFileLookup=True), [(3,), (4,)])
+    assert_rows(pq.read_table(table.path), [(3,), (4,)])
 
 
 @pytest.mark.parametrize("write", ["replace", "append"])
@@ -40,19 +40,12 @@ def test_a_failed_write_changes_nothing(spark, lake, write):
     assert not table.has_load("load")
 
 
-def test_a_load_is_appended_once_and_can_be_told_apart(spark, lake):
+def test_a_load_is_appended_once(spark, lake):
     table = lake.table("numbers")
     for number, load in enumerate(["a", "b", "a", "c"]):
         table.append(spark.range(number, number + 1), load)
     assert_rows(table.read(), [(0,), (1,), (3,)])
-    assert_rows(table.read_as_of("b"), [(0,), (1,)])
-    assert [part.count() for part in table.split_at("a")] == [0, 1]
-    assert [part.count() for part in table.split_at("c")] == [2, 1]
-
-    table.compact()
-    assert table.append(spark.range(9), "b") == 0
-    assert_rows(table.read(), [(0,), (1,), (3,)])
-    assert len(table.read().inputFiles()) == 1 and len(table.unused_folders()) == 3
+    assert table.loads() == {"a", "b", "c"}
 
 
 def test_replacing_partitions_leaves_the_files_of_the_others(spark, lake):
@@ -60,12 +53,35 @@ def test_replacing_partitions_leaves_the_files_of_the_others(spark, lake):
         return spark.createDataFrame(values, "month string, n int")
 
     table = lake.table("months")
-    table.replace_partitions(rows(("a", 1), ("b/c=d", 2), (None, 3), ("e", 4)), F.col("month"), [])
+    table.replace_partitions(rows(("a", 1), ("b/c=d", 2), (None, 3), ("e", 4)), "month", [])
     kept = table.read_partitions(["a"]).inputFiles()
-    table.replace_partitions(rows(("b/c=d", 5)), F.col("month"), ["b/c=d", None])
+    table.replace_partitions(rows(("b/c=d", 5)), "month", ["b/c=d", None])
     assert_rows(table.read(), [("a", 1), ("b/c=d", 5), ("e", 4)])
     assert table.read_partitions(["a"]).inputFiles() == kept
-    assert table.partitions() == {"a", "b/c=d", "e"} and len(table.unused_folders()) == 2
+    assert_rows(spark.read.parquet(table.path), [(1, "a"), (5, "b/c=d"), (4, "e")])
+    with pytest.raises(ValueError, match="not partitioned by n"):
+        table.append(rows(("f", 6)), partition_by="n")
+
+
+# The first two moves publish the layout and the note; four swap the partitions, and one sets the mark.
+@pytest.mark.parametrize("moves_made", range(2, 7))
+def test_a_swap_that_stops_halfway_is_completed_by_the_next_reader(spark, lake, monkeypatch, moves_made):
+    def rows(n: int):
+        return spark.range(0, 2, 1, 1).withColumn("n", F.lit(n))
+
+    table, move, made = lake.table("numbers"), Folder.move, []
+    table.replace_partitions(rows(1), "id", [])
+
+    def move_or_fail(*arguments) -> None:
+        if len(made) == moves_made:
+            raise OSError("made-up outage")
+        made.append(move(*arguments))
+
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="made-up"):
+        patch.setattr(Folder, "move", move_or_fail)
+        table.replace_partitions(rows(2), "id", ["0", "1"], "second")
+    assert_rows(lake.read("numbers"), [(0, 2), (1, 2)])
+    assert table.has_load("second")
 
 
 def test_two_writers_cannot_publish_the_same_commit(spark, tmp_path):

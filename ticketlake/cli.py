@@ -4,6 +4,7 @@ import argparse
 import inspect
 import logging
 import sys
+import tempfile
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +15,7 @@ from ticketlake.session import session_builder
 from ticketlake.sources.archives import DATA_FOLDER
 from ticketlake.sources.tables import Lakehouse
 from ticketlake.streaming.ingest import watch_ticket_folder
+from ticketlake.workspace import use_when_local
 
 _OPTIONS = {
     "name": {"help": "the name of the query or table"},
@@ -33,7 +35,9 @@ class UsageError(ValueError):
 
 
 def _run(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    return jobs.landing_to_answers(spark, args.landing, args.tables, args.strict)
+    three_answers = jobs.landing_to_answers(spark, args.landing, args.tables, args.strict)
+    Lakehouse(spark, args.tables).read(jobs.LEADERS).orderBy("section", "rank").show(args.rows, truncate=False)
+    return three_answers
 
 
 def _unzip_and_run(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -60,15 +64,6 @@ def _table(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return Lakehouse(spark, args.tables).read(args.name)
 
 
-def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
-    table = Lakehouse(spark, args.tables).table(args.name)
-    if not table.exists():
-        raise UsageError(f"there is no table at {table.path}")
-    table.compact()
-    for folder in table.unused_folders():
-        print(folder)
-
-
 def _watch(spark: SparkSession, args: argparse.Namespace) -> None:
     watch_ticket_folder(spark, args.landing, args.tables, args.every).awaitTermination()
 
@@ -85,7 +80,7 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 
 _COMMANDS = (
-    ("run", _run, "landed files to the three answers", "--landing --tables --strict"),
+    ("run", _run, "landed files to the report and the three answers", "--landing --tables --strict"),
     ("unzip", _unzip_and_run, "the same from zip archives", "--archives --tables --inside --strict"),
     ("bronze", _bronze, "refresh only the raw tables", "--landing --tables --strict"),
     ("silver", _silver, "refresh only the cleaned tables", "--tables --strict"),
@@ -93,7 +88,6 @@ _COMMANDS = (
     ("answers", _answers, "the three answers from the stored aggregates", "--tables"),
     ("watch", _watch, "append new ticket files as they land", "--landing --tables --every"),
     ("table", _table, "show or export a stored table", "name --tables"),
-    ("compact", _compact, "merge a table's small files and list its unused folders", "name --tables"),
     ("query", _query, "run a report, audit or model by name", "name --data --store"),
 )
 
@@ -107,7 +101,7 @@ def _parser() -> argparse.ArgumentParser:
         command.set_defaults(action=action)
         for option in options.split():
             command.add_argument(option, **_OPTIONS[option])
-        if action not in (_watch, _compact):
+        if action is not _watch:
             command.add_argument("--rows", type=int, default=100, help="how many rows to print")
             command.add_argument("--output", help="write all rows to this new folder instead")
             command.add_argument("--format", default="parquet", help="Spark format of the output")
@@ -129,6 +123,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
         return 0
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("ticketlake").setLevel(logging.INFO)
+    use_when_local(tempfile.gettempdir())
     try:
         result = args.action(spark or session_builder().getOrCreate(), args)
     except (UsageError, bronze.DeliveryError, FileNotFoundError) as error:

@@ -22,3 +22,8 @@ def plate_core(plate: Column | str) -> Column:
 def shape(text: Column | str) -> Column:
     """The layout of a value: each ASCII letter becomes ``a`` and each digit ``9``."""
     return F.regexp_replace(F.regexp_replace(text, "[A-Za-z]", "a"), "[0-9]", "9")
+
+
+def quoted(name: str) -> Column:
+    """The column with exactly this name, whatever dots or backticks it holds."""
+    return F.col("`" + name.replace("`", "``") + "`")

@@ -8,8 +8,8 @@ append-only summaries of the links and of the fees per plate and per holder.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ticketlake.incremental.loads import split_by_arrival
-from ticketlake.incremental.merging import add_to_totals
+from ticketlake.incremental.loads import loads_so_far
+from ticketlake.incremental.merging import Appended, add_to_totals
 from ticketlake.plans.billing import (
     MEASURES,
     multiply,
@@ -19,20 +19,21 @@ from ticketlake.plans.billing import (
     sums,
 )
 from ticketlake.plans.dataset import Dataset
-from ticketlake.sources.tables import Lakehouse, Table
+from ticketlake.sources.tables import Lakehouse
 from ticketlake.workspace import run_together
 
 OWNER_FEES = "current/owner_fees"
+OPENING_FEES = "report/owner_fees_after_first_load"
 
 _OWNER = ["person_id", "full_name"]
+_SUMMARIES = ("state/plate_fees", "state/registrations", "state/names")
+_HOLDER_FEES = "state/holder_fees"
 
 
-def _gain(links: Table, fees: Table, key: str, load: str) -> DataFrame:
-    old_links, new_links = links.split_at(load)
-    old_fees, new_fees = fees.split_at(load)
-    relinked = old_fees.union(new_fees).join(new_links.select(key).distinct(), key, "semi")
+def _gain(links: Appended, fees: Appended, key: str) -> DataFrame:
+    relinked = fees.earlier(links.added).union(fees.added).join(links.added.select(key).distinct(), key, "semi")
     all_fees = relinked.groupBy(key).agg(*sums(*MEASURES))
-    return multiply(old_links, new_fees, key).unionByName(multiply(new_links, all_fees, key))
+    return multiply(links.earlier(fees.added), fees.added, key).unionByName(multiply(links.added, all_fees, key))
 
 
 def add_to_owner_fees(
@@ -45,19 +46,17 @@ def add_to_owner_fees(
     totals = lake.table(OWNER_FEES)
     if totals.has_load(load):
         return
-    plates, holders = lake.table("state/plate_fees"), lake.table("state/holder_fees")
-    registrations, names = lake.table("state/registrations"), lake.table("state/names")
-    summaries = {
-        plates: plate_totals(tickets),
-        registrations: registration_copies(automobiles),
-        names: person_copies(people, "full_name"),
-    }
-    if unfinished := {table.last_load() for table in summaries} - {totals.last_load(), load}:
+    tables = [lake.table(name) for name in _SUMMARIES]
+    if unfinished := set().union(*(table.loads() for table in tables)) - totals.loads() - {load}:
         raise RuntimeError(f"apply the unfinished load {unfinished.pop()} before {load}")
-    run_together(lake.spark, lambda table: table.append(summaries[table], load), summaries)
-    charged = _gain(registrations, plates, "license_plate", load)
-    holders.append(charged.groupBy("person_id").agg(*sums(*MEASURES)), load)
-    add_to_totals(totals, _gain(names, holders, "person_id", load), _OWNER, load)
+    summaries = plate_totals(tickets), registration_copies(automobiles), person_copies(people, "full_name")
+    keys = "license_plate", "license_plate", "person_id"
+    plates, registrations, names = run_together(
+        lake.spark, lambda summary: Appended(*summary, load), zip(tables, summaries, keys)
+    )
+    charged = _gain(registrations, plates, "license_plate").groupBy("person_id").agg(*sums(*MEASURES))
+    holders = Appended(lake.table(_HOLDER_FEES), charged, "person_id", load)
+    add_to_totals(totals, _gain(names, holders, "person_id"), _OWNER, load)
 
 
 def owner_fees_refresh(
@@ -65,13 +64,12 @@ def owner_fees_refresh(
 ) -> DataFrame:
     """Give each owner's stored fee total before and after the rows that landed from 2023 on."""
     data, lake = Dataset(spark, data_dir), Lakehouse.at(spark, table_root)
-    tickets, automobiles, people = (
-        split_by_arrival(rows, [2023]) for rows in (data.tickets, data.automobiles, data.people)
-    )
-    totals = []
-    for load, name in zip(tickets, ["fees_before", "total_fees_paid"]):
-        add_to_owner_fees(lake, load, tickets[load], automobiles[load], people[load])
-        stored = lake.table(OWNER_FEES).read_as_of(load)
-        totals.append(stored.select(*_OWNER, F.col("total_fees").alias(name)))
-    before, after = totals
-    return before.join(after, _OWNER, "right").fillna(0, ["fees_before"])
+    opening, totals = lake.table(OPENING_FEES), lake.table(OWNER_FEES)
+    tables = [*map(lake.table, [*_SUMMARIES, _HOLDER_FEES]), opening, totals]
+    histories = [data.tickets, data.automobiles, data.people]
+    for load, parts in loads_so_far(tables, histories, [2023], in_order=True).items():
+        add_to_owner_fees(lake, load, *parts)
+        if not opening.exists():
+            opening.replace(totals.read().select(*_OWNER, F.col("total_fees").alias("fees_before")))
+    current = totals.read().select(*_OWNER, F.col("total_fees").alias("total_fees_paid"))
+    return opening.read().join(current, _OWNER, "right").fillna(0, ["fees_before"])

@@ -1,21 +1,101 @@
-"""Cutting a stored history into the loads in which it arrived."""
+"""Cutting a stored history into loads, so that a job that runs again takes just what is new.
 
+A load is identified by the files that it came from. Each run notes a digest of the history's files and
+the time of the newest. If the next run finds those files unchanged, the newer ones are one more load,
+whatever dates their rows carry. If it doesn't, as when an export or a bronze table has been rewritten,
+nothing tells old rows from new, and the job's tables are built anew.
+"""
+
+import json
+import logging
 from collections.abc import Sequence
 from datetime import UTC, datetime
+from functools import reduce
 from itertools import pairwise
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from ticketlake.sources.filesystem import Folder
+from ticketlake.sources.tables import Table
 
-def split_by_arrival(rows: DataFrame, new_years: Sequence[int]) -> dict[str, DataFrame]:
-    """The rows as named loads in order of ``landed_at``, cut at the start of each given year."""
-    loads = {}
+log = logging.getLogger(__name__)
+
+_NO_FILE = -1
+
+
+def split_by_arrival(rows: DataFrame, new_years: Sequence[int]) -> list[DataFrame]:
+    """The rows in order of ``landed_at``, cut at the start of each given year."""
+    parts = []
     for since, until in pairwise([None, *new_years, None]):
-        load = rows
+        part = rows
         if since:
-            load = load.where(F.col("landed_at") >= datetime(since, 1, 1, tzinfo=UTC))
+            part = part.where(F.col("landed_at") >= datetime(since, 1, 1, tzinfo=UTC))
         if until:
-            load = load.where(F.col("landed_at") < datetime(until, 1, 1, tzinfo=UTC))
-        loads[f"landed-{since or 'first'}-{until or 'last'}"] = load
+            part = part.where(F.col("landed_at") < datetime(until, 1, 1, tzinfo=UTC))
+        parts.append(part)
+    return parts
+
+
+def loads_so_far(
+    tables: Sequence[Table],
+    histories: Sequence[DataFrame],
+    new_years: Sequence[int],
+    fixed: Sequence[DataFrame] = (),
+    in_order: bool = False,
+) -> dict[str, Sequence[DataFrame]]:
+    """By name and oldest first, every load that ``tables`` must hold, with its rows of each history.
+
+    The files of the first run make a load per period between ``new_years``. The histories must come
+    straight from file scans, as must the ``fixed`` inputs, any change to which rebuilds the tables.
+    With ``in_order``, so does a new row that landed before the last period.
+    """
+    notes = Folder(tables[-1].spark, tables[-1].notes_path)
+    names = (name for name in notes.names("deliveries") if name.endswith(".json"))
+    known = [json.loads(notes.read_text(f"deliveries/{name}")) for name in names]
+    newest = known[-1]["newest"] if known else _NO_FILE
+    found = _file_digests(histories, fixed, newest)
+
+    def has_late_rows(rows: DataFrame) -> bool:
+        return not split_by_arrival(rows.where(_written() > newest), new_years[-1:])[0].isEmpty()
+
+    if known and (found.earlier != known[-1]["digest"] or in_order and any(map(has_late_rows, histories))):
+        log.warning("earlier input of %s has changed; building it anew", tables[-1].path)
+        for table in tables:
+            table.start_over()
+        known = []
+    if not known or found.digest != known[-1]["digest"]:
+        known.append({"digest": found.digest, "newest": found.newest})
+        notes.publish_text(f"deliveries/{len(known):06d}.json", json.dumps(known[-1]))
+
+    loads = {}
+    for number, (since, until) in enumerate(pairwise([_NO_FILE, *(each["newest"] for each in known)]), 1):
+        delivered = (rows.where(_written().between(since + 1, until)) for rows in histories)
+        periods = zip(*(split_by_arrival(rows, new_years if number == 1 else ()) for rows in delivered))
+        loads |= {f"delivery-{number}-{period}": parts for period, parts in enumerate(periods, 1)}
     return loads
+
+
+def _written() -> Column:
+    """When a row's file was written. A filter on it skips whole files."""
+    return F.unix_micros("_metadata.file_modification_time")
+
+
+def _file_digests(histories: Sequence[DataFrame], fixed: Sequence[DataFrame], until: int) -> Row:
+    """The ``digest`` of all files, that of the ``earlier`` and fixed ones, and the ``newest`` time."""
+
+    def files_of(rows: DataFrame, written: Column) -> DataFrame:
+        identity = F.xxhash64("_metadata.file_path", "_metadata.file_size", _written())
+        return rows.select(identity.alias("file"), written.alias("written"))
+
+    listings = [files_of(rows, _written()) for rows in histories] + [files_of(rows, F.lit(_NO_FILE)) for rows in fixed]
+    return (
+        reduce(DataFrame.union, listings)
+        .distinct()
+        .agg(
+            F.bit_xor("file").alias("digest"),
+            F.bit_xor(F.when(F.col("written") <= until, F.col("file"))).alias("earlier"),
+            F.coalesce(F.max("written"), F.lit(_NO_FILE)).alias("newest"),
+        )
+        .first()
+    )

@@ -1,21 +1,18 @@
-"""Merging changes into a stored table that is kept per key.
+"""Stored tables that are kept per key.
 
-A large table is split into hash buckets of its key, and a load reads and rewrites only the buckets
-that its keys fall in. The number of buckets doubles as the table grows, so a bucket stays the size
-of one file; a small table is a single bucket and pays nothing for this.
+Such a table is split into a fixed number of hash buckets of its key, and a load reads and rewrites
+only the buckets that its keys fall in.
 """
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ticketlake.operators.joins import join_splitting_skew
-from ticketlake.sources.tables import Table
+from ticketlake.sources.tables import BUCKET, Table
 from ticketlake.workspace import materialize
 
-ROWS_PER_BUCKET = 2_000_000
-
 
 def merge_by_key(
     table: Table,
@@ -31,23 +28,10 @@ def merge_by_key(
     """
     if table.has_load(load):
         return
-    stored = table.read(like=changes if like is None else like)
-    # A bucket is named like "5-of-64", so the names tell how the table is split at present.
-    partitions = table.partitions()
-    present = max((int(name.rpartition("-")[2]) for name in partitions if name), default=1)
-    buckets, size = present, stored.count() if partitions else 0
-    while size > buckets * ROWS_PER_BUCKET:
-        buckets *= 2
-    if buckets == 1:
-        table.replace(merge(stored, changes), load)
-        return
-
-    bucket = F.concat(F.pmod(F.xxhash64(key), F.lit(buckets)).cast("string"), F.lit(f"-of-{buckets}"))
-    if buckets == present:
-        changes = materialize(changes, "changes")
-        partitions = {name for (name,) in changes.select(bucket).distinct().collect()}
-        stored = table.read_partitions(partitions)
-    table.replace_partitions(merge(stored, changes), bucket, partitions, load)
+    changes = materialize(changes, "changes")
+    touched = _buckets_of(table, changes, key)
+    stored = table.read_partitions(touched, like=changes if like is None else like)
+    table.replace_partitions(_in_buckets(table, merge(stored, changes), key), BUCKET, touched, load)
 
 
 def add_to_totals(table: Table, gains: DataFrame, keys: Sequence[str], load: str) -> None:
@@ -68,3 +52,34 @@ def replace_keys(table: Table, keys: DataFrame, rows: DataFrame, load: str) -> N
         return rows.unionByName(join_splitting_skew(stored, keys, key, "left_anti"))
 
     merge_by_key(table, keys, key, swap, load, like=rows)
+
+
+def rows_near(table: Table, keys: DataFrame, key: str) -> DataFrame:
+    """The stored rows in the buckets of ``keys``: all of theirs, and those of their neighbours."""
+    return table.read_partitions(_buckets_of(table, keys, key))
+
+
+class Appended:
+    """A load that has been appended, once, to a table kept per key. ``added`` are its rows."""
+
+    def __init__(self, table: Table, rows: DataFrame, key: str, load: str):
+        self._table, self._key, self._load = table, key, load
+        self.added = materialize(rows, "added")
+        table.append(_in_buckets(table, self.added.withColumn("load", F.lit(load)), key), load, BUCKET)
+
+    def earlier(self, keys: DataFrame) -> DataFrame:
+        """The rows of other loads in the buckets of ``keys``."""
+        return rows_near(self._table, keys, self._key).where(F.col("load") != self._load).drop("load")
+
+
+def _bucket(table: Table, key: str) -> Column:
+    return F.pmod(F.xxhash64(key), F.lit(table.buckets()))
+
+
+def _buckets_of(table: Table, rows: DataFrame, key: str) -> set[str]:
+    return set(map(str, rows.agg(F.collect_set(_bucket(table, key))).first()[0]))
+
+
+def _in_buckets(table: Table, rows: DataFrame, key: str) -> DataFrame:
+    """Rebalancing gives a small bucket one file and splits a large one over many tasks."""
+    return rows.withColumn(BUCKET, _bucket(table, key)).hint("rebalance", BUCKET)

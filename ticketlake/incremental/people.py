@@ -5,14 +5,15 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ticketlake.incremental.loads import split_by_arrival
-from ticketlake.incremental.merging import merge_by_key, replace_keys
+from ticketlake.incremental.loads import loads_so_far
+from ticketlake.incremental.merging import Appended, merge_by_key, replace_keys
 from ticketlake.operators.joins import join_splitting_skew
 from ticketlake.operators.latest import latest_per_key
 from ticketlake.operators.timeline import unbroken_runs
 from ticketlake.plans.cleaning import OFFICER_PROFESSION
 from ticketlake.plans.dataset import Dataset
 from ticketlake.sources.entities import PEOPLE
+from ticketlake.sources.landing import read_landing
 from ticketlake.sources.tables import Lakehouse, Table
 
 REGISTER = "current/people"
@@ -58,8 +59,10 @@ def merge_landed_people(
     """
     register = Lakehouse.at(spark, table_root).table(REGISTER)
     if not register.exists():
-        register.replace(latest_per_key(Dataset(spark, data_dir).raw(PEOPLE), "id"))
-    return upsert_people(register, PEOPLE.rows(PEOPLE.files_in(spark, landing_dir or data_dir)))
+        target = latest_per_key(Dataset(spark, data_dir).raw(PEOPLE), "id")
+        opening = target.withColumns({"action": F.lit("untouched"), "merge_id": F.lit("opening")})
+        merge_by_key(register, opening, "id", DataFrame.union, "opening")
+    return upsert_people(register, PEOPLE.rows(read_landing(spark, landing_dir or data_dir)))
 
 
 def extend_profession_history(lake: Lakehouse, load: str, people: DataFrame) -> None:
@@ -67,10 +70,10 @@ def extend_profession_history(lake: Lakehouse, load: str, people: DataFrame) ->
 
     Every sighting is kept, since one that arrives out of order may split an existing period.
     """
-    sightings = lake.table(_SIGHTINGS)
-    sightings.append(people.select("id", "landed_at", "profession").distinct(), load)
-    ids = sightings.split_at(load)[1].select("id").distinct()
-    seen = join_splitting_skew(sightings.read(), ids, "id")
+    arrived = people.select("id", "landed_at", "profession").distinct()
+    sightings = Appended(lake.table(_SIGHTINGS), arrived, "id", load)
+    ids = sightings.added.select("id").distinct()
+    seen = sightings.added.unionByName(join_splitting_skew(sightings.earlier(sightings.added), ids, "id"))
     periods = unbroken_runs(seen, "id", "landed_at", "profession").withColumn(
         "is_officer", F.col("profession") == OFFICER_PROFESSION
     )
@@ -82,6 +85,9 @@ def profession_history(
 ) -> DataFrame:
     """Keep each person's profession as dated periods, to tell who was an officer when."""
     lake = Lakehouse.at(spark, table_root)
-    for load, people in split_by_arrival(Dataset(spark, data_dir).people, [2023]).items():
-        extend_profession_history(lake, load, people)
-    return lake.read(PROFESSION_HISTORY)
+    history = lake.table(PROFESSION_HISTORY)
+    loads = loads_so_far([lake.table(_SIGHTINGS), history], [Dataset(spark, data_dir).people], [2023])
+    for load, (people,) in loads.items():
+        if not history.has_load(load):
+            extend_profession_history(lake, load, people)
+    return history.read()

@@ -1,19 +1,19 @@
 """A ledger that holds each ticket once, in its latest form, and its monthly counts."""
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ticketlake.incremental.loads import split_by_arrival
+from ticketlake.incremental.loads import loads_so_far
 from ticketlake.operators.latest import latest_or_unkeyed
 from ticketlake.plans.cleaning import price_tickets, with_keys
 from ticketlake.plans.dataset import Dataset
 from ticketlake.plans.gold import count_by_month
 from ticketlake.sources.entities import TICKETS
 from ticketlake.sources.tables import Lakehouse
+from ticketlake.workspace import materialize
 
 LOAD_CUTS = (2023, 2024)
+COUNTS_PER_LOAD = "report/monthly_counts_per_load"
 
 _MONTH = "ticket_month_str"
 
@@ -35,25 +35,31 @@ class TicketLedger:
         return with_keys(self.versions.read(), TICKETS).drop("time_as_written")
 
     def merge(self, load: str, raw_tickets: DataFrame) -> set[str | None] | None:
-        """Merge a load and give the months that it touched, or None if it was merged before."""
+        """Merge a load and give the months that it touched, or None if it was merged before.
+
+        Only the stored tickets whose ids the load repeats compete with it. The other rows of those
+        months are copied as they are.
+        """
         if self.versions.has_load(load):
             return None
-        contenders = raw_tickets.select(*TICKETS.columns, "landed_at")
-        months = self._months_touched_by(contenders)
-        if self.versions.exists():
-            stored = self.versions.read_partitions(months)
-            as_written = stored.withColumn("ticket_time", F.col("time_as_written"))
-            contenders = contenders.union(as_written.select(contenders.columns))
-        survivors = latest_or_unkeyed(contenders, "ticket_id")
-        cleaned = price_tickets(survivors.withColumn("time_as_written", F.col("ticket_time")))
-        self.versions.replace_partitions(cleaned, F.col(_MONTH), months, load)
+        arrived = raw_tickets.select(*TICKETS.columns, "landed_at")
+        keys = materialize(_priced(arrived).select("ticket_id", _MONTH).distinct(), "ticket-ids")
+        ids = keys.select("ticket_id")
+        left = self.versions.read(like=keys).join(ids, "ticket_id", "semi")
+        months = {month for (month,) in keys.select(_MONTH).union(left.select(_MONTH)).distinct().collect()}
+
+        stored = self.versions.read_partitions(months, like=_priced(arrived))
+        contested = stored.join(ids, "ticket_id", "semi").withColumn("ticket_time", F.col("time_as_written"))
+        winners = _priced(latest_or_unkeyed(arrived.union(contested.select(arrived.columns)), "ticket_id"))
+        carried = stored.join(ids, "ticket_id", "left_anti")
+        self.versions.replace_partitions(winners.hint("rebalance", _MONTH).unionByName(carried), _MONTH, months, load)
         return months
 
     def merge_and_count(self, load: str, raw_tickets: DataFrame) -> None:
         """Merge a load and recount the months that it touched."""
         if self.counts.has_load(load):
             return
-        in_step = self.counts.last_load() == self.versions.last_load()
+        in_step = self.counts.loads() == self.versions.loads()
         months = self.merge(load, raw_tickets)
         if months is None or not in_step:
             # An earlier run stopped between the two tables, so the months to recount are unknown.
@@ -63,22 +69,30 @@ class TicketLedger:
         is_touched = F.coalesce(_MONTH, F.lit("")).isin([month or "" for month in months])
         self.counts.replace(self.counts.read(like=fresh).where(~is_touched).union(fresh), load)
 
-    def _months_touched_by(self, raw_tickets: DataFrame) -> set[str | None]:
-        """The load's own months, and those that its corrections may move a ticket out of."""
-        months = price_tickets(raw_tickets).select(_MONTH)
-        if self.versions.exists():
-            ids = raw_tickets.select("ticket_id").distinct()
-            months = months.union(self.versions.read().join(ids, "ticket_id", "semi").select(_MONTH))
-        return {month for (month,) in months.distinct().collect()}
+
+def _priced(raw_tickets: DataFrame) -> DataFrame:
+    return price_tickets(raw_tickets.withColumn("time_as_written", F.col("ticket_time")))
+
+
+def _catch_up(lake: Lakehouse, data_dir: str) -> TicketLedger:
+    """Apply the loads that the ledger lacks, keeping the counts as they stood after each period."""
+    ledger, states = TicketLedger(lake), lake.table(COUNTS_PER_LOAD)
+    history = Dataset(lake.spark, data_dir).raw(TICKETS)
+    loads = loads_so_far([states, ledger.counts, ledger.versions], [history], LOAD_CUTS, in_order=True)
+    for number, (load, (rows,)) in enumerate(loads.items(), start=1):
+        if not states.has_load(load):
+            ledger.merge_and_count(load, rows)
+            period = min(number, len(LOAD_CUTS) + 1)
+            state = ledger.counts.read().select(F.lit(period).alias("load_no"), _MONTH, "ticket_count")
+            states.replace_partitions(state, "load_no", [str(period)], load)
+    return ledger
 
 
 def merge_ticket_corrections(
     spark: SparkSession, data_dir: str, table_root: str | None = None
 ) -> DataFrame:
     """Merge redelivered and corrected tickets load by load, leaving each once in its latest form."""
-    ledger = TicketLedger(Lakehouse.at(spark, table_root))
-    for load, rows in split_by_arrival(Dataset(spark, data_dir).raw(TICKETS), LOAD_CUTS).items():
-        ledger.merge(load, rows)
+    ledger = _catch_up(Lakehouse.at(spark, table_root), data_dir)
     return ledger.tickets().select(
         "ticket_id", "license_plate", "officer_id", "ticket_time", "ticket_fee", "landed_at"
     )
@@ -88,11 +102,6 @@ def monthly_counts_refresh(
     spark: SparkSession, data_dir: str, table_root: str | None = None
 ) -> DataFrame:
     """Keep the monthly counts current under late and corrected tickets; show them after each load."""
-    ledger = TicketLedger(Lakehouse.at(spark, table_root))
-    loads = split_by_arrival(Dataset(spark, data_dir).raw(TICKETS), LOAD_CUTS)
-    states = []
-    for number, (load, rows) in enumerate(loads.items(), start=1):
-        ledger.merge_and_count(load, rows)
-        counts = ledger.counts.read_as_of(load)
-        states.append(counts.select(F.lit(number).alias("load_no"), _MONTH, "ticket_count"))
-    return reduce(DataFrame.union, states)
+    lake = Lakehouse.at(spark, table_root)
+    _catch_up(lake, data_dir)
+    return lake.read(COUNTS_PER_LOAD)

@@ -60,6 +60,13 @@ def multiply(
     return times_copies(join_splitting_skew(copies, totals, on), measures)
 
 
+def plate_owners(automobiles: DataFrame, people: DataFrame) -> DataFrame:
+    """Each plate's ``person_id`` and ``full_name``, with the ``copies`` in which a ticket reaches them."""
+    registrations = registration_copies(automobiles).withColumnRenamed("copies", "registrations")
+    named = multiply(registrations, person_copies(people, "full_name"), "person_id", ["registrations"])
+    return named.withColumnRenamed("registrations", "copies")
+
+
 def plate_totals(tickets: DataFrame, *periods: str) -> DataFrame:
     """``tickets`` and ``total_fees`` per plate as written on the ticket, and per known period."""
     totals = tickets.groupBy("license_plate", *periods).agg(*count_and_fees())

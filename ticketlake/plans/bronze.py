@@ -1,83 +1,65 @@
 """The raw layer: landed files to one table per entity, every value kept as text.
 
-A load takes two passes. The first checks every file and stores the findings, one row per file, in
-``audit/landed_files``; that names the broken files, shows which fields have arrived, and lets a
-strict run stop before any raw table changes. The second writes the records, without a shuffle.
+Each file is parsed once. The findings go to ``audit/landed_files``, one row per file; that names the
+broken files, shows which fields have arrived, and lets a strict run stop before any raw table changes.
 """
 
 import logging
-import re
-from collections.abc import Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
-from operator import or_
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from ticketlake.plans.outcome import TableOutcome, announce, outcome_table
 from ticketlake.sources.entities import AUTOMOBILES, ENTITIES, PEOPLE, TICKETS, Entity
-from ticketlake.sources.landing import read_landing, spread
+from ticketlake.sources.formats import Parsed
+from ticketlake.sources.landing import Landing, read_landing
 from ticketlake.sources.tables import Lakehouse
 from ticketlake.workspace import run_together
 
 log = logging.getLogger(__name__)
 
 FILE_AUDIT = "audit/landed_files"
-OVERFLOW_COLUMN = "other_fields"
-MAX_FURTHER_COLUMNS = 200
-
-_NAMES_IN_MESSAGE = 50
-_COLUMN_NAME = re.compile(r"\w[\w -]*")
 
 
 class DeliveryError(ValueError):
     """A strict run met a broken file, an unreadable archive or an entity without files."""
 
 
-def file_entity(entities: Sequence[Entity] = ENTITIES) -> Column:
-    """The name of the entity whose pattern a file's name fits, or null."""
-    return F.coalesce(*(F.when(each.owns_file(), each.name) for each in entities)).alias("entity")
-
+def parse_files(
+    spark: SparkSession, landing: Landing, entities: Sequence[Entity] = ENTITIES
+) -> dict[Entity, Parsed]:
+    return dict(zip(entities, run_together(spark, lambda entity: entity.read(landing), entities)))
 
-def check_files(files: DataFrame, entities: Sequence[Entity] = ENTITIES) -> DataFrame:
-    """Swap each file's content for its ``entity``, ``status``, ``records`` and ``field_names``.
 
-    The status is ``ignored`` (no entity's name), ``broken``, ``empty`` (no records) or ``ok``.
-    """
-    found = F.coalesce(*(F.when(each.owns_file(), each.summarize_file()) for each in entities))
-    status = (
-        F.when(F.col("entity").isNull(), "ignored")
-        .when(F.col("records").isNull(), "broken")
-        .when(F.col("records") == 0, "empty")
-        .otherwise("ok")
-    )
-    counted = F.when(F.col("entity").isNotNull(), F.coalesce("records", F.lit(0)).cast("long"))
-    return (
-        files.select("*", file_entity(entities), F.inline(F.array(found)))
-        .withColumns({"status": status, "records": counted})
-        .drop("content")
-    )
+def check_files(parsed: Mapping[Entity, Parsed]) -> DataFrame:
+    """Each parsed file's ``entity``, ``records``, ``field_names`` and ``status``: broken, empty or ok."""
+    records = F.col("records")
+    status = F.when(records.isNull(), "broken").when(records == 0, "empty").otherwise("ok")
+    files = (each.files.withColumn("entity", F.lit(entity.name)) for entity, each in parsed.items())
+    return reduce(DataFrame.union, files).withColumns({"status": status, "records": F.coalesce(records, F.lit(0))})
 
 
 def report_faults(what: str, names: DataFrame, listed_in: str, strict: bool) -> None:
-    """Warn of the faulty deliveries in the one-column ``names``, or with ``strict`` raise."""
-    first = [name for (name,) in names.orderBy(names.columns[0]).take(_NAMES_IN_MESSAGE)]
-    if not first:
+    """Log each faulty delivery in the one-column ``names`` and their number, or with ``strict`` raise."""
+    if names.isEmpty():
         return
-    message = f"{what} (all are listed in {listed_in}): {', '.join(first)}"
+    ordered = (name for (name,) in names.orderBy(names.columns[0]).toLocalIterator())
     if strict:
-        raise DeliveryError(message)
-    log.warning("skipping %s", message)
+        raise DeliveryError(f"{what}, also listed in {listed_in}: {', '.join(ordered)}")
+    count = 0
+    for count, name in enumerate(ordered, start=1):
+        log.warning("skipping %s", name)
+    log.warning("skipped %d %s, also listed in %s", count, what, listed_in)
 
 
 def load_bronze(
-    lake: Lakehouse, files: DataFrame, entities: Sequence[Entity] = ENTITIES, strict: bool = False
+    lake: Lakehouse, landing: Landing, entities: Sequence[Entity] = ENTITIES, strict: bool = False
 ) -> list[TableOutcome]:
     """Replace the entities' raw tables with the records of their sound files."""
-    files = spread(files.where(reduce(or_, (entity.owns_file() for entity in entities))))
-    tally = Observation()
-    checked = check_files(files, entities).observe(tally, *map(_file_counts, entities))
-    audit = lake.store(FILE_AUDIT, checked)
+    parsed, tally = parse_files(lake.spark, landing, entities), Observation()
+    audit = lake.store(FILE_AUDIT, check_files(parsed).observe(tally, *map(_file_counts, entities)))
     counts = {name: row.asDict() for name, row in tally.get.items()}
 
     unmatched = [each.file_pattern for each in entities if not counts[each.name]["files_matched"]]
@@ -89,9 +71,9 @@ def load_bronze(
 
     def load(entity: Entity) -> TableOutcome:
         table = f"bronze/{entity.name}"
-        names = audit.where(F.col("entity") == entity.name).select(F.explode("field_names"))
-        records = entity.records(files.where(F.col("size_bytes") > 0))
-        rows = records.select(*record_columns(entity, names), "landed_at")
+        names = {name for layout in counts[entity.name].pop("layouts") for name in layout}
+        fields = (entity.field(name).alias(column) for name, column in column_names(entity, names).items())
+        rows = parsed[entity].records.select(*fields, "landed_at")
         return announce(table, lake.table(table).replace(rows), **counts[entity.name])
 
     return run_together(lake.spark, load, entities)
@@ -102,26 +84,24 @@ def _file_counts(entity: Entity) -> Column:
     return F.struct(
         F.count_if(owned).alias("files_matched"),
         F.count_if(owned & (F.col("status") == "broken")).alias("files_broken"),
+        F.collect_set(F.when(owned, F.sort_array("field_names"))).alias("layouts"),
     ).alias(entity.name)
 
 
-def record_columns(entity: Entity, field_names: DataFrame) -> list[Column]:
-    """A record's known columns, then one for each further name in the one-column ``field_names``.
+def column_names(entity: Entity, fields: Iterable[str]) -> dict[str, str]:
+    """The column of each known field, and then of each further one, however many there are.
 
-    Fields whose names can't be columns, or that would make the table too wide, share one map.
+    A column has its field's name. Spark ignores case, so a name that is taken gets underscores added.
     """
-    unknown = field_names.toDF("name").where(~F.col("name").isin(*entity.columns))
-    arrived = unknown.distinct().orderBy("name").take(MAX_FURTHER_COLUMNS + 1)
-    taken = {*entity.columns, "landed_at", OVERFLOW_COLUMN}
-    further = []
-    for (name,) in arrived[:MAX_FURTHER_COLUMNS]:
-        if _COLUMN_NAME.fullmatch(name) and name.lower() not in taken:
-            taken.add(name.lower())
-            further.append(name)
-    if len(further) == len(arrived):
-        return entity.fields(*further)
-    others = entity.fields_as_map(excluding=[*entity.columns, *further])
-    return [*entity.fields(*further), others.alias(OVERFLOW_COLUMN)]
+    columns = {name: name for name in entity.columns}
+    taken = {"", "landed_at", *columns}
+    for name in sorted(set(fields) - set(columns)):
+        column = name
+        while column.lower() in taken:
+            column += "_"
+        taken.add(column.lower())
+        columns[name] = column
+    return columns
 
 
 def _load_one(

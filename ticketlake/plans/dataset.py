@@ -6,29 +6,26 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ticketlake.plans.cleaning import CLEANERS, type_ticket_fields
 from ticketlake.sources.entities import AUTOMOBILES, PEOPLE, TICKETS, Entity
-from ticketlake.sources.filesystem import Folder
 from ticketlake.sources.tables import Lakehouse
 
 
 class Dataset:
-    """The tables in ``data_dir``, which is one of two things.
+    """The tables in ``data_dir``. Each is taken from the first of these places that has it.
 
-    - The table root of the batch job. Its bronze and silver tables are read as stored.
-    - An export of raw rows, as ``<table>.parquet``. These are cleaned as they are read.
+    - A silver table of the batch job, which is read as stored.
+    - A bronze table, or an export of raw rows as ``<table>.parquet``. These are cleaned as they are read.
     """
 
     def __init__(self, spark: SparkSession, data_dir: str):
         self._spark = spark
         self._dir = data_dir
-        has_layers = Folder(spark, data_dir).exists("bronze")
-        self._lake = Lakehouse(spark, data_dir) if has_layers else None
+        self._lake = Lakehouse(spark, data_dir)
         self._raw: dict[Entity, DataFrame] = {}
 
     def as_landed(self, entity: Entity) -> DataFrame:
         """The raw table exactly as it is stored, unknown columns included."""
-        if self._lake:
-            return self._lake.read(f"bronze/{entity.name}")
-        return self._spark.read.parquet(f"{self._dir}/{entity.name}.parquet")
+        bronze = self._lake.table(f"bronze/{entity.name}")
+        return bronze.read() if bronze.exists() else self._spark.read.parquet(f"{self._dir}/{entity.name}.parquet")
 
     def raw(self, entity: Entity) -> DataFrame:
         """The raw table's known columns and ``landed_at``, with the types of an export."""
@@ -54,9 +51,9 @@ class Dataset:
         return self._spark.read.parquet(f"{self._dir}/fee_schedules.parquet")
 
     def _cleaned(self, entity: Entity) -> DataFrame:
-        if self._lake:
-            return self._typed(entity, self._lake.read(f"silver/{entity.name}"))
-        return CLEANERS[entity](self.raw(entity))
+        silver = self._lake.table(f"silver/{entity.name}")
+        return self._typed(entity, silver.read()) if silver.exists() else CLEANERS[entity](self.raw(entity))
 
     def _typed(self, entity: Entity, rows: DataFrame) -> DataFrame:
-        return type_ticket_fields(rows) if self._lake and entity is TICKETS else rows
+        is_text = entity is TICKETS and ("ticket_id", "string") in rows.dtypes
+        return type_ticket_fields(rows) if is_text else rows

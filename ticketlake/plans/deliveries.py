@@ -10,7 +10,7 @@ from ticketlake.plans.dataset import Dataset
 from ticketlake.plans.jobs import store_members
 from ticketlake.sources.archives import delivered_files
 from ticketlake.sources.entities import TICKETS
-from ticketlake.sources.landing import read_archives
+from ticketlake.sources.landing import read_archives, read_landing
 from ticketlake.sources.tables import Lakehouse
 
 ALL_TICKETS = "bronze/all_speeding_tickets"
@@ -37,7 +37,7 @@ def union_deliveries(
     The loose files and the archives are looked for in ``data_dir`` unless their folders are given.
     """
     lake = Lakehouse.at(spark, table_root)
-    loose = TICKETS.files_in(spark, landing_dir or data_dir)
+    loose = read_landing(spark, landing_dir or data_dir)
     zipped = delivered_files(store_members(lake, read_archives(spark, archive_dir or data_dir)))
     combined = combine_tickets(
         {

@@ -16,8 +16,9 @@ from ticketlake.plans.outcome import TableOutcome
 from ticketlake.plans.silver import load_silver
 from ticketlake.sources.archives import DATA_FOLDER, delivered_files, unpack
 from ticketlake.sources.entities import ENTITIES
-from ticketlake.sources.landing import read_archives, read_landing, spread
+from ticketlake.sources.landing import Landing, extension_of, read_archives, read_landing
 from ticketlake.sources.tables import Lakehouse
+from ticketlake.workspace import materialize
 
 log = logging.getLogger(__name__)
 
@@ -28,9 +29,9 @@ LEADERS = "report/leaders"
 MANIFEST_WORDS = ("people", "automobile", "speeding")
 
 
-def refresh_layers(lake: Lakehouse, files: DataFrame, strict: bool = False) -> list[TableOutcome]:
+def refresh_layers(lake: Lakehouse, landing: Landing, strict: bool = False) -> list[TableOutcome]:
     """Replace the three raw, three cleaned and three aggregate tables from landed files."""
-    bronze = load_bronze(lake, files, strict=strict)
+    bronze = load_bronze(lake, landing, strict=strict)
     raw = {entity: lake.read(f"bronze/{entity.name}") for entity in ENTITIES}
     return [*bronze, *load_silver(lake, raw, strict), *load_gold(lake)]
 
@@ -51,16 +52,21 @@ def count_files(files: DataFrame) -> DataFrame:
 
 
 def store_members(lake: Lakehouse, archives: DataFrame, strict: bool = False) -> DataFrame:
-    """Unpack the archives into a table, report the unreadable ones, and give the others' files."""
-    stored = lake.store(ARCHIVE_MEMBERS, unpack(spread(archives)))
-    unreadable = stored.where(F.col("error").isNotNull()).select("archive_name")
-    report_faults("unreadable archives", unreadable, f"{lake.root}/{ARCHIVE_MEMBERS}", strict)
-    return stored.where(F.col("error").isNull()).drop("error")
+    """Unpack the archives into a table, report the unreadable ones, and give the others' files.
+
+    The table is split by extension, so that each entity reads its own files only.
+    """
+    table = lake.table(ARCHIVE_MEMBERS)
+    table.replace(unpack(archives).withColumn("extension", extension_of(F.col("member"))), partition_by="extension")
+    stored = table.read()
+    unreadable = materialize(stored.where(F.col("error").isNotNull()).select("archive_name"), "unreadable")
+    report_faults("unreadable archives", unreadable, table.path, strict)
+    return stored.join(unreadable, "archive_name", "left_anti").drop("error")
 
 
 def file_manifest(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Count the landed files per entity by a word in their name, as a check before loading."""
-    return count_files(read_landing(spark, landing_dir))
+    return count_files(read_landing(spark, landing_dir).files())
 
 
 def archive_members(
@@ -99,8 +105,8 @@ def archives_to_report(
     """
     lake = Lakehouse.at(spark, table_root)
     members = store_members(lake, read_archives(spark, archive_dir), strict)
-    files = delivered_files(members, data_folder)
-    for entity, count, size in count_files(files).collect():
+    landing = delivered_files(members, data_folder)
+    for entity, count, size in count_files(landing.files()).collect():
         log.info("unpacked %d %s files (%d bytes)", count, entity, size)
-    refresh_layers(lake, files, strict)
+    refresh_layers(lake, landing, strict)
     return lake.store(LEADERS, stored_leaders(spark, lake.root, months=50))

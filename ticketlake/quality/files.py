@@ -1,13 +1,15 @@
 """Audits of landed files: whether they can be read, whether they came before, what they hold."""
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ticketlake.functions.parsing import parse_date, parse_integer, parse_timestamp
 from ticketlake.operators.joins import join_splitting_skew
-from ticketlake.plans.bronze import check_files, record_columns
-from ticketlake.sources.entities import PEOPLE, TICKETS
-from ticketlake.sources.landing import file_text, read_landing, spread
+from ticketlake.plans.bronze import check_files, column_names, parse_files
+from ticketlake.sources.entities import ENTITIES, PEOPLE, TICKETS
+from ticketlake.sources.landing import file_text, read_landing
 from ticketlake.sources.tables import Lakehouse
 from ticketlake.workspace import materialize
 
@@ -20,8 +22,10 @@ def landing_file_audit(spark: SparkSession, landing_dir: str) -> DataFrame:
 
     Among sound files with the same content, ``copy_of`` points the later ones to the first.
     """
-    files = spread(read_landing(spark, landing_dir)).withColumn("digest", F.sha2("content", 256))
-    checked = materialize(check_files(files), "checked-files")
+    landing = read_landing(spark, landing_dir)
+    matched = reduce(DataFrame.union, (landing.files(entity.file_pattern) for entity in ENTITIES))
+    digests = matched.select("file_name", F.sha2("content", 256).alias("digest"))
+    checked = materialize(check_files(parse_files(spark, landing)).join(digests, "file_name"), "checked-files")
     is_ok = F.col("status") == "ok"
     originals = (
         checked.where(is_ok)
@@ -29,9 +33,10 @@ def landing_file_audit(spark: SparkSession, landing_dir: str) -> DataFrame:
         .agg(F.min(F.struct("landed_at", "file_name"))["file_name"].alias("original"))
     )
     copy_of = F.when(is_ok, F.nullif("original", "file_name"))
-    return join_splitting_skew(checked, originals, "digest", "left").select(
+    audited = join_splitting_skew(checked, originals, "digest", "left").select(
         "file_name", "entity", "status", "records", copy_of.alias("copy_of")
     )
+    return landing.files().select("file_name").join(audited, "file_name", "left").fillna({"status": "ignored"})
 
 
 def _readings(text: Column) -> dict[str, Column]:
@@ -70,26 +75,25 @@ def people_column_types(
     The people are stored with those types in ``bronze/people_typed``.
     """
     lake = Lakehouse.at(spark, table_root)
-    files = PEOPLE.files_in(spark, landing_dir)
-    records = PEOPLE.records(files)
+    files, records = PEOPLE.read(read_landing(spark, landing_dir))
     values = records.select(F.explode(PEOPLE.fields_as_map()).alias("column_name", "value"))
-    headings = files.select(F.explode(PEOPLE.summarize_file()["field_names"]), F.lit(None))
+    headings = files.select(F.explode("field_names"), F.lit(None))
     types = lake.store(PEOPLE_COLUMN_TYPES, infer_types(values.union(headings)))
 
-    people = records.select(*record_columns(PEOPLE, types.select("column_name")))
-    found = types.where(F.col("column_name").isin(people.columns)).collect()
-    typed = {
-        name: _readings(F.col(name))[data_type]
-        for name, data_type, _ in found
-        if data_type != "string" and (name, "string") in people.dtypes
-    }
-    lake.table(TYPED_PEOPLE).replace(people.withColumns(typed))
+    inferred = dict(types.select("column_name", "inferred_type").collect())
+
+    def typed(name: str) -> Column:
+        text, data_type = PEOPLE.field(name), inferred.get(name, "string")
+        return text if data_type == "string" else _readings(text)[data_type]
+
+    columns = (typed(name).alias(column) for name, column in column_names(PEOPLE, inferred).items())
+    lake.table(TYPED_PEOPLE).replace(records.select(*columns))
     return types
 
 
 def ticket_field_types(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Discover which fields the ticket files hold, with which kinds of value, and since when."""
-    files = TICKETS.files_in(spark, landing_dir)
+    files = read_landing(spark, landing_dir).files(TICKETS.file_pattern)
     envelope = TICKETS.file_format
     records = envelope.parse_marked(file_text(F.col("content")))
     per_file = (

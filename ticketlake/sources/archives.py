@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ticketlake.sources.landing import with_size
+from ticketlake.sources.landing import PackedFiles, with_size
 
 DATA_FOLDER = "data"
 
@@ -21,27 +21,22 @@ _BATCH_BYTES = 32 * 2**20
 def unpack(archives: DataFrame) -> DataFrame:
     """One row per file in each archive, with its path as ``member`` and its bytes as ``content``.
 
-    An archive that cannot be read in full gives a single row instead, with only an ``error``.
+    An archive that cannot be read in full ends in a row with only an ``error``. The members before
+    that row have been inflated already, and are for the caller to drop.
     """
 
     # Nested functions travel by value, so the executors need not have this package installed.
     def members(content: bytes) -> Iterator[dict]:
         try:
             archive = zipfile.ZipFile(io.BytesIO(content))
-            files = [info for info in archive.infolist() if not info.is_dir()]
-            # Checking every member first avoids holding a whole unpacked archive in memory.
-            for info in files:
-                with archive.open(info) as stream:
-                    while stream.read(2**20):
-                        pass
+            for info in archive.infolist():
+                if not info.is_dir():
+                    yield {"member": info.filename, "content": archive.read(info)}
         except MemoryError:
             raise
         except Exception as error:
             # Damage surfaces as whatever the header or decompressor that meets it raises.
             yield {"error": f"{type(error).__name__}: {error}"}
-            return
-        for info in files:
-            yield {"member": info.filename, "content": archive.read(info)}
 
     def unpack_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -62,10 +57,9 @@ def unpack(archives: DataFrame) -> DataFrame:
     return with_size(columns.mapInArrow(unpack_batches, _MEMBER_SCHEMA))
 
 
-def delivered_files(members: DataFrame, data_folder: str = DATA_FOLDER) -> DataFrame:
+def delivered_files(members: DataFrame, data_folder: str = DATA_FOLDER) -> PackedFiles:
     """The members directly inside ``data_folder``, as landed files."""
     file_name = F.substring_index("member", "/", -1)
     prefix = f"{data_folder.strip('/')}/".lstrip("/")
-    return members.where(F.col("member") == F.concat(F.lit(prefix), file_name)).select(
-        file_name.alias("file_name"), "landed_at", "content", "size_bytes"
-    )
+    inside = members.where(F.col("member") == F.concat(F.lit(prefix), file_name))
+    return PackedFiles(inside.withColumn("file_name", file_name))

@@ -1,13 +1,12 @@
 """The three kinds of record that land, how their files are named, and what they must carry."""
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ticketlake.sources.formats import DelimitedFormat, FileFormat, JsonEnvelopeFormat, XmlFormat
-from ticketlake.sources.landing import file_text, name_matches, read_landing, spread
+from ticketlake.sources.formats import DelimitedFormat, FileFormat, JsonEnvelopeFormat, Parsed, XmlFormat
+from ticketlake.sources.landing import Landing
 
 
 @dataclass(frozen=True)
@@ -24,45 +23,26 @@ class Entity:
         """Whether a row has every required column. Empty text is a value."""
         return F.expr(" AND ".join(f"{name} IS NOT NULL" for name in self.required))
 
-    def owns_file(self) -> Column:
-        """Whether a landed file's name is one of this entity's."""
-        return name_matches(self.file_pattern)
+    def read(self, landing: Landing) -> Parsed:
+        """Parse this entity's files, each once. No other file is opened."""
+        return self.file_format.read(landing, self.file_pattern)
 
-    def files_in(self, spark: SparkSession, landing_dir: str) -> DataFrame:
-        """This entity's files in a landing folder, spread over the cores."""
-        return spread(read_landing(spark, landing_dir).where(self.owns_file()))
+    def field(self, name: str | Column) -> Column:
+        """One field of ``record``, as text."""
+        return self.file_format.value(F.col("record"), name)
 
-    def parse_file(self) -> Column:
-        """A landed file's records; null if it is broken."""
-        return self.file_format.parse(file_text(F.col("content")))
+    def fields(self) -> list[Column]:
+        """The known columns of ``record``."""
+        return [self.field(name).alias(name) for name in self.columns]
 
-    def summarize_file(self) -> Column:
-        """A struct of a file's number of ``records`` and its ``field_names``; nulls if broken."""
-        return self.file_format.summarize(file_text(F.col("content")))
-
-    def records(self, files: DataFrame) -> DataFrame:
-        """``(file_name, landed_at, record)`` for each record in this entity's sound files."""
-        return files.where(self.owns_file()).select(
-            "file_name", "landed_at", F.explode(self.parse_file()).alias("record")
-        )
-
-    def fields(self, *further: str) -> list[Column]:
-        """The known columns of ``record``, then the ``further`` ones, all as text."""
-        record = F.col("record")
-        names = (*self.columns, *further)
-        return [self.file_format.value(record, name).alias(name) for name in names]
-
-    def fields_as_map(self, excluding: Sequence[str] = ()) -> Column:
+    def fields_as_map(self) -> Column:
         """The fields of ``record`` by name, whatever they are called."""
-        record = F.col("record")
-        left_out = F.lit(list(excluding)).cast("array<string>")
-        names = F.array_except(self.file_format.names_in(record), left_out)
-        values = F.transform(names, lambda name: self.file_format.value(record, name))
-        return F.map_from_arrays(names, values)
+        names = F.array_distinct(self.file_format.names_in(F.col("record")))
+        return F.map_from_arrays(names, F.transform(names, self.field))
 
-    def rows(self, files: DataFrame) -> DataFrame:
+    def rows(self, landing: Landing) -> DataFrame:
         """A row of the known columns per record, with its file's ``landed_at``."""
-        return self.records(files).select(*self.fields(), "landed_at")
+        return self.read(landing).records.select(*self.fields(), "landed_at")
 
 
 _PERSON_HEADER = ("id", "first_name", "last_name", "profession", "date_of_birth")

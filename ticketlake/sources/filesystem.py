@@ -1,19 +1,25 @@
 """The few file operations that DataFrames lack, on any file system that Spark can reach."""
 
+import re
 import uuid
+from collections.abc import Callable
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 class Folder:
     """A folder on a Hadoop file system. Names are relative to it."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._path_class = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._jvm = spark._jvm
+        self._path_class = self._hadoop_class("Path")
         given = self._path_class(path)
         self._fs = given.getFileSystem(spark._jsc.hadoopConfiguration())
         self._root = self._fs.makeQualified(given)
 
+    def _hadoop_class(self, name: str) -> Callable:
+        return getattr(self._jvm, f"org.apache.hadoop.fs.{name}")
+
     def _child(self, name: str):
         return self._path_class(self._root, name)
 
@@ -21,11 +27,25 @@ class Folder:
         """The folder's full path, with its scheme."""
         return self._root.toString().rstrip("/")
 
+    def glob(self, pattern: str) -> str:
+        """A path by which Spark's readers take the entries that match ``pattern``, and no others."""
+        return re.sub(r"[*?\[\]{}\\]", r"\\\g<0>", self.uri()) + f"/{pattern}"
+
     def exists(self, name: str) -> bool:
         return self._fs.exists(self._child(name))
 
-    def names(self) -> list[str]:
-        return sorted(status.getPath().getName() for status in self._fs.listStatus(self._root))
+    def has_match(self, pattern: str) -> bool:
+        return len(self._fs.listStatus(self._root, self._hadoop_class("GlobFilter")(pattern))) > 0
+
+    def names(self, within: str) -> list[str]:
+        """What the subfolder ``within`` holds; nothing if it doesn't exist."""
+        entries = self._fs.listStatus(self._child(within)) if self.exists(within) else []
+        return sorted(entry.getPath().getName() for entry in entries)
+
+    def hidden_files(self, pattern: str) -> dict[str, int]:
+        """The matching files whose names begin with ``_`` or ``.``, each with its time in milliseconds."""
+        entries = self._fs.globStatus(self._path_class(self.glob("[_.]*")), self._hadoop_class("GlobFilter")(pattern))
+        return {entry.getPath().getName(): entry.getModificationTime() for entry in entries if entry.isFile()}
 
     def read_text(self, name: str) -> str:
         stream = self._fs.open(self._child(name))
@@ -36,14 +56,26 @@ class Folder:
 
     def publish_text(self, name: str, text: str) -> None:
         """Create a small file that readers see whole or not at all. It must not exist yet."""
-        draft = self._child(f"{name}.{uuid.uuid4().hex}.draft")
-        stream = self._fs.create(draft, False)
+        draft = f"{name}.{uuid.uuid4().hex}.draft"
+        stream = self._fs.create(self._child(draft), False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        if self.exists(name) or not self._fs.rename(draft, self._child(name)):
-            raise FileExistsError(f"another writer has created {self.uri()}/{name}")
+        self.move(draft, name)
+
+    def move(self, name: str, new_name: str) -> None:
+        """Rename a file or folder in one step. Nothing is ever overwritten."""
+        target = self._child(new_name)
+        if self._fs.exists(target):
+            raise FileExistsError(f"another writer has created {self.uri()}/{new_name}")
+        if not (self._fs.mkdirs(target.getParent()) and self._fs.rename(self._child(name), target)):
+            raise OSError(f"cannot move {name} to {new_name} in {self.uri()}")
+
+    def copy(self, name: str, recipient: "Folder", new_name: str) -> None:
+        self._hadoop_class("FileUtil").copy(
+            self._fs, self._child(name), recipient._fs, recipient._child(new_name), False, self._fs.getConf()
+        )
 
 
 class TemporaryFolder(Folder):
@@ -56,13 +88,14 @@ class TemporaryFolder(Folder):
             raise OSError(f"cannot create a new folder {self.path}")
         self._fs.deleteOnExit(self._root)
 
-    def hand_over(self, name: str, recipient: Folder) -> None:
-        """Move a finished subfolder into ``recipient``, where it appears all at once."""
-        target = recipient._child(name)
-        self._fs.mkdirs(target.getParent())
-        if self._fs.exists(target) or not self._fs.rename(self._child(name), target):
-            raise OSError(f"cannot move {self.path}/{name} into {recipient.uri()}")
-
     def remove_early(self) -> None:
         self._fs.delete(self._root, True)
         self._fs.cancelDeleteOnExit(self._root)
+
+
+def listed_files(scan: DataFrame) -> DataFrame:
+    """The URL-encoded ``path`` of each file that Spark has listed for ``scan``. The list stays in the JVM."""
+    spark = scan.sparkSession
+    paths = getattr(spark._jvm, "scala.collection.immutable.ArraySeq").unsafeWrapArray(scan._jdf.inputFiles())
+    strings = getattr(spark._jvm, "org.apache.spark.sql.Encoders").STRING()
+    return DataFrame(spark._jsparkSession.createDataset(paths, strings).toDF(), spark).toDF("path")

@@ -1,30 +1,47 @@
-"""Whole files to records, with Spark's built-in parsers.
+"""Landed files to records.
 
-Spark's file readers keep the records that come before a fault and lay one header over all files.
-A delivery must count in full or not at all, so these formats work on a column that holds a file's
-whole text.
+Spark's file readers keep the records that come before a fault and lay one header over all files. A
+delivery must count in full or not at all, so each file is parsed once into scratch space, and both the
+file's status and its records are taken from there.
 """
 
 import re
+import uuid
 from abc import ABC, abstractmethod
 from collections.abc import Callable
 from dataclasses import dataclass
+from typing import NamedTuple
+from xml.etree import ElementTree
 
-from pyspark.sql import Column
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
+
+from ticketlake.operators.joins import join_splitting_skew
+from ticketlake.sources.landing import Landing, file_text
+from ticketlake.workspace import materialize
 
 _CORRUPT = "_corrupt"
-# Spark's parsers stop at the end of the first document. A mark put at the very end of the text
-# reaches the result only if nothing lies between the two.
-_END_MARK = "end_of_file_mark"
+# Spark's parser stops at the end of the first document. A mark put at the very end of the text
+# reaches the result only if nothing lies between the two. No file can know its name.
+_END_MARK = f"end_{uuid.uuid4().hex}"
+_ORIGIN = ("file_name", "landed_at")
+
+
+class Parsed(NamedTuple):
+    """Both have ``file_name`` and ``landed_at``."""
+
+    files: DataFrame  # the number of records and the field_names of each; nulls if it is broken
+    records: DataFrame  # each record of the sound files
 
 
 class FileFormat(ABC):
-    """Expressions that turn a file's text into records, and a record into text values."""
+    """How files become records, and a record text values."""
 
     @abstractmethod
-    def parse(self, text: Column) -> Column:
-        """An array of the file's records, or null if the file is broken."""
+    def read(self, landing: Landing, pattern: str) -> Parsed:
+        """Parse the files that match ``pattern``."""
 
     @abstractmethod
     def value(self, record: Column, name: str | Column) -> Column:
@@ -34,60 +51,46 @@ class FileFormat(ABC):
     def names_in(self, record: Column) -> Column:
         """The names of a record's fields."""
 
-    def summarize(self, text: Column) -> Column:
-        """A struct of the file's number of ``records`` and its ``field_names``; nulls if broken."""
-        return _computed_once(
-            self._parse_to_count(text),
-            lambda records: F.struct(
-                F.array_size(records).alias("records"),
-                F.array_distinct(self._field_names(text, records)).alias("field_names"),
-            ),
-        )
-
-    def _parse_to_count(self, text: Column) -> Column:
-        return self.parse(text)
-
-    def _field_names(self, text: Column, records: Column) -> Column:
-        return F.flatten(F.array_compact(F.transform(records, self.names_in)))
-
 
 @dataclass(frozen=True)
 class DelimitedFormat(FileFormat):
     """A header line, then one record per line. The header must begin with ``leading_columns``.
 
     Blank lines are skipped, empty fields are null, short lines are filled with nulls, and fields
-    beyond the header are dropped. Inside double quotes the separator is text.
+    beyond the header are dropped. Inside double quotes the separator is text. Lines are parsed on
+    their own and meet their file's header afterwards, so a file may be of any size.
     """
 
     leading_columns: tuple[str, ...]
     separator: str = "|"
 
-    def _fields(self, line: Column) -> Column:
+    def read(self, landing: Landing, pattern: str) -> Parsed:
+        raw = F.col("line")
+        line = F.when(raw.endswith("\r"), F.left(raw, F.length(raw) - 1)).otherwise(raw)
+        cells = F.when(F.is_valid_utf8(raw), self._cells(line)).alias("cells")
+        filled = landing.lines(pattern).where(F.trim(line) != "")
+        lines = materialize(filled.select(*_ORIGIN, "position", cells), "lines")
+
+        per_file = lines.groupBy("file_name").agg(
+            F.min("position").alias("header_position"),
+            F.min_by("cells", "position").alias("names"),
+            F.every(F.col("cells").isNotNull()).alias("is_text"),
+            (F.count("*") - 1).alias("records"),
+        )
+        begins_right = F.slice("names", 1, len(self.leading_columns)) == F.lit(list(self.leading_columns))
+        headers = materialize(per_file.where(F.col("is_text") & begins_right), "headers")
+        files = landing.files(pattern).select(*_ORIGIN).join(headers, "file_name", "left")
+        body = join_splitting_skew(lines, headers, "file_name").where("position > header_position")
+        return Parsed(
+            files.select(*_ORIGIN, "records", F.array_distinct("names").alias("field_names")),
+            body.select(*_ORIGIN, F.struct("names", "cells").alias("record")),
+        )
+
+    def _cells(self, line: Column) -> Column:
         separator = re.escape(self.separator)
         field = rf'{separator}"?((?<=")(?:[^"]++|"")*+|[^{separator}]*)'
         return F.regexp_extract_all(F.concat(F.lit(self.separator), line), F.lit(field))
 
-    def _header(self, text: Column) -> Column:
-        return self._fields(F.regexp_extract(text, r"\A(?: *\r?\n)*+([^\r\n]*)", 1))
-
-    def parse(self, text: Column) -> Column:
-        def records(header: Column) -> Column:
-            expected = F.lit(list(self.leading_columns))
-            lines = F.filter(F.split(text, r"\r?\n"), lambda line: F.trim(line) != "")
-            body = F.filter(lines, lambda _, position: position > 0)
-            return F.when(
-                F.slice(header, 1, len(self.leading_columns)) == expected,
-                F.transform(
-                    body,
-                    lambda line: F.struct(header.alias("names"), self._fields(line).alias("cells")),
-                ),
-            )
-
-        return _computed_once(self._header(text), records)
-
-    def _field_names(self, text: Column, records: Column) -> Column:
-        return F.when(records.isNotNull(), self._header(text))
-
     def names_in(self, record: Column) -> Column:
         return record["names"]
 
@@ -97,46 +100,71 @@ class DelimitedFormat(FileFormat):
         return F.nullif(F.replace(cell, F.lit('""'), F.lit('"')), F.lit(""))
 
 
+class DocumentFormat(FileFormat):
+    """A format in which a file is one document, which one task must parse whole."""
+
+    @abstractmethod
+    def parse(self, text: Column) -> Column:
+        """An array of the file's records, or null if the file is broken."""
+
+    def read(self, landing: Landing, pattern: str) -> Parsed:
+        entries = materialize(self.entries(landing.files(pattern)), "records")
+        return Parsed(
+            entries.where("summary IS NOT NULL").select(*_ORIGIN, "summary.*"),
+            entries.where("position IS NOT NULL").select(*_ORIGIN, "record"),
+        )
+
+    def entries(self, files: DataFrame) -> DataFrame:
+        """A row per ``record`` and one for a file without any. A file's first row has its ``summary``."""
+        names = F.array_distinct(F.flatten(F.array_compact(F.transform("records", self.names_in))))
+        summary = F.struct(F.array_size("records").cast("long").alias("records"), names.alias("field_names"))
+        return (
+            files.select(*_ORIGIN, self.parse(file_text(F.col("content"))).alias("records"))
+            .withColumn("summary", summary)
+            .select(*_ORIGIN, "summary", F.posexplode_outer("records").alias("position", "record"))
+            .withColumn("summary", F.when(F.coalesce("position", F.lit(0)) == 0, F.col("summary")))
+        )
+
+
 @dataclass(frozen=True)
-class XmlFormat(FileFormat):
+class XmlFormat(DocumentFormat):
     """One record per ``record_tag`` element directly under the root, holding ``fields``.
 
     A missing child is null, an empty one is empty text, and of a repeated one the first counts.
+    ``from_xml`` ignores the case of names, knows no declared entities and accepts some ill-formed
+    files, so the standard library's parser does the work.
     """
 
     record_tag: str
     fields: tuple[str, ...]
 
     def parse(self, text: Column) -> Column:
-        filler = r"(?s:\s|<!--(?:[^-]|-[^-])*+-->|(?><\?.*?\?>))*+"
-        childless = text.rlike(rf"\A{filler}(?:<!DOCTYPE[^>]*>{filler})?<[^<]+/>{filler}\z")
-        marked = F.regexp_replace(text, rf"</[^<>]++>{filler}\z", f"<{_END_MARK}/>$0")
-        # Spark matches element names in any case, so those that differ only in case are renamed.
-        names = "|".join((self.record_tag, *self.fields))
-        exact = F.regexp_replace(marked, rf"</?+(?!{names})(?=(?i:{names})[\s/>])", "$0other-")
-        children = ", ".join(f"{name}: array<string>" for name in self.fields)
-        document = F.from_xml(
-            exact,
-            f"{self.record_tag} array<struct<{children}>>, {_END_MARK} string, {_CORRUPT} string",
-            {"columnNameOfCorruptRecord": _CORRUPT, "ignoreSurroundingSpaces": "false"},
-        )
-        return _computed_once(
-            document,
-            lambda root: F.when(
-                root[_CORRUPT].isNull() & (root[_END_MARK].isNotNull() | childless),
-                F.coalesce(root[self.record_tag], F.array()),
-            ),
-        )
+        tag, fields = self.record_tag, self.fields
+        records_type = pa.list_(pa.struct({name: pa.string() for name in fields}))
+
+        # Nested functions travel by value, so the executors need not have this package installed.
+        def records(document: str | None) -> list[tuple] | None:
+            try:
+                root = ElementTree.fromstring(document or "")
+            except ElementTree.ParseError:
+                return None
+            return [tuple(map(element.findtext, fields)) for element in root.findall(tag)]
+
+        @F.arrow_udf(from_arrow_type(records_type))
+        def parse_xml(documents: pa.Array) -> pa.Array:
+            return pa.concat_arrays([pa.array([records(each.as_py())], records_type) for each in documents])
+
+        return parse_xml(text)
 
     def names_in(self, record: Column) -> Column:
         return F.lit(list(self.fields))
 
     def value(self, record: Column, name: str) -> Column:
-        return F.get(record[name], 0)
+        return record[name]
 
 
 @dataclass(frozen=True)
-class JsonEnvelopeFormat(FileFormat):
+class JsonEnvelopeFormat(DocumentFormat):
     """One JSON object whose ``array_field`` is missing, null, or an array of objects and nulls.
 
     Strings are unescaped, numbers stay as written, and a null element is a record of nulls.
@@ -145,17 +173,17 @@ class JsonEnvelopeFormat(FileFormat):
     array_field: str
 
     def parse(self, text: Column) -> Column:
-        # Spark would print 1.50 as 1.5, so such numbers are quoted first. A quote that follows
-        # neither a backslash nor punctuation closes a string, so no match lies inside one.
-        likely = r"(?=\s*-?\d+[.eE]|\s*-0)"
-        after_key = r'(?<=[^\s\\{\[,:]"\s{0,99}:)'
+        # Spark would print 1.50 as 1.5, so such numbers are quoted first. Each match begins where the
+        # last one ended and steps over whole strings, so none lies inside a string.
         exponent = r"[eE][+-]?\d++"
         respelt = rf"-?(?:0|[1-9]\d*+)(?:\.\d++(?:{exponent})?|{exponent})|-0"
-        quoted = F.regexp_replace(text, rf"(:{likely}{after_key}\s*)({respelt})", '$1"$2"')
-        return _unwrap(quoted, self.array_field)
+        passed = rf'(?:[^":]++|"(?:[^"\\]++|\\.)*+"|:(?!\s*+(?:{respelt})))*+'
+        return _unwrap(F.regexp_replace(text, rf"\G({passed}:\s*+)({respelt})", '$1"$2"'), self.array_field)
 
-    def _parse_to_count(self, text: Column) -> Column:
-        return _unwrap(text, self.array_field)
+    def elements(self, text: Column) -> Column:
+        """The JSON text of each element, with its own types; null if the file is broken."""
+        envelope = F.from_json(text, f"`{self.array_field}` array<string>")
+        return F.when(_unwrap(text, self.array_field).isNotNull(), envelope[self.array_field])
 
     def names_in(self, record: Column) -> Column:
         return F.map_keys(record)
@@ -197,7 +225,7 @@ def _unwrap(text: Column, array_field: str) -> Column:
     def records(document: Column) -> Column:
         envelope, following = F.get(document["parts"], 0), F.get(document["parts"], 1)
         sound = document[_CORRUPT].isNull() & envelope.isNotNull()
-        whole = following[_END_MARK].isNotNull()
+        whole = following[_END_MARK].isNotNull() & (F.array_size(document["parts"]) == 2)
         return F.when(sound & whole, F.coalesce(envelope[array_field], F.array()))
 
     document = F.from_json(wrapped, f"parts array<{part}>, {_CORRUPT} string", options)

@@ -1,33 +1,158 @@
-"""Landed files as rows of ``(file_name, landed_at, content, size_bytes)``.
+"""Landed files, picked by name.
 
-A landing zone is either a flat folder of loose files or, as a cure for many small files, the same
-files packed into a Parquet table. Everything downstream treats the two alike. A file is the unit
-of parallelism, and must fit in a task's memory.
+A landing zone is a flat folder of loose files or, as a cure for many small files, the same files
+packed into a Parquet table, or both. Everything downstream treats them alike.
 """
 
 import re
-from urllib.parse import unquote
+from abc import ABC, abstractmethod
+from collections.abc import Callable, Mapping
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ticketlake.sources.filesystem import Folder
+from ticketlake.sources.filesystem import Folder, listed_files
+from ticketlake.workspace import scratch_folder
 
 PACKED_FILES = "landing_files.parquet"
 PACKED_ARCHIVES = "delivery_archives.parquet"
+EVERY_FILE = "*"
 
-_BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
+_BATCH_FILES = "*.{csv,xml,json}"
+_ARCHIVES = "*.zip"
+_SCHEMAS = {
+    "binaryFile": "path string, modificationTime timestamp, length long, content binary",
+    "text": "value string",
+}
 
 
-def read_landing(spark: SparkSession, folder: str) -> DataFrame:
-    """The batch files directly in ``folder``, or those packed in its ``landing_files.parquet``."""
-    return _read_files(spark, folder, PACKED_FILES)
+class Landing(ABC):
+    """Files whose names fit a pattern in which ``*`` stands for any text. Case matters."""
+
+    @abstractmethod
+    def files(self, pattern: str = EVERY_FILE) -> DataFrame:
+        """``(file_name, landed_at, content, size_bytes)``. A content that is read must fit in a task."""
+
+    @abstractmethod
+    def lines(self, pattern: str) -> DataFrame:
+        """``(file_name, landed_at, position, line)``, cut at line feeds. Positions sort a file's lines."""
+
+
+class PackedFiles(Landing):
+    """Files as rows of ``(file_name, landed_at, content)``, perhaps partitioned by their ``extension``."""
+
+    def __init__(self, rows: DataFrame):
+        self._rows = rows if "size_bytes" in rows.columns else with_size(rows)
+
+    def files(self, pattern: str = EVERY_FILE) -> DataFrame:
+        rows = self._rows.where(name_matches(pattern))
+        if "extension" in rows.columns and pattern != EVERY_FILE:
+            rows = rows.where(F.col("extension") == extension_of(F.lit(pattern)))
+        return rows.select("file_name", "landed_at", F.col("content").cast("binary"), "size_bytes")
+
+    def lines(self, pattern: str) -> DataFrame:
+        numbered = F.posexplode(F.split(file_text(F.col("content")), "\n")).alias("row", "line")
+        rows = self.files(pattern).select("file_name", "landed_at", numbered)
+        return rows.select("file_name", "landed_at", _position(F.lit(0), F.col("row")), "line")
+
+
+class LooseFiles(Landing):
+    """The files directly in a folder. Only those that match are opened, and their lines in splits.
+
+    Spark's readers pass over two kinds of file, which are made up for here: those of no bytes, and
+    those whose names begin with ``_`` or ``.``. The latter are read through copies in scratch space.
+    """
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._spark = spark
+        self._folder = Folder(spark, path)
+
+    def has_match(self, pattern: str) -> bool:
+        return self._folder.has_match(pattern)
+
+    def files(self, pattern: str = EVERY_FILE) -> DataFrame:
+        return self._with_hidden(LooseFiles._visible_files, pattern)
+
+    def lines(self, pattern: str) -> DataFrame:
+        return self._with_hidden(LooseFiles._visible_lines, pattern)
+
+    def files_of_no_bytes(self, pattern: str) -> DataFrame:
+        return self._without_rows(self._scan("binaryFile", pattern))
+
+    def hidden_names(self, pattern: str) -> list[str]:
+        return list(self._folder.hidden_files(pattern))
+
+    def hidden_file(self, name: str) -> DataFrame:
+        return self._through_copies(LooseFiles._visible_files, {name: self._folder.hidden_files(EVERY_FILE)[name]})
+
+    def _is_direct_child(self, path: str) -> Column:
+        return F.size(F.split(path, "/+")) == len(re.split("/+", self._folder.uri())) + 1
+
+    def _scan(self, source: str, pattern: str) -> DataFrame:
+        paths = [self._folder.glob(pattern)] if self.has_match(pattern) else []
+        # The option turns partition discovery off, and the filter prunes a subfolder whose name matches.
+        scan = self._spark.read.load(paths, source, _SCHEMAS[source], recursiveFileLookup=True, lineSep="\n")
+        return scan.where(self._is_direct_child("_metadata.file_path"))
+
+    def _visible_files(self, pattern: str) -> DataFrame:
+        scan = self._scan("binaryFile", pattern)
+        return _as_files(scan).union(self._without_rows(scan))
+
+    def _without_rows(self, scan: DataFrame) -> DataFrame:
+        listed = listed_files(scan).where(self._is_direct_child("path")).select(_decoded_name("path"))
+        missing = listed.join(_as_files(scan), "file_name", "left_anti")
+        return with_size(missing.withColumns({"landed_at": F.lit(None).cast("timestamp"), "content": F.lit(b"")}))
+
+    def _visible_lines(self, pattern: str) -> DataFrame:
+        return self._scan("text", pattern).select(
+            _decoded_name("_metadata.file_path"),
+            F.col("_metadata.file_modification_time").alias("landed_at"),
+            _position(F.col("_metadata.file_block_start"), F.monotonically_increasing_id()),
+            F.col("value").alias("line"),
+        )
+
+    def _with_hidden(self, read: Callable[["LooseFiles", str], DataFrame], pattern: str) -> DataFrame:
+        rows, hidden = read(self, pattern), self._folder.hidden_files(pattern)
+        return rows.union(self._through_copies(read, hidden)) if hidden else rows
+
+    def _through_copies(self, read: Callable[["LooseFiles", str], DataFrame], times: Mapping[str, int]) -> DataFrame:
+        copies = LooseFiles(self._spark, scratch_folder(self._spark, "hidden-files"))
+        for name, time in times.items():
+            self._folder.copy(name, copies._folder, f"{time}-{name}")
+        parts = F.split("file_name", "-", 2)
+        restored = {"file_name": parts[1], "landed_at": F.timestamp_millis(parts[0].cast("long"))}
+        return read(copies, EVERY_FILE).withColumns(restored)
+
+
+class _PackedAndLoose(Landing):
+    """A packed table lies among other tables, so only loose files that fit ``landed`` count beside it."""
+
+    def __init__(self, packed: PackedFiles, loose: LooseFiles, landed: str):
+        self._packed, self._loose, self._landed = packed, loose, landed
+
+    def files(self, pattern: str = EVERY_FILE) -> DataFrame:
+        rows, loose = self._packed.files(pattern), self._landed if pattern == EVERY_FILE else pattern
+        return rows.union(self._loose.files(loose)) if self._loose.has_match(loose) else rows
+
+    def lines(self, pattern: str) -> DataFrame:
+        rows = self._packed.lines(pattern)
+        return rows.union(self._loose.lines(pattern)) if self._loose.has_match(pattern) else rows
+
+
+def read_packed(spark: SparkSession, folder: str, table: str = PACKED_FILES) -> PackedFiles | None:
+    if not Folder(spark, folder).exists(table):
+        return None
+    return PackedFiles(spark.read.parquet(f"{folder}/{table}").withColumnRenamed("archive_name", "file_name"))
+
+
+def read_landing(spark: SparkSession, folder: str) -> Landing:
+    """The batch files directly in ``folder``, and those packed in its ``landing_files.parquet``."""
+    return _landing(spark, folder, PACKED_FILES, _BATCH_FILES)
 
 
 def read_archives(spark: SparkSession, folder: str) -> DataFrame:
-    """The archives directly in ``folder``, or those packed in its ``delivery_archives.parquet``."""
-    archives = _read_files(spark, folder, PACKED_ARCHIVES)
+    """The archives directly in ``folder``, and those packed in its ``delivery_archives.parquet``."""
+    archives = _landing(spark, folder, PACKED_ARCHIVES, _ARCHIVES).files()
     return archives.withColumnRenamed("file_name", "archive_name")
 
 
@@ -35,8 +160,7 @@ def watch_folder(spark: SparkSession, folder: str, pattern: str, batch_bytes: in
     """A stream of the files that match ``pattern``, each once, as they appear in ``folder``."""
     # By default the file source ignores files dated a week before the newest one it has seen.
     options = {"pathGlobFilter": pattern, "maxBytesPerTrigger": batch_bytes, "maxFileAge": "36500d"}
-    scan = spark.readStream.load(folder, "binaryFile", _BINARY_FILE_SCHEMA, **options)
-    return _as_files(scan)
+    return _as_files(spark.readStream.load(folder, "binaryFile", _SCHEMAS["binaryFile"], **options))
 
 
 def with_size(files: DataFrame) -> DataFrame:
@@ -51,35 +175,27 @@ def file_text(content: Column) -> Column:
 
 
 def name_matches(pattern: str) -> Column:
-    """Whether ``file_name`` fits a pattern in which ``*`` stands for any text. Case matters."""
     literal = pattern.replace("\\", "\\\\").replace("_", r"\_").replace("%", r"\%")
     return F.col("file_name").like(literal.replace("*", "%"))
 
 
-def spread(files: DataFrame) -> DataFrame:
-    """Deal files out to all cores if the scan has fewer splits; a large scan is not shuffled.
+def extension_of(name: Column) -> Column:
+    """``csv``, ``xml`` or ``json``, and ``other`` for whatever is no batch file."""
+    extension = F.substring_index(name, ".", -1)
+    return F.when(extension.isin("csv", "xml", "json"), extension).otherwise("other")
 
-    Packed text compresses so well that one small split can hold a lot of parsing.
-    """
-    cores = files.sparkSession.sparkContext.defaultParallelism
-    if files.rdd.getNumPartitions() >= cores:
-        return files
-    return files.repartition(cores, files.columns[0])
+
+def _landing(spark: SparkSession, folder: str, table: str, landed: str) -> Landing:
+    packed, loose = read_packed(spark, folder, table), LooseFiles(spark, folder)
+    return _PackedAndLoose(packed, loose, landed) if packed else loose
 
 
-def _read_files(spark: SparkSession, path: str, packed_name: str) -> DataFrame:
-    folder = Folder(spark, path)
-    if folder.exists(packed_name):
-        return with_size(spark.read.parquet(f"{path}/{packed_name}"))
-    # A recursive lookup turns partition discovery off; the filter then prunes the subfolders.
-    scan = spark.read.load(path, "binaryFile", recursiveFileLookup=True)
-    depth = len(_steps(folder.uri())) + 1
-    files = _as_files(scan.where(F.size(F.split("_metadata.file_path", "/+")) == depth))
-    return files.unionByName(_zero_byte_files(scan, files, depth), allowMissingColumns=True)
+def _position(split: Column, row: Column) -> Column:
+    return F.struct(split.cast("long").alias("split"), row.cast("long").alias("row")).alias("position")
 
 
-def _steps(uri: str) -> list[str]:
-    return re.split("/+", uri)
+def _decoded_name(url: str) -> Column:
+    return F.url_decode(F.replace(F.substring_index(url, "/", -1), F.lit("+"), F.lit("%2B"))).alias("file_name")
 
 
 def _as_files(scan: DataFrame) -> DataFrame:
@@ -89,11 +205,3 @@ def _as_files(scan: DataFrame) -> DataFrame:
         "content",
         F.col("length").alias("size_bytes"),
     )
-
-
-def _zero_byte_files(scan: DataFrame, files: DataFrame, depth: int) -> DataFrame:
-    """Spark lists files of no bytes but gives them no row. They must be reported all the same."""
-    names = [unquote(steps[-1]) for steps in map(_steps, scan.inputFiles()) if len(steps) == depth]
-    listed = scan.sparkSession.createDataFrame(pa.table({"file_name": pa.array(names, pa.string())}))
-    nothing = {"content": F.lit(b""), "size_bytes": F.lit(0).cast("long")}
-    return listed.join(files, "file_name", "left_anti").withColumns(nothing)

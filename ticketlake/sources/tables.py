@@ -1,201 +1,180 @@
-"""Stored Parquet tables whose writes are all or nothing.
+"""Stored tables: plain Parquet folders that are swapped safely, and marks of the loads they hold.
 
-A plain Parquet overwrite deletes the old rows before it has the new ones. Here each write goes to
-a new subfolder, and only then does a small numbered commit file name the folders that make up the
-table::
+A plain overwrite deletes the old rows before it has the new ones. Here a write goes beside the table
+first, and is then moved in::
 
-    <table>/_commits/000002.json
-    <table>/data-<random>/part-*.parquet
+    gold/top_spenders/part-*.parquet    the current rows, for any Parquet reader
+    gold/_top_spenders/staged/          writes that are not moved in yet
+    gold/_top_spenders/replaced/        what they displaced, left to your retention policy
+    gold/_top_spenders/loads/           a mark per applied load
 
-So a failed write changes nothing, a restart needs no clean-up, a table can be rewritten from
-itself, and a DataFrame keeps reading the version it was made from. A table has one writer at a
-time. Nothing is deleted: ``Table.unused_folders`` tells a retention policy what may go.
+The moves are noted before they begin, and whoever next opens the table completes them. So a failed
+write changes nothing and a restart needs no clean-up. A table has one writer at a time, and needs a
+file system that renames folders in one step.
 """
 
 import json
 import logging
 import uuid
-from collections.abc import Collection
-from dataclasses import asdict, dataclass, field
-from functools import cached_property
+from collections.abc import Collection, Iterator
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from ticketlake.functions.text import quoted
 from ticketlake.sources.filesystem import Folder
 from ticketlake.workspace import scratch_folder
 
 log = logging.getLogger(__name__)
 
+# The partition column of tables that are kept per key, and the setting for its number of values.
+BUCKET = "key_bucket"
+BUCKETS_SETTING = "spark.ticketlake.buckets"
+DEFAULT_BUCKETS = 8
+
+_LAYOUT = "_layout.json"
 # The folder name that Spark gives to a null partition value.
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
-@dataclass(frozen=True)
-class _Commit:
-    version: int = 0
-    schema: dict | None = None
-    folders: list[str] = field(default_factory=list)
-    loads: dict[str, int] = field(default_factory=dict)
-
-
-def _commit_file(version: int) -> str:
-    return f"_commits/{version:06d}.json"
-
-
-def _partition_of(folder: str) -> str | None:
-    """The partition value in a folder's name; empty text for a folder that isn't a partition."""
-    value = unquote(folder.partition("=")[2])
-    return None if value == _NULL_PARTITION else value
-
-
 class Table:
     """One stored table.
 
     Every write returns the number of rows written. It may name the ``load`` that it applies; the
-    name is committed together with the rows, so ``has_load`` tells exactly what a retry must skip.
+    mark is set together with the rows, so ``has_load`` tells exactly what a retry must skip.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, buckets: int = DEFAULT_BUCKETS):
         self.spark = spark
         self.path = path
-
-    @cached_property
-    def _folder(self) -> Folder:
-        return Folder(self.spark, self.path)
+        parent, _, self._name = path.rpartition("/")
+        self._notes = f"_{self._name}"
+        self.notes_path = f"{parent}/{self._notes}"
+        self._parent = Folder(spark, parent)
+        self._buckets = buckets
 
     def exists(self) -> bool:
-        return self._folder.exists(_commit_file(1))
+        self._complete_moves()
+        return self._parent.exists(f"{self._name}/{_LAYOUT}")
 
     def has_load(self, load: str) -> bool:
-        return load in self._head().loads
+        self._complete_moves()
+        return self._parent.exists(f"{self._notes}/loads/{load}")
 
-    def last_load(self) -> str | None:
-        return next(reversed(self._head().loads), None)
+    def loads(self) -> set[str]:
+        self._complete_moves()
+        return set(self._parent.names(f"{self._notes}/loads"))
 
-    def partitions(self) -> set[str | None]:
-        return set(map(_partition_of, self._head().folders))
+    def buckets(self) -> int:
+        """Into how many hash buckets to split it by key. The first write fixes this for good."""
+        return self._layout()["buckets"] if self.exists() else self._buckets
 
     def read(self, like: DataFrame | None = None) -> DataFrame:
         """The current rows. A table not yet written is an error, or else empty and ``like`` this."""
-        head = self._head()
-        if head.schema is None:
-            if like is None:
-                raise FileNotFoundError(f"no table has been written at {self.path}")
-            return like.limit(0)
-        return self._scan(head, head.folders)
-
-    def read_partitions(self, values: Collection[str | None]) -> DataFrame:
-        """The rows of some partitions, without opening the files of any other."""
-        head = self._head()
-        return self._scan(head, [name for name in head.folders if _partition_of(name) in values])
+        return self._scan([self.path], like)
 
-    def read_as_of(self, load: str) -> DataFrame:
-        """The rows as they were just after ``load`` was applied."""
-        commit = self._version(self._head().loads[load])
-        return self._scan(commit, commit.folders)
+    def read_partitions(self, values: Collection[str | None], like: DataFrame | None = None) -> DataFrame:
+        """The rows of some partitions, without listing or opening the files of any other."""
+        return self._scan([f"{self.path}/{folder}" for folder in self._partition_folders(values)], like)
 
-    def split_at(self, load: str) -> tuple[DataFrame, DataFrame]:
-        """The rows that were there before ``load`` was appended, and the rows that it added."""
-        commit = self._version(self._head().loads[load])
-        return self._scan(commit, commit.folders[:-1]), self._scan(commit, commit.folders[-1:])
-
-    def replace(self, rows: DataFrame, load: str | None = None) -> int:
+    def replace(self, rows: DataFrame, load: str | None = None, partition_by: str | None = None) -> int:
         """Make ``rows`` the table's whole content."""
-        head = self._head()
-        folder, written = self._write(rows)
-        self._commit(head, rows.schema, [folder], load)
-        return written
+        self._complete_moves()
+        return self._write(rows, load, partition_by, [self._name] if self._parent.exists(self._name) else [])
 
-    def append(self, rows: DataFrame, load: str | None = None) -> int:
+    def append(self, rows: DataFrame, load: str | None = None, partition_by: str | None = None) -> int:
         """Add ``rows``, unless ``load`` has been added before."""
-        head = self._head()
-        if load in head.loads:
-            return 0
-        folder, written = self._write(rows)
-        self._commit(head, rows.schema, [*head.folders, folder], load)
-        return written
+        return 0 if load and self.has_load(load) else self._write(rows, load, partition_by, [])
 
     def replace_partitions(
-        self, rows: DataFrame, part: Column, values: Collection[str | None], load: str | None = None
+        self, rows: DataFrame, partition_by: str, values: Collection[str | None], load: str | None = None
     ) -> int:
-        """Swap the rows whose ``part`` is one of ``values`` for ``rows``; other files stay.
-
-        ``part`` must be the same expression in every write, unless all partitions are replaced.
-        """
-        head = self._head()
-        # Rebalancing gives a small partition one file and splits a large one over many tasks.
-        laid_out = rows.withColumn("part", part).hint("rebalance", "part")
-        folder, written = self._write(laid_out, "part")
-        kept = [name for name in head.folders if _partition_of(name) not in values]
-        self._commit(head, rows.schema, kept + self._partition_folders(folder), load)
-        return written
-
-    def compact(self) -> None:
-        """Rewrite the many small appends of a long-running job as one folder of well-sized files."""
-        if len(self._head().folders) > 1 and self.partitions() == {""}:
-            self.replace(self.read().hint("rebalance"))
-
-    def unused_folders(self) -> list[str]:
-        """Folders of earlier versions and failed writes, which the current version doesn't read."""
-        used = set(self._head().folders)
-        writes = (name for name in self._folder.names() if name.startswith("data-"))
-        stored = (name for write in writes for name in self._partition_folders(write) or [write])
-        return [f"{self.path}/{name}" for name in stored if name not in used]
-
-    def _partition_folders(self, write: str) -> list[str]:
-        names = Folder(self.spark, f"{self.path}/{write}").names()
-        return [f"{write}/{name}" for name in names if name.startswith("part=")]
-
-    def _head(self) -> _Commit:
-        # Versions have no gaps, so the last is found by doubling steps instead of a long listing.
-        version, step = 0, 1
-        while step:
-            if self._folder.exists(_commit_file(version + step)):
-                version, step = version + step, step * 2
-            else:
-                step //= 2
-        return self._version(version)
-
-    def _version(self, version: int) -> _Commit:
-        if version == 0:
-            return _Commit()
-        return _Commit(**json.loads(self._folder.read_text(_commit_file(version))))
-
-    def _scan(self, head: _Commit, folders: list[str]) -> DataFrame:
-        schema = StructType.fromJson(head.schema)
-        if not folders:
-            return self.spark.createDataFrame([], schema).limit(0)
-        return self.spark.read.schema(schema).parquet(*(f"{self.path}/{name}" for name in folders))
-
-    def _write(self, rows: DataFrame, *partition_by: str) -> tuple[str, int]:
-        folder = f"data-{uuid.uuid4().hex}"
+        """Swap the partitions with these ``values`` for ``rows``; other files stay."""
+        folders = [f"{self._name}/{folder}" for folder in self._partition_folders(values)]
+        return self._write(rows, load, partition_by, folders)
+
+    def start_over(self) -> None:
+        """Set the rows and then their marks aside under ``_retired``, so that the table is built anew."""
+        self._complete_moves()
+        aside = f"_retired/{uuid.uuid4().hex}"
+        for name in filter(self._parent.exists, [self._name, self._notes]):
+            self._parent.move(name, f"{aside}/{name}")
+
+    def _layout(self) -> dict:
+        return json.loads(self._parent.read_text(f"{self._name}/{_LAYOUT}"))
+
+    def _partition_folders(self, values: Collection[str | None]) -> list[str]:
+        self._complete_moves()
+        wanted = {_NULL_PARTITION if value is None else value for value in values}
+        return [name for name in self._parent.names(self._name) if unquote(name.partition("=")[2]) in wanted]
+
+    def _scan(self, paths: list[str], like: DataFrame | None) -> DataFrame:
+        if not self.exists():
+            if like is None:
+                raise FileNotFoundError(f"no table has been written at {self.path}")
+            return like.limit(0)
+        layout = self._layout()
+        schema = StructType.fromJson(layout["schema"])
+        if paths:
+            rows = self.spark.read.schema(schema).option("basePath", self.path).parquet(*paths)
+        else:
+            rows = self.spark.createDataFrame([], schema).limit(0)
+        return rows.select(*map(quoted, schema.names)).drop(BUCKET) if layout["partition_by"] else rows
+
+    def _write(self, rows: DataFrame, load: str | None, partition_by: str | None, displaced: list[str]) -> int:
+        if self.exists() and self._name not in displaced and self._layout()["partition_by"] != partition_by:
+            raise ValueError(f"{self.path} is not partitioned by {partition_by}; replace it as a whole")
+        write = uuid.uuid4().hex
+        staged = f"{self._notes}/staged/{write}"
         tally = Observation()
         counted = rows.observe(tally, F.count("*").alias("rows"))
-        counted.write.parquet(f"{self.path}/{folder}", partitionBy=list(partition_by))
-        written = tally.get["rows"]
-        log.debug("wrote %d rows to %s/%s", written, self.path, folder)
-        return folder, written
-
-    def _commit(
-        self, parent: _Commit, schema: StructType, folders: list[str], load: str | None
-    ) -> None:
-        version = parent.version + 1
-        loads = parent.loads if load is None else {**parent.loads, load: version}
-        commit = _Commit(version, schema.jsonValue(), folders, loads)
-        self._folder.publish_text(_commit_file(version), json.dumps(asdict(commit)))
-        if load is not None:
+        counted.write.parquet(f"{self.notes_path}/staged/{write}/{self._name}", partitionBy=partition_by)
+        layout = {"schema": rows.schema.jsonValue(), "partition_by": partition_by, "buckets": self.buckets()}
+        self._parent.publish_text(f"{staged}/{self._name}/{_LAYOUT}", json.dumps(layout))
+
+        def arriving(name: str) -> Iterator[str]:
+            if name in displaced or not self._parent.exists(name):
+                yield name
+            elif not name.rpartition("/")[2].startswith("_"):
+                for entry in self._parent.names(f"{staged}/{name}"):
+                    yield from arriving(f"{name}/{entry}")
+
+        mark = f"loads/{load}" if load and not self.has_load(load) else f"staged/{write}/done"
+        moves = {"write": write, "out": displaced, "in": list(arriving(self._name)), "mark": mark}
+        self._parent.publish_text(f"{self._notes}/moves.json", json.dumps(moves))
+        self._complete_moves()
+        if load:
             log.info("applied %s to %s", load, self.path)
+        return tally.get["rows"]
+
+    def _complete_moves(self) -> None:
+        """Each step tells whether it has been taken, and the note itself becomes the load's mark."""
+        parent, note = self._parent, f"{self._notes}/moves.json"
+        if not parent.exists(note):
+            return
+        moves = json.loads(parent.read_text(note))
+        staged, replaced = (f"{self._notes}/{kind}/{moves['write']}" for kind in ("staged", "replaced"))
+        for name in moves["out"]:
+            if not parent.exists(f"{replaced}/{name}"):
+                parent.move(name, f"{replaced}/{name}")
+        for name in moves["in"]:
+            if parent.exists(f"{staged}/{name}"):
+                parent.move(f"{staged}/{name}", name)
+        parent.move(note, f"{self._notes}/{moves['mark']}")
 
 
 class Lakehouse:
-    """The tables under one root, addressed by names such as ``silver/people``."""
+    """The tables under one root, addressed by names such as ``silver/people``.
+
+    ``buckets`` applies to new tables that are kept per key. Aim at a few hundred megabytes a bucket.
+    """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, buckets: int | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.buckets = buckets or int(spark.conf.get(BUCKETS_SETTING, str(DEFAULT_BUCKETS)))
 
     @classmethod
     def at(cls, spark: SparkSession, root: str | None = None) -> "Lakehouse":
@@ -203,7 +182,7 @@ class Lakehouse:
         return cls(spark, root or scratch_folder(spark, "tables"))
 
     def table(self, name: str) -> Table:
-        return Table(self.spark, f"{self.root}/{name}")
+        return Table(self.spark, f"{self.root}/{name}", self.buckets)
 
     def read(self, name: str) -> DataFrame:
         return self.table(name).read()

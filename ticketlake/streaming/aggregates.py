@@ -6,12 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ticketlake.incremental.merging import add_to_totals, merge_by_key
+from ticketlake.incremental.merging import add_to_totals, merge_by_key, rows_near
 from ticketlake.plans.answers import rank_spenders
-from ticketlake.plans.billing import multiply, officer_copies
+from ticketlake.plans.billing import multiply, officer_copies, plate_owners, plate_totals
 from ticketlake.plans.cleaning import clean_tickets
 from ticketlake.plans.dataset import Dataset
-from ticketlake.plans.gold import fees_by_owner
 from ticketlake.sources.tables import Lakehouse
 from ticketlake.streaming.runner import TINY_STATE, backfill, growing_state, start_stream, ticket_history
 from ticketlake.workspace import materialize
@@ -32,7 +31,7 @@ def keep_monthly_counts(
         .groupBy("ticket_year", "ticket_month_str")
         .agg(F.count("*").alias("ticket_count"), F.sum("ticket_fee").alias("total_fees"))
     )
-    return start_stream(months, table, table.replace, every, "complete", TINY_STATE)
+    return start_stream(months, table, table.replace, every, "complete")
 
 
 def keep_officer_counts(
@@ -61,27 +60,28 @@ def keep_officer_counts(
         updates = multiply(officers, computed, "officer_id", ["tickets_issued"])
         merge_by_key(table, updates, "officer_id", keep_newest, load)
 
-    return start_stream(issuers, table, apply_batch, every, "update", growing_state(lake.spark))
+    return start_stream(issuers, table, apply_batch, every, "update")
 
 
 def keep_top_spenders(
-    lake: Lakehouse,
-    raw_tickets: DataFrame,
-    automobiles: DataFrame,
-    people: DataFrame,
-    every: str | None = None,
+    lake: Lakehouse, raw_tickets: DataFrame, owners: DataFrame, every: str | None = None
 ) -> StreamingQuery:
-    """Keep every owner's total and the leaderboard, given cleaned ``automobiles`` and ``people``.
+    """Keep every owner's total and the leaderboard, given the ``plate_owners``, best stored once.
 
     A stream can't aggregate both before and after a join without a watermark. So each batch is
     totalled per plate, joined and added to stored totals, and a hot plate reaches the join as one row.
+    Totals only grow, so the new board comes from the old one and the buckets that have changed.
     """
     totals, board = lake.table(LIVE_OWNER_FEES), lake.table(LIVE_SPENDERS)
+    owner = ["person_id", "full_name"]
 
     def apply_batch(tickets: DataFrame, load: str) -> None:
-        gains = fees_by_owner(tickets, automobiles, people)
-        add_to_totals(totals, gains, ["person_id", "full_name"], load)
-        board.replace(rank_spenders(totals.read()), load)
+        charged = multiply(owners, plate_totals(tickets), "license_plate")
+        gains = materialize(charged.groupBy(owner).agg(F.sum("total_fees").alias("total_fees_paid")), "gains")
+        add_to_totals(totals, gains, owner, load)
+        risen = rank_spenders(rows_near(totals, gains, "person_id"))
+        contenders = risen.union(board.read(like=risen)).groupBy(owner)
+        board.replace(rank_spenders(contenders.agg(F.max("total_fees_paid").alias("total_fees_paid"))), load)
 
     return start_stream(clean_tickets(raw_tickets), board, apply_batch, every)
 
@@ -91,7 +91,7 @@ def stream_monthly_counts(
 ) -> DataFrame:
     """Stream the tickets into a table of monthly counts and fees."""
     data, lake = Dataset(spark, data_dir), Lakehouse.at(spark, table_root)
-    return backfill(lake, LIVE_MONTHS, keep_monthly_counts, ticket_history(data))
+    return backfill(lake, [LIVE_MONTHS], keep_monthly_counts, ticket_history(data), settings=TINY_STATE)
 
 
 def stream_officer_counts(
@@ -100,7 +100,9 @@ def stream_officer_counts(
     """Stream the tickets into a table of every police officer's count and last ticket."""
     data, lake = Dataset(spark, data_dir), Lakehouse.at(spark, table_root)
     job = partial(keep_officer_counts, people=data.people)
-    return backfill(lake, LIVE_OFFICERS, job, ticket_history(data))
+    return backfill(
+        lake, [LIVE_OFFICERS], job, ticket_history(data), fixed=[data.people], settings=growing_state(spark)
+    )
 
 
 def stream_top_spenders(
@@ -108,5 +110,6 @@ def stream_top_spenders(
 ) -> DataFrame:
     """Stream the tickets into a live leaderboard of the ten biggest spenders."""
     data, lake = Dataset(spark, data_dir), Lakehouse.at(spark, table_root)
-    job = partial(keep_top_spenders, automobiles=data.automobiles, people=data.people)
-    return backfill(lake, LIVE_SPENDERS, job, ticket_history(data))
+    fixed = [data.automobiles, data.people]
+    job = partial(keep_top_spenders, owners=materialize(plate_owners(*fixed), "plate-owners"))
+    return backfill(lake, [LIVE_OWNER_FEES, LIVE_SPENDERS], job, ticket_history(data), fixed=fixed)

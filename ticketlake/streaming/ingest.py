@@ -1,5 +1,7 @@
 """Streams that keep row-level tables: ticket files, first deliveries and the people register."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -10,9 +12,10 @@ from ticketlake.plans.bronze import report_faults
 from ticketlake.plans.cleaning import clean_people, clean_tickets, type_ticket_fields, with_keys
 from ticketlake.plans.dataset import Dataset
 from ticketlake.sources.entities import PEOPLE, TICKETS
-from ticketlake.sources.landing import read_landing, spread, watch_folder
+from ticketlake.sources.landing import LooseFiles, PackedFiles, read_packed, watch_folder
 from ticketlake.sources.tables import Lakehouse
 from ticketlake.streaming.runner import BATCH_BYTES, backfill, growing_state, start_stream, ticket_history
+from ticketlake.workspace import materialize
 
 LIVE_TICKETS = "live/speeding_tickets"
 BROKEN_FILES = "live/broken_ticket_files"
@@ -30,45 +33,40 @@ DELIVERY_COLUMNS = (
 )
 
 
-def append_ticket_files(
-    lake: Lakehouse, files: DataFrame, every: str | None = None, folder: str | None = None
-) -> StreamingQuery:
-    """Append each ticket file's records, cleaned and priced, and list the broken files.
-
-    A stream from a ``folder`` has no rows for files of no bytes, so those are looked up there.
-    """
-    tickets, broken = lake.table(LIVE_TICKETS), lake.table(BROKEN_FILES)
-
-    def note_broken(faulty: DataFrame, load: str) -> None:
-        if folder:
-            empty = read_landing(lake.spark, folder).where(TICKETS.owns_file()).where("size_bytes = 0")
-            unreported = empty.join(broken.read(like=faulty), "file_name", "left_anti")
-            faulty = faulty.union(unreported.select(faulty.columns))
-        if broken.append(faulty, load):
-            names = broken.split_at(load)[1].select("file_name")
-            report_faults("broken files", names, broken.path, strict=False)
+def _append_files(lake: Lakehouse, files: DataFrame, load: str | None) -> None:
+    parsed, broken = TICKETS.read(PackedFiles(files)), lake.table(BROKEN_FILES)
+    rows = type_ticket_fields(parsed.records.select(*TICKETS.fields(), "landed_at"))
+    lake.table(LIVE_TICKETS).append(clean_tickets(rows), load)
+    faulty = parsed.files.where(F.col("records").isNull()).select("file_name", "landed_at")
+    if broken.append(faulty, load):
+        report_faults("broken files", faulty.select("file_name"), broken.path, strict=False)
 
-    def apply_batch(batch: DataFrame, load: str) -> None:
-        parsed = spread(batch).select("file_name", "landed_at", TICKETS.parse_file().alias("records"))
-        parsed.persist()
-        try:
-            faulty = parsed.where(F.col("records").isNull()).drop("records")
-            note_broken(faulty, load)
-            records = parsed.select(F.explode("records").alias("record"), "landed_at")
-            rows = type_ticket_fields(records.select(*TICKETS.fields(), "landed_at"))
-            tickets.append(clean_tickets(rows), load)
-        finally:
-            parsed.unpersist()
 
-    return start_stream(files.where(TICKETS.owns_file()), tickets, apply_batch, every)
+def append_ticket_files(
+    lake: Lakehouse, files: DataFrame, every: str | None = None, feed: str = "batch"
+) -> StreamingQuery:
+    """Append each ticket file's records, cleaned and priced, and list the broken files."""
+    return start_stream(files, lake.table(LIVE_TICKETS), partial(_append_files, lake), every, feed=feed)
 
 
 def watch_ticket_folder(
     spark: SparkSession, landing_dir: str, table_root: str, every: str | None = None
 ) -> StreamingQuery:
-    """Watch a landing folder and append each new ticket file exactly once."""
-    files = watch_folder(spark, landing_dir, TICKETS.file_pattern, BATCH_BYTES)
-    return append_ticket_files(Lakehouse(spark, table_root), files, every, landing_dir)
+    """Watch a landing folder and append each new ticket file exactly once.
+
+    Spark's file source passes over files of no bytes and names that begin with ``_`` or ``.``. Those
+    are picked up whenever the watch starts.
+    """
+    lake, folder = Lakehouse(spark, table_root), LooseFiles(spark, landing_dir)
+    tickets, pattern = lake.table(LIVE_TICKETS), TICKETS.file_pattern
+    empty = folder.files_of_no_bytes(pattern)
+    unreported = materialize(empty.join(lake.table(BROKEN_FILES).read(like=empty), "file_name", "left_anti"), "empty")
+    if not (tickets.exists() and unreported.isEmpty()):
+        _append_files(lake, unreported, None)
+    for name in folder.hidden_names(pattern):
+        if not lake.table(BROKEN_FILES).has_load(f"file-{name}"):
+            _append_files(lake, folder.hidden_file(name), f"file-{name}")
+    return append_ticket_files(lake, watch_folder(spark, landing_dir, pattern, BATCH_BYTES), every, "folder")
 
 
 def append_first_deliveries(
@@ -76,18 +74,11 @@ def append_first_deliveries(
 ) -> StreamingQuery:
     """Append each ticket the first time it is delivered. A correction is a new delivery.
 
-    ``dropDuplicates`` would send every copy of a row to one task, while an aggregate merges them
-    before the shuffle. A row is new when the first and last batch that brought it are the same.
+    Copies are first dropped per input partition, so that those of one row never all meet in one task.
     """
     table = lake.table(FIRST_DELIVERIES)
-    firsts = (
-        with_keys(raw_tickets, TICKETS)
-        .withColumn("batch_time", F.current_timestamp())
-        .groupBy(*DELIVERY_COLUMNS)
-        .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
-        .where("is_new")
-        .drop("is_new")
-    )
+    deliveries = with_keys(raw_tickets, TICKETS).select(*DELIVERY_COLUMNS, F.spark_partition_id().alias("origin"))
+    firsts = deliveries.dropDuplicates().drop("origin").dropDuplicates()
 
     def apply_batch(batch: DataFrame, load: str) -> None:
         if table.has_load(load):
@@ -95,7 +86,7 @@ def append_first_deliveries(
             batch.write.save(format="noop", mode="append")
         table.append(batch, load)
 
-    return start_stream(firsts, table, apply_batch, every, "update", growing_state(lake.spark))
+    return start_stream(firsts, table, apply_batch, every)
 
 
 def keep_people_register(
@@ -121,10 +112,13 @@ def keep_people_register(
 def stream_ticket_files(
     spark: SparkSession, landing_dir: str, table_root: str | None = None
 ) -> DataFrame:
-    """Stream the landed ticket files in their order of arrival into a cleaned, priced table."""
-    files = read_landing(spark, landing_dir).where(TICKETS.owns_file())
-    tickets = backfill(Lakehouse.at(spark, table_root), LIVE_TICKETS, append_ticket_files, files)
-    return tickets.select(
+    """Stream the landed ticket files, packed or loose, into a cleaned and priced table."""
+    lake, packed = Lakehouse.at(spark, table_root), read_packed(spark, landing_dir)
+    if packed:
+        backfill(lake, [BROKEN_FILES, LIVE_TICKETS], append_ticket_files, packed.files(TICKETS.file_pattern))
+    if not packed or LooseFiles(spark, landing_dir).has_match(TICKETS.file_pattern):
+        watch_ticket_folder(spark, landing_dir, lake.root).awaitTermination()
+    return lake.read(LIVE_TICKETS).select(
         "ticket_id",
         "license_plate",
         "officer_id",
@@ -142,7 +136,7 @@ def stream_ticket_dedup(
     """Stream the tickets, dropping redeliveries however late and letting corrections through."""
     tickets = ticket_history(Dataset(spark, data_dir), "ticket_id")
     lake = Lakehouse.at(spark, table_root)
-    return backfill(lake, FIRST_DELIVERIES, append_first_deliveries, tickets)
+    return backfill(lake, [FIRST_DELIVERIES], append_first_deliveries, tickets, settings=growing_state(spark))
 
 
 def stream_people_upsert(
@@ -150,5 +144,5 @@ def stream_people_upsert(
 ) -> DataFrame:
     """Stream the people into a register that holds each person's current cleaned row."""
     data, lake = Dataset(spark, data_dir), Lakehouse.at(spark, table_root)
-    register = backfill(lake, LIVE_PEOPLE, keep_people_register, data.raw(PEOPLE))
+    register = backfill(lake, [LIVE_PEOPLE], keep_people_register, data.raw(PEOPLE))
     return register.select("id", "full_name", "profession", "is_officer", "date_of_birth", "landed_at")

@@ -1,7 +1,7 @@
 """Streams in which a late row changes what earlier rows add up to.
 
-Each keeps an append-only table of small summaries instead of the rows themselves, and a batch
-revisits only the plates that it mentions.
+Each keeps an append-only table of small summaries instead of the rows themselves, split by plate,
+and a batch opens only the buckets of the plates that it mentions.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ticketlake.functions.calendar import HOUR
-from ticketlake.incremental.merging import add_to_totals, replace_keys
+from ticketlake.incremental.merging import Appended, add_to_totals, replace_keys
 from ticketlake.operators.joins import join_splitting_skew
 from ticketlake.operators.sessions import join_spans, slot_spans
 from ticketlake.operators.timeline import running_totals
@@ -23,6 +23,8 @@ from ticketlake.workspace import materialize
 
 PLATE_BURSTS = "live/plate_bursts"
 OWNER_MATCHES = "live/owner_matches"
+PLATE_SPANS = "state/plate_spans"
+PLATE_ARRIVALS = "state/plate_arrivals"
 BURST_GAP = HOUR
 
 _PLATE = "license_plate"
@@ -32,13 +34,13 @@ def keep_plate_bursts(
     lake: Lakehouse, raw_tickets: DataFrame, every: str | None = None
 ) -> StreamingQuery:
     """Keep the runs of a plate's tickets at most an hour apart. A late one may extend or join runs."""
-    spans, bursts = lake.table("state/plate_spans"), lake.table(PLATE_BURSTS)
+    spans, bursts = lake.table(PLATE_SPANS), lake.table(PLATE_BURSTS)
 
     def apply_batch(tickets: DataFrame, load: str) -> None:
-        spans.append(slot_spans(tickets, _PLATE, "ticket_time", BURST_GAP, *count_and_fees()), load)
-        earlier, added = spans.split_at(load)
-        plates = added.select(_PLATE).distinct()
-        history = added.unionByName(join_splitting_skew(earlier, plates, _PLATE))
+        slots = slot_spans(tickets, _PLATE, "ticket_time", BURST_GAP, *count_and_fees())
+        batch = Appended(spans, slots, _PLATE, load)
+        plates = batch.added.select(_PLATE).distinct()
+        history = batch.added.unionByName(join_splitting_skew(batch.earlier(batch.added), plates, _PLATE))
         runs = join_spans(history, _PLATE, BURST_GAP).where("start_time < end_time")
         replace_keys(bursts, plates, runs, load)
 
@@ -104,14 +106,14 @@ def keep_owner_matches(
 
     A stream-to-stream join would hold every row for ever and emit every pair of a hot plate.
     """
-    arrivals, matches = lake.table("state/plate_arrivals"), lake.table(OWNER_MATCHES)
+    arrivals, matches = lake.table(PLATE_ARRIVALS), lake.table(OWNER_MATCHES)
     tickets = clean_tickets(raw_tickets).select(_PLATE, "landed_at", "ticket_fee")
     registrations = clean_automobiles(raw_automobiles).select(_PLATE, "landed_at", "person_id")
 
     def apply_batch(batch: DataFrame, load: str) -> None:
         grouped = batch.groupBy(_PLATE, "landed_at", "person_id")
-        arrivals.append(grouped.agg(F.count("*").alias("rows"), *sums("ticket_fee")), load)
-        add_to_totals(matches, _new_pairs(*arrivals.split_at(load)), ["person_id"], load)
+        new = Appended(arrivals, grouped.agg(F.count("*").alias("rows"), *sums("ticket_fee")), _PLATE, load)
+        add_to_totals(matches, _new_pairs(new.earlier(new.added), new.added), ["person_id"], load)
 
     both = tickets.unionByName(registrations, allowMissingColumns=True)
     return start_stream(both, matches, apply_batch, every)
@@ -122,7 +124,7 @@ def stream_plate_bursts(
 ) -> DataFrame:
     """Stream the tickets and flag plates ticketed again within the hour, a sign of double ticketing."""
     data, lake = Dataset(spark, data_dir), Lakehouse.at(spark, table_root)
-    return backfill(lake, PLATE_BURSTS, keep_plate_bursts, ticket_history(data))
+    return backfill(lake, [PLATE_SPANS, PLATE_BURSTS], keep_plate_bursts, ticket_history(data))
 
 
 def stream_ticket_owner_match(
@@ -134,4 +136,4 @@ def stream_ticket_owner_match(
     """
     data, lake = Dataset(spark, data_dir), Lakehouse.at(spark, table_root)
     histories = ticket_history(data), data.raw(AUTOMOBILES).drop("vin", "color")
-    return backfill(lake, OWNER_MATCHES, keep_owner_matches, *histories)
+    return backfill(lake, [PLATE_ARRIVALS, OWNER_MATCHES], keep_owner_matches, *histories)

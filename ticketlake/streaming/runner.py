@@ -5,26 +5,23 @@ micro-batch is committed to its tables under its own number, so a batch that Spa
 restart changes nothing.
 """
 
-from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
+import uuid
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from ticketlake.incremental.loads import split_by_arrival
+from ticketlake.incremental.loads import loads_so_far
 from ticketlake.plans.cleaning import PARSERS
 from ticketlake.plans.dataset import Dataset
 from ticketlake.sources.entities import TICKETS
-from ticketlake.sources.filesystem import Folder, TemporaryFolder
+from ticketlake.sources.filesystem import Folder
 from ticketlake.sources.tables import Lakehouse, Table
-from ticketlake.workspace import run_together, short_lived_intermediates
+from ticketlake.workspace import short_lived_intermediates
 
 BATCH_BYTES = 64 * 2**30
 BACKFILL_CUTS = (2022, 2023)
 
-# Files that are read once don't repay dictionaries, and small row groups let more tasks share them.
-_READ_ONCE = {"parquet.enable.dictionary": False, "parquet.block.size": 8 * 2**20}
-
 _PARTITIONS = "spark.sql.shuffle.partitions"
 _STORE = "spark.sql.streaming.stateStore.providerClass"
 _ON_DISK = {
@@ -45,19 +42,14 @@ def growing_state(spark: SparkSession) -> dict[str, str]:
     return {name: value for name, value in settings.items() if spark.conf.get(name, None) is None}
 
 
-@contextmanager
-def _changed(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    before = {name: spark.conf.get(name, None) for name in settings}
-    try:
-        for name, value in settings.items():
-            spark.conf.set(name, value)
-        yield
-    finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
+def session_with(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A copy of the session with some settings changed, for streams that are read from it."""
+    session = spark.newSession()
+    inherited = session.conf.getAll
+    for name, value in {**spark.conf.getAll, **settings}.items():
+        if inherited.get(name) != value and session.conf.isModifiable(name):
+            session.conf.set(name, value)
+    return session
 
 
 def start_stream(
@@ -66,27 +58,28 @@ def start_stream(
     apply_batch: Callable[[DataFrame, str], object],
     every: str | None,
     output_mode: str = "append",
-    settings: Mapping[str, str] | None = None,
+    feed: str = "batch",
 ) -> StreamingQuery:
     """Call ``apply_batch(batch, load)`` on each micro-batch.
 
-    The job runs ``every`` given interval, or without one until it has caught up. Its checkpoint
-    lies inside its main ``table``, so the two can't be separated. ``settings`` hold for this query
-    alone, which copies the session's as it starts.
+    The job runs ``every`` given interval, or without one until it has caught up. Its checkpoint lies
+    with the marks of its main ``table``, so the two can't be separated. Streams that write to one
+    table need a ``feed`` name each.
     """
 
     def apply_numbered(batch: DataFrame, number: int) -> None:
         with short_lived_intermediates():
-            apply_batch(batch, f"batch-{number}")
+            apply_batch(batch, f"{feed}-{number}")
 
+    # A table that is built anew gets another path, which the old state's upkeep cannot write into.
+    checkpoints = f"checkpoints/{feed}"
+    (checkpoint,) = Folder(table.spark, table.notes_path).names(checkpoints) or [uuid.uuid4().hex]
     writer = (
         stream.writeStream.outputMode(output_mode)
         .foreachBatch(apply_numbered)
-        .option("checkpointLocation", f"{table.path}/_checkpoint")
+        .option("checkpointLocation", f"{table.notes_path}/{checkpoints}/{checkpoint}")
     )
-    writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    with _changed(stream.sparkSession, settings or {}):
-        return writer.start()
+    return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()
 
 
 def ticket_history(data: Dataset, *further: str) -> DataFrame:
@@ -95,37 +88,30 @@ def ticket_history(data: Dataset, *further: str) -> DataFrame:
 
 
 def backfill(
-    lake: Lakehouse, table: str, job: Callable[..., StreamingQuery], *histories: DataFrame
+    lake: Lakehouse,
+    tables: Sequence[str],
+    job: Callable[..., StreamingQuery],
+    *histories: DataFrame,
+    fixed: Sequence[DataFrame] = (),
+    settings: Mapping[str, str] | None = None,
 ) -> DataFrame:
-    """Stream stored rows through ``job(lake, *streams)`` in their order of arrival; give ``table``.
+    """Stream stored rows through ``job(lake, *streams)`` in their order of arrival.
 
-    Each history is delivered load by load to an inbox folder beside the table. After each delivery
-    the job catches up and stops, to resume from its checkpoint. No load is delivered twice, so an
-    interrupted backfill is simply run again.
+    ``tables`` are all that the job keeps, and the last is returned. Each load that is new goes to an
+    inbox beside it; the job then catches up and stops, to resume from its checkpoint. So a backfill is
+    simply run again after an interruption, or when the histories or the job's ``fixed`` input change.
     """
-    spark = lake.spark
-    inbox_path = f"{lake.table(table).path}/inbox"
-    inbox, staging = Folder(spark, inbox_path), TemporaryFolder(spark, lake.root, "staging")
-    loads = [split_by_arrival(rows, BACKFILL_CUTS) for rows in histories]
-    due = {
-        f"{source}/{load}": rows
-        for source, parts in enumerate(loads)
-        for load, rows in parts.items()
-        if not inbox.exists(f"{source}/{load}")
-    }
-
-    def stage(name: str) -> None:
-        due[name].write.options(**_READ_ONCE).parquet(f"{staging.path}/{name}")
-
-    def stream(source: int) -> DataFrame:
-        reader = spark.readStream.options(recursiveFileLookup=True, maxBytesPerTrigger=BATCH_BYTES)
-        return reader.schema(histories[source].schema).parquet(f"{inbox_path}/{source}")
-
-    run_together(spark, stage, due)
-    for load in loads[0]:
-        for name in due:
-            if name.endswith(f"/{load}"):
-                staging.hand_over(name, inbox)
-        job(lake, *map(stream, range(len(histories)))).awaitTermination()
-    staging.remove_early()
-    return lake.read(table)
+    kept = [lake.table(name) for name in tables]
+    loads = loads_so_far(kept, histories, BACKFILL_CUTS, fixed)
+    inboxes = [Table(lake.spark, f"{kept[-1].notes_path}/inbox/{source}") for source in range(len(histories))]
+    session = session_with(lake.spark, settings) if settings else lake.spark
+
+    def stream(inbox: Table, rows: DataFrame) -> DataFrame:
+        return session.readStream.options(maxBytesPerTrigger=BATCH_BYTES).schema(rows.schema).parquet(inbox.path)
+
+    due = [load for load in loads if not inboxes[-1].has_load(load)]
+    for load in due or list(loads)[-1:]:
+        for inbox, rows in zip(inboxes, loads[load]):
+            inbox.append(rows, load)
+        job(lake, *map(stream, inboxes, histories)).awaitTermination()
+    return kept[-1].read()

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from ticketlake.plans.cleaning import CLEANERS, with_keys
 from ticketlake.plans.dataset import Dataset
 from ticketlake.sources.entities import AUTOMOBILES, PEOPLE, TICKETS, Entity
+from ticketlake.sources.landing import read_landing
 
 
 def before_and_after(raw: DataFrame, entity: Entity, inputs: list[str], *outputs: str) -> DataFrame:
@@ -95,6 +96,5 @@ def cast_int(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cast_boolean(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Show how the ticket files' spellings of the zone flags are read."""
-    files = TICKETS.files_in(spark, landing_dir)
     flags = ["school_zone_ind", "work_zone_ind"]
-    return before_and_after(TICKETS.rows(files), TICKETS, flags, *flags)
+    return before_and_after(TICKETS.rows(read_landing(spark, landing_dir)), TICKETS, flags, *flags)

@@ -1,34 +1,40 @@
 """From files to stored rows."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ticketlake.incremental.loads import split_by_arrival
-from ticketlake.plans.bronze import check_files, file_entity
+from ticketlake.plans.bronze import check_files
 from ticketlake.plans.dataset import Dataset
-from ticketlake.plans.jobs import refresh_layers
+from ticketlake.plans.jobs import refresh_layers, store_members
 from ticketlake.plans.outcome import outcome_table
 from ticketlake.plans.silver import silver_automobiles
 from ticketlake.quality.files import TYPED_PEOPLE, people_column_types
 from ticketlake.sources.archives import delivered_files, unpack
-from ticketlake.sources.entities import AUTOMOBILES, PEOPLE, TICKETS, Entity
-from ticketlake.sources.landing import read_archives, read_landing, spread
+from ticketlake.sources.entities import AUTOMOBILES, ENTITIES, PEOPLE, TICKETS, Entity
+from ticketlake.sources.landing import Landing, file_text, read_archives, read_landing
 from ticketlake.sources.tables import Lakehouse
 
 
-def _with_origin(files: DataFrame, entity: Entity) -> DataFrame:
-    return entity.records(files).select("file_name", *entity.fields())
+def _with_origin(landing: Landing, entity: Entity) -> DataFrame:
+    return entity.read(landing).records.select("file_name", *entity.fields())
 
 
 def scan_by_pattern(spark: SparkSession, landing_dir: str) -> DataFrame:
     """List the landed files that each entity's name pattern picks."""
-    files = read_landing(spark, landing_dir)
-    return files.select(file_entity(), "file_name", "size_bytes").dropna()
+    landing = read_landing(spark, landing_dir)
+    picked = (
+        landing.files(entity.file_pattern).select(F.lit(entity.name).alias("entity"), "file_name", "size_bytes")
+        for entity in ENTITIES
+    )
+    return reduce(DataFrame.union, picked)
 
 
 def scan_csv(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Show each person record with the CSV file that it came from."""
-    return _with_origin(PEOPLE.files_in(spark, landing_dir), PEOPLE)
+    return _with_origin(read_landing(spark, landing_dir), PEOPLE)
 
 
 def scan_csv_inferred(spark: SparkSession, landing_dir: str) -> DataFrame:
@@ -40,12 +46,12 @@ def scan_csv_inferred(spark: SparkSession, landing_dir: str) -> DataFrame:
 
 def scan_xml(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Show each automobile record with the XML file that it came from."""
-    return _with_origin(AUTOMOBILES.files_in(spark, landing_dir), AUTOMOBILES)
+    return _with_origin(read_landing(spark, landing_dir), AUTOMOBILES)
 
 
 def scan_json(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Show each ticket envelope's status, number of records and field names."""
-    return check_files(TICKETS.files_in(spark, landing_dir), [TICKETS]).select(
+    return check_files({TICKETS: TICKETS.read(read_landing(spark, landing_dir))}).select(
         "file_name",
         "status",
         "records",
@@ -55,36 +61,37 @@ def scan_json(spark: SparkSession, landing_dir: str) -> DataFrame:
 
 def explode_records(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Show each element of the ticket envelopes as JSON text, with its file and position."""
-    elements = F.posexplode(TICKETS.parse_file()).alias("position", "record")
-    records = TICKETS.files_in(spark, landing_dir).select("file_name", elements)
-    return records.withColumn("record", F.to_json("record"))
+    files = read_landing(spark, landing_dir).files(TICKETS.file_pattern)
+    elements = TICKETS.file_format.elements(file_text(F.col("content")))
+    return files.select("file_name", F.posexplode(elements).alias("position", "record"))
 
 
 def flatten_struct(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Show each ticket record's fields as columns, with the JSON file that it came from."""
-    return _with_origin(TICKETS.files_in(spark, landing_dir), TICKETS)
+    return _with_origin(read_landing(spark, landing_dir), TICKETS)
 
 
 def scan_archives(spark: SparkSession, archive_dir: str) -> DataFrame:
     """Show how many files and bytes each archive unpacks to, or why it can't be read."""
-    return (
-        unpack(spread(read_archives(spark, archive_dir)))
-        .groupBy("archive_name", "error")
-        .agg(F.count("member").alias("files"), F.sum("size_bytes").alias("total_bytes"))
+    archives = read_archives(spark, archive_dir)
+    unpacked = unpack(archives).groupBy("archive_name").agg(
+        F.max("error").alias("error"), F.count("member").alias("files"), F.sum("size_bytes").alias("total_bytes")
     )
+    counted = {name: F.when(F.col("error").isNull(), F.col(name)) for name in ("files", "total_bytes")}
+    return archives.select("archive_name").join(unpacked.withColumns(counted), "archive_name", "left").fillna(0)
 
 
 def union_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Concatenate the automobile records of all loose and zipped files, keeping duplicates."""
-    zipped = delivered_files(unpack(spread(read_archives(spark, data_dir))))
-    loose = AUTOMOBILES.files_in(spark, data_dir)
+    zipped = delivered_files(store_members(Lakehouse.at(spark), read_archives(spark, data_dir)))
+    loose = read_landing(spark, data_dir)
     return _with_origin(loose, AUTOMOBILES).union(_with_origin(zipped, AUTOMOBILES))
 
 
 def table_overwrite(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the automobiles known before 2023, replace them with all, and show the table."""
     automobiles, lake = Dataset(spark, data_dir).automobiles, Lakehouse.at(spark)
-    earlier, _ = split_by_arrival(automobiles, [2023]).values()
+    earlier, _ = split_by_arrival(automobiles, [2023])
     lake.store("silver/automobiles", earlier)
     return lake.store("silver/automobiles", automobiles)
 
