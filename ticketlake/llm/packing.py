@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from ticketlake.llm.arrays import binary_runs, offsets_of, run_indices
 from ticketlake.llm.columns import shuffle_partitions
-from ticketlake.llm.tokens import Vocabulary, encode_batches
+from ticketlake.llm.tokens import Vocabulary, task_encoder
 from ticketlake.workspace import materialize
 
 PIECES_PER_POOL = 16_384
@@ -50,9 +50,10 @@ def cut_pieces(docs: DataFrame, vocabulary: Vocabulary, max_tokens: int = Capaci
     A null or empty text is the end id alone. Each repeated row gives its own pieces, a null id is
     kept, and other columns are ignored.
     """
+    encode = task_encoder(docs.sparkSession, vocabulary)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows, ids, offsets in encode_batches(batches, vocabulary):
+        for rows, ids, offsets in encode(batches):
             totals = np.diff(offsets)
             counts = -(-totals // max_tokens)
             owner = np.repeat(np.arange(len(totals)), counts)

@@ -24,7 +24,7 @@ from ticketlake.llm.arrays import binary_runs, flat_bytes, offsets_of
 from ticketlake.llm.columns import shuffle_partitions
 from ticketlake.llm.files import new_file, new_folder, open_file, read_ranges
 from ticketlake.llm.ordering import range_number, range_starts
-from ticketlake.llm.tokens import ID_TYPE, Vocabulary, encode_batches
+from ticketlake.llm.tokens import ID_TYPE, Vocabulary, encode_batches, task_encoder
 from ticketlake.sources.filesystem import Folder
 
 MAGIC = b"TOKZDIC1"
@@ -154,10 +154,12 @@ def _train_dictionary(texts: DataFrame, vocabulary: Vocabulary, id_type: np.dtyp
 
 
 def _compressed(texts: DataFrame, vocabulary: Vocabulary, id_type: np.dtype, dictionary: bytes) -> DataFrame:
+    encode = task_encoder(texts.sparkSession, vocabulary)
+
     def compress(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shared = zstandard.ZstdCompressionDict(dictionary)
         packer = zstandard.ZstdCompressor(_LEVEL, shared, write_checksum=True, write_dict_id=False)
-        for rows, ids, offsets in encode_batches(batches, vocabulary):
+        for rows, ids, offsets in encode(batches):
             narrow = ids.astype(id_type)
             frames = [packer.compress(narrow[start:end].tobytes()) for start, end in pairwise(offsets.tolist())]
             yield pa.record_batch(

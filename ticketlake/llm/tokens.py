@@ -1,19 +1,20 @@
 """Token ids for many texts at once, from a file of the ``tokenizers`` library.
 
 Most words of a corpus are repeats. Texts are therefore cut where the tokenizer would cut them anyway,
-and a task tokenizes each distinct word once. The ids are those of the whole text.
+and a worker tokenizes each distinct word once. The ids are those of the whole text.
 """
 
 import os
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass, field
-from itertools import chain
+from itertools import chain, repeat
 from pathlib import Path
-from struct import pack
+from string import punctuation
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from ticketlake.llm.arrays import binary_runs, flat_bytes, offsets_of, run_indices, slices
@@ -21,10 +22,12 @@ from ticketlake.llm.arrays import binary_runs, flat_bytes, offsets_of, run_indic
 ID_TYPE = np.dtype("<u4")
 
 _SLICE_BYTES = 2 << 20
-_WORDS_PER_CALL = 1024
-_MEMO_BYTES = 96 << 20
+_WORDS_PER_CALL = 128
+_MEMO_BYTES = 160 << 20
 _BYTES_PER_MEMO_ENTRY = 130
 
+# How byte-level vocabularies write a space and a line feed.
+_OPENERS = ("Ġ", "Ċ")
 # A text with every kind of cut, to find out whether a tokenizer joins tokens across them.
 _PROBE = "It's one of the 12 cafés, e.g. été ici.\n\n  Then \t x,y 한국 말 end.\nU.S. done "
 
@@ -54,62 +57,112 @@ class Encoded(NamedTuple):
 
 
 def encode_batches(batches: Iterable[pa.RecordBatch], vocabulary: Vocabulary) -> Iterator[Encoded]:
-    """Encodes the ``text`` of a task's rows, a few megabytes at a time. Null is the empty text."""
-    encoder = None
-    for batch in batches:
-        encoder = encoder or _Encoder(vocabulary)
-        for part in slices(batch["text"], _SLICE_BYTES):
-            yield Encoded(batch[part], *encoder.encode(batch["text"][part]))
+    """Encodes the ``text`` of some rows, a few megabytes at a time. Null is the empty text."""
+    return _Encoder(vocabulary).encode_batches(batches)
+
+
+def task_encoder(
+    spark: SparkSession, vocabulary: Vocabulary
+) -> Callable[[Iterable[pa.RecordBatch]], Iterator[Encoded]]:
+    """``encode_batches`` for use in tasks.
+
+    A Python worker keeps a broadcast value from one task of a stage to the next. The encoder is put
+    there, so the tokenizer is loaded once per worker and later tasks find most words known.
+    """
+    kept, end_id = spark.sparkContext.broadcast({"definition": vocabulary.definition}), vocabulary.end_id
+
+    def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[Encoded]:
+        if "encoder" not in kept.value:
+            kept.value["encoder"] = _Encoder(Vocabulary(kept.value["definition"], end_id))
+        return kept.value["encoder"].encode_batches(batches)
+
+    return encode
 
 
 class _Encoder:
+    """Remembers the words that it has met: word i has the ids ``_ids[_offsets[i]:_offsets[i + 1]]``."""
+
     def __init__(self, vocabulary: Vocabulary):
         # Spark already runs a task on every core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        self._tokenizer = Tokenizer.from_str(vocabulary.definition)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
+        self._tokenizer = tokenizer = Tokenizer.from_str(vocabulary.definition)
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
         self._end_id = vocabulary.end_id
-        self._memo: dict[str, bytes] = {}
-        self._memo_bytes = 0
+        special = "".join(token.content for token in tokenizer.get_added_tokens_decoder().values())
+        self._marks = bytes(chr(value) in punctuation and chr(value) not in special for value in range(256))
+        self._suffix = getattr(tokenizer.model, "end_of_word_suffix", None)
+        self._is_edge = _word_edges(tokenizer.get_vocab(), self._suffix)
+        self._forget()
         self._by_word = True
-        whole = self._tokenizer.encode(_PROBE, add_special_tokens=False).ids
-        self._by_word = self.encode(pa.array([_PROBE]))[0][:-1].tolist() == whole
+        self._by_word = self.encode(pa.array([_PROBE]))[0][:-1].tolist() == self._tokenize(_PROBE)
+        self._forget()
+
+    def encode_batches(self, batches: Iterable[pa.RecordBatch]) -> Iterator[Encoded]:
+        for batch in batches:
+            for part in slices(batch["text"], _SLICE_BYTES):
+                yield Encoded(batch[part], *self.encode(batch["text"][part]))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         data, bounds = flat_bytes(texts)
-        is_cut = _safe_cuts(data) if self._by_word else np.zeros(len(data) + 1, bool)
+        is_cut = _safe_cuts(data, self._marks) if self._by_word else np.zeros(len(data) + 1, bool)
         is_cut[bounds] = True
         cuts = np.flatnonzero(is_cut)
         words = binary_runs(data, cuts).view(pa.string()).dictionary_encode()
 
-        packed = self._packed_ids(words.dictionary.to_numpy(zero_copy_only=False).tolist())
-        counts = np.fromiter(map(len, packed), np.int64, len(packed)) // ID_TYPE.itemsize
-        which = words.indices.to_numpy()
-        lengths = counts[which]
-        ids = np.frombuffer(b"".join(packed), ID_TYPE)[run_indices(offsets_of(counts)[which], lengths)]
+        slots = self._slots_of(words.dictionary.to_numpy(zero_copy_only=False))
+        starts, which = self._offsets[slots], words.indices.to_numpy()
+        lengths = (self._offsets[slots + 1] - starts)[which]
+        ids = self._ids[run_indices(starts[which], lengths)]
         offsets = offsets_of(lengths)[np.searchsorted(cuts, bounds)]
         return np.insert(ids, offsets[1:], self._end_id), offsets + np.arange(len(offsets))
 
-    def _packed_ids(self, words: list[str]) -> list[bytes]:
-        if self._memo_bytes > _MEMO_BYTES:
-            self._memo, self._memo_bytes = {}, 0
-        packed = list(map(self._memo.get, words))
-        missing = [i for i, ids in enumerate(packed) if ids is None]
-        calls = (missing[at : at + _WORDS_PER_CALL] for at in range(0, len(missing), _WORDS_PER_CALL))
-        encodings = chain.from_iterable(
-            self._tokenizer.encode_batch_fast([words[i] for i in call], add_special_tokens=False)
-            for call in calls
-        )
-        for i, encoding in zip(missing, encodings):
-            ids = encoding.ids
-            packed[i] = self._memo[words[i]] = pack(f"<{len(ids)}I", *ids)
-        self._memo_bytes += sum(_BYTES_PER_MEMO_ENTRY + 2 * len(packed[i]) for i in missing)
-        return packed
-
-
-def _safe_cuts(data: np.ndarray) -> np.ndarray:
-    """Per UTF-8 position, whether a space or line feed follows a word there, or a stop a letter."""
+    def _forget(self) -> None:
+        self._slots: dict[str, int] = {}
+        self._ids, self._offsets = np.empty(0, ID_TYPE), np.zeros(1, np.int64)
+
+    def _slots_of(self, words: np.ndarray) -> np.ndarray:
+        if _BYTES_PER_MEMO_ENTRY * len(self._slots) + 2 * self._ids.nbytes > _MEMO_BYTES:
+            self._forget()
+        slots = np.fromiter(map(self._slots.get, words, repeat(-1)), np.int64, len(words))
+        missing = np.flatnonzero(slots < 0)
+        plain = np.array([word[0] in " \n" and word[1:].isalpha() for word in words[missing]], bool) & self._by_word
+        together, apart = missing[plain], missing[~plain]
+        runs = np.array_split(words[together], len(together) // _WORDS_PER_CALL + 1)
+        ids, counts = zip(*map(self._tokenize_together, runs), self._tokenize_apart(words[apart]))
+
+        new = np.concatenate([together, apart])
+        slots[new] = len(self._slots) + np.arange(len(new))
+        self._slots.update(zip(words[new], slots[new].tolist()))
+        self._offsets = np.append(self._offsets, len(self._ids) + np.cumsum(np.concatenate(counts)))
+        self._ids = np.concatenate([self._ids, *ids])
+        return slots
+
+    def _tokenize_together(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """One call for many plain words, if each then shows exactly one edge to split the ids at."""
+        ids = np.array(self._tokenize("".join(words)), ID_TYPE)
+        edges = np.flatnonzero(self._is_edge[ids])
+        if len(edges) != len(words):
+            return self._tokenize_apart(words)
+        return ids, np.diff(edges, prepend=-1) if self._suffix else np.diff(edges, append=len(ids))
+
+    def _tokenize_apart(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        lists = list(map(self._tokenize, words))
+        return np.fromiter(chain.from_iterable(lists), ID_TYPE), np.fromiter(map(len, lists), np.int64)
+
+    def _tokenize(self, text: str) -> list[int]:
+        return self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
+
+
+def _word_edges(ids: dict[str, int], suffix: str | None) -> np.ndarray:
+    """Per id, whether it ends a word; or, in a vocabulary without such a suffix, whether it opens one."""
+    is_edge = np.zeros(max(ids.values()) + 1, bool)
+    is_edge[list(ids.values())] = [token.endswith(suffix) if suffix else token.startswith(_OPENERS) for token in ids]
+    return is_edge
+
+
+def _safe_cuts(data: np.ndarray, marks: bytes) -> np.ndarray:
+    """Per UTF-8 position, whether a space or line feed follows a word there, or one of ``marks`` a letter."""
     size = len(data)
     is_cut = np.zeros(size + 3, bool)
     is_cut[1 : size + 1] = (data > 0x20) & (data < 0x7F)
@@ -119,5 +172,5 @@ def _safe_cuts(data: np.ndarray) -> np.ndarray:
     is_cut[:size] &= (data == ord(" ")) | (data == ord("\n"))
     lowered = data[:-1] | 0x20
     after_letter = (lowered >= ord("a")) & (lowered <= ord("z"))
-    is_cut[1:size] |= after_letter & ((data[1:] == ord(".")) | (data[1:] == ord(",")))
+    is_cut[1:size] |= after_letter & np.frombuffer(data[1:].tobytes().translate(marks), bool)
     return is_cut[: size + 1]
