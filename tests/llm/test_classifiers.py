@@ -81,6 +81,7 @@ def test_four_grades_share_their_weights(spark):
     insults = {0: [], 1: ["grumbly"], 2: ["snarkle"], 5: ["VEXTROG!"]}
     grades = rng.choices(list(insults), [10, 4, 3, 1], k=900)
     rows = [(i, " ".join(words(rng, 60) + insults[grade] * 2), "a") for i, grade in enumerate(grades)]
+    buried = (950, " ".join(words(rng, 20_000) + insults[5]), "a")
     docs = documents(spark, rows + odd_rows())
     given = [*enumerate(grades[:600]), (0, grades[0]), (None, 5), (1, None), (9000, 0)]
     labels = documents(spark, given, "doc_id long, g int")
@@ -90,6 +91,7 @@ def test_four_grades_share_their_weights(spark):
     graded = grade_severity(docs, model, toxic_from=2).collect()
     for row, grade in zip(graded[600:], grades[600:] + [0] * len(odd_rows()), strict=True):
         assert (row.grade, row.toxic) == (grade, grade >= 2) and row.severity == pytest.approx(grade, abs=0.4)
+    assert grade_severity(documents(spark, [buried]), model).first().toxic
 
 
 @pytest.mark.parametrize(("labels", "grade"), [([], 0), ([(1, 3)], 3)], ids=["no labels", "one grade"])

@@ -28,8 +28,9 @@ from ticketlake.llm.linear import (
 from ticketlake.llm.words import LETTERS_AND_DIGITS, Words, scramble
 
 _STEM_BYTES = 5
-# A feature's value is its count per 200 words, damped in short texts, and 2 at most.
-_RATE_WORDS, _DAMPING_WORDS, _TOP_RATE = 200, 100, 2
+# A feature's value is its count per 200 words, damped in short texts. It is held within a range, so that
+# a long text cannot dilute an insult away, nor one repeated word outweigh all others.
+_RATE_WORDS, _DAMPING_WORDS, _RATE_RANGE = 200, 100, (0.5, 2)
 _PRIOR_TEXTS = 5
 _WEIGHT_PENALTY, _THRESHOLD_PENALTY = 0.003, 0.001
 _STEPS = 50
@@ -65,7 +66,7 @@ def text_features(texts: pa.Array) -> Features:
     stems = scramble(words.span_hashes(words.starts, np.minimum(words.ends, words.starts + _STEM_BYTES)))
     counts = Features.counted(np.column_stack([words.hashes, stems]).ravel(), 2 * words.offsets)
     rates = counts.scaled(_RATE_WORDS / (words.counts + _DAMPING_WORDS))
-    return rates._replace(values=np.minimum(rates.values, _TOP_RATE))
+    return rates._replace(values=rates.values.clip(*_RATE_RANGE))
 
 
 def fit_severity(docs: DataFrame, labels: DataFrame, bound: SampleBound = SampleBound()) -> SeverityModel:
