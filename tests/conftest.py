@@ -16,6 +16,7 @@ def spark(tmp_path_factory) -> SparkSession:
         session_builder("ticketlake-tests")
         .master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
+        .config("spark.ticketlake.buckets", "3")
         .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("scratch")))
         .config("spark.driver.memory", "4g")
         .config("spark.ui.enabled", "false")
