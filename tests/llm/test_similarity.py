@@ -100,6 +100,17 @@ def test_a_dense_group_is_connected_by_linear_work(spark):
     findings.unpersist()
 
 
+def test_texts_that_share_only_a_passage_leave_their_crowded_cells(spark):
+    rng = random.Random(4)
+    passage = words(rng, 150)
+    texts = [" ".join(passage + words(rng, 50)) for _ in range(1000)]
+    docs = documents(spark, [(i, text, "a") for i, text in enumerate([*texts, f"{texts[0]} again"])])
+    joined = BandJoin.of(docs, fingerprint(F.col("text")), Banding(24, 5), Similarity(), block_texts=20)
+    assert joined.members.count() > 900
+    assert joined.places.where("is_crowded").select("node").distinct().count() == 2
+    assert_rows(joined.verify_all().select("match_id", "links"), [(0, 1), (1000, 1)])
+
+
 def test_closest_matches_are_verified(spark, truth):
     def wanted(i: int) -> tuple:
         rows = truth.rows

@@ -5,6 +5,9 @@ its smallest node, its *anchor*. Near copies share many buckets with the same an
 an anchor form one *cell*, and a text travels once per cell rather than once per band. A cell is dealt
 into *blocks* of bounded size; nearly all have just one. A task takes a *tile* of two blocks, verifies
 its colliding pairs on their full shingle sets, and returns a summary per node.
+
+Boilerplate crowds a cell with texts that are not alike. So before a cell is given several blocks, the
+nodes that have too many shingles of their own to reach the threshold with anyone leave it.
 """
 
 from collections.abc import Iterator
@@ -16,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from ticketlake.llm.arrays import slices
 from ticketlake.llm.columns import digest, shuffle_partitions, text_or_empty
 from ticketlake.llm.minhash import Banding, Similarity
 from ticketlake.llm.ordering import position
@@ -51,8 +55,8 @@ class BandJoin:
     documents: DataFrame  # doc_id, digest
     nodes: DataFrame  # node, digest, copies, and the doc_id and position of the first copy
     members: DataFrame  # the nodes that collide, with their text and their anchor in each band
+    places: DataFrame  # node, cell, and the share of a block that the node takes
     similarity: Similarity
-    block_texts: int
 
     @classmethod
     def of(
@@ -71,15 +75,9 @@ class BandJoin:
         nodes = materialize(folded.withColumn("node", F.monotonically_increasing_id()), "nodes")
         colliding = materialize(nodes.drop("bands").join(_anchors(nodes, banding.bands), "node"), "anchors")
         members = docs.select(*row_key(), text_or_empty().alias("text")).join(colliding, ROW_KEY)
-        seats = F.greatest(F.octet_length("text") / _BYTES_PER_SEAT, F.lit(1))
-        members = members.dropDuplicates(ROW_KEY).withColumn("seats", seats).drop(*ROW_KEY)
-        return cls(
-            banded.select("doc_id", "digest"),
-            nodes.drop("bands"),
-            materialize(members, "members"),
-            similarity,
-            block_texts,
-        )
+        members = materialize(members.dropDuplicates(ROW_KEY).drop(*ROW_KEY), "members")
+        places = materialize(_places(members, similarity, block_texts), "places")
+        return cls(banded.select("doc_id", "digest"), nodes.drop("bands"), members, places, similarity)
 
     def per_document(self, per_node: DataFrame) -> DataFrame:
         """``per_node``, which has a row for each ``digest``, repeated for each of its documents."""
@@ -87,20 +85,20 @@ class BandJoin:
 
     def verify_all(self) -> DataFrame:
         """Every colliding pair. The work grows with the square of a cell's blocks."""
-        return self._verify_unsettled(self._places().withColumn("settled", F.lit(False)))
+        return self._verify_unsettled(self.places.withColumn("settled", F.lit(False)))
 
     def verify_adjacent(self) -> DataFrame:
         """Each block with itself and the next: linear work that connects a dense group of any size."""
         block = _block(F.col("blocks"))
         others = F.sequence(F.greatest(block - 1, F.lit(0)), F.least(block + 1, F.col("blocks") - 1))
-        return self._verify(join_splitting_skew(self._places(), self._cells(), "cell"), block, others)
+        return self._verify(join_splitting_skew(self.places, _cells(self.places), "cell"), block, others)
 
     def verify_rest(self, labels: DataFrame) -> DataFrame:
         """All pairs that could still join two of the components ``labels`` that ``verify_adjacent`` gave.
 
         Nodes of a cell's largest component need not meet each other again.
         """
-        places = join_splitting_skew(self._places(), self._cells().where("blocks > 2"), "cell")
+        places = join_splitting_skew(self.places, _cells(self.places).where("blocks > 2"), "cell")
         labelled = places.join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))
         labelled = materialize(labelled, "places")
         sizes = labelled.groupBy("cell", "component").count()
@@ -108,22 +106,11 @@ class BandJoin:
         compared = join_splitting_skew(labelled, largest, "cell")
         return self._verify_unsettled(compared.withColumn("settled", F.col("component") == F.col("largest")))
 
-    def _places(self) -> DataFrame:
-        cells = F.array_distinct(F.array_compact("anchors"))
-        return self.members.select("node", "seats", F.explode(cells).alias("cell"))
-
-    def _blocks_for(self, which: Column) -> Column:
-        shares = F.least(F.col("seats") / self.block_texts, F.lit(1)).cast("decimal(18, 12)")
-        return F.ceil(F.sum(F.when(which, shares).otherwise(0))).cast("long")
-
-    def _cells(self) -> DataFrame:
-        return self._places().groupBy("cell").agg(self._blocks_for(F.lit(True)).alias("blocks"))
-
     def _verify_unsettled(self, places: DataFrame) -> DataFrame:
         """Open blocks are numbered first. They meet all blocks, and settled blocks meet only them."""
         settled, opened, closed = F.col("settled"), F.col("open_blocks"), F.col("settled_blocks")
         cells = places.groupBy("cell").agg(
-            self._blocks_for(~settled).alias("open_blocks"), self._blocks_for(settled).alias("settled_blocks")
+            _blocks_for(~settled).alias("open_blocks"), _blocks_for(settled).alias("settled_blocks")
         )
         block = F.when(settled, opened + _block(closed)).otherwise(_block(opened))
         others = F.sequence(F.lit(0), F.when(settled, opened).otherwise(opened + closed) - 1)
@@ -138,7 +125,7 @@ class BandJoin:
         routes = places.select("node", "cell", block.alias("block"), F.explode(others).alias("other"))
         routes = routes.withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
         tile = ["cell", "low", "high"]
-        sent = routes.join(self.members, "node").drop("other", "seats")
+        sent = routes.join(self.members, "node").drop("other")
         spread = sent.repartition(shuffle_partitions(sent), *tile)
         return spread.groupBy(tile).applyInArrow(verify_tile, from_arrow_schema(_FINDINGS))
 
@@ -147,6 +134,42 @@ def _block(blocks: Column) -> Column:
     return F.pmod(F.xxhash64("cell", "node"), blocks)
 
 
+def _blocks_for(which: Column) -> Column:
+    return F.ceil(F.sum(F.when(which, F.col("share")).otherwise(0))).cast("long")
+
+
+def _cells(places: DataFrame) -> DataFrame:
+    return places.groupBy("cell").agg(_blocks_for(F.lit(True)).alias("blocks"))
+
+
+def _places(members: DataFrame, similarity: Similarity, block_texts: int) -> DataFrame:
+    """Shares are decimals, so that a task that runs again adds them up to the same number of blocks."""
+    seats = F.greatest(F.octet_length("text") / _BYTES_PER_SEAT, F.lit(1))
+    share = F.least(seats / block_texts, F.lit(1)).cast("decimal(18, 12)").alias("share")
+    places = members.select("node", share, F.explode(F.array_distinct(F.array_compact("anchors"))).alias("cell"))
+    sizes = _cells(places).select("cell", (F.col("blocks") > 1).alias("is_crowded"))
+    marked = materialize(join_splitting_skew(places, sizes, "cell"), "crowds")
+    loners = _loners(members.join(marked.where("is_crowded"), "node", "left_semi"), similarity)
+    return marked.join(loners.withColumn("is_crowded", F.lit(True)), ["node", "is_crowded"], "left_anti")
+
+
+def _loners(members: DataFrame, similarity: Similarity) -> DataFrame:
+    """The nodes of whose shingles all other ``members`` together have less than the threshold's share."""
+
+    def shingled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in (batch[part] for batch in batches for part in slices(batch["text"])):
+            hashes, shingle, text = _shingle_sets(rows["text"], similarity.shingle_words)
+            columns = rows["node"].take(text), np.bincount(text)[text], hashes.view(np.int64)[shingle]
+            yield pa.record_batch(list(columns), ["node", "size", "shingle"])
+
+    shingles = members.select("node", "text").mapInArrow(shingled, "node long, size long, shingle long")
+    holders = shingles.groupBy("shingle").agg(
+        F.count("*").alias("texts"), F.min("node").alias("node"), F.min("size").alias("size")
+    )
+    own = holders.where("texts = 1").groupBy("node", "size").count()
+    return own.where((F.col("size") - F.col("count")) / F.col("size") < similarity.threshold).select("node")
+
+
 def _anchors(nodes: DataFrame, bands: int) -> DataFrame:
     """``(node, anchors)`` for nodes that collide; an anchor is null where a node has its bucket alone."""
     entries = nodes.select("node", F.posexplode("bands").alias("band", "bucket"))
@@ -194,12 +217,17 @@ def _first_collide_in(cell: int, left: np.ndarray, right: np.ndarray) -> np.ndar
     return same.any(axis=2) & np.take_along_axis(left == cell, same.argmax(axis=2), axis=1)
 
 
-def _jaccard(texts: pa.Array, left: np.ndarray, right: np.ndarray, shingle_words: int) -> np.ndarray:
-    """The Jaccard similarity of each left text's shingle set with each right one's."""
+def _shingle_sets(texts: pa.Array, shingle_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct shingle hashes, and the sorted distinct pairs of a place among them and a text."""
     hashes, offsets = Words(texts).ngrams(shingle_words)
-    _, shingle = np.unique(hashes, return_inverse=True)
+    distinct, shingle = np.unique(hashes, return_inverse=True)
     entries = np.sort(shingle * len(texts) + np.repeat(np.arange(len(texts)), np.diff(offsets)))
-    shingle, text = np.divmod(entries[np.diff(entries, prepend=-1) > 0], len(texts))
+    return distinct, *np.divmod(entries[np.diff(entries, prepend=-1) > 0], len(texts))
+
+
+def _jaccard(texts: pa.Array, left: np.ndarray, right: np.ndarray, shingle_words: int) -> np.ndarray:
+    """The Jaccard similarity of each left text's shingle set with each right one's."""
+    _, shingle, text = _shingle_sets(texts, shingle_words)
     sizes = np.bincount(text)
     common = np.zeros((len(left), len(right)))
     for incidence in _shared_incidence(shingle, text, len(texts)):
