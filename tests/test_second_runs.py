@@ -1,6 +1,7 @@
 """A merge or stream that runs again on its table root equals a fresh run, whatever has been added."""
 
 import shutil
+from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
 
@@ -45,17 +46,35 @@ def assert_is_current(spark, tmp_path, query, result, tables) -> None:
         assert rows_of(result) == rows_of(query(spark, whole))
 
 
-@pytest.mark.parametrize("name", JOBS)
-def test_new_files_are_taken_once(spark, lake, tmp_path, tables, name):
-    query = QUERIES[name]
+def run_three_times(spark, tmp_path, tables, query) -> None:
+    root = str(tmp_path / "tables")
     for half in (0, 1):
         data_dir = deliver(tmp_path, f"half-{half}", {table: rows[half::2] for table, rows in tables.items()})
-        query(spark, data_dir, lake.root)
+        query(spark, data_dir, root)
     stored = set(tmp_path.glob("tables/**/*.parquet"))
-    assert_is_current(spark, tmp_path, query, query(spark, data_dir, lake.root), tables)
+    assert_is_current(spark, tmp_path, query, query(spark, data_dir, root), tables)
     assert set(tmp_path.glob("tables/**/*.parquet")) == stored
 
 
+@pytest.fixture(scope="module")
+def reruns(spark, tmp_path_factory, tables) -> dict[str, Future]:
+    """The jobs mostly wait on tiny stages, so they run side by side."""
+
+    def start(name: str) -> Future:
+        return pool.submit(run_three_times, spark, tmp_path_factory.mktemp(name), tables, QUERIES[name])
+
+    with ThreadPoolExecutor(6) as pool:
+        # A session's first stream sets up PySpark's callbacks, which two must not do at once.
+        first = start("stream_monthly_counts")
+        first.exception()
+        return {name: first if name == "stream_monthly_counts" else start(name) for name in JOBS}
+
+
+@pytest.mark.parametrize("name", JOBS)
+def test_new_files_are_taken_once(reruns, name):
+    reruns[name].result()
+
+
 def test_a_rewritten_export_rebuilds_the_tables(spark, lake, tmp_path, tables):
     query, tickets = QUERIES["stream_monthly_counts"], tables["speeding_tickets"]
     for rows in (tickets[:100], tickets[50:]):
