@@ -33,3 +33,10 @@ def test_listing_and_mistakes(spark, tmp_path, capsys):
     assert main(["query", "nonsense", "--data", str(tmp_path)], spark) == 1
     assert main(["query", "top_months", "--data", str(tmp_path), "--store", "x"], spark) == 1
     assert main(["run", "--landing", str(tmp_path), "--tables", f"{tmp_path}/t", "--strict"], spark) == 1
+
+
+def test_one_run_shows_the_whole_report(spark, tmp_path, capsys):
+    landing = write_files(tmp_path / "landing", hand_sized())
+    assert main(["run", "--landing", landing, "--tables", str(tmp_path / "tables")], spark) == 0
+    shown = capsys.readouterr().out
+    assert all(f"|{heading}" in shown for heading in ("officers", "months", "spenders", "years", "Q1", "Q2", "Q3"))
