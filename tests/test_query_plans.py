@@ -12,7 +12,7 @@ from ticketlake.catalog import queries_in
 from ticketlake.operators.joins import join_salted, join_splitting_skew
 from ticketlake.plans import answers, gold
 from ticketlake.plans.dataset import Dataset
-from ticketlake.quality.links import near_namesakes
+from ticketlake.quality.links import near_namesakes, ticket_reconciliation
 from ticketlake.reports import officers, owners
 from ticketlake.sources.entities import AUTOMOBILES, TICKETS
 from ticketlake.sources.landing import read_landing
@@ -37,6 +37,11 @@ def test_a_scan_reads_only_the_needed_columns_and_gets_the_key_filters(spark, sm
     assert plan.count("Exchange") == 1
 
 
+@pytest.mark.parametrize("query", [officers.officer_scorecard, ticket_reconciliation], ids=lambda query: query.__name__)
+def test_figures_at_several_grains_come_from_one_scan_of_the_tickets(spark, small_dir, query):
+    assert len(re.findall(r"FileScan parquet \[[^]]*ticket_time", plan_of(query(spark, small_dir)))) == 1
+
+
 def test_rankings_are_cut_before_their_shuffle(spark, small_dir):
     assert "TakeOrderedAndProject" in plan_of(answers.top_officers(spark, small_dir))
     for query in (officers.top_officers_per_month, owners.top_spenders_per_year):

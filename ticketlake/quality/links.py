@@ -2,11 +2,9 @@
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ticketlake.functions.calendar import month_label, utc_date
-from ticketlake.functions.parsing import parse_timestamp
 from ticketlake.functions.text import plate_core
 from ticketlake.operators.joins import join_splitting_skew
 from ticketlake.operators.spelling import edit_signatures
@@ -17,6 +15,7 @@ from ticketlake.plans.billing import (
     plate_totals,
     sums,
 )
+from ticketlake.plans.cleaning import price_tickets
 from ticketlake.plans.dataset import Dataset
 from ticketlake.sources.entities import TICKETS
 from ticketlake.workspace import materialize
@@ -75,41 +74,32 @@ def ticket_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy("license_plate")
         .agg(*sums("copies"))
     )
+    lookup = plate_owners.select(F.lit("plate").alias("link"), F.col("license_plate").alias("key"), "copies")
+    lookup = lookup.union(officer_copies(data.people).select(F.lit("issuer"), "officer_id", "copies"))
 
-    def matched(key: str, lookup: DataFrame) -> DataFrame:
-        totals = data.tickets.groupBy(month, key).agg(*count_and_fees())
-        return join_splitting_skew(totals, lookup, key, "left")
-
-    tickets, fees, copies = F.col("tickets"), F.col("total_fees"), F.col("copies")
-    by_owner = matched("license_plate", plate_owners).select(
-        month,
-        tickets.alias("raw_tickets"),
-        tickets.alias("kept"),
-        F.when(copies > 0, tickets).alias("with_owner"),
-        (tickets * copies).alias("owner_matches"),
-        fees.alias("fees_issued"),
-        (fees * copies).alias("fees_billed"),
-    )
-    by_officer = matched("officer_id", officer_copies(data.people)).select(
-        month,
-        F.when(copies > 0, tickets).alias("with_officer"),
-        (tickets * copies).alias("officer_matches"),
-    )
-    dropped = (
-        data.raw(TICKETS)
-        .where(~TICKETS.has_keys())
-        .select(
-            month_label(utc_date(parse_timestamp(F.col("ticket_time")))).alias(month),
-            F.lit(1).alias("raw_tickets"),
-        )
-    )
+    # One scan serves both links. A ticket that cleaning drops has null keys, which match nothing.
+    plate, issuer = (F.when(TICKETS.has_keys(), F.col(key)) for key in ("license_plate", "officer_id"))
+    links = F.stack(F.lit(2), F.lit("plate"), plate, F.lit("issuer"), issuer).alias("link", "key")
+    linked = price_tickets(data.raw(TICKETS)).select(month, "ticket_fee", links)
+    totals = linked.groupBy(month, "link", "key").agg(*count_and_fees())
+
+    def total(link: str, measure: str, times: Column) -> Column:
+        counted = F.when(F.col("link") == link, F.col(measure) * times.cast("long"))
+        return F.coalesce(F.sum(counted), F.lit(0))
+
+    kept, copies = F.col("key").isNotNull(), F.col("copies")
     return (
-        by_owner.unionByName(by_officer, allowMissingColumns=True)
-        .unionByName(dropped, allowMissingColumns=True)
+        join_splitting_skew(totals, lookup, ["link", "key"], "left")
         .groupBy(month)
         .agg(
-            *sums("raw_tickets", "kept", "with_officer", "officer_matches"),
-            *sums("with_owner", "owner_matches", "fees_issued", "fees_billed"),
+            total("plate", "tickets", F.lit(1)).alias("raw_tickets"),
+            total("plate", "tickets", kept).alias("kept"),
+            total("issuer", "tickets", copies > 0).alias("with_officer"),
+            total("issuer", "tickets", copies).alias("officer_matches"),
+            total("plate", "tickets", copies > 0).alias("with_owner"),
+            total("plate", "tickets", copies).alias("owner_matches"),
+            total("plate", "total_fees", kept).alias("fees_issued"),
+            total("plate", "total_fees", copies).alias("fees_billed"),
         )
     )
 

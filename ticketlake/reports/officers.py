@@ -1,6 +1,6 @@
 """Reports on the people who issue tickets."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ticketlake.functions.calendar import HOUR, utc_date
@@ -8,7 +8,7 @@ from ticketlake.operators.joins import frequent_values, join_salted, join_splitt
 from ticketlake.operators.quantiles import histogram_percentiles
 from ticketlake.operators.ranking import largest_first
 from ticketlake.operators.sessions import join_spans, slot_spans
-from ticketlake.plans.billing import count_and_fees, officer_copies, sums
+from ticketlake.plans.billing import MEASURES, count_and_fees, officer_copies, sums
 from ticketlake.plans.dataset import Dataset
 from ticketlake.plans.gold import count_by_officer
 from ticketlake.workspace import materialize
@@ -23,32 +23,27 @@ def officer_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     data = Dataset(spark, data_dir)
     excess = F.col("recorded_speed").cast("long") - F.col("speed_limit")
-    # Each figure groups by officer and something else first, which spreads a very busy officer.
-    by_day = (
-        data.tickets.groupBy("officer_id", utc_date("ticket_time").alias("day"))
-        .agg(
-            *count_and_fees(), F.min("ticket_time").alias("first"), F.max("ticket_time").alias("last")
-        )
-        .groupBy("officer_id")
-        .agg(
-            *sums("tickets", "total_fees"),
-            F.count("day").alias("active_days"),
-            F.min("first").alias("first_ticket"),
-            F.max("last").alias("last_ticket"),
-        )
-    )
-    plates = data.tickets.groupBy("officer_id").agg(F.count_distinct("license_plate").alias("plates"))
-    speeds = data.tickets.groupBy("officer_id", excess.alias("excess")).count()
-    medians = histogram_percentiles(speeds, ["officer_id"], "excess", "count", {"median_excess": 50})
+    tickets = data.tickets.withColumns({"day": utc_date("ticket_time"), "excess": excess})
     counts = ["tickets", "total_fees", "plates", "active_days"]
-    return (
-        officer_copies(data.people)
-        .join(by_day, "officer_id", "left")
-        .join(plates, "officer_id", "left")
-        .join(medians, "officer_id", "left")
-        .fillna(0, counts)
-        .select("officer_id", *counts, "first_ticket", "last_ticket", "median_excess")
+
+    def extremes(first: str = "first_ticket", last: str = "last_ticket") -> list[Column]:
+        return [F.min(first).alias("first_ticket"), F.max(last).alias("last_ticket")]
+
+    # One scan groups by officer and each facet in turn, which also spreads a very busy officer.
+    facets = ["day", "license_plate", "excess"]
+    cells = tickets.groupingSets([["officer_id", facet] for facet in facets], "officer_id", *facets).agg(
+        *count_and_fees(), *extremes("ticket_time", "ticket_time"), (F.grouping("excess") == 0).alias("by_excess")
+    )
+    speeds = cells.groupBy("officer_id", "excess").agg(
+        *(F.sum(F.when(F.col("by_excess"), F.col(name))).alias(name) for name in MEASURES),
+        F.count("license_plate").alias("plates"),
+        F.count("day").alias("active_days"),
+        *extremes(),
+    )
+    figures = histogram_percentiles(
+        speeds, ["officer_id"], "excess", "tickets", {"median_excess": 50}, *sums(*counts), *extremes()
     )
+    return officer_copies(data.people).drop("copies").join(figures, "officer_id", "left").fillna(0, counts)
 
 
 def top_officers_per_month(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
