@@ -1,6 +1,7 @@
 """Streams count every row once, through restarts, repeated batches and any order of arrival."""
 
 import os
+from datetime import timedelta
 from functools import partial
 
 import pytest
@@ -122,6 +123,39 @@ def test_a_batch_of_one_plate_opens_one_bucket_of_the_state(spark, lake, tmp_pat
     assert len(opened[-1]) == 1 and "key_bucket=" in opened[-1][0]
 
 
+def test_late_tickets_extend_bursts_from_the_months_next_to_them_alone(spark, lake, tmp_path, monkeypatch):
+    def ticket(plate: str, time: str, landed: str = "2021-01-01") -> dict:
+        return {"license_plate": plate, "officer_id": "p", "ticket_time": time, "landed_at": utc(landed)}
+
+    hourly = [f"{utc('2020-02-29') + timedelta(hours=n):%Y-%m-%d %H:%M:%S}" for n in range(62 * 24)]
+    tickets = [ticket("long", time) for time in hourly] + [
+        ticket("long", "2020-05-01 00:00:00", "2023-06-01"),
+        ticket("long", "2020-05-01 01:00:00"),
+        ticket("twice", "2020-04-30 23:30:00"),
+        ticket("twice", "2020-04-30 23:30:00", "2022-06-01"),
+        ticket("twice", "2020-05-01 00:30:00", "2023-06-01"),
+        ticket("twice", "2020-05-01 01:30:01"),
+        ticket("twice", "2020-09-09 09:00:00"),
+        ticket("twice", "2020-09-09 09:10:00"),
+    ]
+    months, read = [], Table.read_partitions
+
+    def watched(table, values, like=None):
+        if table.path.endswith(matching.PLATE_SPANS):
+            months.append({value.partition("_")[2] for value in values})
+        return read(table, values, like)
+
+    monkeypatch.setattr(Table, "read_partitions", watched)
+    bursts = matching.stream_plate_bursts(spark, write_tables(tmp_path / "data", speeding_tickets=tickets), lake.root)
+    found = bursts.selectExpr("license_plate", "string(start_time)", "string(end_time)", "tickets")
+    assert sorted(found.collect()) == [
+        ("long", "2020-02-29 00:00:00", "2020-05-01 01:00:00", len(hourly) + 2),
+        ("twice", "2020-04-30 23:30:00", "2020-05-01 00:30:00", 3),
+        ("twice", "2020-09-09 09:00:00", "2020-09-09 09:10:00", 2),
+    ]
+    assert months[-1] == {"2020-04", "2020-05"}
+
+
 def test_watching_a_real_folder(spark, lake, tmp_path, caplog):
     first, second, third = (text for name, text in hand_sized(3).items() if name.endswith(".json"))
     landing = tmp_path / "landing"

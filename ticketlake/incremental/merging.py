@@ -28,10 +28,10 @@ def merge_by_key(
     """
     if table.has_load(load):
         return
-    changes = materialize(changes, "changes")
-    touched = _buckets_of(table, changes, key)
+    changes, bucket = materialize(changes, "changes"), _bucket(table, key)
+    touched = _buckets_of(changes, bucket)
     stored = table.read_partitions(touched, like=changes if like is None else like)
-    table.replace_partitions(_in_buckets(table, merge(stored, changes), key), BUCKET, touched, load)
+    table.replace_partitions(_in_buckets(merge(stored, changes), bucket), BUCKET, touched, load)
 
 
 def add_to_totals(table: Table, gains: DataFrame, keys: Sequence[str], load: str) -> None:
@@ -56,30 +56,35 @@ def replace_keys(table: Table, keys: DataFrame, rows: DataFrame, load: str) -> N
 
 def rows_near(table: Table, keys: DataFrame, key: str) -> DataFrame:
     """The stored rows in the buckets of ``keys``: all of theirs, and those of their neighbours."""
-    return table.read_partitions(_buckets_of(table, keys, key))
+    return table.read_partitions(_buckets_of(keys, _bucket(table, key)))
 
 
 class Appended:
-    """A load that has been appended, once, to a table kept per key. ``added`` are its rows."""
+    """A load that has been appended, once, to a table kept per key. ``added`` are its rows.
 
-    def __init__(self, table: Table, rows: DataFrame, key: str, load: str):
-        self._table, self._key, self._load = table, key, load
+    A ``period``, such as a row's month, splits each bucket further. It must be the same in every load.
+    """
+
+    def __init__(self, table: Table, rows: DataFrame, key: str, load: str, period: Column | None = None):
+        self._table, self._load = table, load
+        self._bucket = _bucket(table, key) if period is None else F.concat_ws("_", _bucket(table, key), period)
         self.added = materialize(rows, "added")
-        table.append(_in_buckets(table, self.added.withColumn("load", F.lit(load)), key), load, BUCKET)
+        table.append(_in_buckets(self.added.withColumn("load", F.lit(load)), self._bucket), load, BUCKET)
 
-    def earlier(self, keys: DataFrame) -> DataFrame:
-        """The rows of other loads in the buckets of ``keys``."""
-        return rows_near(self._table, keys, self._key).where(F.col("load") != self._load).drop("load")
+    def earlier(self, near: DataFrame) -> DataFrame:
+        """The rows of other loads in the buckets that the rows of ``near`` would fall in."""
+        stored = self._table.read_partitions(_buckets_of(near, self._bucket))
+        return stored.where(F.col("load") != self._load).drop("load")
 
 
 def _bucket(table: Table, key: str) -> Column:
     return F.pmod(F.xxhash64(key), F.lit(table.buckets()))
 
 
-def _buckets_of(table: Table, rows: DataFrame, key: str) -> set[str]:
-    return set(map(str, rows.agg(F.collect_set(_bucket(table, key))).first()[0]))
+def _buckets_of(rows: DataFrame, bucket: Column) -> set[str]:
+    return set(map(str, rows.agg(F.collect_set(bucket)).first()[0]))
 
 
-def _in_buckets(table: Table, rows: DataFrame, key: str) -> DataFrame:
+def _in_buckets(rows: DataFrame, bucket: Column) -> DataFrame:
     """Rebalancing gives a small bucket one file and splits a large one over many tasks."""
-    return rows.withColumn(BUCKET, _bucket(table, key)).hint("rebalance", BUCKET)
+    return rows.withColumn(BUCKET, bucket).hint("rebalance", BUCKET)

@@ -22,6 +22,14 @@ def slot_spans(
     )
 
 
+def with_spans_outside(sessions: DataFrame, spans: DataFrame, key: str) -> DataFrame:
+    """``sessions``, and those of the ``spans`` that no session of their key contains."""
+    rows = sessions.withColumn("_session_end", F.col("end_time")).unionByName(spans, allowMissingColumns=True)
+    reached = F.max("_session_end").over(Window.partitionBy(key).orderBy("start_time"))
+    contained = F.col("_session_end").isNull() & (reached >= F.col("end_time"))
+    return rows.withColumn("_contained", contained).where("_contained IS NOT TRUE").select(sessions.columns)
+
+
 def join_spans(spans: DataFrame, key: str, gap_seconds: int) -> DataFrame:
     """Merge a key's spans that overlap or lie at most the gap apart, adding up their measures."""
     measures = [name for name in spans.columns if name not in (key, "start_time", "end_time")]

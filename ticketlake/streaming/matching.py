@@ -4,14 +4,16 @@ Each keeps an append-only table of small summaries instead of the rows themselve
 and a batch opens only the buckets of the plates that it mentions.
 """
 
+from datetime import timedelta
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ticketlake.functions.calendar import HOUR
-from ticketlake.incremental.merging import Appended, add_to_totals, replace_keys
+from ticketlake.functions.calendar import HOUR, month_label, utc_date
+from ticketlake.incremental.merging import Appended, add_to_totals, merge_by_key
 from ticketlake.operators.joins import join_splitting_skew
-from ticketlake.operators.sessions import join_spans, slot_spans
+from ticketlake.operators.sessions import join_spans, slot_spans, with_spans_outside
 from ticketlake.operators.timeline import running_totals
 from ticketlake.plans.billing import count_and_fees, sums
 from ticketlake.plans.cleaning import clean_automobiles, clean_tickets
@@ -33,16 +35,26 @@ _PLATE = "license_plate"
 def keep_plate_bursts(
     lake: Lakehouse, raw_tickets: DataFrame, every: str | None = None
 ) -> StreamingQuery:
-    """Keep the runs of a plate's tickets at most an hour apart. A late one may extend or join runs."""
+    """Keep the runs of a plate's tickets at most an hour apart. A late one may extend or join runs.
+
+    A stored run stands for all its tickets, however far back it goes. So of the earlier tickets a batch
+    needs only the lone ones next to its own, and opens only the months within an hour of those.
+    """
     spans, bursts = lake.table(PLATE_SPANS), lake.table(PLATE_BURSTS)
+    gap = F.lit(timedelta(seconds=BURST_GAP))
+    reach = F.explode(F.array(F.col("start_time") - gap, F.col("end_time") + gap))
 
     def apply_batch(tickets: DataFrame, load: str) -> None:
         slots = slot_spans(tickets, _PLATE, "ticket_time", BURST_GAP, *count_and_fees())
-        batch = Appended(spans, slots, _PLATE, load)
-        plates = batch.added.select(_PLATE).distinct()
-        history = batch.added.unionByName(join_splitting_skew(batch.earlier(batch.added), plates, _PLATE))
-        runs = join_spans(history, _PLATE, BURST_GAP).where("start_time < end_time")
-        replace_keys(bursts, plates, runs, load)
+        batch = Appended(spans, slots, _PLATE, load, month_label(utc_date("start_time")))
+
+        def extend(stored: DataFrame, added: DataFrame) -> DataFrame:
+            near = batch.earlier(added.select(_PLATE, reach.alias("start_time")))
+            revisited = join_splitting_skew(near, added.select(_PLATE).distinct(), _PLATE)
+            known = with_spans_outside(stored, revisited, _PLATE)
+            return join_spans(known.unionByName(added), _PLATE, BURST_GAP).where("start_time < end_time")
+
+        merge_by_key(bursts, batch.added, _PLATE, extend, load)
 
     return start_stream(clean_tickets(raw_tickets), bursts, apply_batch, every)
 
