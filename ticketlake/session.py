@@ -18,6 +18,10 @@ SETTINGS = {
     "spark.shuffle.accurateBlockSkewedFactor": "5",
     # Landed files are picked by a glob, and by default Spark looks at each in a task of its own.
     "spark.sql.sources.parallelPartitionDiscovery.parallelism": "32",
+    # A job has far more than the default hundred generated classes, and a stream needs them in every batch.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # No session adds code of its own, so they can all share one class loader and its compiled classes.
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording the Python call site of every expression takes longer than planning the query.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
