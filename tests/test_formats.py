@@ -165,3 +165,20 @@ def test_bytes_must_be_utf8_and_may_begin_with_a_byte_order_mark(spark, tmp_path
     for landing in (PackedFiles(packed), read_landing(spark, write_files(tmp_path, dict(files)))):
         checked = check_files(parse_files(spark, landing, [PEOPLE]))
         assert_rows(checked.select("status", "records"), [("ok", 1), ("broken", 0)])
+
+
+def test_any_characters_survive_in_delimited_fields(spark):
+    draw = random.Random(5)
+    alphabet = ' \t\r\x00|"\\#\',aé\ufeff\uffff🚓'
+    rows = [["".join(draw.choices(alphabet, k=draw.randrange(5))) for _ in range(5)] for _ in range(3000)]
+
+    def written(value: str) -> str:
+        needs_quotes = {"|", '"'} & set(value) or value.endswith("\r")
+        return '"' + value.replace('"', '""') + '"' if needs_quotes or draw.random() < 0.3 else value
+
+    lines = ["|".join(map(written, row)) for row in rows]
+    lines[0] += "|surplus" * 30_000
+    file = ("a_people_1.csv", utc("2020-01-01"), "\n".join([HEADER, *lines]))
+    landing = PackedFiles(spark.createDataFrame([file], "file_name string, landed_at timestamp, content string"))
+    found = PEOPLE.rows(landing).select(*PEOPLE.columns[:5])
+    assert_rows(found, [tuple(value or None for value in row) for row in rows])

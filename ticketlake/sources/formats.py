@@ -87,9 +87,11 @@ class DelimitedFormat(FileFormat):
         )
 
     def _cells(self, line: Column) -> Column:
+        """Not ``from_csv``, which needs a fixed width and drops some NUL characters from values."""
         separator = re.escape(self.separator)
         field = rf'{separator}"?((?<=")(?:[^"]++|"")*+|[^{separator}]*)'
-        return F.regexp_extract_all(F.concat(F.lit(self.separator), line), F.lit(field))
+        unquoted = F.regexp_extract_all(F.concat(F.lit(self.separator), line), F.lit(field))
+        return F.when(line.contains('"'), unquoted).otherwise(F.split(line, separator))
 
     def names_in(self, record: Column) -> Column:
         return record["names"]
