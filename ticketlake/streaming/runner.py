@@ -5,6 +5,7 @@ micro-batch is committed to its tables under its own number, so a batch that Spa
 restart changes nothing.
 """
 
+import threading
 import uuid
 from collections.abc import Callable, Mapping, Sequence
 
@@ -30,6 +31,9 @@ _ON_DISK = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+# PySpark sets up its callbacks for a process's first batch function, which two threads must not do at once.
+_CALLBACK_SETUP = threading.Lock()
+
 # For a state of a row per month: every state partition costs files in every batch, even if empty.
 TINY_STATE = {_PARTITIONS: "1"}
 
@@ -74,11 +78,9 @@ def start_stream(
     # A table that is built anew gets another path, which the old state's upkeep cannot write into.
     checkpoints = f"checkpoints/{feed}"
     (checkpoint,) = Folder(table.spark, table.notes_path).names(checkpoints) or [uuid.uuid4().hex]
-    writer = (
-        stream.writeStream.outputMode(output_mode)
-        .foreachBatch(apply_numbered)
-        .option("checkpointLocation", f"{table.notes_path}/{checkpoints}/{checkpoint}")
-    )
+    with _CALLBACK_SETUP:
+        writer = stream.writeStream.outputMode(output_mode).foreachBatch(apply_numbered)
+    writer = writer.option("checkpointLocation", f"{table.notes_path}/{checkpoints}/{checkpoint}")
     return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()
 
 
