@@ -1,5 +1,6 @@
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
 from pyspark.sql import SparkSession
@@ -9,6 +10,8 @@ from ticketlake.session import session_builder
 from ticketlake.sources.filesystem import Folder
 from ticketlake.sources.tables import Lakehouse
 
+_OUTCOMES = pytest.StashKey[dict[str, Future]]()
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> SparkSession:
@@ -45,6 +48,24 @@ def settings(spark) -> Iterator:
             spark.conf.set(name, value)
 
 
+@pytest.fixture
+def side_by_side(request) -> Callable:
+    """A function that calls ``check`` with the parameters of all selected cases of this test at once.
+
+    Jobs on tiny tables mostly wait. The first case runs them all, and each case reports its own outcome.
+    """
+
+    def run(check: Callable) -> None:
+        outcomes = request.config.stash.setdefault(_OUTCOMES, {})
+        if request.node.nodeid not in outcomes:
+            cases = [item for item in request.session.items if item.function is request.function]
+            with ThreadPoolExecutor(6) as pool:
+                outcomes |= {case.nodeid: pool.submit(check, **case.callspec.params) for case in cases}
+        outcomes[request.node.nodeid].result()
+
+    return run
+
+
 @pytest.fixture
 def lake(spark, tmp_path) -> Lakehouse:
     return Lakehouse(spark, str(tmp_path / "tables"))

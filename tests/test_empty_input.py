@@ -19,20 +19,10 @@ FIXED_ROWS = {
     "count_flagged": 1,
 }
 
-# One query of each kind runs by default, and the others in the sweep.
-ALWAYS = {
-    "archives_to_report",
-    "run_bronze",
-    "merge_ticket_corrections",
-    "stream_ticket_dedup",
-    "ownership_clusters",
-    "tickets_by_owner_age",
-    "officers_as_owners",
-}
 
+@pytest.mark.parametrize("name", all_queries())
+def test_empty_tables(spark, side_by_side, empty_dir, name):
+    def check(name):
+        assert len(all_queries()[name](spark, empty_dir).collect()) == FIXED_ROWS.get(name, 0)
 
-@pytest.mark.parametrize(
-    "name", [name if name in ALWAYS else pytest.param(name, marks=pytest.mark.sweep) for name in all_queries()]
-)
-def test_empty_tables(spark, empty_dir, name):
-    assert len(all_queries()[name](spark, empty_dir).collect()) == FIXED_ROWS.get(name, 0)
+    side_by_side(check)

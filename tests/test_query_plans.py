@@ -25,9 +25,12 @@ def plan_of(rows: DataFrame) -> str:
 
 
 @pytest.mark.parametrize("query", queries_in("reports").values(), ids=queries_in("reports"))
-def test_reports_need_no_broadcast_no_cross_join_and_no_python(spark, settings, small_dir, query):
+def test_reports_need_no_broadcast_no_cross_join_and_no_python(spark, side_by_side, settings, small_dir, query):
+    def check(query):
+        assert not re.search("Broadcast|Cartesian|Python|InArrow", plan_of(query(spark, small_dir)))
+
     settings(NO_BROADCAST)
-    assert not re.search("Broadcast|Cartesian|Python|InArrow", plan_of(query(spark, small_dir)))
+    side_by_side(check)
 
 
 def test_a_scan_reads_only_the_needed_columns_and_gets_the_key_filters(spark, small_dir):

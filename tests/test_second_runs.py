@@ -1,7 +1,6 @@
 """A merge or stream that runs again on its table root equals a fresh run, whatever has been added."""
 
 import shutil
-from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
 
@@ -56,23 +55,13 @@ def run_three_times(spark, tmp_path, tables, query) -> None:
     assert set(tmp_path.glob("tables/**/*.parquet")) == stored
 
 
-@pytest.fixture(scope="module")
-def reruns(spark, tmp_path_factory, tables) -> dict[str, Future]:
-    """The jobs mostly wait on tiny stages, so they run side by side."""
-
-    def start(name: str) -> Future:
-        return pool.submit(run_three_times, spark, tmp_path_factory.mktemp(name), tables, QUERIES[name])
-
-    with ThreadPoolExecutor(6) as pool:
-        # A session's first stream sets up PySpark's callbacks, which two must not do at once.
-        first = start("stream_monthly_counts")
-        first.exception()
-        return {name: first if name == "stream_monthly_counts" else start(name) for name in JOBS}
-
-
 @pytest.mark.parametrize("name", JOBS)
-def test_new_files_are_taken_once(reruns, name):
-    reruns[name].result()
+def test_new_files_are_taken_once(spark, side_by_side, tmp_path, tables, name):
+    def check(name):
+        (tmp_path / name).mkdir()
+        run_three_times(spark, tmp_path / name, tables, QUERIES[name])
+
+    side_by_side(check)
 
 
 def test_a_rewritten_export_rebuilds_the_tables(spark, lake, tmp_path, tables):

@@ -60,9 +60,12 @@ SPECS = {query: name for name, query in QUERIES.items() if name in spec_names()}
 @pytest.mark.parametrize(
     "folder", ["awkward_dir", pytest.param("medium_dir", marks=pytest.mark.sweep)]
 )
-def test_query_matches_its_sql(spark, request, folder, query):
-    data_dir = request.getfixturevalue(folder)
-    assert_matches_sql(query(spark, data_dir), connect(data_dir), sql_spec(SPECS[query]))
+def test_query_matches_its_sql(spark, side_by_side, awkward_dir, medium_dir, folder, query):
+    def check(folder, query):
+        data_dir = awkward_dir if folder == "awkward_dir" else medium_dir
+        assert_matches_sql(query(spark, data_dir), connect(data_dir), sql_spec(SPECS[query]))
+
+    side_by_side(check)
 
 
 @pytest.mark.parametrize(
@@ -77,7 +80,10 @@ def test_query_matches_its_sql(spark, request, folder, query):
         "monthly_counts_refresh",
     ],
 )
-def test_session_time_zone_and_ansi_mode_change_nothing(spark, settings, awkward_dir, name):
+def test_session_time_zone_and_ansi_mode_change_nothing(spark, side_by_side, settings, awkward_dir, name):
+    def check(name):
+        query = QUERIES[name]
+        assert_matches_sql(query(spark, awkward_dir), connect(awkward_dir), sql_spec(SPECS[query]))
+
     settings({"spark.sql.session.timeZone": "Pacific/Chatham", "spark.sql.ansi.enabled": "false"})
-    query = QUERIES[name]
-    assert_matches_sql(query(spark, awkward_dir), connect(awkward_dir), sql_spec(SPECS[query]))
+    side_by_side(check)
