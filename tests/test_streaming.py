@@ -12,6 +12,8 @@ from pyspark.sql.streaming import DataStreamWriter
 from tests import plain
 from tests.compare import assert_matches_sql, assert_rows, connect
 from tests.samples import hand_sized, utc, write_files, write_tables
+from tests.test_query_plans import plan_of
+from ticketlake.incremental.merging import Appended
 from ticketlake.plans.billing import plate_owners
 from ticketlake.plans.dataset import Dataset
 from ticketlake.sources.entities import AUTOMOBILES, PEOPLE, TICKETS
@@ -123,7 +125,7 @@ def test_a_batch_of_one_plate_opens_one_bucket_of_the_state(spark, lake, tmp_pat
     assert len(opened[-1]) == 1 and "key_bucket=" in opened[-1][0]
 
 
-def test_late_tickets_extend_bursts_from_the_months_next_to_them_alone(spark, lake, tmp_path, monkeypatch):
+def test_late_tickets_extend_bursts_from_the_days_next_to_them_alone(spark, settings, lake, tmp_path, monkeypatch):
     def ticket(plate: str, time: str, landed: str = "2021-01-01") -> dict:
         return {"license_plate": plate, "officer_id": "p", "ticket_time": time, "landed_at": utc(landed)}
 
@@ -138,14 +140,15 @@ def test_late_tickets_extend_bursts_from_the_months_next_to_them_alone(spark, la
         ticket("twice", "2020-09-09 09:00:00"),
         ticket("twice", "2020-09-09 09:10:00"),
     ]
-    months, read = [], Table.read_partitions
+    plans, read = [], Appended.earlier
 
-    def watched(table, values, like=None):
-        if table.path.endswith(matching.PLATE_SPANS):
-            months.append({value.partition("_")[2] for value in values})
-        return read(table, values, like)
+    def watched(batch, near):
+        rows = read(batch, near)
+        plans.append(plan_of(rows))
+        return rows
 
-    monkeypatch.setattr(Table, "read_partitions", watched)
+    monkeypatch.setattr(Appended, "earlier", watched)
+    settings({"spark.sql.maxMetadataStringLength": "1000"})
     bursts = matching.stream_plate_bursts(spark, write_tables(tmp_path / "data", speeding_tickets=tickets), lake.root)
     found = bursts.selectExpr("license_plate", "string(start_time)", "string(end_time)", "tickets")
     assert sorted(found.collect()) == [
@@ -153,7 +156,8 @@ def test_late_tickets_extend_bursts_from_the_months_next_to_them_alone(spark, la
         ("twice", "2020-04-30 23:30:00", "2020-05-01 00:30:00", 3),
         ("twice", "2020-09-09 09:00:00", "2020-09-09 09:10:00", 2),
     ]
-    assert months[-1] == {"2020-04", "2020-05"}
+    first_of_may = (utc("2020-05-01") - utc("1970-01-01")).days
+    assert f"In(period, [{first_of_may - 1},{first_of_may}])" in plans[-1].partition("PushedFilters")[2]
 
 
 def test_watching_a_real_folder(spark, lake, tmp_path, caplog):

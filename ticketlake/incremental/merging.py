@@ -29,7 +29,7 @@ def merge_by_key(
     if table.has_load(load):
         return
     changes, bucket = materialize(changes, "changes"), _bucket(table, key)
-    touched = _buckets_of(changes, bucket)
+    touched = _values_of(changes, bucket)
     stored = table.read_partitions(touched, like=changes if like is None else like)
     table.replace_partitions(_in_buckets(merge(stored, changes), bucket), BUCKET, touched, load)
 
@@ -56,24 +56,30 @@ def replace_keys(table: Table, keys: DataFrame, rows: DataFrame, load: str) -> N
 
 def rows_near(table: Table, keys: DataFrame, key: str) -> DataFrame:
     """The stored rows in the buckets of ``keys``: all of theirs, and those of their neighbours."""
-    return table.read_partitions(_buckets_of(keys, _bucket(table, key)))
+    return table.read_partitions(_values_of(keys, _bucket(table, key)))
 
 
 class Appended:
     """A load that has been appended, once, to a table kept per key. ``added`` are its rows.
 
-    A ``period``, such as a row's month, splits each bucket further. It must be the same in every load.
+    A whole-number ``period``, such as a row's day, orders the files, so that a scan skips the row groups
+    and pages of other periods. It must be defined alike in every load.
     """
 
     def __init__(self, table: Table, rows: DataFrame, key: str, load: str, period: Column | None = None):
-        self._table, self._load = table, load
-        self._bucket = _bucket(table, key) if period is None else F.concat_ws("_", _bucket(table, key), period)
+        self._table, self._key, self._load, self._period = table, key, load, period
         self.added = materialize(rows, "added")
-        table.append(_in_buckets(self.added.withColumn("load", F.lit(load)), self._bucket), load, BUCKET)
+        stored = _in_buckets(self.added.withColumn("load", F.lit(load)), _bucket(table, key))
+        if period is not None:
+            stored = stored.withColumn("period", period).sortWithinPartitions(BUCKET, "period")
+        table.append(stored, load, BUCKET)
 
     def earlier(self, near: DataFrame) -> DataFrame:
-        """The rows of other loads in the buckets that the rows of ``near`` would fall in."""
-        stored = self._table.read_partitions(_buckets_of(near, self._bucket))
+        """The rows of other loads in the buckets and periods that the rows of ``near`` would fall in."""
+        stored = rows_near(self._table, near, self._key)
+        if self._period is not None:
+            periods = ", ".join(sorted(_values_of(near, self._period))) or "NULL"
+            stored = stored.where(f"period IN ({periods})").drop("period")
         return stored.where(F.col("load") != self._load).drop("load")
 
 
@@ -81,8 +87,8 @@ def _bucket(table: Table, key: str) -> Column:
     return F.pmod(F.xxhash64(key), F.lit(table.buckets()))
 
 
-def _buckets_of(rows: DataFrame, bucket: Column) -> set[str]:
-    return set(map(str, rows.agg(F.collect_set(bucket)).first()[0]))
+def _values_of(rows: DataFrame, column: Column) -> set[str]:
+    return set(map(str, rows.agg(F.collect_set(column)).first()[0]))
 
 
 def _in_buckets(rows: DataFrame, bucket: Column) -> DataFrame:

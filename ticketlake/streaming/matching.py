@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ticketlake.functions.calendar import HOUR, month_label, utc_date
+from ticketlake.functions.calendar import DAY, HOUR, time_slot
 from ticketlake.incremental.merging import Appended, add_to_totals, merge_by_key
 from ticketlake.operators.joins import join_splitting_skew
 from ticketlake.operators.sessions import join_spans, slot_spans, with_spans_outside
@@ -38,7 +38,7 @@ def keep_plate_bursts(
     """Keep the runs of a plate's tickets at most an hour apart. A late one may extend or join runs.
 
     A stored run stands for all its tickets, however far back it goes. So of the earlier tickets a batch
-    needs only the lone ones next to its own, and opens only the months within an hour of those.
+    needs only the lone ones next to its own, and reads only the days within an hour of those.
     """
     spans, bursts = lake.table(PLATE_SPANS), lake.table(PLATE_BURSTS)
     gap = F.lit(timedelta(seconds=BURST_GAP))
@@ -46,7 +46,7 @@ def keep_plate_bursts(
 
     def apply_batch(tickets: DataFrame, load: str) -> None:
         slots = slot_spans(tickets, _PLATE, "ticket_time", BURST_GAP, *count_and_fees())
-        batch = Appended(spans, slots, _PLATE, load, month_label(utc_date("start_time")))
+        batch = Appended(spans, slots, _PLATE, load, time_slot("start_time", DAY))
 
         def extend(stored: DataFrame, added: DataFrame) -> DataFrame:
             near = batch.earlier(added.select(_PLATE, reach.alias("start_time")))
