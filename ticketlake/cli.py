@@ -10,6 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from ticketlake import catalog
+from ticketlake.incremental.sync import sync_landing
 from ticketlake.plans import answers, bronze, gold, jobs, silver
 from ticketlake.session import session_builder
 from ticketlake.sources.archives import DATA_FOLDER
@@ -40,6 +41,10 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return three_answers
 
 
+def _sync(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    return sync_landing(spark, args.landing, args.tables, args.strict).orderBy("section", "rank")
+
+
 def _unzip_and_run(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return jobs.archives_to_report(spark, args.archives, args.tables, args.strict, args.inside)
 
@@ -82,6 +87,7 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 _COMMANDS = (
     ("run", _run, "landed files to the report and the three answers", "--landing --tables --strict"),
     ("unzip", _unzip_and_run, "the same from zip archives", "--archives --tables --inside --strict"),
+    ("sync", _sync, "load only the files that have changed, and give the report", "--landing --tables --strict"),
     ("bronze", _bronze, "refresh only the raw tables", "--landing --tables --strict"),
     ("silver", _silver, "refresh only the cleaned tables", "--tables --strict"),
     ("gold", _gold, "refresh only the aggregate tables", "--tables"),

@@ -7,6 +7,7 @@ broken files, shows which fields have arrived, and lets a strict run stop before
 import logging
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -22,6 +23,10 @@ log = logging.getLogger(__name__)
 
 FILE_AUDIT = "audit/landed_files"
 
+# Where a row came from, in tables that are updated file by file. No field may take these names.
+SOURCE_FILE = "source_file"
+SOURCE_PERIOD = "source_period"
+
 
 class DeliveryError(ValueError):
     """A strict run met a broken file, an unreadable archive or an entity without files."""
@@ -54,12 +59,10 @@ def report_faults(what: str, names: DataFrame, listed_in: str, strict: bool) ->
     log.warning("skipped %d %s, also listed in %s", count, what, listed_in)
 
 
-def load_bronze(
-    lake: Lakehouse, landing: Landing, entities: Sequence[Entity] = ENTITIES, strict: bool = False
-) -> list[TableOutcome]:
-    """Replace the entities' raw tables with the records of their sound files."""
-    parsed, tally = parse_files(lake.spark, landing, entities), Observation()
-    audit = lake.store(FILE_AUDIT, check_files(parsed).observe(tally, *map(_file_counts, entities)))
+def audit_files(lake: Lakehouse, files: DataFrame, entities: Sequence[Entity], strict: bool) -> dict[str, dict]:
+    """Store checked files and report the broken ones. Gives each entity's file counts and ``layouts``."""
+    tally = Observation()
+    audit = lake.store(FILE_AUDIT, files.observe(tally, *map(_file_counts, entities)))
     counts = {name: row.asDict() for name, row in tally.get.items()}
 
     unmatched = [each.file_pattern for each in entities if not counts[each.name]["files_matched"]]
@@ -68,10 +71,19 @@ def load_bronze(
     if any(count["files_broken"] for count in counts.values()):
         broken = audit.where(F.col("status") == "broken").select("file_name")
         report_faults("broken files", broken, f"{lake.root}/{FILE_AUDIT}", strict)
+    return counts
+
+
+def load_bronze(
+    lake: Lakehouse, landing: Landing, entities: Sequence[Entity] = ENTITIES, strict: bool = False
+) -> list[TableOutcome]:
+    """Replace the entities' raw tables with the records of their sound files."""
+    parsed = parse_files(lake.spark, landing, entities)
+    counts = audit_files(lake, check_files(parsed), entities, strict)
 
     def load(entity: Entity) -> TableOutcome:
         table = f"bronze/{entity.name}"
-        names = {name for layout in counts[entity.name].pop("layouts") for name in layout}
+        names = chain.from_iterable(counts[entity.name].pop("layouts"))
         fields = (entity.field(name).alias(column) for name, column in column_names(entity, names).items())
         rows = parsed[entity].records.select(*fields, "landed_at")
         return announce(table, lake.table(table).replace(rows), **counts[entity.name])
@@ -94,7 +106,7 @@ def column_names(entity: Entity, fields: Iterable[str]) -> dict[str, str]:
     A column has its field's name. Spark ignores case, so a name that is taken gets underscores added.
     """
     columns = {name: name for name in entity.columns}
-    taken = {"", "landed_at", *columns}
+    taken = {"", "landed_at", SOURCE_FILE, SOURCE_PERIOD, *columns}
     for name in sorted(set(fields) - set(columns)):
         column = name
         while column.lower() in taken:

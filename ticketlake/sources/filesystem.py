@@ -47,6 +47,9 @@ class Folder:
         entries = self._fs.globStatus(self._path_class(self.glob("[_.]*")), self._hadoop_class("GlobFilter")(pattern))
         return {entry.getPath().getName(): entry.getModificationTime() for entry in entries if entry.isFile()}
 
+    def size(self, name: str) -> int:
+        return self._fs.getFileStatus(self._child(name)).getLen()
+
     def read_text(self, name: str) -> str:
         stream = self._fs.open(self._child(name))
         try:

@@ -6,7 +6,7 @@ packed into a Parquet table, or both. Everything downstream treats them alike.
 
 import re
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Set
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,6 +20,7 @@ EVERY_FILE = "*"
 
 _BATCH_FILES = "*.{csv,xml,json}"
 _ARCHIVES = "*.zip"
+_VERSION = "concat_ws('@', lower(hex(file_name)), unix_millis(landed_at))"
 _SCHEMAS = {
     "binaryFile": "path string, modificationTime timestamp, length long, content binary",
     "text": "value string",
@@ -37,6 +38,14 @@ class Landing(ABC):
     def lines(self, pattern: str) -> DataFrame:
         """``(file_name, landed_at, position, line)``, cut at line feeds. Positions sort a file's lines."""
 
+    @abstractmethod
+    def listing(self, pattern: str) -> DataFrame:
+        """``(file_name, landed_at, size_bytes)``, for which no loose file is opened."""
+
+    @abstractmethod
+    def only(self, versions: Set[str]) -> "Landing":
+        """The files with these values of ``file_version``. No other loose file is opened."""
+
 
 class PackedFiles(Landing):
     """Files as rows of ``(file_name, landed_at, content)``, perhaps partitioned by their ``extension``."""
@@ -55,6 +64,12 @@ class PackedFiles(Landing):
         rows = self.files(pattern).select("file_name", "landed_at", numbered)
         return rows.select("file_name", "landed_at", _position(F.lit(0), F.col("row")), "line")
 
+    def listing(self, pattern: str) -> DataFrame:
+        return self.files(pattern).drop("content")
+
+    def only(self, versions: Set[str]) -> "PackedFiles":
+        return PackedFiles(self._rows.where(_is_among(versions)))
+
 
 class LooseFiles(Landing):
     """The files directly in a folder. Only those that match are opened, and their lines in splits.
@@ -63,8 +78,8 @@ class LooseFiles(Landing):
     those whose names begin with ``_`` or ``.``. The latter are read through copies in scratch space.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
-        self._spark = spark
+    def __init__(self, spark: SparkSession, path: str, versions: Set[str] | None = None):
+        self._spark, self._path, self._versions = spark, path, versions
         self._folder = Folder(spark, path)
 
     def has_match(self, pattern: str) -> bool:
@@ -76,6 +91,17 @@ class LooseFiles(Landing):
     def lines(self, pattern: str) -> DataFrame:
         return self._with_hidden(LooseFiles._visible_lines, pattern)
 
+    def listing(self, pattern: str) -> DataFrame:
+        visible = self._visible_files(pattern).drop("content")
+        hidden = [(name, time, self._folder.size(name)) for name, time in self._folder.hidden_files(pattern).items()]
+        if not hidden:
+            return visible
+        listed = self._spark.createDataFrame(hidden, "file_name string, landed_at long, size_bytes long")
+        return visible.union(listed.withColumn("landed_at", F.timestamp_millis("landed_at")))
+
+    def only(self, versions: Set[str]) -> "LooseFiles":
+        return LooseFiles(self._spark, self._path, versions)
+
     def files_of_no_bytes(self, pattern: str) -> DataFrame:
         return self._without_rows(self._scan("binaryFile", pattern))
 
@@ -92,11 +118,19 @@ class LooseFiles(Landing):
         paths = [self._folder.glob(pattern)] if self.has_match(pattern) else []
         # The option turns partition discovery off, and the filter prunes a subfolder whose name matches.
         scan = self._spark.read.load(paths, source, _SCHEMAS[source], recursiveFileLookup=True, lineSep="\n")
-        return scan.where(self._is_direct_child("_metadata.file_path"))
+        scan = scan.where(self._is_direct_child("_metadata.file_path"))
+        if self._versions is None:
+            return scan
+        # A filter on nothing but metadata is applied to the listing, before any file is opened.
+        origin = _decoded_name("_metadata.file_path"), F.col("_metadata.file_modification_time").alias("landed_at")
+        return self._wanted(scan.select("*", "_metadata", *origin))
+
+    def _wanted(self, files: DataFrame) -> DataFrame:
+        return files if self._versions is None else files.where(_is_among(self._versions))
 
     def _visible_files(self, pattern: str) -> DataFrame:
         scan = self._scan("binaryFile", pattern)
-        return _as_files(scan).union(self._without_rows(scan))
+        return _as_files(scan).union(self._wanted(self._without_rows(scan)))
 
     def _without_rows(self, scan: DataFrame) -> DataFrame:
         listed = listed_files(scan).where(self._is_direct_child("path")).select(_decoded_name("path"))
@@ -113,6 +147,8 @@ class LooseFiles(Landing):
 
     def _with_hidden(self, read: Callable[["LooseFiles", str], DataFrame], pattern: str) -> DataFrame:
         rows, hidden = read(self, pattern), self._folder.hidden_files(pattern)
+        if self._versions is not None:
+            hidden = {name: time for name, time in hidden.items() if f"{name.encode().hex()}@{time}" in self._versions}
         return rows.union(self._through_copies(read, hidden)) if hidden else rows
 
     def _through_copies(self, read: Callable[["LooseFiles", str], DataFrame], times: Mapping[str, int]) -> DataFrame:
@@ -138,6 +174,13 @@ class _PackedAndLoose(Landing):
         rows = self._packed.lines(pattern)
         return rows.union(self._loose.lines(pattern)) if self._loose.has_match(pattern) else rows
 
+    def listing(self, pattern: str) -> DataFrame:
+        rows = self._packed.listing(pattern)
+        return rows.union(self._loose.listing(pattern)) if self._loose.has_match(pattern) else rows
+
+    def only(self, versions: Set[str]) -> Landing:
+        return _PackedAndLoose(self._packed.only(versions), self._loose.only(versions), self._landed)
+
 
 def read_packed(spark: SparkSession, folder: str, table: str = PACKED_FILES) -> PackedFiles | None:
     if not Folder(spark, folder).exists(table):
@@ -167,6 +210,11 @@ def with_size(files: DataFrame) -> DataFrame:
     return files.withColumn("size_bytes", F.octet_length("content").cast("long"))
 
 
+def file_version() -> Column:
+    """A file's name and time as one text, which needs no quoting whatever the name."""
+    return F.expr(_VERSION)
+
+
 def file_text(content: Column) -> Column:
     """A file's content as text without a byte-order mark; null unless it is valid UTF-8."""
     text = content.cast("string")
@@ -190,6 +238,10 @@ def _landing(spark: SparkSession, folder: str, table: str, landed: str) -> Landi
     return _PackedAndLoose(packed, loose, landed) if packed else loose
 
 
+def _is_among(versions: Set[str]) -> Column:
+    return F.expr(f"{_VERSION} IN ({', '.join(map(repr, versions)) or 'NULL'})")
+
+
 def _position(split: Column, row: Column) -> Column:
     return F.struct(split.cast("long").alias("split"), row.cast("long").alias("row")).alias("position")
 

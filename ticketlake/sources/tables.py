@@ -71,6 +71,9 @@ class Table:
         """Into how many hash buckets to split it by key. The first write fixes this for good."""
         return self._layout()["buckets"] if self.exists() else self._buckets
 
+    def is_partitioned_by(self, column: str | None) -> bool:
+        return self.exists() and self._layout()["partition_by"] == column
+
     def read(self, like: DataFrame | None = None) -> DataFrame:
         """The current rows. A table not yet written is an error, or else empty and ``like`` this."""
         return self._scan([self.path], like)
@@ -91,9 +94,12 @@ class Table:
     def replace_partitions(
         self, rows: DataFrame, partition_by: str, values: Collection[str | None], load: str | None = None
     ) -> int:
-        """Swap the partitions with these ``values`` for ``rows``; other files stay."""
-        folders = [f"{self._name}/{folder}" for folder in self._partition_folders(values)]
-        return self._write(rows, load, partition_by, folders)
+        """Swap the partitions with these ``values`` for ``rows``, whose columns become the table's.
+
+        Other files stay, and read as null in a column that they lack.
+        """
+        names = [*self._partition_folders(values), _LAYOUT] if self.exists() else []
+        return self._write(rows, load, partition_by, [f"{self._name}/{name}" for name in names])
 
     def start_over(self) -> None:
         """Set the rows and then their marks aside under ``_retired``, so that the table is built anew."""
@@ -124,7 +130,7 @@ class Table:
         return rows.select(*map(quoted, schema.names)).drop(BUCKET) if layout["partition_by"] else rows
 
     def _write(self, rows: DataFrame, load: str | None, partition_by: str | None, displaced: list[str]) -> int:
-        if self.exists() and self._name not in displaced and self._layout()["partition_by"] != partition_by:
+        if self.exists() and self._name not in displaced and not self.is_partitioned_by(partition_by):
             raise ValueError(f"{self.path} is not partitioned by {partition_by}; replace it as a whole")
         write = uuid.uuid4().hex
         staged = f"{self._notes}/staged/{write}"
