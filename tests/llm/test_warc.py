@@ -106,3 +106,29 @@ def test_a_truncated_archive_is_an_error(spark, archived, tmp_path):
 def test_no_pages(spark, tmp_path):
     documents(spark, [], PAGES).write.parquet(f"{tmp_path}/pages.parquet")
     assert queries.archived_pages(spark, str(tmp_path)).isEmpty()
+
+
+def test_the_spellings_of_other_writers(spark, tmp_path):
+    def member(number: int, kind: str, block: bytes, further: str = "") -> bytes:
+        head = (
+            f"WARC/1.0\r\nwarc-type: {kind}\r\nWARC-Record-Id: <urn:test:{number}>\r\n{further}"
+            f"WARC-TARGET-URI:\r\n\thttp://example.org/{number}\r\n"
+            f"content-type: Application/HTTP;\r\n msgtype=response\r\ncontent-length: {len(block)}\r\n\r\n"
+        )
+        return gzip.compress(head.encode() + block + b"\r\n\r\n")
+
+    # The archive is made up for the test: names in any case, folded lines, bare line feeds, a digest in hex.
+    body = b"one\r\n\r\ntwo\n\n"
+    members = [
+        member(1, "response", b"HTTP/1.0 200 OK\nServer: old\n\n" + body),
+        member(2, "response", b"HTTP/1.1 200 OK\r\n\r\n" + body),
+        member(3, "revisit", b"", f"warc-payload-digest: sha1:{hashlib.sha1(body).hexdigest()}\r\n"),
+    ]
+    (tmp_path / "crawl").mkdir()
+    (tmp_path / "crawl" / "other.warc.gz").write_bytes(b"".join(members))
+    deduplicate_archives(read_headers(spark, f"{tmp_path}/crawl"), f"{tmp_path}/once")
+
+    kinds = sorted(record["WARC-Type"] for record in plain_records(tmp_path / "once"))
+    assert [kind for kind in kinds if kind != "warcinfo"] == ["response", "revisit", "revisit"]
+    payloads = read_payloads(read_headers(spark, f"{tmp_path}/once"))
+    assert_rows(payloads, [(None, f"http://example.org/{number}", body) for number in (1, 2, 3)])

@@ -19,7 +19,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from ticketlake.llm.arrays import slices
 from ticketlake.llm.columns import shuffle_partitions, text_or_empty
 from ticketlake.llm.files import new_file, new_folder, open_file, read_ranges
-from ticketlake.llm.warc_records import Record, records_in, sha1_base32
+from ticketlake.llm.warc_records import Record, declared_digest, records_in, sha1_base32
 from ticketlake.operators.joins import join_splitting_skew
 from ticketlake.workspace import materialize
 
@@ -88,7 +88,7 @@ def read_headers(spark: SparkSession, folder: str) -> DataFrame:
         if get("WARC-Type") == "response":
             digest, size = sha1_base32(record.payload), len(record.payload)
         elif get("WARC-Type") == "revisit":
-            digest = get("WARC-Payload-Digest", "").rpartition(":")[2].upper() or None
+            digest = declared_digest(get("WARC-Payload-Digest", ""))
         page_id = int(get("Page-ID")) if get("Page-ID") else None
         names = get("WARC-Record-ID"), get("WARC-Type"), page_id, get("WARC-Target-URI"), get("WARC-Date")
         return archive, offset, length, *names, digest, size

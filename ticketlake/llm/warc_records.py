@@ -2,6 +2,7 @@
 
 import base64
 import hashlib
+import re
 import zlib
 from collections.abc import Iterator
 from typing import NamedTuple
@@ -11,12 +12,41 @@ import pyarrow as pa
 _BLANK_LINE = b"\r\n\r\n"
 _GZIP = zlib.MAX_WBITS | 16
 _READ_BYTES = 16 << 10
+_FOLD = re.compile(r"\r\n[ \t]+")
+# Some servers end their lines with a bare line feed, and archives keep what was sent.
+_END_OF_HTTP_HEAD = re.compile(rb"\n\r?\n|\Z")
+_HEX_SHA1 = re.compile("[0-9A-F]{40}")
+
+# The standard's spelling of the fields that are read or rewritten here. An archive may use any case.
+_FIELD_NAMES = (
+    "Content-Length",
+    "Content-Type",
+    "WARC-Block-Digest",
+    "WARC-Concurrent-To",
+    "WARC-Date",
+    "WARC-Payload-Digest",
+    "WARC-Profile",
+    "WARC-Record-ID",
+    "WARC-Refers-To",
+    "WARC-Refers-To-Date",
+    "WARC-Refers-To-Target-URI",
+    "WARC-Target-URI",
+    "WARC-Type",
+    "WARC-Warcinfo-ID",
+)
+_SPELLINGS = {name.lower(): name for name in _FIELD_NAMES}
 
 
 def sha1_base32(data: bytes) -> str:
     return base64.b32encode(hashlib.sha1(data).digest()).decode()
 
 
+def declared_digest(field: str) -> str | None:
+    """A digest field's value as ``sha1_base32`` would write it. Some writers give SHA-1 in hex."""
+    value = field.rpartition(":")[2].upper()
+    return base64.b32encode(bytes.fromhex(value)).decode() if _HEX_SHA1.fullmatch(value) else value or None
+
+
 class Record(NamedTuple):
     """Named fields and a block. An HTTP block is split into its head, blank line included, and payload."""
 
@@ -27,15 +57,16 @@ class Record(NamedTuple):
     @classmethod
     def parse(cls, data: bytes) -> "Record":
         head, _, rest = data.partition(_BLANK_LINE)
-        version, *lines = head.decode().split("\r\n")
-        fields = {name: value.strip(" \t") for name, _, value in (line.partition(":") for line in lines)}
+        version, *lines = _FOLD.sub(" ", head.decode()).split("\r\n")
+        named = (line.partition(":") for line in lines)
+        fields = {_SPELLINGS.get(name.lower(), name): value.strip(" \t") for name, _, value in named}
         if not version.startswith("WARC/") or len(rest) != int(fields["Content-Length"]) + len(_BLANK_LINE):
             raise ValueError("a gzip member must hold exactly one WARC record")
         block = rest[: -len(_BLANK_LINE)]
-        if not fields.get("Content-Type", "").startswith("application/http"):
+        if not fields.get("Content-Type", "").lower().startswith("application/http"):
             return cls(fields, b"", block)
-        http_head, blank, payload = block.partition(_BLANK_LINE)
-        return cls(fields, http_head + blank, payload)
+        cut = _END_OF_HTTP_HEAD.search(block).end()
+        return cls(fields, block[:cut], block[cut:])
 
     @classmethod
     def inflate(cls, member: bytes) -> "Record":
