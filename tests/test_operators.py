@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import assert_rows, rows_of
+from tests.metrics import shuffles_of
 from tests.plain import groups_of
 from tests.samples import utc
 from ticketlake.operators.components import connected_components
@@ -69,6 +70,17 @@ def test_totals_as_of(spark, changes):
     assert_rows(totals_as_of(events, states, "key", "time", "state", ["amount"]), wanted.items())
 
 
+def test_only_events_between_two_states_are_put_in_time_order(spark):
+    days = [utc("2021-01-01") + timedelta(n) for n in range(100)]
+    rows = [(key, day, 1) for key in ("kept", "sold", "unknown", None) for day in (*days, None)]
+    history = [("kept", days[10], "p"), ("kept", days[10], "q"), ("sold", days[20], "r"), ("sold", days[25], "s")]
+    events = spark.createDataFrame(rows, "key string, time timestamp, amount int")
+    states = spark.createDataFrame([*history, ("kept", days[50], None)], "key string, time timestamp, state string")
+    totals = totals_as_of(events, states, "key", "time", "state", ["amount"])
+    assert_rows(totals, [("q", 90), ("r", 5), ("s", 75), (None, 234)])
+    assert [count for keys, count in shuffles_of(totals) if "_day" in keys] == [6]
+
+
 def test_running_totals(spark):
     rows, events = _events(spark, 4, 400, [None, 1, 10], "amount int")
     wanted = {

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ticketlake.functions.calendar import DAY, time_slot
+from ticketlake.operators.joins import join_splitting_skew
 from ticketlake.workspace import materialize
 
 
@@ -21,11 +22,36 @@ def totals_as_of(
 
     That is the non-null ``state`` with the greatest time not after the event's, and the greatest
     of them on a tie. Events without a time or an earlier state count under a null state.
+
+    One row per key settles the events before its first state and from its last one on. Only those
+    in between are put in time order.
     """
     sums = [F.sum(name).alias(name) for name in measures]
+    states = states.select(key, time, state).dropna()
+    ends = states.groupBy(key).agg(F.min(time).alias("_first"), F.max(F.struct(time, state)).alias("_last"))
+    at, last = F.col(time), F.col("_last")
+    in_between = (at >= F.col("_first")) & (at < last[time])
+    grouped = join_splitting_skew(events.select(key, time, *measures), ends, key, "left").groupBy(
+        *(F.when(in_between, F.col(name)).alias(name) for name in (key, time)),
+        F.when(at >= last[time], last[state]).alias(state),
+    )
+    parts = materialize(grouped.agg(*sums), "as-of-parts")
+    settled, unsettled = parts.where(at.isNull()), parts.where(at.isNotNull())
+
+    changes = join_splitting_skew(states, unsettled.select(key).distinct(), key)
+    followed = _follow_states(unsettled, changes, key, time, state, measures)
+    totals = settled.select(state, *measures).unionByName(followed).groupBy(state).agg(*sums)
+    return totals.dropna(how="all", subset=list(measures))
+
+
+def _follow_states(
+    events: DataFrame, states: DataFrame, key: str, time: str, state: str, measures: Sequence[str]
+) -> DataFrame:
+    """Partial sums of the events' measures, each with the ``state`` that was in force."""
+    sums = [F.sum(name).alias(name) for name in measures]
     instants = (
         events.select(key, time, *measures)
-        .unionByName(states.select(key, time, state).dropna(), allowMissingColumns=True)
+        .unionByName(states, allowMissingColumns=True)
         .groupBy(key, time)
         .agg(F.max(state).alias("_set"), *sums)
         .withColumn("_day", time_slot(time, DAY))
@@ -47,8 +73,7 @@ def totals_as_of(
         Window.partitionBy(key, settled).orderBy("_day").rangeBetween(Window.unboundedPreceding, -1)
     )
     in_force = F.coalesce("_today", F.last("_closing", ignorenulls=True).over(earlier_days))
-    totals = days.withColumn(state, in_force).groupBy(state).agg(*sums)
-    return totals.dropna(how="all", subset=list(measures))
+    return days.select(in_force.alias(state), *measures)
 
 
 def running_totals(rows: DataFrame, key: str, time: str, measures: Sequence[str]) -> DataFrame:
