@@ -196,3 +196,13 @@ def test_identities_are_found_without_merging_relatives_or_placeholders(spark, l
     assert merged.pop(" A0007") == "a0007"
     assert merged.items() <= same.items()
     assert len(merged) >= 0.95 * len(same)
+
+
+def test_spellings_that_no_other_id_comes_near_give_no_tokens(spark):
+    # Made-up citizens with one first name and birthday, of whom only the last two have close surnames.
+    surnames = [letter * 6 for letter in "ABCDEFGH"] + ["MILLER", "MILLAR"]
+    rows = [(f"p{n}", "ANA", name, "19800101", f"{n}ROW") for n, name in enumerate(surnames)]
+    records = spark.createDataFrame(rows, ["id", *identities.DETAILS])
+    rates = identities.RegisterRates(10**6, 0.01, dict.fromkeys(identities.DETAILS, 0.5))
+    (first, token), *rest = rows_of(identities.match_tokens(records, rates))
+    assert (first, rest) == ("p8", [("p9", token)])

@@ -14,9 +14,11 @@ one that passes emits its rule's key, and ids that share keys, directly or in ch
 """
 
 from dataclasses import dataclass
+from functools import reduce
 from math import prod
+from operator import and_, or_
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ticketlake.operators.components import linked_groups
@@ -49,6 +51,15 @@ class MatchRule:
     changed: tuple[str, ...] = ()
     misspelt: str | None = None
 
+    @property
+    def exact(self) -> set[str]:
+        """The details that must be equal."""
+        return {self.clue, *self.crowd} - {self.misspelt}
+
+    def applies(self) -> Column:
+        """Whether a record has every detail that the rule looks at."""
+        return reduce(and_, (F.col(name).isNotNull() for name in (self.clue, *self.crowd)))
+
 
 _FIRST, _LAST, _BIRTH, _ADDRESS = DETAILS
 RULES = (
@@ -69,6 +80,9 @@ class RegisterRates:
     second_id: float
     change: dict[str, float]
 
+    def prior(self, rule: MatchRule) -> float:
+        return self.second_id * prod(self.change[name] for name in rule.changed)
+
 
 def _id_key(column: str) -> Column:
     """Ids that differ only in padding or case are the same id."""
@@ -110,34 +124,80 @@ def _digest(*details: str) -> Column:
     return F.unhex(F.md5(F.concat(*parts)))
 
 
-def match_tokens(records: DataFrame, rates: RegisterRates, min_odds: float = MIN_ODDS) -> DataFrame:
-    """``(id, token)``, such that two ids with a common token are probably one citizen."""
+def _is_counted(*details: str) -> Column:
+    """Whether a record counts among the sharers of these details: a rule that groups by them applies to it."""
+    users = (rule for rule in RULES if set(details) in (rule.exact, set(rule.crowd), {rule.clue}))
+    return reduce(or_, (rule.applies() for rule in users))
+
+
+def _beats_chance(prior: Column, others: Column, min_odds: float) -> Column:
+    by_chance = others * (F.col("clue_ids") - 1) / F.col("population")
+    return prior >= min_odds * by_chance
+
+
+def _shared(claims: DataFrame, *keys: str) -> DataFrame:
+    """The claims whose ``keys`` another id has too."""
+    alike = Window.partitionBy(*keys)
+    return claims.withColumn("_shared", F.min("id").over(alike) < F.max("id").over(alike)).where("_shared")
+
+
+def _agreements(records: DataFrame, rates: RegisterRates, clue: str, min_odds: float) -> DataFrame:
+    """The claims under this clue's rules that agree with another id's, with the ``signatures`` they share.
+
+    Records that agree have the same clue, so one shuffle of the records by it serves all these rules
+    and their spellings. Values too common to link anyone are left out first, which bounds the groups.
+    """
+    rules = [rule for rule in RULES if rule.clue == clue]
+    holders = records.where(_is_counted(clue))
+    telling = (
+        holders.groupBy(clue)
+        .agg(F.count_distinct("id").alias("clue_ids"))
+        .withColumn("population", F.lit(rates.records + _UNSEEN_VALUES.get(clue, 0)))
+        .where((F.col("clue_ids") > 1) & _beats_chance(F.lit(max(map(rates.prior, rules))), F.lit(1), min_odds))
+    )
 
     def claim(rule: MatchRule) -> Column:
-        prior = rates.second_id * prod(rates.change[name] for name in rule.changed)
         return F.struct(
-            _digest(rule.clue, *(set(rule.crowd) - {rule.misspelt})).alias("exact"),
+            _digest(*rule.exact).alias("exact"),
             _digest(*rule.crowd).alias("crowd"),
-            _digest(rule.clue).alias("clue"),
             (F.col(rule.misspelt) if rule.misspelt else F.lit("")).alias("spelling"),
-            F.lit(prior).alias("prior"),
-            F.lit(rates.records + _UNSEEN_VALUES.get(rule.clue, 0)).alias("population"),
+            F.lit(rates.prior(rule)).alias("prior"),
         )
 
-    made = records.select("id", F.inline(F.array(*map(claim, RULES))))
-    claims = materialize(made.dropna(), "claims")
-    keys = claims.select("id", F.explode(F.array("exact", "crowd", "clue")).alias("key"))
-    shared = materialize(keys.distinct().groupBy("key").count().where("count > 1"), "shared-keys")
+    # Adaptive execution would size the tasks by the records, and not by the many rows that each becomes.
+    tasks = int(records.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    claims = (
+        join_splitting_skew(holders, materialize(telling, "clues"), clue)
+        .repartition(tasks, clue)
+        .select("id", clue, "clue_ids", "population", F.inline(F.array(*map(claim, rules))))
+        .dropna()
+    )
+    signed = _shared(claims, "exact", clue).withColumn("signature", F.explode(edit_signatures(F.col("spelling"))))
+    return (
+        _shared(signed, "signature", "exact", clue)
+        .groupBy("exact", "id", clue, "crowd", "prior", "clue_ids", "population")
+        .agg(F.collect_set("signature").alias("signatures"))
+        .drop(clue)
+    )
 
-    # Nearly all claims drop out at the first join, since no other id has their exact details.
-    for key, how in (("exact", "inner"), ("clue", "inner"), ("crowd", "left")):
-        claims = join_splitting_skew(claims, shared.toDF(key, f"{key}_ids"), key, how)
+
+def match_tokens(records: DataFrame, rates: RegisterRates, min_odds: float = MIN_ODDS) -> DataFrame:
+    """``(id, token)``, such that two ids with a common token are probably one citizen."""
+    by_clue = (_agreements(records, rates, clue, min_odds) for clue in sorted({rule.clue for rule in RULES}))
+    claims = materialize(reduce(DataFrame.unionByName, by_clue), "claims")
+
+    crowds = (F.when(_is_counted(*crowd), _digest(*crowd)) for crowd in sorted({rule.crowd for rule in RULES}))
+    members = records.select("id", F.explode(F.array(*crowds)).alias("crowd")).dropna()
+    sizes = (
+        join_splitting_skew(members, claims.select("crowd").distinct(), "crowd")
+        .groupBy("crowd")
+        .agg(F.count_distinct("id").alias("crowd_ids"))
+    )
     others = F.greatest(F.col("crowd_ids") - 1, F.lit(1))
-    by_chance = others * (F.col("clue_ids") - 1) / F.col("population")
-    passed = claims.where(F.col("prior") >= min_odds * by_chance).select("id", "exact", "spelling")
+    passed = join_splitting_skew(claims, sizes, "crowd").where(_beats_chance(F.col("prior"), others, min_odds))
     return (
-        materialize(passed, "passed-claims")
-        .withColumn("signature", F.explode(edit_signatures(F.col("spelling"))))
+        materialize(passed.select("id", "exact", "signatures"), "passed-claims")
+        .withColumn("signature", F.explode("signatures"))
         .select("id", F.concat("exact", F.unhex(F.hex("signature"))).alias("token"))
     )
 
