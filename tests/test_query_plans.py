@@ -7,12 +7,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tests.compare import assert_rows
+from tests.metrics import shuffles_of
 from tests.samples import write_tables
 from ticketlake.catalog import queries_in
 from ticketlake.operators.joins import join_salted, join_splitting_skew
 from ticketlake.plans import answers, gold
 from ticketlake.plans.dataset import Dataset
 from ticketlake.quality.links import near_namesakes, ticket_reconciliation
+from ticketlake.quality.rows import column_profile
 from ticketlake.reports import officers, owners
 from ticketlake.sources.entities import AUTOMOBILES, TICKETS
 from ticketlake.sources.landing import read_landing
@@ -45,6 +47,15 @@ def test_figures_at_several_grains_come_from_one_scan_of_the_tickets(spark, smal
     assert len(re.findall(r"FileScan parquet \[[^]]*ticket_time", plan_of(query(spark, small_dir)))) == 1
 
 
+def test_the_profile_groups_written_and_folded_texts_at_once(spark, tmp_path):
+    plates = [*(f"A{n}" for n in range(1000)), "a1", " A1", "  ", "ßßß", None]
+    data_dir = write_tables(tmp_path, speeding_tickets=[{"license_plate": plate} for plate in plates])
+    profile = column_profile(spark, data_dir)
+    of_plates = profile.where("table_name = 'speeding_tickets' AND column_name = 'license_plate'")
+    assert_rows(of_plates, [("speeding_tickets", "license_plate", 1005, 1, 1, 1, 1004, 1002, 4)])
+    assert sum(count >= 1000 for _, count in shuffles_of(profile)) == 1
+
+
 def test_rankings_are_cut_before_their_shuffle(spark, small_dir):
     assert "TakeOrderedAndProject" in plan_of(answers.top_officers(spark, small_dir))
     for query in (officers.top_officers_per_month, owners.top_spenders_per_year):

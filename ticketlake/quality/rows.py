@@ -104,40 +104,55 @@ def repeated_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Profile every text column of the raw tables for nulls, blanks, padding and case variants."""
-    data = Dataset(spark, data_dir)
+    """Profile every text column of the raw tables for nulls, blanks, padding and case variants.
 
-    def values(entity: Entity) -> DataFrame:
+    Texts as written and as folded are counted in one grouping, under their column's number. So a task
+    holds one table of texts, in which a text that folding leaves as it is takes one entry.
+    """
+    data = Dataset(spark, data_dir)
+    tables, columns, cells = [], [], []
+    for entity in ENTITIES:
         names = _text_columns(data.raw(entity))
-        seen = data.raw(entity).unpivot([], names, "column_name", "value")
-        # A weightless row per column keeps the columns of an empty table in the profile.
-        unseen = spark.tvf.explode(F.lit(names)).select("*", F.lit(None), F.lit(0))
-        return seen.withColumn("rows", F.lit(1)).union(unseen)
+        numbered = data.raw(entity).select(F.posexplode(F.array(*names)).alias("number", "value"))
+        cells.append(numbered.withColumn("number", F.col("number") + len(columns)))
+        tables += [entity.name] * len(names)
+        columns += names
+
+    value, folded, rows = F.col("value"), F.col("folded"), F.col("rows")
+    # A folded form that differs from its value is a second row, of no weight.
+    weights = F.when(value != folded, F.lit([1, 0])).otherwise(F.lit([1]))
+    text = F.when(rows == 1, value).otherwise(folded)
+    seen = (
+        reduce(DataFrame.union, cells)
+        .withColumn("folded", fold(value))
+        .withColumn("rows", F.explode(weights))
+        .select("number", text.alias("value"), "rows", (text == folded).alias("is_folded"))
+    )
+    # A weightless row per column keeps the columns of an empty table in the profile.
+    unseen = spark.tvf.posexplode(F.lit(columns)).select("pos", F.lit(None), F.lit(0), F.lit(False))
+    texts = seen.union(unseen).groupBy("number", "value").agg(*sums("rows"), F.max("is_folded").alias("is_folded"))
 
-    value, trimmed = F.col("value"), F.trim("value")
+    trimmed = F.trim(value)
     kinds = {
         "row_count": F.lit(True),
         "nulls": value.isNull(),
         "blanks": trimmed == "",
         "padded": (trimmed != "") & (trimmed != value),
     }
-    folded = (
-        _over_tables(values)
-        .groupBy("table_name", "column_name", "value")
-        .agg(*sums("rows"))
-        .withColumns({name: F.when(applies, F.col("rows")) for name, applies in kinds.items()})
-        .groupBy("table_name", "column_name", fold(value).alias("folded"))
+    profile = (
+        texts.withColumns({name: F.when(applies, rows) for name, applies in kinds.items()})
+        .withColumn("written", F.when(rows > 0, value))
+        .groupBy("number")
         .agg(
             *sums(*kinds),
-            F.count(value).alias("distinct_values"),
-            F.max(F.length(value)).alias("max_length"),
+            F.count("written").alias("distinct_values"),
+            F.count_if("is_folded").alias("distinct_folded"),
+            F.max(F.length("written")).alias("max_length"),
         )
     )
-    return folded.groupBy("table_name", "column_name").agg(
-        *sums(*kinds, "distinct_values"),
-        F.count("folded").alias("distinct_folded"),
-        F.max("max_length").alias("max_length"),
-    )
+    number = F.col("number")
+    named = profile.select(F.lit(tables)[number].alias("table_name"), F.lit(columns)[number].alias("column_name"), "*")
+    return named.drop("number")
 
 
 def arrival_delays(spark: SparkSession, data_dir: str) -> DataFrame:
