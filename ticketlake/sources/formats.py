@@ -180,7 +180,13 @@ class JsonEnvelopeFormat(DocumentFormat):
         exponent = r"[eE][+-]?\d++"
         respelt = rf"-?(?:0|[1-9]\d*+)(?:\.\d++(?:{exponent})?|{exponent})|-0"
         passed = rf'(?:[^":]++|"(?:[^"\\]++|\\.)*+"|:(?!\s*+(?:{respelt})))*+'
-        return _unwrap(F.regexp_replace(text, rf"\G({passed}:\s*+)({respelt})", '$1"$2"'), self.array_field)
+
+        def with_numbers_quoted(document: Column) -> Column:
+            # Stepping through the strings costs as much as parsing, so a plain search says whether to.
+            quoted = F.regexp_replace(document, rf"\G({passed}:\s*+)({respelt})", '$1"$2"')
+            return F.when(document.rlike(rf":\s*+(?:{respelt})"), quoted).otherwise(document)
+
+        return _unwrap(_computed_once(text, with_numbers_quoted), self.array_field)
 
     def elements(self, text: Column) -> Column:
         """The JSON text of each element, with its own types; null if the file is broken."""
