@@ -125,6 +125,29 @@ def test_a_batch_of_one_plate_opens_one_bucket_of_the_state(spark, lake, tmp_pat
     assert len(opened[-1]) == 1 and "key_bucket=" in opened[-1][0]
 
 
+def test_only_plates_with_several_registrations_need_running_totals(spark, lake, tmp_path, monkeypatch):
+    registered = [("kept", "p", "2022-06-01"), ("sold", "q", "2021-06-01"), ("sold", "r", "2023-06-01")]
+    data_dir = write_tables(
+        tmp_path / "data",
+        automobiles=[{"license_plate": plate, "person_id": by, "landed_at": utc(day)} for plate, by, day in registered],
+        speeding_tickets=[
+            {"license_plate": plate, "officer_id": "o", "landed_at": utc(day)}
+            for plate in ("kept", "sold")
+            for day in ("2021-01-01", "2022-06-01", "2023-09-01")
+        ],
+    )
+    followed, follow = set(), matching.running_totals
+
+    def watched(rows, key, *rest):
+        followed.update(plate for (plate,) in rows.select(key).collect())
+        return follow(rows, key, *rest)
+
+    monkeypatch.setattr(matching, "running_totals", watched)
+    found = matching.stream_ticket_owner_match(spark, data_dir, lake.root)
+    assert_rows(found, [("p", 3, 90, 1), ("q", 3, 90, 1), ("r", 3, 90, 2)])
+    assert followed == {"sold"}
+
+
 def test_late_tickets_extend_bursts_from_the_days_next_to_them_alone(spark, settings, lake, tmp_path, monkeypatch):
     def ticket(plate: str, time: str, landed: str = "2021-01-01") -> dict:
         return {"license_plate": plate, "officer_id": "p", "ticket_time": time, "landed_at": utc(landed)}

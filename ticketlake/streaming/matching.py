@@ -4,6 +4,7 @@ Each keeps an append-only table of small summaries instead of the rows themselve
 and a batch opens only the buckets of the plates that it mentions.
 """
 
+from collections.abc import Mapping
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -59,17 +60,27 @@ def keep_plate_bursts(
     return start_stream(clean_tickets(raw_tickets), bursts, apply_batch, every)
 
 
-def _between_registrations(tickets: DataFrame, registrations: DataFrame) -> DataFrame:
-    """Give one time to a plate's tickets before its first registration, one to those after its last.
+def _between_registrations(tickets: DataFrame, registrations: DataFrame, amounts: Mapping[str, Column]) -> DataFrame:
+    """Sum the tickets' ``amounts`` as far as each stays on the same side of every registration.
 
-    Every ticket stays on the same side of every registration, and most plates keep one or two times.
+    The tickets of a plate with a ``sole`` registration need neither plate nor time: ``<amount>_before``
+    covers those that landed before it. Of another plate's, those before its first registration get
+    one time, and so do those after its last.
     """
     spans = registrations.groupBy(_PLATE).agg(
         (F.min("landed_at") - F.expr("INTERVAL 1 SECOND")).alias("earliest"),
         F.max("landed_at").alias("latest"),
+        F.when(F.count("*") == 1, F.any_value(F.struct("person_id", "rows", "is_new"))).alias("sole"),
+    )
+    clamped, several = F.least(F.greatest("landed_at", "earliest"), "latest"), F.col("sole").isNull()
+    before = {f"{name}_before": F.when(F.col("landed_at") < F.col("latest"), F.col(name)) for name in amounts}
+    return (
+        join_splitting_skew(tickets.drop("person_id"), spans, _PLATE)
+        .withColumns(dict(amounts))
+        .withColumns(before)
+        .groupBy("sole", F.when(several, F.col(_PLATE)).alias(_PLATE), F.when(several, clamped).alias("landed_at"))
+        .agg(*sums(*amounts, *before))
     )
-    clamped = F.least(F.greatest("landed_at", "earliest"), "latest")
-    return join_splitting_skew(tickets, spans, _PLATE).withColumn("landed_at", clamped)
 
 
 def _new_pairs(earlier: DataFrame, added: DataFrame) -> DataFrame:
@@ -92,15 +103,23 @@ def _new_pairs(earlier: DataFrame, added: DataFrame) -> DataFrame:
         "all_fees": F.col("ticket_fee"),
         "new_fees": F.when(is_new, F.col("ticket_fee")),
     }
-    tickets = _between_registrations(with_revisited(is_ticket), registrations).withColumns(amounts)
-    instants = tickets.unionByName(registrations, allowMissingColumns=True)
+    summed = materialize(_between_registrations(with_revisited(is_ticket), registrations, amounts), "ticket-sums")
+    settled = summed.where("sole IS NOT NULL").select(
+        "sole.*", *(f"{name}_before" for name in amounts), *(F.col(name).alias(f"{name}_total") for name in amounts)
+    )
+
+    tickets = summed.where("sole IS NULL").select(_PLATE, "landed_at", *amounts)
+    plates = tickets.select(_PLATE).distinct()
+    successive = materialize(join_splitting_skew(registrations, plates, _PLATE), "successive")
+    instants = tickets.unionByName(successive, allowMissingColumns=True)
     timeline = running_totals(instants, _PLATE, "landed_at", list(amounts))
 
     def paired(amount: str) -> Column:
         return F.col("rows") * F.when(is_new, F.col(f"all_{amount}")).otherwise(F.col(f"new_{amount}"))
 
     return (
-        join_splitting_skew(registrations, timeline, [_PLATE, "landed_at"])
+        join_splitting_skew(successive, timeline, [_PLATE, "landed_at"])
+        .unionByName(settled, allowMissingColumns=True)
         .select(
             "person_id",
             paired("tickets_total").alias("matches"),
