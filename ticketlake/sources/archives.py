@@ -15,7 +15,10 @@ DATA_FOLDER = "data"
 _MEMBER_SCHEMA = (
     "archive_name string, landed_at timestamp, member string, content binary, error string"
 )
-_BATCH_BYTES = 32 * 2**20
+# A worker holds the members that it has not yet handed on several times over: as bytes, and in Arrow's buffers.
+_BATCH_BYTES = 2**20
+# What a member's row takes beside its content, so that empty files fill a batch too.
+_ROW_BYTES = 512
 
 
 def unpack(archives: DataFrame) -> DataFrame:
@@ -47,7 +50,7 @@ def unpack(archives: DataFrame) -> DataFrame:
             for archive_name, arrival, zipped in zip(*batch.columns):
                 for row in members(zipped.as_py()):
                     rows.append({"archive_name": archive_name, "landed_at": arrival, **row})
-                    size += len(row.get("content", b""))
+                    size += _ROW_BYTES + len(row.get("content", b""))
                     if size >= _BATCH_BYTES:
                         yield pa.RecordBatch.from_pylist(rows, schema)
                         rows, size = [], 0
